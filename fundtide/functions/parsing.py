@@ -1,6 +1,7 @@
 """Readers for the raw text of reports and registries. Unreadable text becomes null."""
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ def normalize_id(text: Column) -> Column:
     """An entity id without punctuation. It stays text, so leading zeros survive."""
     for mark in ID_PUNCTUATION:
         text = F.replace(text, F.lit(mark))
-    return F.when(~text.isin(*MISSING_IDS), text)
+    return reduce(F.nullif, map(F.lit, MISSING_IDS), text)
 
 
 def parse_date(text: Column) -> Column:
@@ -53,6 +54,14 @@ def mentions(text: Column, *words: str) -> Column:
     return text.isNotNull() & text.rlike(f"(?iu){alternatives}")
 
 
+def computed_once(value: Column) -> Column:
+    """The same value as a new column that Spark will not copy into every later filter and join key.
+
+    It is a generator, so it has to be selected as it is and not inside another expression.
+    """
+    return F.explode(F.array(value))
+
+
 def _plain_number(text: Column) -> Column:
     # The pattern is needed because a cast alone accepts "nan", "inf", "1e3" and "1d".
     trimmed = F.trim(text)

@@ -1,59 +1,32 @@
 """Where each stage of a study keeps its output."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from fundtide.plans.panel import with_fund_id
-from fundtide.sources import files
 from fundtide.sources.csv_files import read_csv
+from fundtide.sources.files import child
 from fundtide.sources.raw_folders import RawFolders
 
 
-@dataclass(frozen=True)
 class StudyFolder:
     """The output of one study, below one root on shared storage."""
 
-    spark: SparkSession
-    root: str
-
-    def path(self, *names: str) -> str:
-        return files.child(self.root, *names)
-
-    @property
-    def raw(self) -> RawFolders:
-        return RawFolders(self.spark, self.path("raw"))
-
-    @property
-    def dataset(self) -> str:
-        return self.path("dataset")
-
-    @property
-    def dataset_columns(self) -> str:
-        return self.path("dataset_columns.txt")
-
-    @property
-    def model(self) -> str:
-        return self.path("model")
-
-    @property
-    def predictions(self) -> str:
-        return self.path("predictions")
-
-    @property
-    def importances(self) -> str:
-        return self.path("importances")
-
-    @property
-    def metrics(self) -> str:
-        return self.path("metrics.json")
-
-    @property
-    def audit_guide(self) -> str:
-        return self.path("audit_guide")
-
-    def chart(self, name: str) -> str:
-        return self.path("charts", name)
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
+        self.raw = RawFolders(spark, child(root, "raw"))
+        self.panel = child(root, "panel")
+        self.quarantine = child(root, "quarantine")
+        self.dataset = child(root, "dataset")
+        self.dataset_columns = child(root, "dataset_columns.txt")
+        self.model = child(root, "model")
+        self.predictions = child(root, "predictions")
+        self.importances = child(root, "importances")
+        self.metrics = child(root, "metrics.json")
+        self.forecasts = child(root, "forecasts")
+        self.charts = child(root, "charts")
+        self.audit_guide = child(root, "audit_guide")
+        self.export = child(root, "export")
+        self.progress = child(root, "progress")
 
     def read_dataset(self) -> DataFrame:
         """The stored dataset with its declared types, and with a ``fund_id`` even if none was stored."""

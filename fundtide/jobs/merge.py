@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fundtide.functions.months import month_label
 from fundtide.plans.panel import latest_filings
 from fundtide.schema import REPORT_KEY, REPORT_NUMBERS
+from fundtide.sources.scratch import materialize
 from fundtide.sources.upsert_table import UpsertTable
 
 
@@ -40,7 +41,7 @@ class ReportTable:
 
         filings = latest_filings(panel).select(*REPORT_KEY, *REPORT_NUMBERS).fillna({"subclass_id": ""})
         marked = filings.withColumns({"publication": F.lit(publication), "action": F.lit("inserted")})
-        self._table.upsert(marked, combine, change=publication)
+        self._table.upsert(materialize(marked, "filings"), combine, change=publication)
 
     def read(self) -> DataFrame:
         """The reports, each with the ``action`` of the latest merge: inserted, updated, unchanged or kept."""

@@ -11,7 +11,7 @@ from fundtide.modeling.evaluation import Scores, prediction_table
 from fundtide.modeling.training import Holdout, TrainingTable
 from fundtide.operators.picking import last_per_key
 from fundtide.operators.quantiles import LOWER_QUANTILE, UPPER_QUANTILE
-from fundtide.plans.features import features_by_fund
+from fundtide.plans.features import feature_table, fund_series
 from fundtide.plans.registry import Registry
 from fundtide.plans.universe import equity_panel
 from fundtide.schema import line_key
@@ -33,9 +33,8 @@ def train_model(study: StudyFolder, params: BoostingParams = STUDY_PARAMS) -> Da
     spark = study.spark
     table = TrainingTable.fit(materialize(study.read_dataset(), "dataset"))
     holdout = Holdout.split(table.rows)
-    model = FlowModel.fit(holdout.train, table.medians, params)
+    model = FlowModel.fit(holdout.train, table.medians, params).save(spark, study.model)
 
-    model.save(spark, study.model)
     write_csv(prediction_table(model, holdout.test), study.predictions)
     write_importances(model, study)
     metrics = {
@@ -61,7 +60,8 @@ def score_latest(reports: DataFrame, registry: Registry | None, study: StudyFold
     model = FlowModel.load(study.spark, study.model)
     order = ["report_date", *line_key(reports.columns)]
     needed = dict.fromkeys(["fund_id", *order, "ret_63d", *model.features])
-    latest = last_per_key(features_by_fund(equity_panel(reports, registry)).select(*needed), ["fund_id"], order)
+    rows = feature_table(fund_series(equity_panel(reports, registry)))
+    latest = last_per_key(rows.select(*needed), ["fund_id"], order)
     gaps = sum(F.isnull(name).cast("int") for name in model.features)
     return model.predict(latest).select(
         "fund_id", *line_key(reports.columns), "report_date", "ret_63d", gaps.alias("filled_features"), "predicted"

@@ -14,9 +14,9 @@ from fundtide.sources.csv_files import read_csv, write_csv
 from fundtide.sources.scratch import materialize
 
 
-def type_with_quarantine(reports: DataFrame, quarantine: str) -> DataFrame:
+def type_with_quarantine(reports: DataFrame, quarantine: str, *keep: str) -> DataFrame:
     """The typed panel. The lines that it leaves out replace the Parquet table at ``quarantine``."""
-    panel = build_panel(reports)
+    panel = build_panel(reports, *keep)
     rejected_lines(reports).write.parquet(quarantine, mode="overwrite")
     return panel
 

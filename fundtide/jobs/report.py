@@ -8,6 +8,7 @@ from fundtide.operators.columns import conform
 from fundtide.plans import charts
 from fundtide.schema import LABEL
 from fundtide.sources.csv_files import read_csv
+from fundtide.sources.files import child
 from fundtide.sources.scratch import materialize
 from fundtide.sources.tables import small_table
 
@@ -34,8 +35,9 @@ def write_charts(study: StudyFolder) -> DataFrame:
 
     summary = []
     for number, (name, table) in enumerate(tables.items(), start=1):
-        table.write.parquet(study.chart(name), mode="overwrite")
-        stored = spark.read.schema(table.schema).parquet(study.chart(name))
+        path = child(study.charts, name)
+        table.write.parquet(path, mode="overwrite")
+        stored = spark.read.schema(table.schema).parquet(path)
         stands_for = F.col("row_count") if "row_count" in table.columns else F.lit(1)
         used_rows, table_rows = stored.agg(F.sum(stands_for), F.count("*")).first()
         if name == "top_features":

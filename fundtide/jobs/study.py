@@ -65,7 +65,7 @@ def run_study(
 
 def _run_once(study: StudyFolder, name: str, inputs: str, stage: Callable[[], DataFrame]) -> dict:
     """Run a stage unless its receipt shows that it finished on these inputs, and return the receipt."""
-    spark, path = study.spark, study.path("progress", f"{name}.json")
+    spark, path = study.spark, files.child(study.progress, f"{name}.json")
     try:
         receipt = json.loads(files.read_text(spark, path)) if files.exists(spark, path) else {}
     except json.JSONDecodeError:

@@ -4,7 +4,7 @@ import hashlib
 import json
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -17,7 +17,7 @@ from fundtide.modeling.training import filled, target
 from fundtide.operators.fingerprints import table_fingerprint
 from fundtide.schema import LABEL, line_key
 from fundtide.sources import files
-from fundtide.sources.scratch import enable_checkpoints
+from fundtide.sources.scratch import enable_checkpoints, scratch_path
 from fundtide.sources.tables import small_table
 
 MODEL_NAME = "GBTRegressor"
@@ -63,10 +63,11 @@ STUDY_PARAMS = BoostingParams()
 
 @dataclass(frozen=True)
 class FlowModel:
-    """Fitted trees, and the training medians of their features in input order."""
+    """Fitted trees, the training medians of their features in input order, and where they are stored."""
 
     trees: GBTRegressionModel
     medians: dict[str, float]
+    path: str | None = None
 
     @classmethod
     def fit(cls, train: DataFrame, medians: dict[str, float], params: BoostingParams = STUDY_PARAMS) -> "FlowModel":
@@ -94,20 +95,19 @@ class FlowModel:
         path = files.child(store, hashlib.sha256(repr((content, medians, params)).encode()).hexdigest())
         if files.exists(spark, files.child(path, "medians.json")):
             return cls.load(spark, path)
-        model = cls.fit(train, medians, params)
-        model.save(spark, path)
-        return model
+        return cls.fit(train, medians, params).save(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FlowModel":
         """Read what :meth:`save` stored."""
         medians = json.loads(files.read_text(spark, files.child(path, "medians.json")))
-        return cls(GBTRegressionModel.load(files.child(path, "trees")), medians)
+        return cls(GBTRegressionModel.load(files.child(path, "trees")), medians, path)
 
-    def save(self, spark: SparkSession, path: str) -> None:
+    def save(self, spark: SparkSession, path: str) -> "FlowModel":
         """Store the trees, the feature list and the medians, replacing an earlier model."""
         self.trees.write().overwrite().save(files.child(path, "trees"))
         files.write_text(spark, files.child(path, "medians.json"), json.dumps(self.medians, indent=2))
+        return replace(self, path=path)
 
     @property
     def features(self) -> list[str]:
@@ -118,11 +118,25 @@ class FlowModel:
         scored = self.trees.transform(rows.select("*", _feature_vector(self.medians)))
         return scored.select(*rows.columns, signed_log_inverse(F.col("_output")).alias("predicted"))
 
+    def nodes(self, spark: SparkSession) -> DataFrame:
+        """One row per node of every ``tree``, as MLlib stores them. The settings alone bound their number."""
+        path = self.path or self.save(spark, scratch_path(spark, "model")).path
+        return spark.read.parquet(files.child(path, "trees", "data")).select(F.col("treeID").alias("tree"), "nodeData.*")
+
     def importances(self, spark: SparkSession) -> DataFrame:
-        """Each feature's share of the gain of all splits, ranked from 1, largest first."""
-        shares = zip(self.features, self.trees.featureImportances.toArray().tolist(), strict=True)
-        ranked = enumerate(sorted(shares, key=lambda item: (-item[1], item[0])), start=1)
-        rows = [(feature, share, rank) for rank, (feature, share) in ranked]
+        """Each feature's share of the training loss that splits remove, ranked from 1, largest first.
+
+        MLlib's own importances weigh all trees alike. But the first tree is applied in full, whereas a
+        later one with step ``w`` removes only ``w * (1 - w)`` of the gain that it records.
+        """
+        step = self.trees.getStepSize()
+        removed = F.col("gain") * F.col("impurityStats")[0] * F.when(F.col("tree") == 0, 1.0).otherwise(step * (1 - step))
+        splits = self.nodes(spark).where(F.col("leftChild") >= 0)
+        by_index = dict(splits.groupBy("split.featureIndex").agg(F.sum(removed)).collect())
+        total = math.fsum(by_index.values()) or 1.0
+        shares = {name: by_index.get(index, 0.0) / total for index, name in enumerate(self.features)}
+        ranked = enumerate(sorted(shares, key=lambda name: (-shares[name], name)), start=1)
+        rows = [(name, shares[name], rank) for rank, name in ranked]
         return small_table(spark, rows, "feature string, importance double, importance_rank int")
 
 

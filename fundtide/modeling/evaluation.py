@@ -57,7 +57,7 @@ def naive_errors(rows: DataFrame) -> DataFrame:
     early = is_train(rows)
     train_mean = F.lit(rows.where(early).agg(F.avg(LABEL)).first()[0]).cast("double")
     series = Series.of(rows, fund_order(rows), behind=HORIZON)
-    test = series.with_columns({"earlier": series.lag(F.col(LABEL), HORIZON)}).result().where(~early)
+    test = series.add([{"earlier": series.lag(LABEL, HORIZON)}]).result().where(~early)
 
     forecasts = {"zero": F.lit(0.0), "train_mean": train_mean, "persistence": F.coalesce("earlier", train_mean)}
     errors = (

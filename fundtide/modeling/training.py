@@ -28,15 +28,15 @@ class TrainingTable:
     medians: dict[str, float]
 
     @classmethod
-    def fit(cls, dataset: DataFrame) -> "TrainingTable":
-        """Find the bounds and medians of a stored dataset. Fails if no feature has a value."""
+    def fit(cls, dataset: DataFrame, *, allow_empty: bool = False) -> "TrainingTable":
+        """Find the bounds and medians of a stored dataset. By default it fails if no feature has a value."""
         require_columns(dataset, ["report_date", LABEL], "the dataset")
         labelled = dataset.where(F.isnotnull("report_date") & F.isnotnull(LABEL))
         bounds = trim_bounds(labelled, LABEL)
         rows = labelled.where(bounds.contain(LABEL))
         middles = exact_quantiles(rows, candidate_features(dataset), [0.5])
         medians = {name: median for name, (median,) in middles.items() if median is not None}
-        if not medians:
+        if not medians and not allow_empty:
             raise InputError("No numeric feature has a value")
         return cls(rows, bounds, medians)
 
@@ -95,8 +95,7 @@ def number_in_time(rows: DataFrame, train_share: float = TRAIN_SHARE) -> DataFra
 def fitted_on_train(dataset: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame:
     """Model input whose bounds and medians come from the train rows alone. No test row is trimmed."""
     early = is_train(dataset, train_share)
-    train = dataset.where(early)
-    table = TrainingTable(train, Bounds(None, None), {}) if train.isEmpty() else TrainingTable.fit(train)
+    table = TrainingTable.fit(dataset.where(early), allow_empty=True)
     kept = dataset.where(~early | table.bounds.contain(LABEL)).withColumn("split", _split_name(early))
     return table.model_input(kept, keep=("split",))
 

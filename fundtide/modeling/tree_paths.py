@@ -12,8 +12,6 @@ from fundtide.modeling.boosting import FlowModel
 from fundtide.modeling.training import filled
 from fundtide.operators.tasks import map_batches
 from fundtide.schema import LABEL, line_key, schema_of
-from fundtide.sources import files
-from fundtide.sources.scratch import scratch_path
 
 BASELINE_TERM = "baseline"
 
@@ -66,15 +64,11 @@ def _follow(model: FlowModel, rows: DataFrame, keep: Sequence[str], task, **opti
 
 
 def _export_trees(spark: SparkSession, model: FlowModel) -> list[tree_tasks.Tree]:
-    """The model's nodes, from the table that MLlib saves. Their number depends only on the model's settings."""
-    path = scratch_path(spark, "trees")
-    model.trees.save(path)
     is_leaf = F.col("leftChild") < 0
     nodes = (
-        spark.read.parquet(files.child(path, "data"))
-        .select("treeID", "nodeData.*")
+        model.nodes(spark)
         .select(
-            "treeID",
+            "tree",
             "id",
             F.when(is_leaf, 0).otherwise(F.col("split.featureIndex")).alias("feature"),
             F.when(is_leaf, 0.0).otherwise(F.col("split.leftCategoriesOrThreshold")[0]).alias("threshold"),
@@ -84,7 +78,7 @@ def _export_trees(spark: SparkSession, model: FlowModel) -> list[tree_tasks.Tree
         )
         .toArrow()
         .to_pandas()
-        .sort_values(["treeID", "id"])
+        .sort_values(["tree", "id"])
     )
     weights, depth = model.trees.treeWeights, model.trees.getMaxDepth()
     return [
@@ -96,5 +90,5 @@ def _export_trees(spark: SparkSession, model: FlowModel) -> list[tree_tasks.Tree
             value=tree["prediction"].to_numpy() * weights[number],
             depth=depth,
         )
-        for number, tree in nodes.groupby("treeID")
+        for number, tree in nodes.groupby("tree")
     ]

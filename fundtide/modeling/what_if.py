@@ -20,9 +20,9 @@ _MIN_CIRCLE_ROWS = 500
 
 def shuffled_errors(model: FlowModel, test: DataFrame, seed: int = 42) -> DataFrame:
     """Per feature, the test RMSE before and after its values are permuted among all test rows."""
-    with_donors = _permute(test, model.features, seed)
+    rows = with_donors(test, model.features, seed)
     scenarios = [{}, *({name: F.col("donor")[name]} for name in model.features)]
-    errors = _score_scenarios(model, with_donors, scenarios, rmse(F.col("predicted") - F.col(LABEL)))
+    errors = _score_scenarios(model, rows, scenarios, rmse(F.col("predicted") - F.col(LABEL)))
     (size, base), *shuffled = errors
     return small_table(
         test.sparkSession,
@@ -47,7 +47,7 @@ def response_curves(model: FlowModel, holdout: Holdout, features: Sequence[str]
     )
 
 
-def _permute(rows: DataFrame, columns: Sequence[str], seed: int) -> DataFrame:
+def with_donors(rows: DataFrame, columns: Sequence[str], seed: int = 42) -> DataFrame:
     """Add as ``donor`` the columns of another row, each row being a donor exactly once.
 
     A seeded hash deals the rows into circles, whatever their fund or date, and seats them there. Every row

@@ -28,6 +28,9 @@ UPPER_QUANTILE = 0.99
 _GRID_STEPS = 1_000
 SKETCH_ACCURACY = 2 * _GRID_STEPS
 
+# As text the grid is a single node of the plan instead of a thousand.
+_GRID = " ".join(str(step / _GRID_STEPS) for step in range(_GRID_STEPS + 1))
+
 
 class Bounds(NamedTuple):
     """A closed range of values. Both ends are None if it was fitted to no values."""
@@ -50,7 +53,7 @@ class _Bracket:
     def sketch(self) -> Column:
         value = F.col(self.column).cast("double")
         inside = F.when((value > self.lower) & (value < self.upper), value)
-        grid = F.expr(f"array({', '.join(f'{step / _GRID_STEPS}D' for step in range(_GRID_STEPS + 1))})")
+        grid = F.split(F.lit(_GRID), " ").cast("array<double>")
         return F.struct(
             F.count(value).alias("total"),
             F.count_if(value <= self.lower).alias("before"),

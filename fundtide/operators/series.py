@@ -15,11 +15,10 @@ Short series stay whole and share the same shuffle. If there is no long series,
 plain window.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, reduce
-from itertools import combinations
-from operator import and_
+from functools import cached_property
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -29,9 +28,9 @@ from fundtide.operators.moments import Moments
 from fundtide.settings import BLOCK_ROWS
 from fundtide.sources.scratch import materialize
 
-# Spark adds up a sliding frame afresh for every row. Windows that are a multiple of this length are
-# therefore put together from frames of this length, which all of them share.
-TILE_ROWS = 21
+# New columns in successive layers, each of which may use those before it. A name that starts with an
+# underscore is a helper and does not reach the result.
+Layers = list[dict[str, Column]]
 
 _MAX_BLOCKS = 1_000_000
 _CELLS_PER_BLOCK = 8
@@ -53,7 +52,7 @@ class SeriesOrder:
 
 @dataclass(frozen=True)
 class Series:
-    """Rows laid out for windows. Build it with :meth:`of`, add columns, and end with :meth:`result`."""
+    """Rows laid out for windows. Build it with :meth:`of`, add layers, and end with :meth:`result`."""
 
     rows: DataFrame
     order: SeriesOrder
@@ -79,9 +78,14 @@ class Series:
         helpers = tuple(name for name in blocks.columns if name not in rows.columns)
         return cls(blocks, order, behind, ahead, block_rows, helpers)
 
-    def with_columns(self, columns: Mapping[str, Column]) -> "Series":
-        """Add columns, which may use this series' window expressions."""
-        return replace(self, rows=self.rows.withColumns(dict(columns)))
+    def add(self, *stacks: Layers) -> "Series":
+        """Add independent stacks of layers side by side, so that each level is a single pass over the rows."""
+        rows, helpers = self.rows, list(self.helpers)
+        for layers in zip_longest(*stacks, fillvalue={}):
+            level = {name: value for layer in layers for name, value in layer.items()}
+            rows = rows.withColumns(level)
+            helpers += [name for name in level if name.startswith("_")]
+        return replace(self, rows=rows, helpers=tuple(helpers))
 
     def with_moments(self, column: str, prefix: str, *, to_date: bool = False) -> "Series":
         """Make ``Moments.named(prefix)`` those of a column over the whole series, or up to each row."""
@@ -116,31 +120,21 @@ class Series:
         in_block = F.last(column, ignorenulls=True).over(self._so_far)
         return F.coalesce(in_block, _carried(column)) if self._is_cut else in_block
 
-    def lag(self, value: Column, rows: int) -> Column:
-        """The value that many rows earlier."""
+    def lag(self, column: str, rows: int) -> Column:
+        """The column's value that many rows earlier."""
         _check_reach(rows, self.behind)
-        return F.lag(value, rows).over(self._window)
+        return F.lag(column, rows).over(self._window)
 
-    def lead(self, value: Column, rows: int) -> Column:
-        """The value that many rows later."""
+    def lead(self, column: str, rows: int) -> Column:
+        """The column's value that many rows later."""
         _check_reach(rows, self.ahead)
-        return F.lead(value, rows).over(self._window)
+        return F.lead(column, rows).over(self._window)
 
-    def rolling_sum(self, value: Column, rows: int) -> Column:
-        """The sum over the last ``rows`` rows, this one included; null unless all have a value."""
-        return self._complete(F.sum(value), value, rows)
-
-    def rolling_max(self, value: Column, rows: int) -> Column:
-        """The maximum over the last ``rows`` rows, this one included; null unless all have a value."""
-        peaks = self._tiles(F.max(value), value, rows)
-        return F.when(reduce(and_, (peak.isNotNull() for peak in peaks)), reduce(F.greatest, peaks))
-
-    def rolling_stddev(self, value: Column, rows: int) -> Column:
-        """The sample standard deviation over the last ``rows`` rows; null unless all have a value."""
-        means = self._tiles(F.avg(value), value, rows)
-        within = sum(self._tiles(F.var_pop(value), value, rows)) / len(means)
-        between = sum((a - b) * (a - b) for a, b in combinations(means, 2)) / len(means) ** 2
-        return F.sqrt((within + between) * (rows / (rows - 1)))
+    def trailing(self, aggregate: Callable[[Column], Column], value: Column, rows: int) -> Column:
+        """An aggregate over the last ``rows`` rows, this one included; null unless all have a value."""
+        _check_reach(rows - 1, self.behind)
+        frame = self._window.rowsBetween(1 - rows, Window.currentRow)
+        return F.when(F.count(value).over(frame) == rows, aggregate(value).over(frame))
 
     @property
     def _is_cut(self) -> bool:
@@ -163,18 +157,6 @@ class Series:
         block = F.col("_block")
         return (block == _WHOLE_SERIES) | (block == _quotient(self.position, self.block_rows))
 
-    def _complete(self, aggregate: Column, value: Column, rows: int) -> Column:
-        _check_reach(rows - 1, self.behind)
-        frame = self._window.rowsBetween(1 - rows, Window.currentRow)
-        return F.when(F.count(value).over(frame) == rows, aggregate.over(frame))
-
-    def _tiles(self, aggregate: Column, value: Column, rows: int) -> list[Column]:
-        """The aggregate over each of the equal pieces that make up the last ``rows`` rows."""
-        _check_reach(rows - 1, self.behind)
-        tile_rows = TILE_ROWS if rows % TILE_ROWS == 0 else rows
-        tile = self._complete(aggregate, value, tile_rows)
-        return [self.lag(tile, distance) for distance in range(0, rows, tile_rows)]
-
     def _moments_across_blocks(self, column: str, prefix: str, frame: WindowSpec, to_date: bool) -> DataFrame:
         """Pool the moments of a long series' blocks, and join them back on the existing partitioning."""
         rows = self.rows.withColumn("_value", F.when(self._is_own, F.col(column)))

@@ -13,7 +13,7 @@ from fundtide.schema import DATASET_COLUMNS, LABEL, line_key
 def label_panel(panel: DataFrame, label: FlowLabel = FORWARD) -> DataFrame:
     """Every panel row with the 16 features and the three label columns, from one shuffle."""
     series = fund_series(panel, behind=max(LOOKBACK_ROWS, label.horizon), ahead=label.ahead)
-    return label.add_to(add_features(series)).result().select(*line_key(panel.columns), *DATASET_COLUMNS)
+    return add_features(series, label.layers(series)).result().select(*line_key(panel.columns), *DATASET_COLUMNS)
 
 
 def labelled_rows(rows: DataFrame) -> DataFrame:

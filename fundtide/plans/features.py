@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from fundtide.functions.months import is_month_end, is_quarter_end
 from fundtide.operators.moments import Moments
-from fundtide.operators.series import Series, SeriesOrder
+from fundtide.operators.rolling import rolling_max, rolling_stddev
+from fundtide.operators.series import Layers, Series, SeriesOrder
 from fundtide.plans.panel import fund_order, latest_filings, net_flow
 from fundtide.schema import DERIVED_FEATURES, PANEL_COLUMNS, line_key
 
+# Window lengths in rows. All but the daily return are whole trading months.
+MONTH_ROWS = 21
 RETURN_ROWS = (1, 21, 63, 126)
 VOLATILITY_ROWS = (21, 63)
 DRAWDOWN_ROWS = (63, 126)
@@ -20,80 +23,72 @@ _SUBCLASS_ORDER = SeriesOrder(("fund_id", "subclass_id"), "report_date")
 
 
 def fund_series(panel: DataFrame, *, behind: int = LOOKBACK_ROWS, ahead: int = 0) -> Series:
-    """The panel laid out by fund, ready for the steps of this module."""
+    """The panel laid out by fund, every line being one period."""
     return Series.of(panel, fund_order(panel), behind=behind, ahead=ahead, fill=["nav"])
 
 
-def add_returns(series: Series) -> Series:
-    """``ret_Nd``: the change in share value over N rows, a missing value being the last known one."""
-    nav = series.filled("nav")
-    return series.with_columns({f"ret_{n}d": F.try_divide(nav, series.lag(nav, n)) - 1 for n in RETURN_ROWS})
-
-
-def add_volatility(series: Series) -> Series:
-    """``vol_Nd``: the sample deviation of the last N daily returns, not annualised. Needs the returns."""
-    return series.with_columns({f"vol_{n}d": series.rolling_stddev(F.col("ret_1d"), n) for n in VOLATILITY_ROWS})
+def subclass_series(panel: DataFrame) -> Series:
+    """The latest filings laid out by subclass, so that no period compares two subclasses or two filings."""
+    return Series.of(latest_filings(panel), _SUBCLASS_ORDER, behind=LOOKBACK_ROWS, fill=["nav"])
 
 
-def add_drawdown(series: Series) -> Series:
-    """``drawdown_Nd``: how far the share value now stands below its peak of the last N rows."""
-    nav = F.col("nav")
-    peaks = {n: series.rolling_max(nav, n) for n in DRAWDOWN_ROWS}
-    return series.with_columns({f"drawdown_{n}d": F.try_divide(nav - peak, peak) for n, peak in peaks.items()})
+def returns(series: Series) -> Layers:
+    """``ret_Nd``: the change in share value over N rows, a missing value being the last known one."""
+    changes = {f"ret_{n}d": F.try_divide("_nav", series.lag("_nav", n)) - 1 for n in RETURN_ROWS}
+    return [{"_nav": series.filled("nav")}, changes]
 
 
-def add_zscore(series: Series) -> Series:
-    """``zscore_ret_21d``: the 21-row return against the whole history, future included. Needs the returns."""
-    score = Moments.named("_history").zscore(F.col("ret_21d"))
-    return series.with_moments("ret_21d", "_history").with_columns({"zscore_ret_21d": score})
+def returns_and_volatility(series: Series) -> Layers:
+    """The returns, and ``vol_Nd``: the sample deviation of the last N daily returns, not annualised."""
+    return returns(series) + rolling_stddev(series, "ret_1d", {f"vol_{n}d": n for n in VOLATILITY_ROWS}, MONTH_ROWS)
 
 
-def add_zscore_to_date(series: Series) -> Series:
-    """``zscore_to_date``: the same score from the ``history_rows`` known so far. Needs the returns."""
-    known = Moments.named("_known")
-    columns = {"history_rows": known.size, "zscore_to_date": known.zscore(F.col("ret_21d"))}
-    return series.with_moments("ret_21d", "_known", to_date=True).with_columns(columns)
+def drawdowns(series: Series) -> Layers:
+    """``drawdown_Nd``: how far the share value now stands below its peak of the last N rows."""
+    peaks = rolling_max(series, "nav", {f"_peak_{n}": n for n in DRAWDOWN_ROWS}, MONTH_ROWS)
+    falls = {f"drawdown_{n}d": F.try_divide(F.col("nav") - F.col(f"_peak_{n}"), f"_peak_{n}") for n in DRAWDOWN_ROWS}
+    return [*peaks, falls]
 
 
-def add_flow_and_size(series: Series) -> Series:
+def flow_and_size(series: Series) -> Layers:
     """Net flow, log size, the change in net assets, and the part of that change which flows don't explain."""
-    change = F.col("net_assets") - series.lag(F.col("net_assets"), 1)
-    return series.with_columns(
-        {
-            "net_flow": net_flow(),
-            "net_assets_change": change,
-            "change_ex_flow": change - net_flow(),
-            "log_net_assets": F.log("net_assets"),
-        }
-    )
+    return [
+        {"net_flow": net_flow(), "net_assets_change": F.col("net_assets") - series.lag("net_assets", 1)},
+        {"change_ex_flow": F.col("net_assets_change") - F.col("net_flow"), "log_net_assets": F.log("net_assets")},
+    ]
 
 
-def add_calendar(series: Series) -> Series:
+def age_and_calendar(series: Series) -> Layers:
     """Days since the series' first report, and 0/1 flags for the last day of a month and a quarter."""
     day = F.col("report_date")
-    return series.with_columns(
+    return [
         {
             "age_days": F.datediff(day, series.first_date).cast("bigint"),
             "is_month_end": is_month_end(day).cast("int"),
             "is_quarter_end": is_quarter_end(day).cast("int"),
         }
-    )
+    ]
+
+
+def add_zscore(series: Series) -> Series:
+    """``zscore_ret_21d``: the 21-row return against the whole history, future included. Needs the returns."""
+    score = Moments.named("_history").zscore(F.col("ret_21d"))
+    return series.with_moments("ret_21d", "_history").add([{"zscore_ret_21d": score}])
 
 
-def add_features(series: Series) -> Series:
-    """All 16 features. They share one shuffle and one sort."""
-    for step in (add_calendar, add_flow_and_size, add_returns, add_zscore, add_volatility, add_drawdown):
-        series = step(series)
-    return series
+def add_zscore_to_date(series: Series) -> Series:
+    """``zscore_to_date``: the same score from the ``history_rows`` known so far. Needs the returns."""
+    known = Moments.named("_known")
+    columns = {"history_rows": known.size, "zscore_to_date": known.zscore(F.col("ret_21d"))}
+    return series.with_moments("ret_21d", "_known", to_date=True).add([columns])
 
 
-def features_by_fund(panel: DataFrame) -> DataFrame:
-    """The panel with all features, every line of a fund being one period."""
-    rows = add_features(fund_series(panel)).result()
-    return rows.select(*line_key(panel.columns), *PANEL_COLUMNS, *DERIVED_FEATURES)
+def add_features(series: Series, *others: Layers) -> Series:
+    """All 16 features, and any other layers alongside. They share one shuffle and one sort."""
+    stacks = (stack(series) for stack in (returns_and_volatility, drawdowns, flow_and_size, age_and_calendar))
+    return add_zscore(series.add(*stacks, *others))
 
 
-def features_by_subclass(panel: DataFrame) -> DataFrame:
-    """All features over the latest filings of each subclass, so that no return compares two of them."""
-    series = Series.of(latest_filings(panel), _SUBCLASS_ORDER, behind=LOOKBACK_ROWS, fill=["nav"])
-    return add_features(series).result().select(*line_key(panel.columns), *PANEL_COLUMNS, *DERIVED_FEATURES)
+def feature_table(series: Series) -> DataFrame:
+    """The rows of a fund or subclass series with all features."""
+    return add_features(series).result().select(*line_key(series.rows.columns), *PANEL_COLUMNS, *DERIVED_FEATURES)

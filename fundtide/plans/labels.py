@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundtide.operators.series import Series
+from fundtide.operators.series import Layers, Series
 from fundtide.plans.panel import daily_totals, fund_order, net_flow
 from fundtide.plans.trading_days import trading_calendar
 
@@ -34,18 +34,18 @@ class FlowLabel:
         """How many later rows the label depends on."""
         return self.horizon if self.variant == "forward" else 1
 
-    def add_to(self, series: Series) -> Series:
-        """Add ``flow_sum``, ``net_assets_lag`` and their quotient ``flow_ratio``."""
-        flow_sum = series.lead(series.rolling_sum(net_flow(), self.horizon), self.ahead)
+    def layers(self, series: Series) -> Layers:
+        """``flow_sum``, ``net_assets_lag`` and their quotient ``flow_ratio``."""
+        known = {"_flows": series.trailing(F.sum, net_flow(), self.horizon), "net_assets_lag": series.lag("net_assets", 1)}
+        flow_sum = series.lead("_flows", self.ahead)
         if self.variant == "as_coded":
             flow_sum = F.when(series.position >= self.horizon - 1, flow_sum)
-        net_assets_lag = series.lag(F.col("net_assets"), 1)
-        parts = series.with_columns({"flow_sum": flow_sum, "net_assets_lag": net_assets_lag})
-        return parts.with_columns({"flow_ratio": F.try_divide("flow_sum", "net_assets_lag")})
+        return [known, {"flow_sum": flow_sum}, {"flow_ratio": F.try_divide("flow_sum", "net_assets_lag")}]
 
     def of(self, panel: DataFrame) -> DataFrame:
         """The panel with the label columns. Rows without a label stay."""
-        return self.add_to(Series.of(panel, fund_order(panel), behind=self.horizon, ahead=self.ahead)).result()
+        series = Series.of(panel, fund_order(panel), behind=self.horizon, ahead=self.ahead)
+        return series.add(self.layers(series)).result()
 
 
 FORWARD = FlowLabel("forward")

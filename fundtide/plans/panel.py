@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtide.errors import InputError
-from fundtide.functions.parsing import blank_to_null, normalize_id, parse_count, parse_date, parse_number
+from fundtide.functions.parsing import blank_to_null, computed_once, normalize_id, parse_count, parse_date, parse_number
 from fundtide.operators.columns import require_columns
 from fundtide.operators.picking import first_per_key, last_per_key
 from fundtide.operators.series import SeriesOrder
-from fundtide.schema import REPORT_FIELDS, REPORT_KEY, line_key, type_of
+from fundtide.schema import PANEL_COLUMNS, REPORT_FIELDS, REPORT_KEY, line_key, type_of
 
 _PARSERS = {"string": blank_to_null, "date": parse_date, "double": parse_number, "bigint": parse_count}
 
@@ -18,24 +18,31 @@ def parse_field(field: str) -> Column:
     return _PARSERS[type_of(REPORT_FIELDS[field])](F.col(field))
 
 
-def type_lines(reports: DataFrame) -> DataFrame:
-    """Type the ten report fields and add ``fund_id``. Every line stays, and so do all other columns."""
+def identify_lines(reports: DataFrame) -> DataFrame:
+    """Add what tells whose line it is: ``fund_id``, ``subclass_id`` and ``fund_type``. Every line stays.
+
+    This is all that selecting funds needs, so dates and numbers can be parsed for the chosen lines only.
+    """
     require_columns(reports, [*line_key(reports.columns), *REPORT_FIELDS], "the daily reports")
     return reports.select(
-        *(name for name in reports.columns if name.lower() not in REPORT_FIELDS),
-        *(parse_field(field).alias(name) for field, name in REPORT_FIELDS.items()),
-        normalize_id(F.col("cnpj_fundo_classe")).alias("fund_id"),
+        "*",
+        computed_once(normalize_id(F.col("cnpj_fundo_classe"))).alias("fund_id"),
+        parse_field("id_subclasse").alias("subclass_id"),
+        parse_field("tp_fundo_classe").alias("fund_type"),
     )
 
 
-def usable_lines(lines: DataFrame) -> DataFrame:
-    """The typed lines that can be placed in a fund's history."""
-    return lines.where(F.isnotnull("fund_id") & F.isnotnull("report_date"))
+def type_lines(lines: DataFrame, *keep: str) -> DataFrame:
+    """The identified lines that have a fund id and a date, typed, followed by the ``keep`` columns."""
+    dated = lines.where(F.isnotnull("fund_id")).withColumn("report_date", computed_once(parse_field("dt_comptc")))
+    others = {name: parse_field(field) for field, name in REPORT_FIELDS.items() if name not in dated.columns}
+    typed = dated.where(F.isnotnull("report_date")).withColumns(others)
+    return typed.select(*line_key(lines.columns), *PANEL_COLUMNS, *keep)
 
 
-def build_panel(reports: DataFrame) -> DataFrame:
+def build_panel(reports: DataFrame, *keep: str) -> DataFrame:
     """The typed panel: one row per raw line with a fund id and a date. Repeated lines stay."""
-    return usable_lines(type_lines(reports))
+    return type_lines(identify_lines(reports), *keep)
 
 
 def rejected_lines(reports: DataFrame) -> DataFrame:

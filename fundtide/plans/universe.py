@@ -1,7 +1,7 @@
 """Which report lines belong to equity funds.
 
 There are three rules, from the most to the least reliable: the line's fund is a registered equity
-class, its subclass belongs to one, or it calls itself an equity fund. All take typed lines, including
+class, its subclass belongs to one, or it calls itself an equity fund. All take identified lines, including
 those without a usable id or date.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fundtide.errors import InputError
 from fundtide.functions.parsing import mentions
 from fundtide.operators.joins import fits_broadcast, lookup, salted_join
-from fundtide.plans.panel import type_lines, usable_lines
+from fundtide.plans.panel import identify_lines, type_lines
 from fundtide.plans.registry import Registry
 from fundtide.schema import line_key
 from fundtide.sources.scratch import materialize
@@ -54,7 +54,7 @@ def select_equity(lines: DataFrame, registry: Registry | None, *, allow_empty: b
 
 def equity_panel(reports: DataFrame, registry: Registry | None, *, allow_empty: bool = False) -> DataFrame:
     """The typed panel of the equity funds in raw reports."""
-    return usable_lines(select_equity(type_lines(reports), registry, allow_empty=allow_empty)).drop("matched_by")
+    return type_lines(select_equity(identify_lines(reports), registry, allow_empty=allow_empty))
 
 
 def rule_overlap(lines: DataFrame, registry: Registry) -> DataFrame:
@@ -76,6 +76,7 @@ def _states_equity() -> Column:
 
 def _listed(lines: DataFrame, ids: DataFrame) -> DataFrame:
     """The selection is read several times, so one that needs a shuffle is stored."""
+    ids = materialize(ids, "ids")
     if fits_broadcast(ids):
         return lines.join(F.broadcast(ids), ids.columns, "left_semi").select(*lines.columns)
     listed = salted_join(lines.dropna(subset=ids.columns), ids, ids.columns, "left_semi", line_key(lines.columns))

@@ -1,8 +1,10 @@
 """Queries for the features and labels of all funds."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fundtide.operators.series import Series
+from fundtide.operators.series import Layers, Series
 from fundtide.plans import features
 from fundtide.plans.labels import AS_CODED, FORWARD, trading_day_label
 from fundtide.queries import inputs
@@ -13,53 +15,55 @@ _ROW = ("line_id", "fund_id", "report_date")
 
 def fund_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, monthly, quarterly and half-year returns of each fund's share value."""
-    series = features.add_returns(_series(spark, data_dir))
+    series = _by_fund(spark, data_dir, features.returns)
     return series.result().select(*_ROW, "ret_1d", "ret_21d", "ret_63d", "ret_126d")
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volatility of each fund's daily returns over its last 21 and 63 rows."""
-    series = features.add_volatility(features.add_returns(_series(spark, data_dir)))
+    series = _by_fund(spark, data_dir, features.returns_and_volatility)
     return series.result().select(*_ROW, "vol_21d", "vol_63d")
 
 
 def rolling_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each fund's share value stands below its peak of the last 63 and 126 rows."""
-    return features.add_drawdown(_series(spark, data_dir)).result().select(*_ROW, "drawdown_63d", "drawdown_126d")
+    series = _by_fund(spark, data_dir, features.drawdowns)
+    return series.result().select(*_ROW, "drawdown_63d", "drawdown_126d")
 
 
 def return_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fund's 21-row return, standardised by the fund's whole history."""
-    series = features.add_zscore(features.add_returns(_series(spark, data_dir)))
+    series = features.add_zscore(_by_fund(spark, data_dir, features.returns))
     return series.result().select(*_ROW, "ret_21d", "zscore_ret_21d")
 
 
 def point_in_time_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fund's 21-row return, standardised by only the history known at that row."""
-    series = features.add_zscore_to_date(features.add_returns(_series(spark, data_dir)))
+    series = features.add_zscore_to_date(_by_fund(spark, data_dir, features.returns))
     return series.result().select(*_ROW, "ret_21d", "history_rows", "zscore_to_date")
 
 
 def flow_and_size_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net flow, fund size, and the part of each change in net assets that flows don't explain."""
-    series = features.add_flow_and_size(_series(spark, data_dir))
+    series = _by_fund(spark, data_dir, features.flow_and_size)
     return series.result().select(*_ROW, "net_flow", "net_assets_change", "change_ex_flow", "log_net_assets")
 
 
 def age_and_calendar_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's fund age, and its month-end and quarter-end flags."""
-    series = features.add_calendar(_series(spark, data_dir))
+    series = _by_fund(spark, data_dir, features.age_and_calendar)
     return series.result().select(*_ROW, "age_days", "is_month_end", "is_quarter_end")
 
 
 def fund_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed panel with all 16 return, risk, size and calendar features."""
-    return features.features_by_fund(inputs.panel(spark, data_dir))
+    return features.feature_table(features.fund_series(inputs.panel(spark, data_dir)))
 
 
 def subclass_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 16 features per subclass, with one row per date."""
-    return features.features_by_subclass(inputs.panel(spark, data_dir)).select("line_id", *REPORT_KEY, *DERIVED_FEATURES)
+    rows = features.feature_table(features.subclass_series(inputs.panel(spark, data_dir)))
+    return rows.select("line_id", *REPORT_KEY, *DERIVED_FEATURES)
 
 
 def flow_label_forward(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,5 +81,6 @@ def flow_label_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return trading_day_label(inputs.panel(spark, data_dir))
 
 
-def _series(spark: SparkSession, data_dir: str) -> Series:
-    return features.fund_series(inputs.panel(spark, data_dir))
+def _by_fund(spark: SparkSession, data_dir: str, stack: Callable[[Series], Layers]) -> Series:
+    series = features.fund_series(inputs.panel(spark, data_dir))
+    return series.add(stack(series))

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fundtide.jobs.folder import StudyFolder
 from fundtide.plans.dataset import build_dataset
 from fundtide.plans.labels import FORWARD, FlowLabel
-from fundtide.plans.panel import type_lines, usable_lines
+from fundtide.plans.panel import build_panel, identify_lines
 from fundtide.plans.predictions import type_predictions
 from fundtide.plans.registry import Registry
-from fundtide.schema import PANEL_COLUMNS
 from fundtide.sources.scratch import materialize, scratch_path
 from fundtide.sources.tables import read_table
 
@@ -36,12 +35,12 @@ def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every report line, typed, including those without a usable id or date."""
-    return type_lines(raw_reports(spark, data_dir)).select("line_id", *PANEL_COLUMNS)
+    """Every raw report line with its clean ids, including the lines without a usable id or date."""
+    return identify_lines(raw_reports(spark, data_dir))
 
 
 def panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usable_lines(lines(spark, data_dir))
+    return build_panel(raw_reports(spark, data_dir))
 
 
 def dataset(spark: SparkSession, data_dir: str, label: FlowLabel = FORWARD) -> DataFrame:

@@ -9,7 +9,6 @@ from fundtide.plans import quality
 from fundtide.plans.panel import build_panel, daily_totals, first_lines, with_fund_id
 from fundtide.plans.trading_days import skipped_days
 from fundtide.queries import inputs
-from fundtide.schema import PANEL_COLUMNS
 from fundtide.sources.csv_files import read_csv, write_csv
 from fundtide.sources.monthly_table import read_trailing_months, write_months
 from fundtide.sources.scratch import scratch_path
@@ -17,8 +16,7 @@ from fundtide.sources.scratch import scratch_path
 
 def typed_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed report lines. Those without a usable fund id or date go to a quarantine table."""
-    panel = type_with_quarantine(inputs.raw_reports(spark, data_dir), scratch_path(spark, "quarantine"))
-    return panel.select("line_id", *PANEL_COLUMNS)
+    return type_with_quarantine(inputs.raw_reports(spark, data_dir), scratch_path(spark, "quarantine"))
 
 
 def report_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +27,7 @@ def report_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def trailing_months_scan(spark: SparkSession, data_dir: str, as_of: date = inputs.AS_OF, months: int = 12) -> DataFrame:
     """Store the typed reports by file month and read back only the recent months."""
     path = scratch_path(spark, "monthly")
-    write_months(build_panel(inputs.raw_reports(spark, data_dir)), path)
+    write_months(build_panel(inputs.raw_reports(spark, data_dir), "source_file"), path)
     return read_trailing_months(spark, path, as_of, months)
 
 

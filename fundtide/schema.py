@@ -53,7 +53,7 @@ PREDICTION_COLUMNS = ("actual", "predicted", "abs_error")
 _TYPES = {
     **dict.fromkeys((*MODEL_FEATURES, *LABEL_COLUMNS, *PREDICTION_COLUMNS, "importance"), "double"),
     **dict.fromkeys(("line_id", "record_no", "holders", "age_days"), "bigint"),
-    **dict.fromkeys(("is_month_end", "is_quarter_end", "importance_rank"), "int"),
+    **dict.fromkeys(("is_month_end", "is_quarter_end", "importance_rank", "filled_features"), "int"),
     "report_date": "date",
 }
 

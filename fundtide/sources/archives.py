@@ -21,6 +21,7 @@ from fundtide.sources import zip_tasks
 from fundtide.sources.scratch import materialize
 
 ARCHIVE_COLUMNS = ("archive_id", "file_name", "landed_at", "content")
+ARCHIVE_SCHEMA = "archive_id bigint, file_name string, landed_at timestamp, content binary"
 
 _INVENTORY = "archive_id bigint, file_name string, landed_at timestamp, member_names array<string>, error string"
 _HEADERS = "archive_id bigint, member_name string, header array<string>, records bigint"

@@ -2,6 +2,8 @@
 
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -61,13 +63,25 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
+def make_folder_until_exit(spark: SparkSession, path: str) -> None:
     """Create a folder that is removed when the application ends. An existing one is left alone."""
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location) and file_system.mkdirs(location):
         file_system.deleteOnExit(location)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder with a new name below ``parent``, and remove that folder when the block ends."""
+    path = child(parent, uuid.uuid4().hex)
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -6,6 +6,9 @@ executor, each pass reads only the columns it needs, and the planner knows its r
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,17 +16,30 @@ from fundtide.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def application_folder(spark: SparkSession) -> str:
     """This application's own folder on shared storage. It is removed when the application ends."""
     folder = files.child(_shared_folder(spark), f"fundtide-{spark.sparkContext.applicationId}")
-    files.make_temporary_folder(spark, folder)
+    files.make_folder_until_exit(spark, folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch data made inside the block when it ends. No DataFrame may outlive the block."""
+    with files.temporary_folder(spark, application_folder(spark)) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the application's folder that nothing has used yet."""
-    return files.child(application_folder(spark), f"{label}-{uuid.uuid4().hex}")
+    return files.child(_scope_folder.get() or application_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -96,16 +96,12 @@ class UpsertTable:
     def upsert(self, incoming: DataFrame, combine: Combine, change: str) -> None:
         """Rewrite the partitions that ``incoming`` touches as ``combine(stored, incoming)``.
 
-        Repeating the latest change does nothing, which is what makes a retry after a stop safe.
+        ``incoming`` is read twice, so it should be stored. Repeating the latest change does nothing, which
+        is what makes a retry after a stop safe.
         """
-        if self.last_change() == change:
-            return
-        incoming.persist()
-        try:
+        if self.last_change() != change:
             touched = self.partitions_of(incoming)
             self.replace(touched, combine(self.read(touched, like=incoming), incoming), change)
-        finally:
-            incoming.unpersist()
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the current table does not use. They may be removed while no job is running."""

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtide.functions.months import month_label
-from fundtide.plans.panel import build_panel, net_flow
+from fundtide.plans.panel import identify_lines, net_flow, type_lines
 from fundtide.plans.registry import Registry
 from fundtide.plans.universe import by_class
 from fundtide.sources.scratch import materialize
@@ -26,7 +26,8 @@ class DailyEquityFlows(StreamJob):
         fund_days, totals = self._monthly("fund_days"), self._monthly("totals")
         if totals.last_change() == change:
             return
-        lines = by_class(build_panel(batch), self.registry).withColumns({"net_flow": net_flow(), "line_count": F.lit(1)})
+        panel = type_lines(by_class(identify_lines(batch), self.registry))
+        lines = panel.withColumns({"net_flow": net_flow(), "line_count": F.lit(1)})
         incoming = materialize(_per_fund_day(lines), "fund-days")
         fund_days.upsert(incoming, lambda stored, new: _per_fund_day(stored.unionByName(new)), change)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundtide.operators.series import Series
-from fundtide.plans.features import LOOKBACK_ROWS, add_drawdown, add_returns, add_volatility
+from fundtide.plans.features import LOOKBACK_ROWS, drawdowns, returns_and_volatility
 from fundtide.plans.panel import build_panel, fund_order
 from fundtide.sources.scratch import materialize
 from fundtide.sources.upsert_table import UpsertTable, hash_bucket
@@ -53,6 +53,6 @@ def _tail(lines: DataFrame) -> DataFrame:
 
 
 def _last_lines(tails: DataFrame) -> DataFrame:
-    series = add_drawdown(add_volatility(add_returns(Series(tails, fund_order(tails), LOOKBACK_ROWS, ahead=1))))
-    marked = series.with_columns({"next_line": series.lead(F.col("line_id"), 1)})
+    series = Series(tails, fund_order(tails), behind=LOOKBACK_ROWS, ahead=1)
+    marked = series.add(returns_and_volatility(series), drawdowns(series), [{"next_line": series.lead("line_id", 1)}])
     return marked.result().where(F.isnull("next_line")).select(*_LINE, *_MEASURES)

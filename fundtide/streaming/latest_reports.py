@@ -7,6 +7,7 @@ from fundtide.functions.months import month_label
 from fundtide.operators.picking import last_per_key
 from fundtide.plans.panel import build_panel
 from fundtide.schema import REPORT_KEY, REPORT_NUMBERS
+from fundtide.sources.scratch import materialize
 from fundtide.sources.upsert_table import UpsertTable
 from fundtide.streaming.runner import StreamJob
 
@@ -16,8 +17,7 @@ class LatestReports(StreamJob):
 
     def apply(self, batch: DataFrame, change: str) -> None:
         lines = build_panel(batch).select(*REPORT_KEY, "line_id", *REPORT_NUMBERS, F.lit(1).alias("filings"))
-        incoming = _latest(lines.fillna({"subclass_id": ""}))
-        self._reports.upsert(incoming, lambda stored, new: _latest(stored.unionByName(new)), change)
+        self._reports.upsert(materialize(lines.fillna({"subclass_id": ""}), "lines"), _latest, change)
 
     def read(self) -> DataFrame:
         return self._reports.read()
@@ -27,5 +27,5 @@ class LatestReports(StreamJob):
         return self.table("reports", month_label(F.col("report_date")))
 
 
-def _latest(filings: DataFrame) -> DataFrame:
-    return last_per_key(filings, REPORT_KEY, ["line_id"], filings=F.sum("filings"))
+def _latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    return last_per_key(stored.unionByName(incoming), REPORT_KEY, ["line_id"], filings=F.sum("filings"))

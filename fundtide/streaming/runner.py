@@ -1,7 +1,7 @@
 """What all streaming jobs share: running, resuming, and feeding them a stored table.
 
 A report may be filed again at any time and must never be dropped for being late. No watermark could ever
-release state, so the jobs keep none in the stream. Each micro-batch is reduced first and then merged into
+release state, so the jobs keep none in the stream. Each micro-batch is merged into
 stored tables, which remember the last batch they took and so ignore one that is delivered again.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fundtide.sources import files
-from fundtide.sources.scratch import scratch_path
+from fundtide.sources.scratch import scratch_path, scratch_scope
 from fundtide.sources.tables import small_table
 from fundtide.sources.upsert_table import UpsertTable
 
@@ -36,7 +36,12 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start, or resume after the last finished batch. ``trigger`` is passed on to Spark."""
-        writer = stream.writeStream.foreachBatch(lambda batch, number: self.apply(batch, f"batch{number}"))
+
+        def process(batch: DataFrame, number: int) -> None:
+            with scratch_scope(self.spark):
+                self.apply(batch, f"batch{number}")
+
+        writer = stream.writeStream.foreachBatch(process)
         return writer.option("checkpointLocation", files.child(self.path, "checkpoint")).trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
