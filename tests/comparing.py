@@ -1,5 +1,7 @@
 """Comparing tables regardless of row order, with a tolerance for floating-point numbers."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -40,6 +42,12 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
         )
 
 
+def assert_close(actual: list[float | None], expected: list[float | None], name: str = "") -> None:
+    """Nulls in the same places, and the same numbers but for floating-point error."""
+    assert [value is None for value in actual] == [value is None for value in expected], name
+    np.testing.assert_allclose(np.array(actual, float), np.array(expected, float), 1e-9, 1e-12, err_msg=name)
+
+
 def values(rows: DataFrame, column: str, order: str = "line_id") -> list:
     """One column as a list, in the order of another."""
     return [row[0] for row in rows.orderBy(order).select(column).collect()]
@@ -48,3 +56,10 @@ def values(rows: DataFrame, column: str, order: str = "line_id") -> list:
 def tuples(rows: DataFrame) -> list[tuple]:
     """All rows as tuples, sorted by all columns with nulls first."""
     return [tuple(row) for row in rows.orderBy(*rows.columns).collect()]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
