@@ -57,7 +57,8 @@ def _unpack(spark: SparkSession, args: Arguments) -> DataFrame:
 def _panel(spark: SparkSession, args: Arguments) -> None:
     """Store the typed reports by file month, and the unusable lines in a quarantine table."""
     study = StudyFolder(spark, args.study)
-    write_months(type_with_quarantine(inputs.raw_reports(spark, args.data), study.quarantine, "source_file"), study.panel)
+    panel = type_with_quarantine(inputs.raw_reports(spark, args.data), study.quarantine, "source_file")
+    write_months(panel, study.panel)
 
 
 def _prepare(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -78,7 +79,8 @@ def _model(spark: SparkSession, args: Arguments) -> DataFrame:
 def _score(spark: SparkSession, args: Arguments) -> DataFrame:
     """Store a forecast for each equity fund's newest report, made with the stored model."""
     study = StudyFolder(spark, args.study)
-    write_csv(score_latest(inputs.raw_reports(spark, args.data), Registry.read(spark, args.data), study), study.forecasts)
+    forecasts = score_latest(inputs.raw_reports(spark, args.data), Registry.read(spark, args.data), study)
+    write_csv(forecasts, study.forecasts)
     return read_csv(spark, study.forecasts)
 
 

@@ -23,7 +23,7 @@ def type_with_quarantine(reports: DataFrame, quarantine: str, *keep: str) -> Dat
 
 def prepare(reports: DataFrame, registry: Registry | None, study: StudyFolder, label: FlowLabel = FORWARD) -> DataFrame:
     """Store the dataset, ordered by fund and date, and the list of its columns. Returns it as stored."""
-    dataset = build_dataset(reports, registry, label)
+    dataset = materialize(build_dataset(reports, registry, label), "dataset")
     write_csv(dataset.orderBy("fund_id", "report_date", *line_key(dataset.columns)), study.dataset)
     files.write_text(study.spark, study.dataset_columns, "".join(f"{name}\n" for name in dataset.columns))
     return read_csv(study.spark, study.dataset, dataset.columns)

@@ -40,6 +40,9 @@ def run_study(
     downloads count as new settings of the first stage. A failing stage ends the run.
     """
 
+    def unpack_stage() -> DataFrame:
+        return unpack(report_downloads, registry_downloads, study.raw, as_of, months)
+
     def model_stage() -> DataFrame:
         train_model(study, params)
         return read_csv(study.spark, study.predictions)
@@ -50,7 +53,7 @@ def run_study(
 
     downloads = [table_fingerprint(table.drop("content")) for table in (report_downloads, registry_downloads)]
     stages = {
-        "unpack": ((downloads, as_of, months), lambda: unpack(report_downloads, registry_downloads, study.raw, as_of, months)),
+        "unpack": ((downloads, as_of, months), unpack_stage),
         "prepare": (label, lambda: prepare_unpacked(study, label)),
         "model": (params, model_stage),
         "audit": (draw, audit_stage),

@@ -121,7 +121,8 @@ class FlowModel:
     def nodes(self, spark: SparkSession) -> DataFrame:
         """One row per node of every ``tree``, as MLlib stores them. The settings alone bound their number."""
         path = self.path or self.save(spark, scratch_path(spark, "model")).path
-        return spark.read.parquet(files.child(path, "trees", "data")).select(F.col("treeID").alias("tree"), "nodeData.*")
+        stored = spark.read.parquet(files.child(path, "trees", "data"))
+        return stored.select(F.col("treeID").alias("tree"), "nodeData.*")
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the training loss that splits remove, ranked from 1, largest first.
@@ -130,7 +131,8 @@ class FlowModel:
         later one with step ``w`` removes only ``w * (1 - w)`` of the gain that it records.
         """
         step = self.trees.getStepSize()
-        removed = F.col("gain") * F.col("impurityStats")[0] * F.when(F.col("tree") == 0, 1.0).otherwise(step * (1 - step))
+        node_rows = F.col("impurityStats")[0]
+        removed = F.col("gain") * node_rows * F.when(F.col("tree") == 0, 1.0).otherwise(step * (1 - step))
         splits = self.nodes(spark).where(F.col("leftChild") >= 0)
         by_index = dict(splits.groupBy("split.featureIndex").agg(F.sum(removed)).collect())
         total = math.fsum(by_index.values()) or 1.0

@@ -42,7 +42,8 @@ class Scores(NamedTuple):
         """Score rows that have the label and ``predicted``."""
         train_rows, train_mean = train.agg(F.count("*"), F.avg(LABEL)).first()
         error = F.col("predicted") - F.col(LABEL)
-        return cls(train_rows, *predictions.agg(F.count("*"), rmse(error), mae(error), rmse(F.col(LABEL) - train_mean)).first())
+        tested = predictions.agg(F.count("*"), rmse(error), mae(error), rmse(F.col(LABEL) - train_mean)).first()
+        return cls(train_rows, *tested)
 
 
 def prediction_table(model: FlowModel, test: DataFrame) -> DataFrame:
@@ -117,7 +118,8 @@ def search_parameters(
     def trial(setting: tuple[int, float]) -> list[tuple]:
         depth, rate = setting
         model = FlowModel.fit(table.rows, table.medians, replace(params, depth=depth, learning_rate=rate))
-        return [(row.rmse, row.trees, depth, rate, row.rows) for row in staged_errors(model, validation, step).collect()]
+        stages = staged_errors(model, validation, step).collect()
+        return [(stage.rmse, stage.trees, depth, rate, stage.rows) for stage in stages]
 
     trials = _concurrently(spark, trial, product(depths, learning_rates))
     ranked = enumerate(sorted(result for results in trials for result in results), start=1)

@@ -93,7 +93,9 @@ def standardized(table: TrainingTable, features: Sequence[str]) -> DataFrame:
     return clipped.withColumns({name: scaled(name) for name in features})
 
 
-def _evaluate(design: DataFrame, features: Sequence[str], coefficients: np.ndarray, threshold: float, penalty: float) -> _Fit:
+def _evaluate(
+    design: DataFrame, features: Sequence[str], coefficients: np.ndarray, threshold: float, penalty: float
+) -> _Fit:
     """One pass: weighted cross products of (1, features, residual), apart for small and large residuals."""
     intercept, *slopes = coefficients.tolist()
     fitted = sum((F.col(name) * slope for name, slope in zip(features, slopes, strict=True)), F.lit(intercept))

@@ -59,7 +59,8 @@ def with_donors(rows: DataFrame, columns: Sequence[str], seed: int = 42) -> Data
     seats = Window.partitionBy("_circle").orderBy(lot, *row_id)
     values = F.struct(*columns)
     dealt = rows.withColumn("_circle", F.pmod(lot, F.lit(circles))).repartition(circles, "_circle")
-    return dealt.withColumn("donor", F.coalesce(F.lead(values).over(seats), F.first(values).over(seats))).drop("_circle")
+    neighbour = F.coalesce(F.lead(values).over(seats), F.first(values).over(seats))
+    return dealt.withColumn("donor", neighbour).drop("_circle")
 
 
 def _task_count(rows: DataFrame) -> int:

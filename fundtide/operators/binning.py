@@ -25,16 +25,13 @@ def histogram(rows: DataFrame, column: str, bins: int = HISTOGRAM_BINS) -> DataF
         [(number, *pair) for number, pair in enumerate(pairwise(edges), start=1)],
         "bin int, lower_edge double, upper_edge double",
     )
-    value = F.col(column)
-    number = sum(((value >= edge).cast("int") for edge in edges[1:-1]), F.lit(1))
-    counts = values.groupBy(number.alias("bin")).agg(F.count("*").alias("row_count"))
+    counts = values.groupBy(_bin_number(F.col(column), edges).alias("bin")).agg(F.count("*").alias("row_count"))
     return layout.join(counts, "bin", "left").fillna({"row_count": 0})
 
 
-def quantile_label(value: Column, edges: Sequence[float]) -> Column:
-    """``Q1``, ``Q2`` and so on: one plus the number of edges strictly below the value, so ties stay together."""
-    number = sum(((value > edge).cast("int") for edge in edges), F.lit(1))
-    return F.concat(F.lit("Q"), number.cast("string"))
+def bucket_number(value: Column, edges: Sequence[float | None]) -> Column:
+    """One plus the number of edges strictly below the value, so that ties stay together; null for null."""
+    return sum(((value > edge).cast("int") for edge in edges), F.lit(1))
 
 
 def bucket_means(rows: DataFrame, edges: Mapping[str, Sequence[float | None]], column: str) -> DataFrame:
@@ -45,7 +42,7 @@ def bucket_means(rows: DataFrame, edges: Mapping[str, Sequence[float | None]], c
     """
     labels = [[] if None in cuts else [f"Q{n + 1}" for n in range(len(cuts) + 1)] for cuts in edges.values()]
     grid = small_table(rows.sparkSession, product(*labels), ", ".join(f"{name} string" for name in edges))
-    buckets = [quantile_label(F.col(name), cuts).alias(name) for name, cuts in edges.items()]
+    buckets = [F.concat(F.lit("Q"), bucket_number(F.col(name), cuts)).alias(name) for name, cuts in edges.items()]
     means = (
         rows.select(*buckets, F.col(column).alias("_value"))
         .groupBy(*edges)
@@ -61,3 +58,14 @@ def _equal_edges(low: float | None, high: float | None, bins: int) -> list[float
         low, high = low - 0.5, high + 0.5
     width = (high - low) / bins
     return [low + step * width for step in range(bins)] + [float(high)]
+
+
+def _bin_number(value: Column, edges: list[float]) -> Column:
+    """The bin by division, moved by one where floating-point error put it on the wrong side of an edge."""
+    if not edges or edges[0] == edges[-1]:
+        return F.lit(len(edges) - 1)
+    bins = len(edges) - 1
+    guess = F.least(F.width_bucket(value, F.lit(edges[0]), F.lit(edges[-1]), bins).cast("int"), F.lit(bins))
+    lower_edges = F.lit(edges[:-1])
+    too_high, too_low = value < F.get(lower_edges, guess - 1), value >= F.get(lower_edges, guess)
+    return F.when(too_high, guess - 1).when(too_low, guess + 1).otherwise(guess)

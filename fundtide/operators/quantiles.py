@@ -1,35 +1,32 @@
 """Exact, linearly interpolated quantiles of tables of any size.
 
-Spark's ``percentile`` keeps every distinct value in one task. But moving all values into a bracket that
-holds the quantile leaves the quantile as it is. So sketches, whose rank error has a hard bound
-(Greenwald and Khanna, 2001), narrow a bracket by a factor of about 300 per pass, and ``percentile``
-finishes on the few values left inside. No pass shuffles rows. Thirty million values take two passes in
-all, and a trillion take four.
+Spark's ``percentile`` keeps every distinct value in one task. Here each pass only counts values in
+buckets, inside every task before the shuffle. The counts tell which bucket holds a wanted rank, and the
+next pass splits that bucket ten thousand ways, until one value is left. A million values typically take
+two passes and a trillion four; the precision of a double allows no more than five.
 """
 
 import math
-from collections.abc import Hashable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundtide.functions.numeric import clip
 from fundtide.operators.joins import lookup
 from fundtide.operators.ranking import number_rows
-from fundtide.settings import QUANTILE_CANDIDATES
+from fundtide.settings import QUANTILE_BUCKETS
 
 # Outliers are the outer percent on each side.
 LOWER_QUANTILE = 0.01
 UPPER_QUANTILE = 0.99
 
-# A sketch is read at this many evenly spaced ranks and is off by at most half a step.
-_GRID_STEPS = 1_000
-SKETCH_ACCURACY = 2 * _GRID_STEPS
+SKETCH_ACCURACY = 2_000
 
-# As text the grid is a single node of the plan instead of a thousand.
-_GRID = " ".join(str(step / _GRID_STEPS) for step in range(_GRID_STEPS + 1))
+# The first pass cuts every power of two into this many buckets, and so needs to know nothing of the values.
+_BUCKETS_PER_DOUBLING = 64
+_LOWEST_EXPONENT = -1_075
 
 
 class Bounds(NamedTuple):
@@ -42,40 +39,21 @@ class Bounds(NamedTuple):
         return F.col(column).between(self.lower, self.upper)
 
 
-@dataclass(frozen=True)
-class _Bracket:
-    """A closed range of a column's values that holds a quantile and both its neighbouring values."""
+class _Span(NamedTuple):
+    """The ``size`` values of a column from ``lower`` to ``upper``, with ``before`` smaller ones."""
 
     column: str
     lower: float = -math.inf
     upper: float = math.inf
+    before: int = 0
+    size: int | None = None
 
-    def sketch(self) -> Column:
-        value = F.col(self.column).cast("double")
-        inside = F.when((value > self.lower) & (value < self.upper), value)
-        grid = F.split(F.lit(_GRID), " ").cast("array<double>")
-        return F.struct(
-            F.count(value).alias("total"),
-            F.count_if(value <= self.lower).alias("before"),
-            F.count(inside).alias("inside"),
-            F.percentile_approx(inside, grid, SKETCH_ACCURACY).alias("grid"),
-        )
-
-    def narrowed(self, probability: float, sketch: Row) -> tuple["_Bracket", float]:
-        """A tighter bracket, and about how many values lie strictly inside it at most."""
-        if sketch.inside <= _GRID_STEPS:
-            return self, 0
-        rank = probability * (sketch.total - 1) - sketch.before
-        slack = sketch.inside / SKETCH_ACCURACY + 3
-        low = math.floor((rank - slack) / sketch.inside * _GRID_STEPS)
-        high = math.ceil((rank + slack) / sketch.inside * _GRID_STEPS)
-        lower = sketch.grid[min(low, _GRID_STEPS)] if low >= 0 else self.lower
-        upper = sketch.grid[max(high, 0)] if high <= _GRID_STEPS else self.upper
-        candidates = (high - low + 1) / _GRID_STEPS * sketch.inside if lower < upper else 0
-        return _Bracket(self.column, lower, upper), candidates
-
-    def quantile(self, probability: float) -> Column:
-        return F.percentile(clip(F.col(self.column).cast("double"), self.lower, self.upper), probability)
+    def narrowed(self, buckets: pd.DataFrame, rank: int) -> "_Span":
+        """The one of this span's buckets that holds the column's value of this zero-based rank."""
+        ends = self.before + buckets["values"].to_numpy().cumsum()
+        place = int(ends.searchsorted(rank, side="right"))
+        lower, upper, size = (buckets[name].iloc[place].item() for name in ("lower", "upper", "values"))
+        return _Span(self.column, lower, upper, int(ends[place]) - size, size)
 
 
 def exact_quantiles(
@@ -83,19 +61,30 @@ def exact_quantiles(
 ) -> dict[str, list[float | None]]:
     """The quantiles of each column's non-null values, or Nones if it has none.
 
-    The rows are read at least twice, so they should be cheap to read and the same every time.
+    The rows are read several times, so they should be cheap to read and the same every time.
     """
-    limit = QUANTILE_CANDIDATES.of(rows.sparkSession)
-    brackets = {(column, p): _Bracket(column) for column in columns for p in probabilities}
-    too_wide = dict(brackets)
-    while too_wide:
-        sketches = _aggregate(rows, {bracket: bracket.sketch() for bracket in dict.fromkeys(too_wide.values())})
-        narrowed = {(column, p): wide.narrowed(p, sketches[wide]) for (column, p), wide in too_wide.items()}
-        brackets |= {wanted: bracket for wanted, (bracket, _) in narrowed.items()}
-        too_wide = {wanted: bracket for wanted, (bracket, candidates) in narrowed.items() if candidates > limit}
-
-    found = _aggregate(rows, {(column, p): bracket.quantile(p) for (column, p), bracket in brackets.items()})
-    return {column: [found[column, p] for p in probabilities] for column in columns}
+    buckets = _count_buckets(rows, [_Span(column) for column in columns])
+    positions = {
+        (span.column, probability): probability * (int(counts["values"].sum()) - 1)
+        for span, counts in buckets.items()
+        for probability in probabilities
+    }
+    spans = {
+        (column, rank): _Span(column)
+        for (column, _), position in positions.items()
+        for rank in (math.floor(position), math.ceil(position))
+    }
+    while buckets:
+        spans |= {(name, n): span.narrowed(buckets[span], n) for (name, n), span in spans.items() if span in buckets}
+        buckets = _count_buckets(rows, sorted({span for span in spans.values() if span.lower < span.upper}))
+
+    def quantile(column: str, probability: float) -> float | None:
+        if (position := positions.get((column, probability))) is None:
+            return None
+        below, above = (spans[column, rank].lower for rank in (math.floor(position), math.ceil(position)))
+        return below if below == above else below + (above - below) * (position % 1)
+
+    return {column: [quantile(column, probability) for probability in probabilities] for column in columns}
 
 
 def approximate_quantiles(value: Column, probabilities: Sequence[float]) -> Column:
@@ -137,8 +126,25 @@ def grouped_quantiles(
     return placed.groupBy(*keys).agg(*(quantile(p).alias(name) for name, p in probabilities.items()))
 
 
-def _aggregate(rows: DataFrame, aggregates: dict[Hashable, Column]) -> dict:
-    if not aggregates:
+def _count_buckets(rows: DataFrame, spans: Sequence[_Span]) -> dict[_Span, pd.DataFrame]:
+    """One pass over the rows: for each span that has values, its occupied buckets in ascending order."""
+    if not spans:
         return {}
-    named = [aggregate.alias(f"_{index}") for index, aggregate in enumerate(aggregates.values())]
-    return dict(zip(aggregates, rows.agg(*named).first(), strict=True))
+    columns = [F.col(span.column).cast("double") for span in spans]
+    value = F.col("value")
+    if spans[0].size is None:
+        magnitude = F.rint((F.log2(F.abs(value)) - _LOWEST_EXPONENT) * _BUCKETS_PER_DOUBLING)
+        bucket = F.signum(value) * magnitude
+    else:
+        columns = [F.when(x.between(span.lower, span.upper), x) for x, span in zip(columns, spans, strict=True)]
+        limits = F.lit([float(limit) for span in spans for limit in (span.lower, span.upper, span.size)])
+        lower, upper, size = (F.get(limits, F.col("span") * 3 + offset) for offset in range(3))
+        count = QUANTILE_BUCKETS.of(rows.sparkSession)
+        bucket = F.when(size <= count, value).otherwise(F.rint((value - lower) / (upper - lower) * count))
+    counts = (
+        rows.select(F.posexplode(F.array(*columns)).alias("span", "value"))
+        .where(value <= math.inf)
+        .groupBy("span", bucket.alias("bucket"))
+        .agg(F.min(value).alias("lower"), F.max(value).alias("upper"), F.count("*").alias("values"))
+    )
+    return {spans[number]: found for number, found in counts.toArrow().to_pandas().sort_values("lower").groupby("span")}

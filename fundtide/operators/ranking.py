@@ -13,7 +13,8 @@ from fundtide.sources.scratch import materialize
 
 # monotonically_increasing_id keeps the partition number above this many bits of row number.
 _ROW_BITS = 33
-_RANGES_PER_CORE = 4
+_RANGES_PER_CORE = 2
+_PROBE_ROWS_PER_RANGE = 200
 _MAX_VALUE_RANGES = 20_000
 
 
@@ -59,19 +60,22 @@ def with_value_ranges(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """For each double column in ``names``, add the numbered range that :func:`with_centred_ranks` needs.
 
     Ranges lie between estimated quantiles, so they are of similar size. A value equal to a cut gets an
-    odd-numbered range of its own, which is where every heavily tied value ends up.
+    odd-numbered range of its own, which is where every heavily tied value ends up. The cuts only balance
+    the work: ranks are exact wherever they fall.
     """
-    spark = rows.sparkSession
-    needed = max(rows.count() // BLOCK_ROWS.of(spark), _RANGES_PER_CORE * spark.sparkContext.defaultParallelism)
+    spark, size = rows.sparkSession, max(rows.count(), 1)
+    needed = max(size // BLOCK_ROWS.of(spark), _RANGES_PER_CORE * spark.sparkContext.defaultParallelism)
     count = min(needed, _MAX_VALUE_RANGES)
-    quantiles = rows.approxQuantile(list(names), [step / count for step in range(count)], 0.25 / count)
+    probe = rows.sample(min(1.0, _PROBE_ROWS_PER_RANGE * count / size), seed=0)
+    quantiles = probe.approxQuantile(list(names), [step / count for step in range(count)], 0.25 / count)
 
     # Adding zero turns -0.0 into 0.0, which a binary search would tell apart.
     def splits(cuts: list[float]) -> list[float]:
         isolated = {edge + 0.0 for cut in cuts or [0.0] for edge in (cut, math.nextafter(cut, math.inf))}
         return [-math.inf, *sorted(isolated), math.inf]
 
-    ranges = Bucketizer(inputCols=list(names), outputCols=list(names.values()), splitsArray=list(map(splits, quantiles)))
+    edges = [splits(cuts) for cuts in quantiles]
+    ranges = Bucketizer(inputCols=list(names), outputCols=list(names.values()), splitsArray=edges)
     ranged = ranges.transform(rows.withColumns({column: F.col(column) + 0.0 for column in names}))
     return ranged.withColumns({name: F.col(name).cast("int") for name in names.values()})
 

@@ -58,7 +58,7 @@ class Series:
     order: SeriesOrder
     behind: int
     ahead: int
-    block_rows: int | None = None
+    is_cut: bool = False
     helpers: tuple[str, ...] = ()
 
     @classmethod
@@ -76,7 +76,8 @@ class Series:
         block_rows = max(BLOCK_ROWS.of(rows.sparkSession), max(long_series.values()) // _MAX_BLOCKS)
         blocks = _cut_into_blocks(rows, order, long_series, block_rows, behind, ahead, fill)
         helpers = tuple(name for name in blocks.columns if name not in rows.columns)
-        return cls(blocks, order, behind, ahead, block_rows, helpers)
+        series, block = cls(blocks, order, behind, ahead, True, helpers), F.col("_block")
+        return series.add([{"_own": (block == _WHOLE_SERIES) | (block == _quotient(series.position, block_rows))}])
 
     def add(self, *stacks: Layers) -> "Series":
         """Add independent stacks of layers side by side, so that each level is a single pass over the rows."""
@@ -91,7 +92,7 @@ class Series:
         """Make ``Moments.named(prefix)`` those of a column over the whole series, or up to each row."""
         last = Window.currentRow if to_date else Window.unboundedFollowing
         frame = self._window.rowsBetween(Window.unboundedPreceding, last)
-        if self._is_cut:
+        if self.is_cut:
             rows = self._moments_across_blocks(column, prefix, frame, to_date)
         else:
             rows = self.rows.select("*", *Moments.of(F.col(column), frame).columns(prefix))
@@ -100,25 +101,24 @@ class Series:
 
     def result(self) -> DataFrame:
         """Every input row exactly once, with the added columns."""
-        rows = self.rows.withColumn("_own", self._is_own).where("_own") if self._is_cut else self.rows
-        return rows.drop("_own", *self.helpers)
+        return (self.rows.where("_own") if self.is_cut else self.rows).drop(*self.helpers)
 
     @property
     def position(self) -> Column:
         """The number of earlier rows in the series."""
         in_block = F.row_number().over(self._window) - 1
-        return in_block + F.first("_rows_before").over(self._so_far) if self._is_cut else in_block
+        return in_block + F.first("_rows_before").over(self._so_far) if self.is_cut else in_block
 
     @property
     def first_date(self) -> Column:
         """The date of the series' first row."""
         in_block = F.first(self.order.date).over(self._so_far)
-        return F.coalesce("_first_date", in_block) if self._is_cut else in_block
+        return F.coalesce("_first_date", in_block) if self.is_cut else in_block
 
     def filled(self, column: str) -> Column:
         """The column's latest non-null value up to this row."""
         in_block = F.last(column, ignorenulls=True).over(self._so_far)
-        return F.coalesce(in_block, _carried(column)) if self._is_cut else in_block
+        return F.coalesce(in_block, _carried(column)) if self.is_cut else in_block
 
     def lag(self, column: str, rows: int) -> Column:
         """The column's value that many rows earlier."""
@@ -136,13 +136,9 @@ class Series:
         frame = self._window.rowsBetween(1 - rows, Window.currentRow)
         return F.when(F.count(value).over(frame) == rows, aggregate(value).over(frame))
 
-    @property
-    def _is_cut(self) -> bool:
-        return self.block_rows is not None
-
     @property
     def _partition(self) -> list[str]:
-        return [*self.order.keys, "_block"] if self._is_cut else list(self.order.keys)
+        return [*self.order.keys, "_block"] if self.is_cut else list(self.order.keys)
 
     @cached_property
     def _window(self) -> WindowSpec:
@@ -152,28 +148,25 @@ class Series:
     def _so_far(self) -> WindowSpec:
         return self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    @property
-    def _is_own(self) -> Column:
-        block = F.col("_block")
-        return (block == _WHOLE_SERIES) | (block == _quotient(self.position, self.block_rows))
-
     def _moments_across_blocks(self, column: str, prefix: str, frame: WindowSpec, to_date: bool) -> DataFrame:
         """Pool the moments of a long series' blocks, and join them back on the existing partitioning."""
-        rows = self.rows.withColumn("_value", F.when(self._is_own, F.col(column)))
         blocks = Window.partitionBy(*self.order.keys).orderBy("_block")
         every_block = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         pool = blocks.rowsBetween(Window.unboundedPreceding, -1) if to_date else every_block
         in_block, pooled = Moments.named("_in_block"), Moments.named("_pooled")
         per_block = (
-            rows.where(F.col("_block") != _WHOLE_SERIES)
+            self.rows.where((F.col("_block") != _WHOLE_SERIES) & F.col("_own"))
             .groupBy(*self._partition)
-            .agg(*Moments.of(F.col("_value")).columns("_in_block"))
+            .agg(*Moments.of(F.col(column)).columns("_in_block"))
             .withColumn("_centre", F.first(in_block.mean, ignorenulls=True).over(every_block))
             .select(*self._partition, *in_block.pooled(pool, F.col("_centre")).columns("_pooled"))
         )
-        combined = pooled.plus(in_block) if to_date else Moments(*map(F.coalesce, pooled, in_block))
+        if to_date:
+            value, combined = F.when(F.col("_own"), F.col(column)), pooled.plus(in_block)
+        else:
+            value, combined = F.col(column), Moments(*map(F.coalesce, pooled, in_block))
         return (
-            rows.select("*", *Moments.of(F.col("_value"), frame).columns("_in_block"))
+            self.rows.select("*", *Moments.of(value, frame).columns("_in_block"))
             .join(per_block, self._partition, "left")
             .select(*self.rows.columns, *combined.columns(prefix))
         )

@@ -22,5 +22,5 @@ BLOCK_ROWS = Setting("spark.fundtide.blockRows", 50_000)
 # A lookup table is broadcast only if its measured size is at most this.
 BROADCAST_BYTES = Setting("spark.fundtide.broadcastBytes", 64 * 1024 * 1024)
 
-# An exact quantile is read off once no more than this many values can still be the answer.
-QUANTILE_CANDIDATES = Setting("spark.fundtide.quantileCandidates", 100_000)
+# Each pass of an exact quantile splits the range that holds it into this many buckets.
+QUANTILE_BUCKETS = Setting("spark.fundtide.quantileBuckets", 10_000)

@@ -59,8 +59,8 @@ class RawFolders:
         if found.isEmpty():
             raise InputError(f"There is no CSV file in {folder}")
         file_name = F.substring_index("path", "/", -1)
-        member_name = F.coalesce(F.try_url_decode(file_name), file_name)
-        return found.select(archive_id.try_cast("bigint").alias("archive_id"), member_name.alias("member_name"), "content")
+        member_name = F.coalesce(F.try_url_decode(file_name), file_name).alias("member_name")
+        return found.select(archive_id.try_cast("bigint").alias("archive_id"), member_name, "content")
 
 
 def _encode_name(name: Column) -> Column:

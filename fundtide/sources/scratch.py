@@ -45,7 +45,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows now and return them as read from shared storage, without their lineage."""
     path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
+    # Amounts and ids rarely repeat, and trying to build their dictionaries takes a third of a write.
+    plain = {f"parquet.enable.dictionary#{name}": False for name, kind in rows.dtypes if kind in ("double", "bigint")}
+    rows.write.options(**plain).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

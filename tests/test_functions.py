@@ -24,7 +24,8 @@ def test_ids_lose_punctuation_but_keep_zeros(spark):
 
 def test_numbers_take_a_decimal_point_or_comma(spark):
     cases = {"1234.56": 1234.56, "1.234,56": 1234.56, " -1,5 ": -1.5, "+7": 7.0, "1.5": 1.5, "1" + "0" * 308: 1e308}
-    unreadable = ["nan", "inf", "1d", "1e3", "1,2,3", "1.2.3", ".5", "5.", "-", "1 2", "1\n", "\t1", "\u0661", "", " ", None]
+    unreadable = ["nan", "inf", "1d", "1e3", "1,2,3", "1.2.3", ".5", "5.", "-", "1 2"]
+    unreadable += ["1\n", "\t1", "\u0661", "", " ", None]
     check(spark, parsing.parse_number, cases | dict.fromkeys([*unreadable, "9" * 309, "-" + "9" * 400]))
 
 
@@ -77,4 +78,5 @@ def test_signed_log_and_its_inverse(spark):
     given = [-2.0, 0.0, 2.0, 1e-12]
     rows = small_table(spark, enumerate(given), "line_id int, y double").withColumn("z", numeric.signed_log(F.col("y")))
     assert values(rows, "z") == pytest.approx([-math.log(3), 0, math.log(3), 1e-12], rel=1e-12, abs=0)
-    assert values(rows.withColumn("y", numeric.signed_log_inverse(F.col("z"))), "y") == pytest.approx(given, rel=1e-12, abs=0)
+    restored = rows.withColumn("y", numeric.signed_log_inverse(F.col("z")))
+    assert values(restored, "y") == pytest.approx(given, rel=1e-12, abs=0)

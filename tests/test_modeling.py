@@ -114,7 +114,8 @@ def test_an_added_tree_moves_by_the_learning_rate_times_the_residual(spark):
     fitted = FlowModel.fit(rows, {"nav": 0.0, "inflow": 0.0}, params)
     assert np.log1p(values(fitted.predict(rows), "predicted")) == pytest.approx([0.4, 0.6, 4.4, 4.6])
     # The squared error falls from 17 to 1 with the first tree, and to 0.64 with the second.
-    assert values(fitted.importances(spark), "importance", "importance_rank") == pytest.approx([16 / 16.36, 0.36 / 16.36])
+    shares = values(fitted.importances(spark), "importance", "importance_rank")
+    assert shares == pytest.approx([16 / 16.36, 0.36 / 16.36])
 
 
 def test_the_learning_curve_ends_at_the_models_error(model, holdout, metrics):
@@ -169,7 +170,8 @@ def test_walking_forward_trains_on_earlier_months_only(table):
 def test_the_search_prefers_deeper_trees_and_never_sees_test_rows(dataset):
     poisoned = dataset.withColumn("ret_63d", F.when(F.col("line_id") < 2400, F.col("ret_63d")).otherwise(9.0))
     trials = evaluation.search_parameters(poisoned, [1, 4], [0.3], replace(FEW_TREES, trees=2), step=1).collect()
-    assert [(trial.search_rank, trial.depth, trial.trees) for trial in trials] == [(1, 4, 2), (2, 4, 1), (3, 1, 2), (4, 1, 1)]
+    ranking = [(trial.search_rank, trial.depth, trial.trees) for trial in trials]
+    assert ranking == [(1, 4, 2), (2, 4, 1), (3, 1, 2), (4, 1, 1)]
     assert trials[0].validation_rows <= 480 and trials[0].validation_rmse < 0.02
 
 

@@ -14,7 +14,7 @@ from fundtide.operators.picking import first_per_key, last_per_key
 from fundtide.operators.quantiles import exact_quantiles, grouped_quantiles, trim, trim_bounds
 from fundtide.operators.ranking import among_first, number_rows
 from fundtide.plans.profiles import label_correlations
-from fundtide.settings import BROADCAST_BYTES, QUANTILE_CANDIDATES
+from fundtide.settings import BROADCAST_BYTES, QUANTILE_BUCKETS
 from fundtide.sources.tables import small_table
 from tests.building import configured, day
 from tests.comparing import physical_plan, tuples, values
@@ -27,26 +27,31 @@ def numbers(spark, items):
     return small_table(spark, ([item] for item in items), "x double")
 
 
-@pytest.mark.parametrize("candidates", [100_000, 1])
-def test_quantiles_are_exact_however_often_they_are_narrowed(spark, candidates):
+@pytest.mark.parametrize("buckets", [10_000, 8])
+def test_quantiles_are_exact_however_often_they_are_narrowed(spark, buckets):
     columns = {
         "smooth": F.randn(1),
         "heavy_tails": F.randn(2) / F.rand(3),
         "a_third_tied": F.when(F.col("id") % 3 == 0, 0.0).otherwise(F.randn(4)),
         "two_halves": (F.col("id") % 2).cast("double"),
+        "close_together": 1 + F.rand(5) / 1e9,
         "nearly_empty": F.when(F.col("id") < 3, F.col("id") * 1.5),
     }
     rows = spark.range(400_000, numPartitions=7).withColumns(columns).drop("id")
-    with configured(spark, {QUANTILE_CANDIDATES.key: candidates}):
+    with configured(spark, {QUANTILE_BUCKETS.key: buckets}):
         found = exact_quantiles(rows, list(columns), PROBABILITIES)
     table = rows.toArrow()
     for name in columns:
-        assert found[name] == pytest.approx(np.nanquantile(table[name].to_numpy(), PROBABILITIES), rel=1e-11), name
+        expected = np.nanquantile(table[name].to_numpy(), PROBABILITIES)
+        assert found[name] == pytest.approx(expected, rel=1e-15, abs=0), name
 
 
 def test_quantiles_of_few_or_no_values(spark):
     assert exact_quantiles(numbers(spark, [1, 2, 3, 10, None]), ["x"], [0.5]) == {"x": [2.5]}
     assert exact_quantiles(numbers(spark, [None]), ["x"], [0.5]) == {"x": [None]}
+    assert exact_quantiles(numbers(spark, [-1e308, -5e-324, -0.0, 0.0, 5e-324]), ["x"], [0, 0.25, 0.5, 1]) == {
+        "x": [-1e308, -5e-324, 0.0, 5e-324]
+    }
     assert trim_bounds(numbers(spark, range(1, 101)), "x") == pytest.approx((1.99, 99.01))
     assert trim(numbers(spark, [4, 4, 4]), "x").count() == 3
     assert trim(numbers(spark, []), "x").count() == 0
@@ -66,7 +71,8 @@ def test_grouped_quantiles_with_one_large_group(spark, as_if_huge):
 
 def test_rows_are_numbered_and_cut_in_code_point_order(spark):
     draw = random.Random(2)
-    keys = [(day(draw.choice([1, 2, 2, 2, 3])), draw.choice(["a", "B", "é", "\uffff", "\U0001f600"]), n) for n in range(503)]
+    funds = ["a", "B", "é", "\uffff", "\U0001f600"]
+    keys = [(day(draw.choice([1, 2, 2, 2, 3])), draw.choice(funds), n) for n in range(503)]
     rows = small_table(spark, keys, "day date, fund string, line long")
     with configured(spark, SEVERAL_RANGES):
         assert tuples(number_rows(rows, rows.columns)) == [(*key, n) for n, key in enumerate(sorted(keys), start=1)]
@@ -123,7 +129,8 @@ def test_broadcast_depends_on_bytes_and_not_only_rows(spark):
 
 
 def test_picked_rows_are_whole_even_where_they_are_null(spark):
-    rows = small_table(spark, [(None, 1, None, "a"), (None, 2, 5, "b"), (None, 3, 6, None)], "k int, n int, x int, y string")
+    items = [(None, 1, None, "a"), (None, 2, 5, "b"), (None, 3, 6, None)]
+    rows = small_table(spark, items, "k int, n int, x int, y string")
     assert tuples(first_per_key(rows, ["k"], ["n"], lines=F.count("*"))) == [(None, 1, None, "a", 3)]
     assert tuples(last_per_key(rows, ["k"], ["n"])) == [(None, 3, 6, None)]
 

@@ -47,9 +47,8 @@ def test_the_first_rule_that_selects_anything_is_the_only_one(spark, classes, su
 
 
 def test_a_registry_without_categories_leads_to_the_type_rule(spark):
-    table = small_table(
-        spark, [(1, 5, "01", "S")], "id_registro_fundo int, id_registro_classe int, cnpj_classe string, id_subclasse string"
-    )
+    columns = "id_registro_fundo int, id_registro_classe int, cnpj_classe string, id_subclasse string"
+    table = small_table(spark, [(1, 5, "01", "S")], columns)
     lines = identify_lines(building.raw_reports(spark, LINES))
     for registry in (Registry.from_tables(table, table, table), None):
         assert tuples(select_equity(lines, registry).select("line_id", "matched_by")) == [(3, "type")]

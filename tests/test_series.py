@@ -75,8 +75,8 @@ def test_a_steady_ramp_gives_the_values_worked_out_on_paper(spark):
         spark, [{"nav": 99.0 + i, "inflow": float(i), "outflow": 0.0, "net_assets": 1000.0} for i in range(1, 131)]
     )
     rows = {row.line_id: row for row in label_panel(ramp).collect()}
-    starts = {name: min(i for i in rows if rows[i][name] is not None) for name in ("vol_21d", "vol_63d", "drawdown_63d")}
-    assert starts == {"vol_21d": 22, "vol_63d": 64, "drawdown_63d": 63}
+    for name, start in {"vol_21d": 22, "vol_63d": 64, "drawdown_63d": 63}.items():
+        assert min(i for i in rows if rows[i][name] is not None) == start
     assert sorted(i for i in rows if rows[i].flow_ratio is not None) == list(range(2, 110))
     assert (rows[21].flow_ratio, rows[22].ret_21d, rows[127].ret_126d) == pytest.approx((0.672, 0.21, 1.26))
 
