@@ -36,11 +36,14 @@ class FlowLabel:
 
     def layers(self, series: Series) -> Layers:
         """``flow_sum``, ``net_assets_lag`` and their quotient ``flow_ratio``."""
-        known = {"_flows": series.trailing(F.sum, net_flow(), self.horizon), "net_assets_lag": series.lag("net_assets", 1)}
         flow_sum = series.lead("_flows", self.ahead)
         if self.variant == "as_coded":
             flow_sum = F.when(series.position >= self.horizon - 1, flow_sum)
-        return [known, {"flow_sum": flow_sum}, {"flow_ratio": F.try_divide("flow_sum", "net_assets_lag")}]
+        return [
+            {"_flows": series.trailing(F.sum, net_flow(), self.horizon)},
+            {"flow_sum": flow_sum, "net_assets_lag": series.lag("net_assets", 1)},
+            {"flow_ratio": F.try_divide("flow_sum", "net_assets_lag")},
+        ]
 
     def of(self, panel: DataFrame) -> DataFrame:
         """The panel with the label columns. Rows without a label stay."""

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from fundtide.functions.numeric import finite, mae, rmse
 from fundtide.functions.parsing import blank_to_null, normalize_id, parse_date
+from fundtide.operators.binning import bucket_number
 from fundtide.operators.columns import require_columns
+from fundtide.operators.quantiles import exact_quantiles
 from fundtide.plans.registry import Registry
 
 _RAW_COLUMNS = ("cnpj_fundo_classe", "id_subclasse", "dt_comptc", "valor_real", "predicao")
@@ -43,6 +45,19 @@ def error_metrics(predictions: DataFrame) -> DataFrame:
     )
 
 
+def calibration(predictions: DataFrame) -> DataFrame:
+    """Per occupied decile of the forecast, its mean, the mean outcome, and how often the direction was right."""
+    rows = usable_predictions(predictions)
+    edges = exact_quantiles(rows, ["predicted"], [decile / 10 for decile in range(1, 10)])["predicted"]
+    same_direction = F.signum("actual") == F.signum("predicted")
+    return rows.groupBy(bucket_number(F.col("predicted"), edges).alias("decile")).agg(
+        F.count("*").alias("row_count"),
+        F.avg("predicted").alias("mean_predicted"),
+        F.avg("actual").alias("mean_actual"),
+        F.avg(same_direction.cast("double")).alias("direction_hit_rate"),
+    )
+
+
 def errors_by_category(predictions: DataFrame, registry: Registry) -> DataFrame:
     """Bias, MAE and RMSE per registered category. Errors are added up per fund before the join."""
     per_fund = (

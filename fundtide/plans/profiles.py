@@ -6,10 +6,11 @@ These functions read their input several times, so give them a stored table.
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundtide.functions.numeric import correlation
+from fundtide.operators.binning import QUINTILE_EDGES, bucket_number
 from fundtide.operators.quantiles import approximate_quantiles, exact_quantiles, trim, trim_bounds
 from fundtide.operators.ranking import with_centred_ranks, with_value_ranges
 from fundtide.schema import LABEL, MODEL_FEATURES, line_key
@@ -19,6 +20,9 @@ from fundtide.sources.tables import small_table
 PROFILED_COLUMNS = (LABEL, *MODEL_FEATURES)
 _PERCENTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 
+# Stands in for the share of an empty bucket, whose logarithm would be infinite.
+_SMALLEST_SHARE = 1e-4
+
 
 def exact_profile(dataset: DataFrame, columns: Sequence[str] = PROFILED_COLUMNS) -> DataFrame:
     """Per column, its counts of values and nulls, its extremes, and its exact median and trim bounds."""
@@ -99,6 +103,36 @@ def compare_labels(datasets: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, (summary(variant, dataset) for variant, dataset in datasets.items()))
 
 
+def distribution_shift(train: DataFrame, test: DataFrame, columns: Sequence[str] = PROFILED_COLUMNS) -> DataFrame:
+    """Per column, its shares of nulls and the population stability index between train and test rows.
+
+    The buckets are the train rows' quintiles and one for nulls. An index above about 0.25 is usually read
+    as a shift large enough to distrust a model that relies on the column.
+    """
+    edges = exact_quantiles(train, columns, QUINTILE_EDGES)
+
+    def bucket(name: str) -> Column:
+        known = [edge for edge in edges[name] if edge is not None]
+        return F.when(F.isnull(name), 0).otherwise(bucket_number(F.col(name), known))
+
+    def share(side: str) -> Column:
+        return F.try_divide(side, F.sum(side).over(Window.partitionBy("column")))
+
+    sides = train.withColumn("is_train", F.lit(True)).unionByName(test.withColumn("is_train", F.lit(False)))
+    before, after = (F.greatest(F.col(side), F.lit(_SMALLEST_SHARE)) for side in ("train", "test"))
+    return (
+        sides.select("is_train", F.posexplode(F.array(*map(bucket, columns))).alias("column", "bucket"))
+        .groupBy("column", "bucket")
+        .agg(F.count_if("is_train").alias("train"), F.count_if(~F.col("is_train")).alias("test"))
+        .withColumns({"train": share("train"), "test": share("test"), "is_null": (F.col("bucket") == 0).cast("int")})
+        .groupBy(F.get(F.lit(list(columns)), "column").alias("feature"))
+        .agg(
+            *(F.sum(F.col(side) * F.col("is_null")).alias(f"{side}_null_share") for side in ("train", "test")),
+            F.sum((after - before) * F.log(after / before)).alias("stability_index"),
+        )
+    )
+
+
 def _row_per_column(dataset: DataFrame, columns: Sequence[str], measures: Callable[[str], list[Column]]) -> DataFrame:
     """Aggregate all columns side by side, and only then turn the one resulting row into many."""
     profiles = (F.struct(F.lit(name).alias("feature"), *measures(name)) for name in columns)

@@ -9,7 +9,8 @@ from fundtide.functions.months import file_month, month_label, trailing_months
 from fundtide.functions.parsing import normalize_id
 from fundtide.operators.columns import require_columns
 from fundtide.operators.picking import last_per_key
-from fundtide.plans.panel import parse_field
+from fundtide.plans.features import subclass_series
+from fundtide.plans.panel import net_flow, parse_field
 from fundtide.schema import REPORT_FIELDS, REPORT_HEADER, REPORT_KEY, REPORT_NUMBERS
 from fundtide.sources.archives import REPORT_LAYOUT, Archives
 from fundtide.sources.tables import small_table
@@ -116,6 +117,24 @@ def repeated_keys(panel: DataFrame) -> DataFrame:
     )
 
 
+def roll_forward_breaks(panel: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Latest filings whose net assets are not those of the previous report, revalued, plus the day's net flow.
+
+    Such a break points to a wrong figure or to flows on skipped days, and either distorts the label. It is
+    listed if the ``gap`` exceeds ``tolerance`` times the larger of the filed and the expected amount.
+    """
+    series = subclass_series(panel)
+    revalued = series.lag("net_assets", 1) * F.try_divide("nav", series.lag("nav", 1))
+    rolled = {"previous_date": series.lag("report_date", 1), "expected_net_assets": revalued + net_flow()}
+    filed, expected = F.col("net_assets"), F.col("expected_net_assets")
+    return (
+        series.add([rolled, {"gap": filed - expected}])
+        .result()
+        .where(F.abs("gap") > tolerance * F.greatest(F.abs(filed), F.abs(expected)))
+        .select("line_id", *REPORT_KEY, "previous_date", "net_assets", "expected_net_assets", "gap")
+    )
+
+
 def estimated_activity(panel: DataFrame) -> DataFrame:
     """Exact line counts and HyperLogLog estimates of funds and fund-dates, per month and for ``all``."""
     measures = (

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundtide.operators.joins import lookup
-from fundtide.schema import REPORT_NUMBERS, line_key
+from fundtide.schema import REPORT_KEY, REPORT_NUMBERS, line_key
 from fundtide.sources.scratch import materialize
 
 # Two numbers agree if they differ by at most this share of the larger one.
@@ -56,7 +56,7 @@ def reconcile(dataset: DataFrame, published: DataFrame) -> DataFrame:
     return (
         lookup(rows, covered, _MONTH_KEY, "left", row_id)
         .fillna({"raw_rows": 0})
-        .select(*row_id, "fund_id", "subclass_id", "report_date", "raw_rows", "differing_fields", status.alias("status"))
+        .select(*row_id, *REPORT_KEY, "raw_rows", "differing_fields", status.alias("status"))
     )
 
 

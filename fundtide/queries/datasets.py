@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fundtide.jobs.prepare import prepare, prepare_archives
 from fundtide.jobs.refresh import RefreshedDataset
-from fundtide.modeling.training import TrainingTable, fitted_on_train, number_in_time
+from fundtide.modeling.training import Holdout, TrainingTable, fitted_on_train, number_in_time
 from fundtide.operators.quantiles import trim
 from fundtide.plans import profiles
 from fundtide.plans.labels import AS_CODED, FORWARD, FlowLabel
@@ -73,6 +73,12 @@ def feature_label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.label_correlations(inputs.stored_dataset(spark, data_dir, ["line_id", *profiles.PROFILED_COLUMNS]))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature and the label shift between the dataset's earlier 80% and its later rows."""
+    holdout = Holdout.split(inputs.stored_dataset(spark, data_dir, [*_ROW, *profiles.PROFILED_COLUMNS]))
+    return profiles.distribution_shift(holdout.train, holdout.test)
+
+
 def label_variant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each of the two labels echoes the flow already known on the day."""
     labels = (FORWARD, AS_CODED)

@@ -48,6 +48,11 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return skipped_days(inputs.panel(spark, data_dir))
 
 
+def net_asset_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports whose net assets do not follow from the previous report, the return and the day's flows."""
+    return quality.roll_forward_breaks(inputs.panel(spark, data_dir))
+
+
 def first_report_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first line read for each fund and date."""
     return first_lines(inputs.panel(spark, data_dir))

@@ -80,6 +80,11 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.error_metrics(inputs.predictions(spark, data_dir))
 
 
+def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean actual flow per decile of the stored predictions, to see whether their sizes can be trusted."""
+    return predictions.calibration(inputs.predictions(spark, data_dir))
+
+
 def prediction_error_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored predictions' errors by registered fund category."""
     return predictions.errors_by_category(inputs.predictions(spark, data_dir), Registry.read(spark, data_dir))
