@@ -42,6 +42,9 @@ _STREAMS = {"archives": ArchiveIngest, "latest": LatestReports, "flows": DailyEq
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in the current Spark session, or in a new one, and show the start of its result."""
     arguments = _parser().parse_args(argv)
+    if arguments.command is None:
+        print("\n".join(f"{name}: {query.__doc__}" for name, query in catalog().items()))
+        return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fundtide").setLevel(logging.INFO)
     result = arguments.command(SparkSession.builder.appName("fundtide").getOrCreate(), arguments)
@@ -154,12 +157,6 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     return spark.read.parquet(args.out)
 
 
-def _queries(spark: SparkSession, args: Arguments) -> None:
-    """List the ready-made queries."""
-    for name, query in catalog().items():
-        print(f"{name}: {query.__doc__}")
-
-
 def _downloads(spark: SparkSession, args: Arguments) -> list[DataFrame]:
     if args.zips:
         return [scan_zip_folder(spark, folder) for folder in args.zips]
@@ -204,7 +201,7 @@ def _parser() -> Parser:
     query = add(_query, _data_option)
     query.add_argument("name", choices=catalog(), metavar="name")
     query.add_argument("--out", help="new folder for the whole result, as Parquet")
-    add(_queries)
+    commands.add_parser("queries", help="List the ready-made queries.").set_defaults(command=None)
     return parser
 
 

@@ -12,12 +12,13 @@ from fundtide.sources import files
 from fundtide.sources.archives import REPORT_LAYOUT, read_report_archives
 from fundtide.sources.csv_files import read_csv, write_csv
 from fundtide.sources.scratch import materialize
+from fundtide.sources.tables import write_table
 
 
 def type_with_quarantine(reports: DataFrame, quarantine: str, *keep: str) -> DataFrame:
     """The typed panel. The lines that it leaves out replace the Parquet table at ``quarantine``."""
     panel = build_panel(reports, *keep)
-    rejected_lines(reports).write.parquet(quarantine, mode="overwrite")
+    write_table(rejected_lines(reports), quarantine)
     return panel
 
 

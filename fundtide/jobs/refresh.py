@@ -38,7 +38,7 @@ class RefreshedDataset:
         """
         dataset, funds = self._table("dataset"), self._table("funds")
         row_id = list(line_key(reports.columns))
-        panel = equity_panel(reports, registry, allow_empty=True)
+        panel = materialize(equity_panel(reports, registry, allow_empty=True), "panel")
         digest = fingerprint([*row_id, *PANEL_COLUMNS]).alias("fingerprint")
         fingerprints = materialize(panel.groupBy("fund_id").agg(digest), "fingerprints")
         changed = materialize(self._changed_funds(fingerprints), "changed")

@@ -10,7 +10,7 @@ from fundtide.schema import LABEL
 from fundtide.sources.csv_files import read_csv
 from fundtide.sources.files import child
 from fundtide.sources.scratch import materialize
-from fundtide.sources.tables import small_table
+from fundtide.sources.tables import small_table, write_table
 
 
 def write_charts(study: StudyFolder) -> DataFrame:
@@ -35,9 +35,7 @@ def write_charts(study: StudyFolder) -> DataFrame:
 
     summary = []
     for number, (name, table) in enumerate(tables.items(), start=1):
-        path = child(study.charts, name)
-        table.write.parquet(path, mode="overwrite")
-        stored = spark.read.schema(table.schema).parquet(path)
+        stored = write_table(table, child(study.charts, name))
         stands_for = F.col("row_count") if "row_count" in table.columns else F.lit(1)
         used_rows, table_rows = stored.agg(F.sum(stands_for), F.count("*")).first()
         if name == "top_features":

@@ -11,6 +11,7 @@ from fundtide.sources import files
 from fundtide.sources.archives import Archives
 from fundtide.sources.raw_folders import RawFolders
 from fundtide.sources.scratch import materialize
+from fundtide.sources.tables import write_table
 from fundtide.sources.upsert_table import UpsertTable, replacing
 
 
@@ -26,7 +27,7 @@ def unpack(
     registry.require_readable("registry")
     recent = file_month(F.col("file_name")).isin(trailing_months(as_of, months))
     reports = Archives.check(report_downloads.where(recent))
-    reports.unreadable().write.parquet(files.child(raw.root, "unreadable"), mode="overwrite")
+    write_table(reports.unreadable(), files.child(raw.root, "unreadable"))
 
     report_files = raw.unpack_reports(reports).withColumn("kind", F.lit("report"))
     registry_files = raw.unpack_registry(registry).withColumn("kind", F.lit("registry"))

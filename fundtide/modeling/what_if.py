@@ -6,7 +6,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundtide.functions.numeric import rmse
 from fundtide.modeling.boosting import FlowModel
 from fundtide.modeling.training import Holdout, filled
 from fundtide.operators.quantiles import exact_quantiles
@@ -22,11 +21,12 @@ def shuffled_errors(model: FlowModel, test: DataFrame, seed: int = 42) -> DataFr
     """Per feature, the test RMSE before and after its values are permuted among all test rows."""
     rows = with_donors(test, model.features, seed)
     scenarios = [{}, *({name: F.col("donor")[name]} for name in model.features)]
-    errors = _score_scenarios(model, rows, scenarios, rmse(F.col("predicted") - F.col(LABEL)))
-    (size, base), *shuffled = errors
+    squared_error = F.pow(F.col("predicted") - F.col(LABEL), 2)
+    size, means = _mean_per_scenario(model, rows, scenarios, squared_error)
+    base, *shuffled = map(math.sqrt, means)
     return small_table(
         test.sparkSession,
-        [(name, size, base, error, error - base) for name, (_, error) in zip(model.features, shuffled, strict=True)],
+        [(name, size, base, error, error - base) for name, error in zip(model.features, shuffled, strict=True)],
         "feature string, test_rows bigint, base_rmse double, shuffled_rmse double, rmse_increase double",
     )
 
@@ -39,10 +39,10 @@ def response_curves(model: FlowModel, holdout: Holdout, features: Sequence[str]
     points = [(name, decile, value) for name in features for decile, value in zip(_DECILES, deciles[name], strict=True)]
     scenarios = [{name: F.lit(value)} for name, _, value in points]
     test = holdout.test.repartition(_task_count(holdout.test), *line_key(holdout.test.columns))
-    means = _score_scenarios(model, test, scenarios, F.avg("predicted")) if scenarios else []
+    size, means = _mean_per_scenario(model, test, scenarios, F.col("predicted"))
     return small_table(
         holdout.test.sparkSession,
-        [(*point, *mean) for point, mean in zip(points, means, strict=True)],
+        [(*point, size, mean) for point, mean in zip(points, means, strict=True)],
         "feature string, decile int, feature_value double, test_rows bigint, mean_predicted double",
     )
 
@@ -70,10 +70,13 @@ def _task_count(rows: DataFrame) -> int:
     return max(1, busy, math.ceil(size / BLOCK_ROWS.of(spark)))
 
 
-def _score_scenarios(
-    model: FlowModel, rows: DataFrame, scenarios: Sequence[Mapping[str, Column]], measure: Column
-) -> list[tuple[int, float]]:
-    """The row count and an aggregate of the forecasts under each set of replaced features, from one pass."""
+def _mean_per_scenario(
+    model: FlowModel, rows: DataFrame, scenarios: Sequence[Mapping[str, Column]], outcome: Column
+) -> tuple[int, list[float]]:
+    """The row count, and the mean outcome under each set of replaced features, from one pass.
+
+    The means are added up side by side, so scenarios with equal forecasts get exactly equal means.
+    """
 
     def feature(name: str) -> Column:
         value = F.col(name)
@@ -84,5 +87,6 @@ def _score_scenarios(
 
     repeated = rows.withColumn("scenario", F.explode(F.sequence(F.lit(0), F.lit(len(scenarios) - 1))))
     scored = model.predict(repeated.select("scenario", LABEL, *map(feature, model.features)))
-    results = scored.groupBy("scenario").agg(F.count("*"), measure).collect()
-    return [(size, value) for _, size, value in sorted(results)]
+    means = (F.avg(F.when(F.col("scenario") == number, outcome)) for number in range(len(scenarios)))
+    size, *found = scored.agg(F.count_if(F.col("scenario") == 0), *means).first()
+    return size, found

@@ -55,6 +55,14 @@ FORWARD = FlowLabel("forward")
 AS_CODED = FlowLabel("as_coded")
 
 
+def every_label(panel: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Each row's ``net_flow`` and, under the name of each variant, its label, all from one shuffle."""
+    series = Series.of(panel, fund_order(panel), behind=horizon, ahead=horizon)
+    for variant in VARIANTS:
+        series = series.add([*FlowLabel(variant, horizon).layers(series), {variant: F.col("flow_ratio")}])
+    return series.result().select(net_flow().alias("net_flow"), *VARIANTS)
+
+
 def trading_day_label(panel: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """The forward label per fund and date over trading days, which subclasses and gaps cannot stretch.
 

@@ -3,16 +3,23 @@
 These functions read their input several times, so give them a stored table.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundtide.functions.numeric import correlation
 from fundtide.operators.binning import QUINTILE_EDGES, bucket_number
-from fundtide.operators.quantiles import approximate_quantiles, exact_quantiles, trim, trim_bounds
+from fundtide.operators.quantiles import (
+    LOWER_QUANTILE,
+    UPPER_QUANTILE,
+    Bounds,
+    approximate_quantiles,
+    exact_quantiles,
+    trim,
+)
 from fundtide.operators.ranking import with_centred_ranks, with_value_ranges
+from fundtide.plans.labels import VARIANTS
 from fundtide.schema import LABEL, MODEL_FEATURES, line_key
 from fundtide.sources.scratch import materialize
 from fundtide.sources.tables import small_table
@@ -83,24 +90,24 @@ def label_correlations(dataset: DataFrame, features: Sequence[str] = MODEL_FEATU
     return names.join(correlations, "feature_no", "left").drop("feature_no").fillna({"row_count": 0})
 
 
-def compare_labels(datasets: Mapping[str, DataFrame]) -> DataFrame:
-    """Per label variant, how strongly the trimmed label echoes the direction of the same day's flow."""
+def compare_labels(rows: DataFrame, variants: Sequence[str] = VARIANTS) -> DataFrame:
+    """Per label column, how strongly the trimmed label echoes the direction of the same day's ``net_flow``."""
+    quantiles = exact_quantiles(rows, variants, [LOWER_QUANTILE, UPPER_QUANTILE])
 
-    def summary(variant: str, dataset: DataFrame) -> DataFrame:
-        bounds = trim_bounds(dataset, LABEL)
-        used = bounds.contain(LABEL) & F.isnotnull("net_flow")
-        label, direction = F.when(used, F.col(LABEL)), F.when(used, F.signum("net_flow"))
-        return dataset.agg(
-            F.lit(variant).alias("variant"),
-            F.count("*").alias("labelled_rows"),
+    def measures(variant: str) -> list[Column]:
+        bounds = Bounds(*quantiles[variant])
+        used = bounds.contain(variant) & F.isnotnull("net_flow")
+        label, direction = F.when(used, F.col(variant)), F.when(used, F.signum("net_flow"))
+        return [
+            F.count(variant).alias("labelled_rows"),
             F.count(label).alias("used_rows"),
             F.lit(bounds.lower).cast("double").alias("lower_bound"),
             F.lit(bounds.upper).cast("double").alias("upper_bound"),
             F.avg(label).alias("mean_label"),
             correlation(label, direction).alias("same_day_correlation"),
-        )
+        ]
 
-    return reduce(DataFrame.unionByName, (summary(variant, dataset) for variant, dataset in datasets.items()))
+    return _row_per_column(rows, variants, measures).withColumnRenamed("feature", "variant")
 
 
 def distribution_shift(train: DataFrame, test: DataFrame, columns: Sequence[str] = PROFILED_COLUMNS) -> DataFrame:

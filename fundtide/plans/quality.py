@@ -137,10 +137,12 @@ def roll_forward_breaks(panel: DataFrame, tolerance: float = 0.01) -> DataFrame:
 
 def estimated_activity(panel: DataFrame) -> DataFrame:
     """Exact line counts and HyperLogLog estimates of funds and fund-dates, per month and for ``all``."""
-    measures = (
+    months = panel.withColumn("period", month_label(F.col("report_date")))
+    estimates = months.rollup("period").agg(
         F.count("*").alias("row_count"),
         F.approx_count_distinct("fund_id", DISTINCT_COUNT_ERROR).alias("fund_count"),
         F.approx_count_distinct(F.xxhash64("fund_id", "report_date"), DISTINCT_COUNT_ERROR).alias("fund_date_count"),
     )
-    monthly = panel.groupBy(month_label(F.col("report_date")).alias("period")).agg(*measures)
-    return monthly.unionByName(panel.agg(F.lit("all").alias("period"), *measures))
+    # A rollup of no rows has no grand total.
+    total = small_table(panel.sparkSession, [["all"]], "period string")
+    return estimates.fillna({"period": "all"}).join(total, "period", "full").fillna(0)

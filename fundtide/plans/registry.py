@@ -126,7 +126,7 @@ class Registry:
     def registered_classes(self) -> DataFrame:
         """The classes whose fund is in the registry."""
         key = [*self.volume, "fund_key"]
-        return self.classes.join(self.funds.select(*key), key, "left_semi")
+        return self.classes.join(self.funds.select(*key).distinct(), key, "left_semi")
 
     def equity_fund_ids(self) -> DataFrame:
         """The distinct ``fund_id`` values that are registered as an equity class at least once."""
@@ -135,7 +135,7 @@ class Registry:
     def equity_subclass_ids(self) -> DataFrame:
         """The distinct ``subclass_id`` values that belong to an equity class."""
         key = [*self.volume, "class_key"]
-        subclasses = self.subclasses.join(self._equity_classes().select(*key), key, "left_semi")
+        subclasses = self.subclasses.join(self._equity_classes().select(*key).distinct(), key, "left_semi")
         return subclasses.select("subclass_id").dropna().distinct()
 
     def with_category(self, rows: DataFrame) -> DataFrame:

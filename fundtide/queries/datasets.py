@@ -8,11 +8,11 @@ from fundtide.jobs.refresh import RefreshedDataset
 from fundtide.modeling.training import Holdout, TrainingTable, fitted_on_train, number_in_time
 from fundtide.operators.quantiles import trim
 from fundtide.plans import profiles
-from fundtide.plans.labels import AS_CODED, FORWARD, FlowLabel
+from fundtide.plans.labels import AS_CODED, FORWARD, FlowLabel, every_label
 from fundtide.plans.registry import Registry
 from fundtide.queries import inputs
 from fundtide.schema import LABEL
-from fundtide.sources.scratch import scratch_path
+from fundtide.sources.scratch import materialize, scratch_path
 
 _ROW = ("line_id", "fund_id", "report_date")
 
@@ -81,6 +81,4 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_variant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each of the two labels echoes the flow already known on the day."""
-    labels = (FORWARD, AS_CODED)
-    datasets = {label.variant: inputs.stored_dataset(spark, data_dir, ["net_flow", LABEL], label) for label in labels}
-    return profiles.compare_labels(datasets)
+    return profiles.compare_labels(materialize(every_label(inputs.equities(spark, data_dir)), "labels"))

@@ -11,6 +11,7 @@ from fundtide.plans.labels import FORWARD, FlowLabel
 from fundtide.plans.panel import build_panel, identify_lines
 from fundtide.plans.predictions import type_predictions
 from fundtide.plans.registry import Registry
+from fundtide.plans.universe import equity_panel
 from fundtide.sources.scratch import materialize, scratch_path
 from fundtide.sources.tables import read_table
 
@@ -43,6 +44,11 @@ def panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_panel(raw_reports(spark, data_dir))
 
 
+def equities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel of the equity funds."""
+    return equity_panel(raw_reports(spark, data_dir), Registry.read(spark, data_dir))
+
+
 def dataset(spark: SparkSession, data_dir: str, label: FlowLabel = FORWARD) -> DataFrame:
     """The prepared dataset as a plan, for a query that reads it once."""
     return build_dataset(raw_reports(spark, data_dir), Registry.read(spark, data_dir), label)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundtide.plans import charts, effects, flows, predictions
 from fundtide.plans.registry import Registry
-from fundtide.plans.universe import equity_panel
 from fundtide.queries import inputs
 from fundtide.schema import LABEL
 
@@ -57,7 +56,7 @@ def monthly_category_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_funds_by_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten equity funds with the largest net inflow in each month."""
-    return flows.top_funds(equity_panel(inputs.raw_reports(spark, data_dir), Registry.read(spark, data_dir)))
+    return flows.top_funds(inputs.equities(spark, data_dir))
 
 
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
-WITH wide AS $trimmed_dataset,
+-- One row of nulls keeps every feature in the result of an empty dataset.
+WITH wide AS (SELECT * FROM $trimmed_dataset UNION ALL BY NAME SELECT NULL AS line_id),
 stacked AS (SELECT * FROM $stacked_features WHERE feature <> 'flow_ratio'),
 ranked AS (
     SELECT *,

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fundtide.schema import schema_of
+from fundtide.sources.files import replaceable
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -23,7 +24,7 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of comma-separated UTF-8 files with headers, replacing earlier output."""
-    rows.write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(path, mode="overwrite")
+    _replace(rows, path)
 
 
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -40,11 +41,15 @@ def read_csv(spark: SparkSession, path: str, columns: Sequence[str] | None = Non
 def write_spreadsheet_csv(rows: DataFrame, path: str) -> None:
     """Write ``;``-separated files that start with a byte-order mark and an upper-case header."""
     first, *others = (name.upper() for name in rows.columns)
-    writer = rows.toDF(BYTE_ORDER_MARK + first, *others).write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE)
-    writer.csv(path, mode="overwrite", sep=";", emptyValue="")
+    _replace(rows.toDF(BYTE_ORDER_MARK + first, *others), path, sep=";", emptyValue="")
 
 
 def read_spreadsheet_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read what :func:`write_spreadsheet_csv` wrote, as text under lower-case names."""
     rows = spark.read.options(**_DIALECT).csv(path, sep=";", multiLine=True)
     return rows.toDF(*(name.removeprefix(BYTE_ORDER_MARK).lower() for name in rows.columns)).fillna("")
+
+
+def _replace(rows: DataFrame, path: str, **options: str) -> None:
+    writer = rows.write.options(**_DIALECT, **options, maxRecordsPerFile=_RECORDS_PER_FILE)
+    writer.csv(replaceable(rows.sparkSession, path), mode="overwrite")

@@ -7,6 +7,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Names that are neither hidden nor start with "part-".
+_NOT_A_PART = "{[^p_.],p[^a],pa[^r],par[^t],part[^-]}*"
+
 
 def child(folder: str, *names: str) -> str:
     """A path below a folder, which may be a URI."""
@@ -28,6 +31,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def replaceable(spark: SparkSession, folder: str) -> str:
+    """The folder, if it is absent or holds only the parts of an earlier write. Otherwise this fails.
+
+    It keeps a mistaken output path from costing anyone their files.
+    """
+    file_system, location = _resolve(spark, folder)
+    if file_system.isFile(location) or file_system.globStatus(_resolve(spark, child(folder, _NOT_A_PART))[1]):
+        raise FileExistsError(f"{folder} holds something other than earlier output, so it is not replaced")
+    return folder
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme, so that it means the same on every executor."""
     file_system, location = _resolve(spark, path)

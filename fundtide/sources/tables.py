@@ -15,6 +15,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(files.child(data_dir, f"{name}.parquet"))
 
 
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Store the rows as Parquet in place of earlier output, and return them as stored."""
+    rows.write.parquet(files.replaceable(rows.sparkSession, path), mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A table of a few rows. It goes through Arrow, so reading it needs no Python worker."""
     schema = StructType.fromDDL(ddl)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fundtide.sources import files
 from fundtide.sources.archives import REPORT_LAYOUT, Archives
 from fundtide.sources.scratch import materialize
+from fundtide.sources.tables import write_table
 from fundtide.sources.upsert_table import UpsertTable, hash_bucket, replacing
 from fundtide.streaming.runner import StreamJob
 
@@ -22,7 +23,7 @@ class ArchiveIngest(StreamJob):
         if index.last_change() == change:
             return
         archives = Archives.check(batch)
-        archives.unreadable().write.parquet(files.child(self.path, "unreadable", f"batch={change}"), mode="overwrite")
+        write_table(archives.unreadable(), files.child(self.path, "unreadable", f"batch={change}"))
 
         offered = archives.report_members().withColumn("batch", F.lit(change))
         copy = F.struct("landed_at", "archive_id")

@@ -29,13 +29,14 @@ class FundMonitor(StreamJob):
         lines = materialize(build_panel(batch).select(*_LINE), "lines")
         tails.upsert(lines, lambda stored, new: _tail(stored.unionByName(new)), change)
 
-        buckets = current.partitions_of(lines)
-        last_lines = _last_lines(tails.read(buckets))
+        buckets, funds = current.partitions_of(lines), lines.select("fund_id").distinct()
         arrived = lines.select("fund_id", F.col("report_date").alias("first_date"), F.lit(1).alias("row_count"))
-        known = current.read(buckets, like=arrived).select(*arrived.columns)
+        known = current.read(buckets, like=arrived).select(*arrived.columns).join(funds, "fund_id", "left_semi")
         totals = (F.min("first_date").alias("first_date"), F.sum("row_count").alias("row_count"))
         histories = known.unionByName(arrived).groupBy("fund_id").agg(*totals)
-        current.replace(buckets, last_lines.join(histories, "fund_id"), change)
+        updated = _last_lines(tails.read(buckets).join(histories, "fund_id"))
+        others = current.read(buckets, like=updated).join(funds, "fund_id", "left_anti")
+        current.replace(buckets, updated.unionByName(others), change)
 
     def read(self) -> DataFrame:
         age_days = F.datediff("report_date", "first_date").cast("bigint")
@@ -55,4 +56,4 @@ def _tail(lines: DataFrame) -> DataFrame:
 def _last_lines(tails: DataFrame) -> DataFrame:
     series = Series(tails, fund_order(tails), behind=LOOKBACK_ROWS, ahead=1)
     marked = series.add(returns_and_volatility(series), drawdowns(series), [{"next_line": series.lead("line_id", 1)}])
-    return marked.result().where(F.isnull("next_line")).select(*_LINE, *_MEASURES)
+    return marked.result().where(F.isnull("next_line")).drop("next_line")

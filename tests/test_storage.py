@@ -46,6 +46,15 @@ def test_csv_gives_back_exactly_what_replaced_the_earlier_output(spark, tmp_path
     assert tuples(restored) == rows
 
 
+@pytest.mark.parametrize("name", ["notes.txt", "partners.csv"])
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path, name):
+    (tmp_path / name).write_text("mine")
+    for target in (tmp_path, tmp_path / name):
+        with pytest.raises(FileExistsError):
+            write_csv(spark.range(1), str(target))
+    assert (tmp_path / name).read_text() == "mine"
+
+
 def test_the_fund_key_is_taken_or_derived(spark):
     both = small_table(spark, [("0.1", "stored")], "fund_id_raw string, fund_id string")
     assert with_fund_id(both).first().fund_id == "stored"
