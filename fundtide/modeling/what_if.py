@@ -10,7 +10,7 @@ from fundtide.modeling.boosting import FlowModel
 from fundtide.modeling.training import Holdout, filled
 from fundtide.operators.quantiles import exact_quantiles
 from fundtide.schema import LABEL, line_key
-from fundtide.settings import BLOCK_ROWS
+from fundtide.settings import piece_rows
 from fundtide.sources.tables import small_table
 
 _DECILES = range(1, 10)
@@ -67,7 +67,7 @@ def _task_count(rows: DataFrame) -> int:
     """Scoring many scenarios costs far more per byte than Spark expects, so the rows are spread by count."""
     spark, size = rows.sparkSession, rows.count()
     busy = min(2 * spark.sparkContext.defaultParallelism, size // _MIN_CIRCLE_ROWS)
-    return max(1, busy, math.ceil(size / BLOCK_ROWS.of(spark)))
+    return max(1, busy, math.ceil(size / piece_rows(spark, size)))
 
 
 def _mean_per_scenario(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StructField
 
-from fundtide.settings import BLOCK_ROWS, BROADCAST_BYTES
+from fundtide.settings import BROADCAST_BYTES, HEAVY_KEY_ROWS, piece_rows
 from fundtide.sources.scratch import materialize
 from fundtide.sources.tables import small_table
 
@@ -27,7 +27,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Row counts of the keys that are too large for one task, by the ``xxhash64`` of the key."""
     counts = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    heavy = counts.where(F.col("count") > BLOCK_ROWS.of(rows.sparkSession))
+    heavy = counts.where(F.col("count") > HEAVY_KEY_ROWS.of(rows.sparkSession))
     return dict(heavy.orderBy(F.desc("count"), "key_hash").limit(MAX_HEAVY_KEYS).collect())
 
 
@@ -63,7 +63,7 @@ def salted_join(
         rows = materialize(rows.withColumn("_row_id", F.monotonically_increasing_id()), "salted")
         row_id = ["_row_id"]
 
-    salts = F.coalesce(F.ceil(F.col("_key_rows") / BLOCK_ROWS.of(rows.sparkSession)), F.lit(1))
+    salts = F.coalesce(F.ceil(F.col("_key_rows") / piece_rows(rows.sparkSession, max(heavy.values()))), F.lit(1))
     own_salt = F.pmod(F.xxhash64(*row_id), salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     spread = with_key_rows(rows, keys, heavy, "_key_rows").withColumn("_salt", own_salt)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fundtide.operators.joins import lookup
-from fundtide.settings import BLOCK_ROWS
+from fundtide.settings import HEAVY_KEY_ROWS
 from fundtide.sources.scratch import materialize
 
 # monotonically_increasing_id keeps the partition number above this many bits of row number.
@@ -64,7 +64,7 @@ def with_value_ranges(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
     the work: ranks are exact wherever they fall.
     """
     spark, size = rows.sparkSession, max(rows.count(), 1)
-    needed = max(size // BLOCK_ROWS.of(spark), _RANGES_PER_CORE * spark.sparkContext.defaultParallelism)
+    needed = max(size // HEAVY_KEY_ROWS.of(spark), _RANGES_PER_CORE * spark.sparkContext.defaultParallelism)
     count = min(needed, _MAX_VALUE_RANGES)
     probe = rows.sample(min(1.0, _PROBE_ROWS_PER_RANGE * count / size), seed=0)
     quantiles = probe.approxQuantile(list(names), [step / count for step in range(count)], 0.25 / count)
@@ -105,7 +105,8 @@ def with_centred_ranks(
         F.count("*").alias("_rows"), *(F.count(counted).alias(name) for name, counted in among.items())
     )
     ranges = Window.partitionBy(*keys).orderBy(value_range)
-    shards = F.when(F.col(value_range) % 2 == 1, F.ceil(F.col("_rows") / BLOCK_ROWS.of(rows.sparkSession))).otherwise(1)
+    single_value = F.col(value_range) % 2 == 1
+    shards = F.when(single_value, F.ceil(F.col("_rows") / HEAVY_KEY_ROWS.of(rows.sparkSession))).otherwise(1)
     outside = sizes.select(*piece, shards.alias("_shards"), *(balance(F.sum(n), ranges).alias(n) for n in among))
 
     placed = lookup(rows, materialize(outside, "ranges"), piece, "inner", row_id)

@@ -25,15 +25,14 @@ from pyspark.sql import functions as F
 
 from fundtide.operators.joins import fits_broadcast, heavy_keys, with_key_rows
 from fundtide.operators.moments import Moments
-from fundtide.settings import BLOCK_ROWS
+from fundtide.settings import piece_rows
 from fundtide.sources.scratch import materialize
 
 # New columns in successive layers, each of which may use those before it. A name that starts with an
 # underscore is a helper and does not reach the result.
 Layers = list[dict[str, Column]]
 
-_MAX_BLOCKS = 1_000_000
-_CELLS_PER_BLOCK = 8
+_CELLS_PER_BLOCK = 4
 _WHOLE_SERIES = -1
 
 
@@ -73,7 +72,7 @@ class Series:
         long_series = heavy_keys(rows, order.keys) if order.tiebreak else {}
         if not long_series:
             return cls(rows, order, behind, ahead)
-        block_rows = max(BLOCK_ROWS.of(rows.sparkSession), max(long_series.values()) // _MAX_BLOCKS)
+        block_rows = piece_rows(rows.sparkSession, max(long_series.values()))
         blocks = _cut_into_blocks(rows, order, long_series, block_rows, behind, ahead, fill)
         helpers = tuple(name for name in blocks.columns if name not in rows.columns)
         series, block = cls(blocks, order, behind, ahead, True, helpers), F.col("_block")

@@ -1,5 +1,6 @@
-"""Size limits that choose between execution strategies. None of them changes a result."""
+"""Size limits that choose between execution strategies. They do not change what is computed."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -17,10 +18,19 @@ class Setting:
 
 
 # A key with more rows than this is spread over several tasks.
-BLOCK_ROWS = Setting("spark.fundtide.blockRows", 50_000)
+HEAVY_KEY_ROWS = Setting("spark.fundtide.heavyKeyRows", 50_000)
 
 # A lookup table is broadcast only if its measured size is at most this.
 BROADCAST_BYTES = Setting("spark.fundtide.broadcastBytes", 64 * 1024 * 1024)
 
 # Each pass of an exact quantile splits the range that holds it into this many buckets.
 QUANTILE_BUCKETS = Setting("spark.fundtide.quantileBuckets", 10_000)
+
+
+def piece_rows(spark: SparkSession, rows: int) -> int:
+    """How many rows go into each piece when that many are spread over tasks.
+
+    Pieces are small enough to balance even a key that is only just heavy. For a huge one, both their size
+    and their number grow with the square root: a trillion rows make pieces of two million.
+    """
+    return max(1, HEAVY_KEY_ROWS.of(spark) // 4, 2 * math.isqrt(rows))

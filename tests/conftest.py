@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from fundtide.settings import BLOCK_ROWS, BROADCAST_BYTES
+from fundtide.settings import BROADCAST_BYTES, HEAVY_KEY_ROWS
 from tests.building import configured
 
 
@@ -33,5 +33,6 @@ def data_dir() -> str:
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
     """Limits under which small inputs take the paths meant for hot keys and large lookup tables."""
-    with configured(spark, {BLOCK_ROWS.key: 40, BROADCAST_BYTES.key: -1, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    limits = {HEAVY_KEY_ROWS.key: 40, BROADCAST_BYTES.key: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with configured(spark, limits):
         yield

@@ -7,7 +7,7 @@ from fundtide.operators.series import Series, SeriesOrder
 from fundtide.plans import features
 from fundtide.plans.dataset import label_panel
 from fundtide.plans.labels import AS_CODED, FlowLabel
-from fundtide.settings import BLOCK_ROWS, BROADCAST_BYTES
+from fundtide.settings import BROADCAST_BYTES, HEAVY_KEY_ROWS
 from tests import building, by_hand
 from tests.comparing import assert_close, physical_plan, values
 
@@ -19,8 +19,8 @@ WINDOW_FEATURES = (
 )
 LAYOUTS = {
     "whole": {},
-    "blocks longer than the windows": {BLOCK_ROWS.key: 160},
-    "blocks shorter than the windows, nothing broadcast": {BLOCK_ROWS.key: 16, BROADCAST_BYTES.key: -1},
+    "blocks longer than the windows": {HEAVY_KEY_ROWS.key: 640},
+    "blocks shorter than the windows, nothing broadcast": {HEAVY_KEY_ROWS.key: 16, BROADCAST_BYTES.key: -1},
 }
 
 
@@ -64,9 +64,9 @@ def test_lines_from_files_are_ordered_by_file_and_record(spark, as_if_huge):
 
 def test_no_block_grows_with_its_series_even_on_a_single_date(spark):
     lines = spark.range(20_000).select(F.col("id").alias("line_id"), F.lit("a").alias("fund"), F.lit(1).alias("day"))
-    with building.configured(spark, {BLOCK_ROWS.key: 1000}):
+    with building.configured(spark, {HEAVY_KEY_ROWS.key: 1000}):
         series = Series.of(lines, SeriesOrder(("fund",), "day", ("line_id",)), behind=126, ahead=21)
-    assert max(values(series.rows.groupBy("_block").count(), "count", "_block")) <= 1400
+    assert max(values(series.rows.groupBy("_block").count(), "count", "_block")) <= 600
     assert series.result().count() == 20_000
 
 
