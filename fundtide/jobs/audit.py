@@ -6,16 +6,14 @@ from fundtide.jobs.folder import StudyFolder
 from fundtide.plans.raw_layout import to_raw_layout
 from fundtide.plans.sampling import STUDY_DRAW, AuditDraw
 from fundtide.schema import REPORT_FIELDS, line_key
-from fundtide.sources.csv_files import write_spreadsheet_csv
-from fundtide.sources.scratch import materialize
+from fundtide.sources.csv_files import read_spreadsheet_csv, write_spreadsheet_csv
 
 
 def write_audit_guide(study: StudyFolder, draw: AuditDraw = STUDY_DRAW) -> DataFrame:
-    """Draw a few rows from the stored dataset and store them as one file, by fund and then date."""
-    guide = materialize(to_raw_layout(draw.draw_rows(study.read_dataset()), "fund_id"), "guide")
-    in_order = guide.coalesce(1).sortWithinPartitions("fund_id", "dt_comptc").drop("fund_id")
-    write_spreadsheet_csv(in_order, study.audit_guide)
-    return in_order
+    """Draw a few rows from the stored dataset into one file, by fund and then date. Returns them as stored."""
+    drawn = draw.draw_rows(study.read_dataset()).repartition(1).sortWithinPartitions("fund_id", "report_date")
+    write_spreadsheet_csv(to_raw_layout(drawn), study.audit_guide)
+    return read_spreadsheet_csv(study.spark, study.audit_guide)
 
 
 def export_raw_layout(dataset: DataFrame, path: str) -> DataFrame:

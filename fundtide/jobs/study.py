@@ -4,9 +4,10 @@ import json
 import logging
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fundtide.jobs.audit import write_audit_guide
 from fundtide.jobs.folder import StudyFolder
@@ -18,12 +19,38 @@ from fundtide.operators.fingerprints import table_fingerprint
 from fundtide.plans.labels import FORWARD, FlowLabel
 from fundtide.plans.sampling import STUDY_DRAW, AuditDraw
 from fundtide.sources import files
-from fundtide.sources.csv_files import read_csv, read_spreadsheet_csv
+from fundtide.sources.csv_files import read_csv
 from fundtide.sources.tables import small_table
 
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class _Stage:
+    """``run`` stores the stage's result at ``output`` and returns its rows as stored."""
+
+    name: str
+    settings: object
+    output: str
+    run: Callable[[], DataFrame]
+
+    def finish(self, study: StudyFolder, previous_run: str | None) -> dict:
+        """Run the stage unless its receipt shows that it is up to date, and return the receipt."""
+        spark, path = study.spark, files.child(study.progress, f"{self.name}.json")
+        inputs = repr((previous_run, self.settings))
+        receipt = _read_receipt(spark, path)
+        if receipt.get("inputs") == inputs and files.exists(spark, self.output):
+            logger.info("Stage %s is already finished", self.name)
+            return receipt
+
+        # The old receipt goes first, because it must not vouch for output that is being replaced.
+        files.write_text(spark, path, "{}")
+        logger.info("Running stage %s", self.name)
+        receipt = {"inputs": inputs, "run": uuid.uuid4().hex, "output_rows": self.run().count()}
+        files.write_text(spark, path, json.dumps(receipt))
+        return receipt
+
+
 def run_study(
     report_downloads: DataFrame,
     registry_downloads: DataFrame,
@@ -40,46 +67,29 @@ def run_study(
     downloads count as new settings of the first stage. A failing stage ends the run.
     """
 
-    def unpack_stage() -> DataFrame:
-        return unpack(report_downloads, registry_downloads, study.raw, as_of, months)
-
-    def model_stage() -> DataFrame:
+    def predict() -> DataFrame:
         train_model(study, params)
         return read_csv(study.spark, study.predictions)
 
-    def audit_stage() -> DataFrame:
-        write_audit_guide(study, draw)
-        return read_spreadsheet_csv(study.spark, study.audit_guide)
-
-    downloads = [table_fingerprint(table.drop("content")) for table in (report_downloads, registry_downloads)]
-    stages = {
-        "unpack": ((downloads, as_of, months), unpack_stage),
-        "prepare": (label, lambda: prepare_unpacked(study, label)),
-        "model": (params, model_stage),
-        "audit": (draw, audit_stage),
-    }
+    downloads = (report_downloads, registry_downloads)
+    landing = ([table_fingerprint(table.drop("content")) for table in downloads], as_of, months)
+    stages = (
+        _Stage("unpack", landing, study.raw.root, lambda: unpack(*downloads, study.raw, as_of, months)),
+        _Stage("prepare", label, study.dataset, lambda: prepare_unpacked(study, label)),
+        _Stage("model", params, study.predictions, predict),
+        _Stage("audit", draw, study.audit_guide, lambda: write_audit_guide(study, draw)),
+    )
     summary, previous_run = [], None
-    for number, (name, (settings, stage)) in enumerate(stages.items(), start=1):
-        receipt = _run_once(study, name, repr((previous_run, settings)), stage)
-        summary.append((number, name, receipt["output_rows"]))
+    for number, stage in enumerate(stages, start=1):
+        receipt = stage.finish(study, previous_run)
+        summary.append((number, stage.name, receipt["output_rows"]))
         previous_run = receipt["run"]
     return small_table(study.spark, summary, "stage_no int, stage string, output_rows bigint")
 
 
-def _run_once(study: StudyFolder, name: str, inputs: str, stage: Callable[[], DataFrame]) -> dict:
-    """Run a stage unless its receipt shows that it finished on these inputs, and return the receipt."""
-    spark, path = study.spark, files.child(study.progress, f"{name}.json")
+def _read_receipt(spark: SparkSession, path: str) -> dict:
+    """An absent receipt, or one that a stop cut short, is empty."""
     try:
-        receipt = json.loads(files.read_text(spark, path)) if files.exists(spark, path) else {}
+        return json.loads(files.read_text(spark, path)) if files.exists(spark, path) else {}
     except json.JSONDecodeError:
-        receipt = {}
-    if receipt.get("inputs") == inputs:
-        logger.info("Stage %s is already finished", name)
-        return receipt
-
-    # The old receipt goes first, because it must not vouch for output that is being replaced.
-    files.write_text(spark, path, "{}")
-    logger.info("Running stage %s", name)
-    receipt = {"inputs": inputs, "run": uuid.uuid4().hex, "output_rows": stage().count()}
-    files.write_text(spark, path, json.dumps(receipt))
-    return receipt
+        return {}

@@ -56,6 +56,8 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot be of type {how!r}")
+    if how in ("left_semi", "left_anti"):
+        table = table.select(*keys).distinct()
     heavy = heavy_keys(rows, keys)
     if not heavy:
         return rows.join(table, list(keys), how)

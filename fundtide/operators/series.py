@@ -57,7 +57,7 @@ class Series:
     order: SeriesOrder
     behind: int
     ahead: int
-    is_cut: bool = False
+    block_rows: int | None = None
     helpers: tuple[str, ...] = ()
 
     @classmethod
@@ -75,11 +75,12 @@ class Series:
         block_rows = piece_rows(rows.sparkSession, max(long_series.values()))
         blocks = _cut_into_blocks(rows, order, long_series, block_rows, behind, ahead, fill)
         helpers = tuple(name for name in blocks.columns if name not in rows.columns)
-        series, block = cls(blocks, order, behind, ahead, True, helpers), F.col("_block")
-        return series.add([{"_own": (block == _WHOLE_SERIES) | (block == _quotient(series.position, block_rows))}])
+        return cls(blocks, order, behind, ahead, block_rows, helpers)
 
     def add(self, *stacks: Layers) -> "Series":
         """Add independent stacks of layers side by side, so that each level is a single pass over the rows."""
+        if self.is_cut and "_own" not in self.helpers:
+            stacks = (*stacks, [{"_own": self._is_own}])
         rows, helpers = self.rows, list(self.helpers)
         for layers in zip_longest(*stacks, fillvalue={}):
             level = {name: value for layer in layers for name, value in layer.items()}
@@ -88,7 +89,7 @@ class Series:
         return replace(self, rows=rows, helpers=tuple(helpers))
 
     def with_moments(self, column: str, prefix: str, *, to_date: bool = False) -> "Series":
-        """Make ``Moments.named(prefix)`` those of a column over the whole series, or up to each row."""
+        """Make ``Moments.named(prefix)`` those of an added column over the whole series, or up to each row."""
         last = Window.currentRow if to_date else Window.unboundedFollowing
         frame = self._window.rowsBetween(Window.unboundedPreceding, last)
         if self.is_cut:
@@ -100,7 +101,13 @@ class Series:
 
     def result(self) -> DataFrame:
         """Every input row exactly once, with the added columns."""
-        return (self.rows.where("_own") if self.is_cut else self.rows).drop(*self.helpers)
+        marked = self.add()
+        return (marked.rows.where("_own") if self.is_cut else marked.rows).drop(*marked.helpers)
+
+    @property
+    def is_cut(self) -> bool:
+        """Whether any series is long enough to have been cut into blocks."""
+        return self.block_rows is not None
 
     @property
     def position(self) -> Column:
@@ -135,6 +142,12 @@ class Series:
         frame = self._window.rowsBetween(1 - rows, Window.currentRow)
         return F.when(F.count(value).over(frame) == rows, aggregate(value).over(frame))
 
+    @property
+    def _is_own(self) -> Column:
+        """Whether a row belongs to its block rather than being borrowed by it."""
+        block = F.col("_block")
+        return (block == _WHOLE_SERIES) | (block == _quotient(self.position, self.block_rows))
+
     @property
     def _partition(self) -> list[str]:
         return [*self.order.keys, "_block"] if self.is_cut else list(self.order.keys)

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from fundtide.errors import InputError
 from fundtide.functions.parsing import blank_to_null, mentions, normalize_id, parse_key
 from fundtide.operators.columns import optional_column, require_columns
-from fundtide.operators.joins import attach_children
+from fundtide.operators.joins import attach_children, lookup
 from fundtide.sources.archives import Archives, CsvLayout
 from fundtide.sources.scratch import materialize
-from fundtide.sources.tables import read_table
+from fundtide.sources.tables import read_table, small_table
 
 # The word for equities in a registered category.
 EQUITY_CATEGORY = "ações"
@@ -40,6 +40,7 @@ _REGISTRY_LAYOUT = CsvLayout(
     ),
     "latin-1",
 )
+_SUBCLASSES = "id_subclasse string, id_registro_classe bigint"
 _FLAT_COLUMNS = ("fund_key", "class_key", "subclass_id", "fund_id", "fund_name", "category")
 
 
@@ -83,10 +84,13 @@ class Registry:
         )
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "Registry":
-        """The registry stored as three tables in a data folder."""
-        names = ("registry_funds", "registry_classes", "registry_subclasses")
-        return cls.from_tables(*(read_table(spark, data_dir, name) for name in names))
+    def read(cls, spark: SparkSession, data_dir: str, *, subclasses: bool = True) -> "Registry":
+        """The registry stored as tables in a data folder. A job that needs no subclasses can leave them out."""
+        return cls.from_tables(
+            read_table(spark, data_dir, "registry_funds"),
+            read_table(spark, data_dir, "registry_classes"),
+            read_table(spark, data_dir, "registry_subclasses") if subclasses else small_table(spark, [], _SUBCLASSES),
+        )
 
     @classmethod
     def from_archives(cls, downloads: DataFrame) -> "Registry":
@@ -126,7 +130,7 @@ class Registry:
     def registered_classes(self) -> DataFrame:
         """The classes whose fund is in the registry."""
         key = [*self.volume, "fund_key"]
-        return self.classes.join(self.funds.select(*key).distinct(), key, "left_semi")
+        return lookup(self.classes, self.funds.select(*key), key, "left_semi")
 
     def equity_fund_ids(self) -> DataFrame:
         """The distinct ``fund_id`` values that are registered as an equity class at least once."""
@@ -135,7 +139,7 @@ class Registry:
     def equity_subclass_ids(self) -> DataFrame:
         """The distinct ``subclass_id`` values that belong to an equity class."""
         key = [*self.volume, "class_key"]
-        subclasses = self.subclasses.join(self._equity_classes().select(*key).distinct(), key, "left_semi")
+        subclasses = lookup(self.subclasses, self._equity_classes().select(*key), key, "left_semi")
         return subclasses.select("subclass_id").dropna().distinct()
 
     def with_category(self, rows: DataFrame) -> DataFrame:

@@ -31,6 +31,11 @@ def registry_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "registry_archives")
 
 
+def class_registry(spark: SparkSession, data_dir: str) -> Registry:
+    """The registry's funds and classes."""
+    return Registry.read(spark, data_dir, subclasses=False)
+
+
 def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return type_predictions(read_table(spark, data_dir, "past_predictions"))
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fundtide.plans import charts, effects, flows, predictions
-from fundtide.plans.registry import Registry
 from fundtide.queries import inputs
 from fundtide.schema import LABEL
 
@@ -51,7 +50,7 @@ def fund_flow_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_category_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly money in, money out and closing net assets of every fund category."""
-    return flows.flows_by_category(inputs.panel(spark, data_dir), Registry.read(spark, data_dir))
+    return flows.flows_by_category(inputs.panel(spark, data_dir), inputs.class_registry(spark, data_dir))
 
 
 def top_funds_by_flow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,4 +85,4 @@ def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_error_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored predictions' errors by registered fund category."""
-    return predictions.errors_by_category(inputs.predictions(spark, data_dir), Registry.read(spark, data_dir))
+    return predictions.errors_by_category(inputs.predictions(spark, data_dir), inputs.class_registry(spark, data_dir))

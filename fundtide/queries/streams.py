@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundtide.plans.registry import Registry
 from fundtide.queries import inputs
 from fundtide.sources.scratch import scratch_path
 from fundtide.streaming.archive_ingest import ArchiveIngest
@@ -25,7 +24,7 @@ def stream_latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_equity_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily flow totals of registered equity funds, kept up to date as lines stream in."""
-    job = DailyEquityFlows(spark, scratch_path(spark, "flows"), Registry.read(spark, data_dir))
+    job = DailyEquityFlows(spark, scratch_path(spark, "flows"), inputs.class_registry(spark, data_dir))
     return job.catch_up(_report_stream(spark, data_dir))
 
 

@@ -18,12 +18,12 @@ def registry_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 def registry_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which reporting funds the current registry knows, which only the legacy one, and which neither."""
     legacy = legacy_funds(read_table(spark, data_dir, "legacy_registry"))
-    return coverage(inputs.panel(spark, data_dir), Registry.read(spark, data_dir), legacy)
+    return coverage(inputs.panel(spark, data_dir), inputs.class_registry(spark, data_dir), legacy)
 
 
 def equity_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report lines whose fund is registered as an equity class."""
-    return universe.by_class(inputs.lines(spark, data_dir).select(*_SELECTED), Registry.read(spark, data_dir))
+    return universe.by_class(inputs.lines(spark, data_dir).select(*_SELECTED), inputs.class_registry(spark, data_dir))
 
 
 def equity_by_subclass(spark: SparkSession, data_dir: str) -> DataFrame:

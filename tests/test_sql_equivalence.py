@@ -1,6 +1,8 @@
 """Every query that SQL can state gives the same rows as that SQL in DuckDB."""
 
 import random
+import re
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fundtide.queries import catalog, sql
-from tests.comparing import assert_same_table, duckdb_result
+from tests.comparing import assert_same_table, duckdb_result, physical_plan
 
 STATED = [name for name in catalog() if sql.is_stated(name)]
 WITH_A_PATH_FOR_HOT_KEYS = ["registry_flatten", "universe_rule_overlap", "prepared_dataset", "baseline_forecast_errors"]
@@ -31,11 +33,21 @@ def odd_dir(data_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def started(spark, data_dir, request) -> dict[str, Future]:
+    """The selected queries, built side by side because on small tables they mostly wait."""
+    names = [item.callspec.params["name"] for item in request.session.items if "started" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(catalog()[name], spark, data_dir) for name in names}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_agrees_with_its_sql(spark, data_dir, name):
+def test_query_agrees_with_its_sql(started, data_dir, name):
     expected = duckdb_result(sql.statement(name), data_dir)
     assert expected.num_rows > 0
-    assert_same_table(catalog()[name](spark, data_dir), expected)
+    result = started[name].result()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    assert_same_table(result, expected)
 
 
 @pytest.mark.parametrize("name", WITH_A_PATH_FOR_HOT_KEYS)
