@@ -3,6 +3,7 @@
 import hashlib
 import json
 import math
+import threading
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
@@ -27,6 +28,9 @@ _MIN_PARTITION_ROWS = 10_000
 _MAX_PARTITION_ROWS = 1_000_000
 _TREES_PER_CHECKPOINT = 5
 
+# Keeps two threads of one application from fitting and storing the same model.
+_STORE_LOCK = threading.Lock()
+
 
 @dataclass(frozen=True)
 class BoostingParams:
@@ -93,9 +97,10 @@ class FlowModel:
         spark = train.sparkSession
         content = table_fingerprint(train.select(*line_key(train.columns), LABEL, *medians))
         path = files.child(store, hashlib.sha256(repr((content, medians, params)).encode()).hexdigest())
-        if files.exists(spark, files.child(path, "medians.json")):
-            return cls.load(spark, path)
-        return cls.fit(train, medians, params).save(spark, path)
+        with _STORE_LOCK:
+            if not files.exists(spark, files.child(path, "medians.json")):
+                return cls.fit(train, medians, params).save(spark, path)
+        return cls.load(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FlowModel":

@@ -14,7 +14,7 @@ from fundtide.jobs.prepare import prepare
 from fundtide.jobs.report import write_charts
 from fundtide.jobs.study import run_study
 from fundtide.modeling import evaluation, linear, tree_paths, what_if
-from fundtide.modeling.boosting import FlowModel
+from fundtide.modeling.boosting import STUDY_PARAMS, BoostingParams, FlowModel
 from fundtide.modeling.training import Holdout, TrainingTable
 from fundtide.operators.quantiles import trim
 from fundtide.plans.charts import leading_features
@@ -44,97 +44,107 @@ def robust_flow_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear.huber_coefficients(_linear_input(spark, data_dir))
 
 
-def model_run(spark: SparkSession, data_dir: str, label: FlowLabel = FORWARD) -> DataFrame:
+def model_run(spark: SparkSession, data_dir: str, params: BoostingParams = STUDY_PARAMS) -> DataFrame:
     """Run the preparation and model jobs, and return the model's hold-out metrics."""
-    study = inputs.new_study(spark)
-    prepare(inputs.raw_reports(spark, data_dir), Registry.read(spark, data_dir), study, label)
-    return train_model(study)
+    return _prepare_and_train(spark, data_dir, FORWARD, params)
 
 
-def model_run_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_run_as_coded(spark: SparkSession, data_dir: str, params: BoostingParams = STUDY_PARAMS) -> DataFrame:
     """Run the preparation and model jobs with the mostly backward-looking label of earlier results."""
-    return model_run(spark, data_dir, AS_CODED)
+    return _prepare_and_train(spark, data_dir, AS_CODED, params)
 
 
-def full_study_run(spark: SparkSession, data_dir: str, as_of: date = inputs.AS_OF) -> DataFrame:
+def full_study_run(
+    spark: SparkSession, data_dir: str, params: BoostingParams = STUDY_PARAMS, as_of: date = inputs.AS_OF
+) -> DataFrame:
     """Run landing, preparation, model and audit from the archives, and count what each stage stored."""
     downloads = inputs.report_downloads(spark, data_dir), inputs.registry_downloads(spark, data_dir)
-    return run_study(*downloads, inputs.new_study(spark), as_of)
+    return run_study(*downloads, inputs.new_study(spark), as_of, params=params)
 
 
-def walk_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def walk_forward_validation(
+    spark: SparkSession, data_dir: str, params: BoostingParams = evaluation.VALIDATION_PARAMS
+) -> DataFrame:
     """Errors on each of the last three months, of trees fitted only to what came before."""
-    return evaluation.walk_forward(TrainingTable.fit(inputs.stored_dataset(spark, data_dir)))
+    return evaluation.walk_forward(TrainingTable.fit(inputs.stored_dataset(spark, data_dir)), params=params)
 
 
-def boosting_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosting_parameter_search(
+    spark: SparkSession, data_dir: str, params: BoostingParams = evaluation.VALIDATION_PARAMS
+) -> DataFrame:
     """Tree depths, learning rates and tree counts, ranked by validation in time order."""
-    return evaluation.search_parameters(inputs.stored_dataset(spark, data_dir))
+    return evaluation.search_parameters(inputs.stored_dataset(spark, data_dir), params=params)
 
 
-def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_predictions(spark: SparkSession, data_dir: str, params: BoostingParams = STUDY_PARAMS) -> DataFrame:
     """The hold-out rows with the model's forecast and its error on the label's own scale."""
-    model, holdout = _study_model(inputs.stored_dataset(spark, data_dir))
+    model, holdout = _study_model(inputs.stored_dataset(spark, data_dir), params)
     return evaluation.prediction_table(model, holdout.test)
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, params: BoostingParams = STUDY_PARAMS) -> DataFrame:
     """Each feature's share of what the model's splits achieve."""
-    model, _ = _study_model(inputs.stored_dataset(spark, data_dir))
+    model, _ = _study_model(inputs.stored_dataset(spark, data_dir), params)
     return model.importances(spark)
 
 
-def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_features(spark: SparkSession, data_dir: str, params: BoostingParams = STUDY_PARAMS) -> DataFrame:
     """The model's ten most important features."""
-    return leading_features(feature_importance(spark, data_dir))
+    return leading_features(feature_importance(spark, data_dir, params))
 
 
-def boosting_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosting_learning_curve(spark: SparkSession, data_dir: str, params: BoostingParams = STUDY_PARAMS) -> DataFrame:
     """Training and hold-out error as trees are added."""
-    return evaluation.learning_curve(*_study_model(inputs.stored_dataset(spark, data_dir)))
+    return evaluation.learning_curve(*_study_model(inputs.stored_dataset(spark, data_dir), params))
 
 
-def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def permutation_importance(spark: SparkSession, data_dir: str, params: BoostingParams = STUDY_PARAMS) -> DataFrame:
     """How much the hold-out error grows when one feature's values are shuffled."""
-    model, holdout = _study_model(inputs.stored_dataset(spark, data_dir))
+    model, holdout = _study_model(inputs.stored_dataset(spark, data_dir), params)
     return what_if.shuffled_errors(model, holdout.test)
 
 
-def driver_response_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_response_curves(spark: SparkSession, data_dir: str, params: BoostingParams = STUDY_PARAMS) -> DataFrame:
     """How the mean forecast moves with past return and with volatility, other things equal."""
-    return what_if.response_curves(*_study_model(inputs.stored_dataset(spark, data_dir)))
+    return what_if.response_curves(*_study_model(inputs.stored_dataset(spark, data_dir), params))
 
 
-def prediction_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_attributions(spark: SparkSession, data_dir: str, params: BoostingParams = STUDY_PARAMS) -> DataFrame:
     """Each hold-out forecast as a sum of a baseline and one contribution per feature."""
-    model, holdout = _study_model(inputs.stored_dataset(spark, data_dir))
+    model, holdout = _study_model(inputs.stored_dataset(spark, data_dir), params)
     return tree_paths.attributions(model, holdout.test)
 
 
-def score_latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_latest_reports(spark: SparkSession, data_dir: str, params: BoostingParams = STUDY_PARAMS) -> DataFrame:
     """Store the model, and forecast from that copy each equity fund's coming flow at its newest report."""
     study = inputs.new_study(spark)
-    model, _ = _study_model(inputs.stored_dataset(spark, data_dir))
+    model, _ = _study_model(inputs.stored_dataset(spark, data_dir), params)
     model.save(spark, study.model)
     return score_latest(inputs.raw_reports(spark, data_dir), Registry.read(spark, data_dir), study)
 
 
-def report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_run(spark: SparkSession, data_dir: str, params: BoostingParams = STUDY_PARAMS) -> DataFrame:
     """Run the report job on the dataset, the past predictions and the model's importances."""
     study, dataset = inputs.new_study(spark), inputs.stored_dataset(spark, data_dir)
-    model, _ = _study_model(dataset)
+    model, _ = _study_model(dataset, params)
     write_csv(dataset, study.dataset)
     write_csv(inputs.predictions(spark, data_dir), study.predictions)
     write_importances(model, study)
     return write_charts(study)
 
 
+def _prepare_and_train(spark: SparkSession, data_dir: str, label: FlowLabel, params: BoostingParams) -> DataFrame:
+    study = inputs.new_study(spark)
+    prepare(inputs.raw_reports(spark, data_dir), Registry.read(spark, data_dir), study, label)
+    return train_model(study, params)
+
+
 def _linear_input(spark: SparkSession, data_dir: str) -> TrainingTable:
     return TrainingTable.fit(inputs.stored_dataset(spark, data_dir, [*_LABELLED_ROW, *linear.EXPLANATORY_FEATURES]))
 
 
-def _study_model(dataset: DataFrame) -> tuple[FlowModel, Holdout]:
+def _study_model(dataset: DataFrame, params: BoostingParams) -> tuple[FlowModel, Holdout]:
     table = TrainingTable.fit(dataset)
     holdout = Holdout.split(table.rows)
     store = files.child(application_folder(dataset.sparkSession), "models")
-    return FlowModel.fit_or_load(holdout.train, table.medians, store), holdout
+    return FlowModel.fit_or_load(holdout.train, table.medians, store, params), holdout
