@@ -1,17 +1,16 @@
 """Exact, linearly interpolated quantiles of tables of any size.
 
 Spark's ``percentile`` keeps every distinct value in one task. Here each pass only counts values in
-buckets, inside every task before the shuffle. The counts tell which bucket holds a wanted rank, and the
-next pass splits that bucket ten thousand ways, until one value is left. A million values typically take
-two passes and a trillion four; the precision of a double allows no more than five.
+buckets, inside every task before the shuffle. Only the few buckets that hold a wanted rank are
+collected, and the next pass splits each ten thousand ways, until one value is left. A million values
+typically take two passes and a trillion four; the precision of a double allows no more than five.
 """
 
 import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundtide.operators.joins import lookup
@@ -40,20 +39,14 @@ class Bounds(NamedTuple):
 
 
 class _Span(NamedTuple):
-    """The ``size`` values of a column from ``lower`` to ``upper``, with ``before`` smaller ones."""
+    """Of a column's ``total`` values, the ``size`` from ``lower`` to ``upper``, with ``before`` smaller ones."""
 
     column: str
-    lower: float = -math.inf
-    upper: float = math.inf
-    before: int = 0
-    size: int | None = None
-
-    def narrowed(self, buckets: pd.DataFrame, rank: int) -> "_Span":
-        """The one of this span's buckets that holds the column's value of this zero-based rank."""
-        ends = self.before + buckets["values"].to_numpy().cumsum()
-        place = int(ends.searchsorted(rank, side="right"))
-        lower, upper, size = (buckets[name].iloc[place].item() for name in ("lower", "upper", "values"))
-        return _Span(self.column, lower, upper, int(ends[place]) - size, size)
+    lower: float
+    upper: float
+    size: int
+    before: int
+    total: int
 
 
 def exact_quantiles(
@@ -63,28 +56,13 @@ def exact_quantiles(
 
     The rows are read several times, so they should be cheap to read and the same every time.
     """
-    buckets = _count_buckets(rows, [_Span(column) for column in columns])
-    positions = {
-        (span.column, probability): probability * (int(counts["values"].sum()) - 1)
-        for span, counts in buckets.items()
-        for probability in probabilities
-    }
-    spans = {
-        (column, rank): _Span(column)
-        for (column, _), position in positions.items()
-        for rank in (math.floor(position), math.ceil(position))
+    spans = _split_columns(rows, columns, probabilities) if columns else []
+    while wide := [span for span in spans if span.lower < span.upper]:
+        spans = [span for span in spans if span not in wide] + _split_spans(rows, wide, probabilities)
+    return {
+        column: [_interpolate([span for span in spans if span.column == column], p) for p in probabilities]
+        for column in columns
     }
-    while buckets:
-        spans |= {(name, n): span.narrowed(buckets[span], n) for (name, n), span in spans.items() if span in buckets}
-        buckets = _count_buckets(rows, sorted({span for span in spans.values() if span.lower < span.upper}))
-
-    def quantile(column: str, probability: float) -> float | None:
-        if (position := positions.get((column, probability))) is None:
-            return None
-        below, above = (spans[column, rank].lower for rank in (math.floor(position), math.ceil(position)))
-        return below if below == above else below + (above - below) * (position % 1)
-
-    return {column: [quantile(column, probability) for probability in probabilities] for column in columns}
 
 
 def approximate_quantiles(value: Column, probabilities: Sequence[float]) -> Column:
@@ -126,25 +104,62 @@ def grouped_quantiles(
     return placed.groupBy(*keys).agg(*(quantile(p).alias(name) for name, p in probabilities.items()))
 
 
-def _count_buckets(rows: DataFrame, spans: Sequence[_Span]) -> dict[_Span, pd.DataFrame]:
-    """One pass over the rows: for each span that has values, its occupied buckets in ascending order."""
-    if not spans:
-        return {}
-    columns = [F.col(span.column).cast("double") for span in spans]
+def _split_columns(rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float]) -> list[_Span]:
+    """The first pass, with buckets on a logarithmic scale."""
     value = F.col("value")
-    if spans[0].size is None:
-        magnitude = F.rint((F.log2(F.abs(value)) - _LOWEST_EXPONENT) * _BUCKETS_PER_DOUBLING)
-        bucket = F.signum(value) * magnitude
-    else:
-        columns = [F.when(x.between(span.lower, span.upper), x) for x, span in zip(columns, spans, strict=True)]
-        limits = F.lit([float(limit) for span in spans for limit in (span.lower, span.upper, span.size)])
-        lower, upper, size = (F.get(limits, F.col("span") * 3 + offset) for offset in range(3))
-        count = QUANTILE_BUCKETS.of(rows.sparkSession)
-        bucket = F.when(size <= count, value).otherwise(F.rint((value - lower) / (upper - lower) * count))
-    counts = (
-        rows.select(F.posexplode(F.array(*columns)).alias("span", "value"))
-        .where(value <= math.inf)
+    bucket = F.signum(value) * F.rint((F.log2(F.abs(value)) - _LOWEST_EXPONENT) * _BUCKETS_PER_DOUBLING)
+    buckets = _count_buckets(rows, [F.col(column).cast("double") for column in columns], bucket)
+    return _wanted(buckets, columns, probabilities)
+
+
+def _split_spans(rows: DataFrame, spans: Sequence[_Span], probabilities: Sequence[float]) -> list[_Span]:
+    """A later pass, with equally wide buckets, or one per value if a span has few."""
+
+    def of_span(field: str) -> Column:
+        return F.get(F.lit([getattr(span, field) for span in spans]), "span")
+
+    count, value = QUANTILE_BUCKETS.of(rows.sparkSession), F.col("value")
+    start = of_span("lower")
+    share = (value - start) / (of_span("upper") - start)
+    bucket = F.when(of_span("size") <= count, value).otherwise(F.rint(share * count))
+    columns = {name: F.col(name).cast("double") for name in {span.column for span in spans}}
+    inside = [F.when(columns[name].between(lower, upper), columns[name]) for name, lower, upper, *_ in spans]
+    in_column = {"before": F.col("before") + of_span("before"), "total": of_span("total")}
+    buckets = _count_buckets(rows, inside, bucket).withColumns(in_column)
+    return _wanted(buckets, [span.column for span in spans], probabilities)
+
+
+def _count_buckets(rows: DataFrame, values: Sequence[Column], bucket: Column) -> DataFrame:
+    """The occupied buckets of each of the values, which are numbered as ``span``. Null and NaN are left out."""
+    ascending = Window.partitionBy("span").orderBy("lower")
+    everything = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        rows.select(F.posexplode(F.array(*values)).alias("span", "value"))
+        .where(F.col("value") <= math.inf)
         .groupBy("span", bucket.alias("bucket"))
-        .agg(F.min(value).alias("lower"), F.max(value).alias("upper"), F.count("*").alias("values"))
+        .agg(F.min("value").alias("lower"), F.max("value").alias("upper"), F.count("*").alias("size"))
+        .withColumns({"before": F.sum("size").over(ascending) - F.col("size"), "total": F.sum("size").over(everything)})
+    )
+
+
+def _wanted(buckets: DataFrame, columns: Sequence[str], probabilities: Sequence[float]) -> list[_Span]:
+    """The buckets that hold a neighbour of some quantile's position: at most two for each."""
+
+    def is_near(probability: Column) -> Column:
+        position = probability * (F.col("total") - 1)
+        return (position > F.col("before") - 1) & (position < F.col("before") + F.col("size"))
+
+    wanted = buckets.where(F.exists(F.lit([float(p) for p in probabilities]), is_near))
+    return [_Span(columns[span], *rest) for span, *rest in wanted.select("span", *_Span._fields[1:]).collect()]
+
+
+def _interpolate(spans: Sequence[_Span], probability: float) -> float | None:
+    """A quantile from the spans of single values that hold its neighbours."""
+    if not spans:
+        return None
+    position = probability * (spans[0].total - 1)
+    below, above = (
+        next(span.lower for span in spans if 0 <= rank - span.before < span.size)
+        for rank in (math.floor(position), math.ceil(position))
     )
-    return {spans[number]: found for number, found in counts.toArrow().to_pandas().sort_values("lower").groupby("span")}
+    return below if below == above else below + (above - below) * (position % 1)

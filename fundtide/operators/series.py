@@ -197,16 +197,20 @@ def _cut_into_blocks(
     cell_width = max(1, block_rows // _CELLS_PER_BLOCK)
     ranged = rows.withColumn("_range", _quotient(F.col(order.tiebreak[-1]), cell_width))
     within_day = [*order.tiebreak[:-1], "_range"]
-    long_rows = with_key_rows(ranged, order.keys, long_series, "_length").where(F.isnotnull("_length"))
+    measured = with_key_rows(ranged, order.keys, long_series, "_length")
+    long_rows, short_rows = measured.where(F.isnotnull("_length")), measured.where(F.isnull("_length"))
     cells = materialize(_locate_cells(long_rows, order, within_day, fill), "cells")
+    cell = [*order.keys, order.date, *within_day]
     if fits_broadcast(cells):
-        cells = F.broadcast(cells)
+        placed = ranged.join(F.broadcast(cells), cell, "left")
+    else:
+        placed = long_rows.join(cells, cell).unionByName(short_rows, allowMissingColumns=True)
 
     start, size = F.col("_rows_before"), F.col("_rows")
     first_block = _quotient(F.greatest(start - ahead, F.lit(0)), block_rows)
     last_block = _quotient(start + size - 1 + behind, block_rows)
     blocks = F.when(size.isNull(), F.array(F.lit(_WHOLE_SERIES))).otherwise(F.sequence(first_block, last_block))
-    return ranged.join(cells, [*order.keys, order.date, *within_day], "left").select(
+    return placed.select(
         *rows.columns,
         *map(_carried, fill),
         "_first_date",
