@@ -29,7 +29,7 @@ def histogram(rows: DataFrame, column: str, bins: int = HISTOGRAM_BINS) -> DataF
     return layout.join(counts, "bin", "left").fillna({"row_count": 0})
 
 
-def bucket_number(value: Column, edges: Sequence[float | None]) -> Column:
+def bucket_number(value: Column, edges: Sequence[Column | float | None]) -> Column:
     """One plus the number of edges strictly below the value, so that ties stay together; null for null."""
     return sum(((value > edge).cast("int") for edge in edges), F.lit(1))
 

@@ -10,12 +10,13 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from fundtide.operators.joins import lookup
 from fundtide.operators.ranking import number_rows
 from fundtide.settings import QUANTILE_BUCKETS
+from fundtide.sources.tables import small_table
 
 # Outliers are the outer percent on each side.
 LOWER_QUANTILE = 0.01
@@ -27,6 +28,9 @@ SKETCH_ACCURACY = 2_000
 _BUCKETS_PER_DOUBLING = 64
 _LOWEST_EXPONENT = -1_075
 
+# A span is a run of a column's sorted values: its ends and size, the count before it, and the column's total.
+_SPAN = {"column": "int", "lower": "double", "upper": "double", "size": "long", "before": "long", "total": "long"}
+
 
 class Bounds(NamedTuple):
     """A closed range of values. Both ends are None if it was fitted to no values."""
@@ -38,30 +42,21 @@ class Bounds(NamedTuple):
         return F.col(column).between(self.lower, self.upper)
 
 
-class _Span(NamedTuple):
-    """Of a column's ``total`` values, the ``size`` from ``lower`` to ``upper``, with ``before`` smaller ones."""
-
-    column: str
-    lower: float
-    upper: float
-    size: int
-    before: int
-    total: int
-
-
 def exact_quantiles(
     rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
 ) -> dict[str, list[float | None]]:
-    """The quantiles of each column's non-null values, or Nones if it has none.
+    """The quantiles of each column's values other than null and NaN, or Nones if it has none.
 
     The rows are read several times, so they should be cheap to read and the same every time.
     """
-    spans = _split_columns(rows, columns, probabilities) if columns else []
+    stacked = F.array(*(F.col(name).cast("double") for name in columns)).cast("array<double>")
+    values = rows.select(F.posexplode(stacked).alias("column", "value")).where(F.col("value") <= math.inf)
+    spans = _wanted(_split_columns(values), probabilities)
     while wide := [span for span in spans if span.lower < span.upper]:
-        spans = [span for span in spans if span not in wide] + _split_spans(rows, wide, probabilities)
+        spans = [span for span in spans if span not in wide] + _wanted(_split_spans(values, wide), probabilities)
     return {
-        column: [_interpolate([span for span in spans if span.column == column], p) for p in probabilities]
-        for column in columns
+        name: [_interpolate([span for span in spans if span.column == number], p) for p in probabilities]
+        for number, name in enumerate(columns)
     }
 
 
@@ -104,56 +99,46 @@ def grouped_quantiles(
     return placed.groupBy(*keys).agg(*(quantile(p).alias(name) for name, p in probabilities.items()))
 
 
-def _split_columns(rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float]) -> list[_Span]:
+def _split_columns(values: DataFrame) -> DataFrame:
     """The first pass, with buckets on a logarithmic scale."""
-    value = F.col("value")
-    bucket = F.signum(value) * F.rint((F.log2(F.abs(value)) - _LOWEST_EXPONENT) * _BUCKETS_PER_DOUBLING)
-    buckets = _count_buckets(rows, [F.col(column).cast("double") for column in columns], bucket)
-    return _wanted(buckets, columns, probabilities)
-
-
-def _split_spans(rows: DataFrame, spans: Sequence[_Span], probabilities: Sequence[float]) -> list[_Span]:
-    """A later pass, with equally wide buckets, or one per value if a span has few."""
-
-    def of_span(field: str) -> Column:
-        return F.get(F.lit([getattr(span, field) for span in spans]), "span")
-
-    count, value = QUANTILE_BUCKETS.of(rows.sparkSession), F.col("value")
-    start = of_span("lower")
-    share = (value - start) / (of_span("upper") - start)
-    bucket = F.when(of_span("size") <= count, value).otherwise(F.rint(share * count))
-    columns = {name: F.col(name).cast("double") for name in {span.column for span in spans}}
-    inside = [F.when(columns[name].between(lower, upper), columns[name]) for name, lower, upper, *_ in spans]
-    in_column = {"before": F.col("before") + of_span("before"), "total": of_span("total")}
-    buckets = _count_buckets(rows, inside, bucket).withColumns(in_column)
-    return _wanted(buckets, [span.column for span in spans], probabilities)
-
-
-def _count_buckets(rows: DataFrame, values: Sequence[Column], bucket: Column) -> DataFrame:
-    """The occupied buckets of each of the values, which are numbered as ``span``. Null and NaN are left out."""
-    ascending = Window.partitionBy("span").orderBy("lower")
-    everything = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bucket = F.signum("value") * F.rint((F.log2(F.abs("value")) - _LOWEST_EXPONENT) * _BUCKETS_PER_DOUBLING)
+    total = F.sum("size").over(Window.partitionBy("column"))
+    return _count_buckets(values, ["column"], bucket).withColumn("total", total)
+
+
+def _split_spans(values: DataFrame, spans: Sequence[Row]) -> DataFrame:
+    """A later pass, with equally wide buckets in each span, or one per value if the span has few."""
+    value, lower, upper = F.col("value"), F.col("lower"), F.col("upper")
+    count = QUANTILE_BUCKETS.of(values.sparkSession)
+    bucket = F.when(F.col("size") <= count, value).otherwise(F.rint((value - lower) / (upper - lower) * count))
+    ddl = ", ".join(f"`{name}` {kind}" for name, kind in _SPAN.items())
+    listed = small_table(values.sparkSession, spans, ddl).withColumnRenamed("before", "before_span")
+    inside = values.join(F.broadcast(listed), "column").where(value.between(lower, upper))
+    buckets = _count_buckets(inside, ["column", "before_span", "total"], bucket)
+    return buckets.withColumn("before", F.col("before_span") + F.col("before"))
+
+
+def _count_buckets(values: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
+    """Each occupied bucket's extremes and size, and how many values of its keys come before it."""
+    before = F.sum("size").over(Window.partitionBy(*keys).orderBy("lower")) - F.col("size")
     return (
-        rows.select(F.posexplode(F.array(*values)).alias("span", "value"))
-        .where(F.col("value") <= math.inf)
-        .groupBy("span", bucket.alias("bucket"))
+        values.groupBy(*keys, bucket.alias("bucket"))
         .agg(F.min("value").alias("lower"), F.max("value").alias("upper"), F.count("*").alias("size"))
-        .withColumns({"before": F.sum("size").over(ascending) - F.col("size"), "total": F.sum("size").over(everything)})
+        .withColumn("before", before)
     )
 
 
-def _wanted(buckets: DataFrame, columns: Sequence[str], probabilities: Sequence[float]) -> list[_Span]:
-    """The buckets that hold a neighbour of some quantile's position: at most two for each."""
+def _wanted(buckets: DataFrame, probabilities: Sequence[float]) -> list[Row]:
+    """As spans, the buckets that hold a neighbour of some quantile's position: at most two for each."""
 
     def is_near(probability: Column) -> Column:
         position = probability * (F.col("total") - 1)
         return (position > F.col("before") - 1) & (position < F.col("before") + F.col("size"))
 
-    wanted = buckets.where(F.exists(F.lit([float(p) for p in probabilities]), is_near))
-    return [_Span(columns[span], *rest) for span, *rest in wanted.select("span", *_Span._fields[1:]).collect()]
+    return buckets.where(F.exists(F.lit([float(p) for p in probabilities]), is_near)).select(*_SPAN).collect()
 
 
-def _interpolate(spans: Sequence[_Span], probability: float) -> float | None:
+def _interpolate(spans: Sequence[Row], probability: float) -> float | None:
     """A quantile from the spans of single values that hold its neighbours."""
     if not spans:
         return None

@@ -13,9 +13,9 @@ from fundtide.sources.scratch import materialize
 
 # monotonically_increasing_id keeps the partition number above this many bits of row number.
 _ROW_BITS = 33
-_RANGES_PER_CORE = 2
-_PROBE_ROWS_PER_RANGE = 200
-_MAX_VALUE_RANGES = 20_000
+_RANGES_PER_CORE = 8
+_PROBE_ROWS_PER_RANGE = 100
+_MAX_VALUE_RANGES = 100_000
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str = "row_no") -> DataFrame:
@@ -56,60 +56,50 @@ def among_first(rows: DataFrame, date: str, tiebreak: Sequence[str], share: floa
     return (F.col(date) < cut[date]) | (on_cut_date & (F.struct(*tiebreak) <= last_key))
 
 
-def with_value_ranges(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
-    """For each double column in ``names``, add the numbered range that :func:`with_centred_ranks` needs.
-
-    Ranges lie between estimated quantiles, so they are of similar size. A value equal to a cut gets an
-    odd-numbered range of its own, which is where every heavily tied value ends up. The cuts only balance
-    the work: ranks are exact wherever they fall.
-    """
-    spark, size = rows.sparkSession, max(rows.count(), 1)
-    needed = max(size // HEAVY_KEY_ROWS.of(spark), _RANGES_PER_CORE * spark.sparkContext.defaultParallelism)
-    count = min(needed, _MAX_VALUE_RANGES)
-    probe = rows.sample(min(1.0, _PROBE_ROWS_PER_RANGE * count / size), seed=0)
-    quantiles = probe.approxQuantile(list(names), [step / count for step in range(count)], 0.25 / count)
-
-    # Adding zero turns -0.0 into 0.0, which a binary search would tell apart.
-    def splits(cuts: list[float]) -> list[float]:
-        isolated = {edge + 0.0 for cut in cuts or [0.0] for edge in (cut, math.nextafter(cut, math.inf))}
-        return [-math.inf, *sorted(isolated), math.inf]
-
-    edges = [splits(cuts) for cuts in quantiles]
-    ranges = Bucketizer(inputCols=list(names), outputCols=list(names.values()), splitsArray=edges)
-    ranged = ranges.transform(rows.withColumns({column: F.col(column) + 0.0 for column in names}))
-    return ranged.withColumns({name: F.col(name).cast("int") for name in names.values()})
-
-
 def with_centred_ranks(
-    rows: DataFrame,
-    value: str,
-    value_range: str,
-    among: Mapping[str, str],
-    row_id: Sequence[str],
-    keys: Sequence[str] = (),
+    rows: DataFrame, value: str, among: Mapping[str, str], row_id: Sequence[str], keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Rank the non-null ``value`` within each key, with ties sharing their mean rank and zero in the middle.
+    """Rank a non-null double within each key, with ties sharing their mean rank and zero in the middle.
 
     ``among`` maps each new column to another column, whose non-null rows are the ones compared with.
-    Such a rank is half of (rows below minus rows above). That balance adds up across ranges and is zero
-    among equal values, so a range that holds a single value can be split at will.
+    Such a rank is half of (rows below minus rows above). That balance adds up across ranges of values and
+    is zero among equal ones, so a range that holds a single value can be split at will.
     """
-    piece = [*keys, value_range]
+    ranged, piece = _with_value_range(rows, value), [*keys, "_range"]
 
     def balance(total: Column, window: WindowSpec) -> Column:
         tied = total.over(window.rangeBetween(Window.currentRow, Window.currentRow))
         everything = total.over(window.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing))
         return 2 * total.over(window) - tied - everything
 
-    sizes = rows.groupBy(*piece).agg(
+    sizes = ranged.groupBy(*piece).agg(
         F.count("*").alias("_rows"), *(F.count(counted).alias(name) for name, counted in among.items())
     )
-    ranges = Window.partitionBy(*keys).orderBy(value_range)
-    single_value = F.col(value_range) % 2 == 1
+    ranges = Window.partitionBy(*keys).orderBy("_range")
+    single_value = F.col("_range") % 2 == 1
     shards = F.when(single_value, F.ceil(F.col("_rows") / HEAVY_KEY_ROWS.of(rows.sparkSession))).otherwise(1)
     outside = sizes.select(*piece, shards.alias("_shards"), *(balance(F.sum(n), ranges).alias(n) for n in among))
 
-    placed = lookup(rows, materialize(outside, "ranges"), piece, "inner", row_id)
+    placed = lookup(ranged, materialize(outside, "ranges"), piece, "inner", row_id)
     inside = Window.partitionBy(*piece, "_shard").orderBy(value)
     ranks = (((F.col(name) + balance(F.count(counted), inside)) / 2).alias(name) for name, counted in among.items())
     return placed.withColumn("_shard", F.pmod(F.xxhash64(*row_id), "_shards")).select(*rows.columns, *ranks)
+
+
+def _with_value_range(rows: DataFrame, value: str) -> DataFrame:
+    """Add the numbered ``_range`` between estimated quantiles that each value falls into.
+
+    A value equal to a cut gets an odd-numbered range of its own, which is where every heavily tied value
+    ends up. The cuts only balance the work: ranks are exact wherever they fall.
+    """
+    spark, size = rows.sparkSession, max(rows.count(), 1)
+    needed = max(size // HEAVY_KEY_ROWS.of(spark), _RANGES_PER_CORE * spark.sparkContext.defaultParallelism)
+    count = min(needed, _MAX_VALUE_RANGES)
+    probe = rows.select(value).sample(min(1.0, _PROBE_ROWS_PER_RANGE * count / size), seed=0)
+    cuts = probe.approxQuantile(value, [step / count for step in range(count)], 0.25 / count) or [0.0]
+
+    # Adding zero turns -0.0 into 0.0, which a binary search would tell apart.
+    edges = sorted({edge + 0.0 for cut in cuts for edge in (cut, math.nextafter(cut, math.inf))})
+    ranges = Bucketizer(inputCol=value, outputCol="_range", splits=[-math.inf, *edges, math.inf])
+    ranged = ranges.transform(rows.withColumn(value, F.col(value) + 0.0))
+    return ranged.withColumn("_range", F.col("_range").cast("int"))

@@ -12,7 +12,7 @@ grows by subclasses, even one of its dates can be too large. So long series are
 4. Windows run per block, and the borrowed rows are dropped afterwards.
 
 Short series stay whole and share the same shuffle. If there is no long series, the plan is that of a
-plain window.
+plain window. Results are exact for any unique line numbers; the denser they are, the fewer cells there are.
 """
 
 from collections.abc import Callable, Sequence

@@ -18,7 +18,7 @@ from fundtide.operators.quantiles import (
     exact_quantiles,
     trim,
 )
-from fundtide.operators.ranking import with_centred_ranks, with_value_ranges
+from fundtide.operators.ranking import with_centred_ranks
 from fundtide.plans.labels import VARIANTS
 from fundtide.schema import LABEL, MODEL_FEATURES, line_key
 from fundtide.sources.scratch import materialize
@@ -66,21 +66,19 @@ def label_correlations(dataset: DataFrame, features: Sequence[str] = MODEL_FEATU
     """
     row_id = line_key(dataset.columns)
     values = trim(dataset, LABEL).select(*row_id, *(F.col(name).cast("double") for name in (LABEL, *features)))
-    ranged = with_value_ranges(values, {name: f"{name}_range" for name in (LABEL, *features)})
     among = {f"{name}_label_rank": name for name in features}
-    by_label = materialize(with_centred_ranks(ranged, LABEL, f"{LABEL}_range", among, row_id), "ranks")
+    by_label = materialize(with_centred_ranks(values, LABEL, among, row_id), "ranks")
 
     def observation(index: int, name: str) -> Column:
         return F.struct(
             F.lit(index).alias("feature_no"),
             F.col(name).alias("value"),
-            F.col(f"{name}_range").alias("value_range"),
             F.col(f"{name}_label_rank").alias("label_rank"),
         )
 
     observations = F.array(*(observation(index, name) for index, name in enumerate(features)))
     stacked = by_label.select(*row_id, LABEL, F.inline(observations)).where(F.isnotnull("value"))
-    ranked = with_centred_ranks(stacked, "value", "value_range", {"value_rank": "value"}, row_id, ["feature_no"])
+    ranked = with_centred_ranks(stacked, "value", {"value_rank": "value"}, row_id, ["feature_no"])
     correlations = ranked.groupBy("feature_no").agg(
         F.count("*").alias("row_count"),
         correlation(F.col("value"), F.col(LABEL)).alias("pearson"),
@@ -116,11 +114,10 @@ def distribution_shift(train: DataFrame, test: DataFrame, columns: Sequence[str]
     The buckets are the train rows' quintiles and one for nulls. An index above about 0.25 is usually read
     as a shift large enough to distrust a model that relies on the column.
     """
-    edges = exact_quantiles(train, columns, QUINTILE_EDGES)
-
-    def bucket(name: str) -> Column:
-        known = [edge for edge in edges[name] if edge is not None]
-        return F.when(F.isnull(name), 0).otherwise(bucket_number(F.col(name), known))
+    quintiles = exact_quantiles(train, columns, QUINTILE_EDGES).values()
+    edges = [F.get(F.lit(list(edge)).cast("array<double>"), "column") for edge in zip(*quintiles, strict=True)]
+    bucket = F.when(F.isnull("value"), 0).otherwise(F.coalesce(bucket_number(F.col("value"), edges), F.lit(1)))
+    values = F.array(*(F.col(name).cast("double") for name in columns))
 
     def share(side: str) -> Column:
         return F.try_divide(side, F.sum(side).over(Window.partitionBy("column")))
@@ -128,8 +125,8 @@ def distribution_shift(train: DataFrame, test: DataFrame, columns: Sequence[str]
     sides = train.withColumn("is_train", F.lit(True)).unionByName(test.withColumn("is_train", F.lit(False)))
     before, after = (F.greatest(F.col(side), F.lit(_SMALLEST_SHARE)) for side in ("train", "test"))
     return (
-        sides.select("is_train", F.posexplode(F.array(*map(bucket, columns))).alias("column", "bucket"))
-        .groupBy("column", "bucket")
+        sides.select("is_train", F.posexplode(values).alias("column", "value"))
+        .groupBy("column", bucket.alias("bucket"))
         .agg(F.count_if("is_train").alias("train"), F.count_if(~F.col("is_train")).alias("test"))
         .withColumns({"train": share("train"), "test": share("test"), "is_null": (F.col("bucket") == 0).cast("int")})
         .groupBy(F.get(F.lit(list(columns)), "column").alias("feature"))

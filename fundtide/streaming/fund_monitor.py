@@ -31,10 +31,10 @@ class FundMonitor(StreamJob):
 
         buckets, funds = current.partitions_of(lines), lines.select("fund_id").distinct()
         arrived = lines.select("fund_id", F.col("report_date").alias("first_date"), F.lit(1).alias("row_count"))
-        known = current.read(buckets, like=arrived).select(*arrived.columns).join(funds, "fund_id", "left_semi")
+        known = current.read(buckets, like=arrived).select(*arrived.columns)
         totals = (F.min("first_date").alias("first_date"), F.sum("row_count").alias("row_count"))
         histories = known.unionByName(arrived).groupBy("fund_id").agg(*totals)
-        updated = _last_lines(tails.read(buckets).join(histories, "fund_id"))
+        updated = _last_lines(tails.read(buckets).join(funds, "fund_id", "left_semi")).join(histories, "fund_id")
         others = current.read(buckets, like=updated).join(funds, "fund_id", "left_anti")
         current.replace(buckets, updated.unionByName(others), change)
 

@@ -1,8 +1,8 @@
 """What all streaming jobs share: running, resuming, and feeding them a stored table.
 
 A report may be filed again at any time and must never be dropped for being late. No watermark could ever
-release state, so the jobs keep none in the stream. Each micro-batch is merged into
-stored tables, which remember the last batch they took and so ignore one that is delivered again.
+release state, so the jobs keep none in the stream. Each micro-batch is merged into stored tables, which
+remember the last batch they took and so ignore one that is delivered again.
 """
 
 import math
