@@ -24,7 +24,7 @@ from fundtide.sources.tables import small_table
 MODEL_NAME = "GBTRegressor"
 
 # A fit runs one job per tree level, so partitions must be large enough to be worth a task.
-_MIN_PARTITION_ROWS = 10_000
+_MIN_PARTITION_ROWS = 4_000
 _MAX_PARTITION_ROWS = 1_000_000
 _TREES_PER_CHECKPOINT = 5
 
@@ -83,7 +83,8 @@ class FlowModel:
         busy = min(spark.sparkContext.defaultParallelism, math.ceil(size / _MIN_PARTITION_ROWS))
         partitions = max(busy, math.ceil(size / _MAX_PARTITION_ROWS))
         examples = train.select(*row_id, _feature_vector(medians), target())
-        examples = examples.repartition(partitions, *row_id).sortWithinPartitions(*row_id)
+        # Without the checkpoint, every one of the fit's many tasks would carry the plan of its input.
+        examples = examples.repartition(partitions, *row_id).sortWithinPartitions(*row_id).checkpoint()
         return cls(params.estimator().fit(examples), medians)
 
     @classmethod
