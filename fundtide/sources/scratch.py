@@ -6,7 +6,7 @@ executor, each pass reads only the columns it needs, and the planner knows its r
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -44,11 +44,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows now and return them as read from shared storage, without their lineage."""
-    path = scratch_path(rows.sparkSession, label)
-    # Amounts and ids rarely repeat, and trying to build their dictionaries takes a third of a write.
-    plain = {f"parquet.enable.dictionary#{name}": False for name, kind in rows.dtypes if kind in ("double", "bigint")}
-    rows.write.options(**plain).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_path(rows.sparkSession, label))
+
+
+def materialize_scoped(spark: SparkSession, label: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Like :func:`materialize` for what ``build`` returns, and then remove the scratch data that it used."""
+    path = scratch_path(spark, label)
+    with scratch_scope(spark):
+        return _store(build(), path)
 
 
 def enable_checkpoints(spark: SparkSession) -> None:
@@ -58,6 +61,13 @@ def enable_checkpoints(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(folder)
 
 
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    # Amounts and ids rarely repeat, and trying to build their dictionaries takes a third of a write.
+    plain = {f"parquet.enable.dictionary#{name}": False for name, kind in rows.dtypes if kind in ("double", "bigint")}
+    rows.write.options(**plain).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
