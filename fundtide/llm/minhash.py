@@ -76,7 +76,7 @@ class MinHash:
         usable = sketches.where(F.col("node").isNotNull() & (F.col("n_shingles") > 0))
         equal = with_key_totals(usable.select("digest", "node"), ["digest"], "node", {"root": F.min("node")})
         copies = materialize(equal.where(F.col("node") != F.col("root")), "copies")
-        originals = usable.join(copies, ["node", "digest"], "left_anti")
+        originals = lookup(usable, copies.drop("root"), ["node", "digest"], "left_anti", ["node"])
 
         clusters = connected_components(self._candidate_links(originals))
         links = self._confirmed_links(clusters, usable, texts).union(copies.select("node", "root"))
