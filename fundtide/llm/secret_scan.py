@@ -63,6 +63,7 @@ _LABEL_REACH = 20
 # The words and numbers of a name in snake, kebab or camel case. In random text they average two characters.
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 _NAME_PART_LENGTH = 3.5
+_UNBROKEN = re.compile(r"[A-Za-z0-9]+")
 
 
 @dataclass(frozen=True)
@@ -129,7 +130,8 @@ def _is_harmless(match: re.Match) -> bool:
     if _DIGEST_LABEL.search(match.string, max(0, match.start() - _LABEL_REACH), match.start()):
         return True
     name = _PUBLIC.sub("public", match[0])
-    return len(name) >= _NAME_PART_LENGTH * len(_NAME_PART.findall(name)) or not re.search("[A-Za-z]", name)
+    parts = _NAME_PART.findall(name)
+    return len(name) >= _NAME_PART_LENGTH * len(parts) or parts == _UNBROKEN.findall(name)
 
 
 def _without(text: str | None, spans: list[Span], placeholder: str) -> str | None:
