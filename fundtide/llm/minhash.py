@@ -7,9 +7,12 @@
 3. The texts of each cluster meet, and links are confirmed on the full sets.
 4. Large-star and small-star turn the confirmed links into components.
 
-Buckets and clusters of any size are searched in bounded blocks by :mod:`fundtide.llm.spanning`.
+Buckets and clusters of any size are searched in bounded blocks by :mod:`fundtide.llm.spanning`. A passage
+that countless unlike documents share makes a bucket too diffuse for that. Its documents are regrouped by
+their rarest shingles, which loses no link.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -17,7 +20,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundtide.llm.arrays import Ragged, mix, run_bounds
@@ -70,6 +73,11 @@ class MinHash:
         copies = self.components(documents).where(~F.col("kept")).select("doc_id")
         return lookup(documents, copies, ["doc_id"], "left_anti", ["doc_id"]).to(documents.schema)
 
+    @property
+    def _share(self) -> Fraction:
+        """The threshold in whole numbers, so that a pair exactly at it is linked."""
+        return Fraction(self.threshold).limit_denominator(10**6)
+
     def _components(self, documents: DataFrame) -> DataFrame:
         texts = documents.select(F.col("doc_id").cast("long").alias("node"), text_of().alias("payload"))
         sketches = materialize(map_batches(texts, self._sketch, _SKETCH), "sketches")
@@ -78,8 +86,11 @@ class MinHash:
         copies = materialize(equal.where(F.col("node") != F.col("root")), "copies")
         originals = lookup(usable, copies.drop("root"), ["node", "digest"], "left_anti", ["node"])
 
-        clusters = connected_components(self._candidate_links(originals))
-        links = self._confirmed_links(clusters, usable, texts).union(copies.select("node", "root"))
+        def regroup(members: DataFrame) -> DataFrame:
+            return self._confirmed_links(self._rare_shingle_links(members), usable, members.select("node", "payload"))
+
+        confirmed = self._confirmed_links(self._candidate_links(originals), usable, texts, regroup)
+        links = confirmed.union(copies.select("node", "root"))
         placed = sketches.select("node", "n_shingles").join(connected_components(links), "node", "left")
         return placed.select(
             F.col("node").alias("doc_id"),
@@ -92,15 +103,38 @@ class MinHash:
         entries = sketches.select(F.explode("buckets").alias("group"), "node")
         shared = with_key_totals(entries, ["group"], "node", {"total": F.count("*")}, having=F.col("total") > 1)
         signatures = sketches.select("node", F.col("signature").alias("payload"), F.lit(1).alias("weight"))
-        return spanning_links(shared.join(signatures, "node"), self._signature_test, self.block_documents)
-
-    def _confirmed_links(self, clusters: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
+        return spanning_links(shared.join(signatures, "node"), self._signature_test, self.block_documents, _link_all)
+
+    def _rare_shingle_links(self, members: DataFrame) -> DataFrame:
+        """Candidate links by prefix filtering (Chaudhuri et al., 2006).
+
+        Two sets that are similar enough share a shingle among the rarest few of each, and a common passage
+        is not among those unless it makes up nearly the whole document.
+        """
+        share = self._share
+
+        def list_shingles(nodes: pa.Array, versions: pa.Array, texts: pa.Array) -> Columns:
+            sets = shingle_sets(texts, self.shingle_words)
+            owners, rarest = sets.owners(), sets.sizes * (share.denominator - share.numerator) // share.denominator + 1
+            return nodes.take(owners), versions.take(owners), rarest[owners], sets.values.view(np.int64)
+
+        texts = members.select("node", F.xxhash64("payload"), "payload").distinct()
+        shingles = map_batches(texts, list_shingles, "node long, version long, rarest long, shingle long")
+        totals = {"holders": F.count("*"), "root": F.min("node")}
+        counted = with_key_totals(materialize(shingles, "shingles"), ["shingle"], "node", totals)
+        rank = F.row_number().over(Window.partitionBy("node", "version").orderBy("holders", "shingle"))
+        return counted.withColumn("rank", rank).where(F.col("rank") <= F.col("rarest")).select("node", "root")
+
+    def _confirmed_links(
+        self, candidates: DataFrame, sketches: DataFrame, texts: DataFrame, regroup: Callable | None = None
+    ) -> DataFrame:
+        clusters = connected_components(candidates)
         members = clusters.union(clusters.select("component", "component").distinct()).toDF("node", "group")
         weights = sketches.groupBy("node").agg(F.sum(F.greatest("n_shingles", F.lit(_DOCUMENT_SHINGLES))))
         weighed = members.join(weights.toDF("node", "weight"), "node")
         layout = materialize(with_key_totals(weighed, ["group"], "node", {"total": F.sum("weight")}), "clusters")
-        candidates = lookup(texts, layout, ["node"], "inner", ["payload"])
-        return spanning_links(candidates, self._set_test, self.block_documents * _DOCUMENT_SHINGLES)
+        gathered = lookup(texts, layout, ["node"], "inner", ["payload"])
+        return spanning_links(gathered, self._set_test, self.block_documents * _DOCUMENT_SHINGLES, regroup)
 
     def _sketch(self, doc_ids: pa.Array, texts: pa.Array) -> Columns:
         sets = shingle_sets(texts, self.shingle_words)
@@ -137,7 +171,7 @@ class MinHash:
 
     def _set_test(self, texts: pa.Array, groups: np.ndarray) -> PairTest:
         sets = shingle_sets(texts, self.shingle_words)
-        sizes, share = sets.sizes, Fraction(self.threshold).limit_denominator(10**6)
+        sizes, share = sets.sizes, self._share
         # Shingles are numbered per group. One that only a single member has can be in no intersection.
         numbers = pa.array(sets.values ^ np.repeat(mix(groups), sizes)).dictionary_encode().indices.to_numpy()
         holders = np.bincount(numbers)
@@ -158,3 +192,9 @@ class MinHash:
             return result
 
         return linked
+
+
+def _link_all(members: DataFrame) -> DataFrame:
+    """Make each whole group one candidate cluster."""
+    rooted = with_key_totals(members.select("group", "node"), ["group"], "node", {"root": F.min("node")})
+    return rooted.select("node", "root")

@@ -10,7 +10,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtide.llm.arrays import run_bounds
@@ -26,15 +26,25 @@ TestMaker = Callable[[pa.Array, np.ndarray], PairTest]
 
 # The anchors of a group weigh about this part of a block.
 _ANCHOR_SHARE = 8
+# A group is diffuse if more than this many blocks of it lie outside its core.
+_DIFFUSE_BLOCKS = 8
 
 
-def spanning_links(members: DataFrame, make_test: TestMaker, block_weight: int) -> DataFrame:
+def spanning_links(
+    members: DataFrame,
+    make_test: TestMaker,
+    block_weight: int,
+    link_diffuse: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Edges (node, root) that connect exactly what the linked pairs within each group connect.
 
     ``members`` has ``group``, ``node``, ``payload``, ``weight`` and the group's ``total`` weight. A group
     heavier than ``block_weight`` is dealt into blocks, which all get a copy of a few anchor members. What
     hangs together through the anchors is the group's core. Only members outside the core are then compared
     with the other blocks, so no link is lost and no task holds more than two blocks of a group at once.
+
+    For a diffuse group, that would come to comparing all its pairs. Its members are handed to
+    ``link_diffuse`` instead, if that is given, and the edges it returns are added.
     """
     blocks = F.ceil(F.col("total") / block_weight)
     spread = F.xxhash64("group", "node")
@@ -56,14 +66,23 @@ def spanning_links(members: DataFrame, make_test: TestMaker, block_weight: int)
         (F.sum("weight") - F.max("weight")).alias("rest_weight"),
     )
     cores = materialize(cores.where(F.col("rest_weight") > 0), "cores")
-    if cores.isEmpty():
-        return found.select("node", "root")
+    diffuse = (F.col("rest_weight") > _DIFFUSE_BLOCKS * block_weight) & F.lit(link_diffuse is not None)
+    any_diffuse, any_compact = cores.agg(F.bool_or(diffuse), F.bool_or(~diffuse)).first()
+
+    def members_of(kind: Column) -> DataFrame:
+        return lookup(unsettled, cores.where(kind), ["group"], "inner", ["node"])
+
+    links = found.select("node", "root")
+    if any_compact:
+        links = links.union(_links_across_blocks(members_of(~diffuse), make_test, block_weight))
+    return links.union(link_diffuse(members_of(diffuse))) if any_diffuse else links
+
 
-    sided = lookup(unsettled, cores, ["group"], "inner", ["node"]).withColumn("in_core", F.col("root") == F.col("core"))
+def _links_across_blocks(members: DataFrame, make_test: TestMaker, block_weight: int) -> DataFrame:
+    sided = members.withColumn("in_core", F.col("root") == F.col("core"))
     tiles = into_tiles(sided, *(F.ceil(F.col(name) / block_weight) for name in ("rest_weight", "core_weight")))
     search = partial(_search_tiles, make_test=make_test)
-    across = map_groups(tiles.select(*TILE, "root", "payload"), TILE, ["root"], search, "node long, root long")
-    return found.select("node", "root").union(across)
+    return map_groups(tiles.select(*TILE, "root", "payload"), TILE, ["root"], search, "node long, root long")
 
 
 def _search_blocks(rows: pa.RecordBatch, bounds: np.ndarray, make_test: TestMaker) -> Columns:

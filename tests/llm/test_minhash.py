@@ -56,6 +56,17 @@ def test_no_link_is_lost_when_buckets_and_clusters_are_split(spark, as_if_huge):
     assert tuples(MinHash(4, block_documents=12).components(making.documents(spark, rows))) == by_hand(rows, 4)
 
 
+def test_a_passage_in_countless_unlike_documents_is_regrouped_without_losing_a_link(spark, monkeypatch):
+    draw, regrouped, regroup = random.Random(14), [], MinHash._rare_shingle_links
+    passage = making.prose(draw, 60)
+    texts = [passage + making.prose(draw, draw.randrange(16, 30)) for _ in range(250)]
+    texts += [words[: draw.randrange(62, len(words))] for words in texts[:25]]
+    rows = list(enumerate(map(" ".join, texts)))
+    monkeypatch.setattr(MinHash, "_rare_shingle_links", lambda *given: regrouped.append(1) or regroup(*given))
+    assert tuples(MinHash(4, block_documents=6).components(making.documents(spark, rows))) == by_hand(rows, 4)
+    assert regrouped == [1]
+
+
 def test_one_document_of_each_group_stays_with_all_its_columns(spark, tiny_batches):
     rows = [(3, "a b"), (2, "A  b"), (2, "A  b"), (None, "a b"), (5, None), (6, None), (7, "c")]
     documents = making.documents(spark, rows).select("kept", "`a.b`", "text", "doc_id", "node")
@@ -84,8 +95,8 @@ def test_a_huge_group_of_copies_costs_about_one_comparison_per_member(spark):
     def always_linked(payload, groups):
         return lambda left, right: comparisons.add(len(left)) or left >= 0
 
-    members = spark.range(30_000).selectExpr("0L AS group", "id AS node", "'' AS payload", "1 AS weight", "30000 AS total")
-    links = spanning_links(members, always_linked, block_weight=500)
+    members = spark.range(30_000).selectExpr("0L AS group", "id AS node", "'' AS payload", "1 AS weight")
+    links = spanning_links(members.withColumn("total", F.lit(30_000)), always_linked, block_weight=500)
     assert links.select("root").distinct().count() == 1
     assert 30_000 <= comparisons.value < 36_000
 
