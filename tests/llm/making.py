@@ -45,7 +45,8 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
 
 def embeddings(spark: SparkSession, rows: Iterable[tuple], component: str = "double") -> DataFrame:
     """Rows of (vec_id, embedding, label), laid out like :func:`documents`."""
-    return with_clashes(small_table(spark, rows, f"vec_id long, embedding array<{component}>, label int").repartition(3))
+    columns = f"vec_id long, embedding array<{component}>, label int"
+    return with_clashes(small_table(spark, rows, columns).repartition(3))
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:

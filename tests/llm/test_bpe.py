@@ -45,8 +45,8 @@ def test_a_tokenizer_that_looks_across_spaces_gets_whole_texts(vocabulary):
 
 def test_columns_are_encoded_like_the_library_and_decoded_to_the_text(spark, vocabulary):
     texts = [*making.ODD_TEXTS, *making.ODD_TEXTS, making.long_text(), *scrambled_texts(3000)]
-    coded = bpe.decode(bpe.encode(making.documents(spark, enumerate(texts)), vocabulary, output="row"), vocabulary, "row")
-    rows = coded.orderBy("doc_id").collect()
+    coded = bpe.encode(making.documents(spark, enumerate(texts)), vocabulary, output="row")
+    rows = bpe.decode(coded, vocabulary, "row").orderBy("doc_id").collect()
     assert [row["row"] for row in rows] == making.library_ids(BYTE_VOCABULARY, texts)
     assert [row.decoded for row in rows] == [text or "" for text in texts]
     assert {row.kept for row in rows} == {"extra"}

@@ -31,7 +31,8 @@ def test_recall_is_high_and_scores_are_exact(spark, kind):
     assert index.graphs.agg(F.count("*"), F.sum(F.size("vec_ids"))).first() == (2, len(vectors))
 
     hits = 0
-    for query, (query_ids, ranks, vec_ids, scores) in zip(range(0, len(vectors), 20), found.swapaxes(1, 2), strict=True):
+    for query, rows in zip(range(0, len(vectors), 20), found, strict=True):
+        query_ids, ranks, vec_ids, scores = rows.T
         exact = (vectors * vectors[query]).sum(axis=1)
         exact[query] = -np.inf
         assert (query_ids == query).all() and ranks.tolist() == list(range(1, 21))
@@ -63,5 +64,6 @@ def test_odd_rows_worked_out_by_hand(spark, tmp_path, tiny_batches):
     found = tuples(index.search(table))
     assert found[:3] == [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, -1e-200)]
     assert [row[0] for row in found] == [1, 1, 1, 2, 2, 2, 3, 3, 3, 4, 4, 4]
-    assert tuples(index.search(table.where("vec_id IN (2, 5)"), k=1, exclude_self=False)) == [(2, 1, 2, 29), (5, 1, 5, 81)]
+    with_themselves = index.search(table.where("vec_id IN (2, 5)"), k=1, exclude_self=False)
+    assert tuples(with_themselves) == [(2, 1, 2, 29), (5, 1, 5, 81)]
     assert index.search(table.limit(0)).collect() == NeighbourIndex.build(table.limit(0)).search(table).collect() == []

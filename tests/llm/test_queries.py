@@ -53,8 +53,9 @@ def test_packed_sequences_waste_little(spark, data_dir, texts):
 
 
 def test_secret_spans(spark, data_dir, texts):
+    assignment = r"""(?ia)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     shapes = {
-        "assign": (r"""(?ia)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+        "assign": (assignment, 2, 12),
         "access": (r"AKIA[A-Z0-9]+", 0, 18),
         "hex": (r"[0-9a-f]+", 0, 16),
     }
