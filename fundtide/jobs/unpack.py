@@ -1,4 +1,8 @@
-"""The landing job: downloaded archives become files in the raw folders."""
+"""The landing jobs: downloaded archives become files in the raw folders.
+
+Files of the same name are replaced and others stay. An unreadable report archive is skipped and put into
+the table ``unreadable``. An unreadable or absent registry fails the job before it writes anything.
+"""
 
 from datetime import date
 
@@ -6,33 +10,70 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundtide.functions.months import file_month, trailing_months
-from fundtide.operators.fingerprints import table_fingerprint
+from fundtide.operators.columns import require_columns
 from fundtide.sources import files
-from fundtide.sources.archives import Archives
-from fundtide.sources.raw_folders import RawFolders
-from fundtide.sources.scratch import materialize
+from fundtide.sources.archives import ARCHIVE_COLUMNS, Archives
+from fundtide.sources.downloads import KINDS, scan_download_folder
+from fundtide.sources.raw_folders import RawFolders, Unpacked
+from fundtide.sources.scratch import materialize_scoped
 from fundtide.sources.tables import write_table
-from fundtide.sources.upsert_table import UpsertTable, replacing
 
 
 def unpack(
     report_downloads: DataFrame, registry_downloads: DataFrame, raw: RawFolders, as_of: date, months: int = 12
 ) -> DataFrame:
-    """Unpack the recent report archives and all registry archives, and list every file landed so far.
+    """Unpack the recent report archives and all registry archives, and list every file in the raw folders.
+
+    A file that none of these archives supplies is listed by its path, without an ``archive_id``.
+    """
+
+    def listing() -> DataFrame:
+        written = _land(report_downloads, registry_downloads, raw, as_of, months).files
+        return written.unionByName(raw.other_files(written)).drop("path")
+
+    return materialize_scoped(raw.spark, "listing", listing)
+
+
+def land_downloads(folder: str, raw: RawFolders, as_of: date, months: int = 12) -> DataFrame:
+    """Unpack a download folder like :func:`unpack`, and account for every download in it, even an empty one.
 
-    Files of the same name are replaced and others stay. An unreadable report archive is skipped and put
-    into the table ``unreadable``. An unreadable or absent registry fails the job before it writes anything.
+    Its ``status`` is ignored (not a recent month), unreadable, superseded (later downloads replace all its
+    files) or unpacked. ``files_kept`` and ``bytes_kept`` tell what remains of it in the raw folders.
     """
-    registry = Archives.check(registry_downloads)
-    registry.require_readable("registry")
-    recent = file_month(F.col("file_name")).isin(trailing_months(as_of, months))
-    reports = Archives.check(report_downloads.where(recent))
-    write_table(reports.unreadable(), files.child(raw.root, "unreadable"))
-
-    report_files = raw.unpack_reports(reports).withColumn("kind", F.lit("report"))
-    registry_files = raw.unpack_registry(registry).withColumn("kind", F.lit("registry"))
-    written = materialize(report_files.unionByName(registry_files), "unpacked")
-
-    listing = UpsertTable(raw.spark, files.child(raw.root, "listing"), F.col("kind"))
-    listing.upsert(written, replacing("path"), change=table_fingerprint(written))
-    return listing.read().select("kind", "archive_id", "member_name", "byte_count", "sha256")
+    downloads, key = scan_download_folder(raw.spark, folder), ["kind", "archive_id"]
+
+    def account() -> DataFrame:
+        unpacked = _land(*downloads, raw, as_of, months)
+        taken = unpacked.archives.select(*key, "error", "member_count", F.lit(True).alias("taken"))
+        kept = unpacked.files.groupBy(*key).agg(
+            F.count("*").alias("files_kept"), F.sum("byte_count").alias("bytes_kept")
+        )
+        status = (
+            F.when(F.isnull("taken"), "ignored")
+            .when(F.isnotnull("error"), "unreadable")
+            .when((F.col("member_count") > 0) & F.isnull("files_kept"), "superseded")
+            .otherwise("unpacked")
+        )
+        size = F.length("content").cast("bigint").alias("byte_count")
+        everything = _by_kind(*downloads).select(*key, "file_name", size)
+        joined = everything.join(taken, key, "left").join(kept, key, "left")
+        return joined.select(*everything.columns, status.alias("status"), "files_kept", "bytes_kept").fillna(0)
+
+    return materialize_scoped(raw.spark, "downloads", account)
+
+
+def _land(reports: DataFrame, registry: DataFrame, raw: RawFolders, as_of: date, months: int) -> Unpacked:
+    require_columns(reports, ARCHIVE_COLUMNS, "the archives")
+    Archives.check(registry).require_readable("registry")
+    recent = reports.where(file_month(F.col("file_name")).isin(trailing_months(as_of, months)))
+    unpacked = raw.unpack(_by_kind(recent, registry))
+    unreadable = unpacked.archives.where(F.isnotnull("error")).drop("kind", "member_count")
+    write_table(unreadable, files.child(raw.root, "unreadable"))
+    return unpacked
+
+
+def _by_kind(*downloads: DataFrame) -> DataFrame:
+    reports, registry = (
+        table.select(F.lit(kind).alias("kind"), *ARCHIVE_COLUMNS) for kind, table in zip(KINDS, downloads, strict=True)
+    )
+    return reports.union(registry)

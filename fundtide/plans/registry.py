@@ -1,6 +1,6 @@
 """The fund registry: funds have classes, and classes may have subclasses. Reports name a class."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +10,11 @@ from fundtide.errors import InputError
 from fundtide.functions.parsing import blank_to_null, mentions, normalize_id, parse_key
 from fundtide.operators.columns import optional_column, require_columns
 from fundtide.operators.joins import attach_children, lookup
+from fundtide.schema import FILE_LINE
 from fundtide.sources.archives import Archives, CsvLayout
+from fundtide.sources.raw_folders import csv_files
 from fundtide.sources.scratch import materialize
-from fundtide.sources.tables import read_table, small_table
+from fundtide.sources.tables import has_table, read_table, small_table
 
 # The word for equities in a registered category.
 EQUITY_CATEGORY = "ações"
@@ -40,7 +42,7 @@ _REGISTRY_LAYOUT = CsvLayout(
     ),
     "latin-1",
 )
-_SUBCLASSES = "id_subclasse string, id_registro_classe bigint"
+_KEY_COLUMNS = "id_registro_fundo bigint, id_registro_classe bigint, cnpj_classe string, id_subclasse string"
 _FLAT_COLUMNS = ("fund_key", "class_key", "subclass_id", "fund_id", "fund_name", "category")
 
 
@@ -50,6 +52,7 @@ class Registry:
 
     A registry that comes in volumes has a ``volume`` column in every table, and keys match only within
     a volume. ``legacy`` holds the funds of those volumes that had to fall back to the flat legacy file.
+    ``source`` names the legacy edition if there is nothing else.
     """
 
     funds: DataFrame
@@ -57,6 +60,7 @@ class Registry:
     subclasses: DataFrame
     legacy: DataFrame | None = None
     volume: tuple[str, ...] = ()
+    source: str = CURRENT_SOURCE
 
     @classmethod
     def from_tables(
@@ -83,14 +87,25 @@ class Registry:
             volume,
         )
 
+    @classmethod
+    def from_legacy(cls, legacy: DataFrame) -> "Registry":
+        """A registry of which only the flat legacy table is at hand. It has no classes and no categories."""
+        nothing = small_table(legacy.sparkSession, [], _KEY_COLUMNS)
+        return replace(cls.from_tables(nothing, nothing, nothing, legacy), source=LEGACY_SOURCE)
+
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, *, subclasses: bool = True) -> "Registry":
-        """The registry stored as tables in a data folder. A job that needs no subclasses can leave them out."""
-        return cls.from_tables(
-            read_table(spark, data_dir, "registry_funds"),
-            read_table(spark, data_dir, "registry_classes"),
-            read_table(spark, data_dir, "registry_subclasses") if subclasses else small_table(spark, [], _SUBCLASSES),
-        )
+        """The current tables of a data folder or, if one is absent, its legacy table. Fails without either.
+
+        A job that needs no subclasses can leave them out.
+        """
+        names = ["registry_funds", "registry_classes", *(["registry_subclasses"] if subclasses else [])]
+        if absent := [name for name in names if not has_table(spark, data_dir, name)]:
+            if not has_table(spark, data_dir, "legacy_registry"):
+                raise InputError(f"{data_dir} has neither {' and '.join(absent)} nor legacy_registry")
+            return cls.from_legacy(read_table(spark, data_dir, "legacy_registry"))
+        tables = [read_table(spark, data_dir, name) for name in names]
+        return cls.from_tables(*tables, *([] if subclasses else [small_table(spark, [], _KEY_COLUMNS)]))
 
     @classmethod
     def from_archives(cls, downloads: DataFrame) -> "Registry":
@@ -98,24 +113,25 @@ class Registry:
         archives = Archives.check(downloads)
         archives.require_readable("registry")
         members = archives.inventory.select("archive_id", F.explode_outer("member_names").alias("member_name"))
-        return cls._from_records(members, archives.records(_registry_files(members), _REGISTRY_LAYOUT))
+        return cls._from_records(members, archives.records(_registry_files(members), _REGISTRY_LAYOUT), "archive_id")
 
     @classmethod
-    def from_files(cls, files: DataFrame) -> "Registry":
-        """The registry in unpacked files, each archive's folder a volume. Fails if any is incomplete."""
-        return cls._from_records(files, _REGISTRY_LAYOUT.read_files(_registry_files(files)))
+    def from_folder(cls, spark: SparkSession, folder: str) -> "Registry":
+        """The registry files in a folder, or in subfolders that are each a volume. Fails if any is incomplete."""
+        listed = csv_files(spark, folder)
+        return cls._from_records(listed, _REGISTRY_LAYOUT.read_files(_registry_files(listed), folder), "volume")
 
     @classmethod
-    def _from_records(cls, members: DataFrame, records: DataFrame) -> "Registry":
-        sources = _choose_sources(members)
+    def _from_records(cls, members: DataFrame, records: DataFrame, volume: str) -> "Registry":
+        sources, best_source = _choose_sources(members, volume)
         keys = {name: parse_key(F.col(name)) for name in ("id_registro_fundo", "id_registro_classe")}
-        records = materialize(records.withColumns(keys).join(sources, "archive_id"), "registry")
+        records = materialize(lookup(records.withColumns(keys), sources, [volume], "inner", FILE_LINE), "registry")
 
         def file(name: str, source: str) -> DataFrame:
             return records.where((F.col("member_name") == name) & (F.col("registry_source") == source))
 
         current = (file(name, CURRENT_SOURCE) for name in (FUND_FILE, CLASS_FILE, SUBCLASS_FILE))
-        return cls.from_tables(*current, file(LEGACY_FILE, LEGACY_SOURCE), volume=("archive_id",))
+        return replace(cls.from_tables(*current, file(LEGACY_FILE, LEGACY_SOURCE), (volume,)), source=best_source)
 
     def flatten(self) -> DataFrame:
         """Every fund times its classes times their subclasses, with nulls for what a parent lacks."""
@@ -182,12 +198,13 @@ def _registry_files(members: DataFrame) -> DataFrame:
     return members.where(F.col("member_name").isin(FUND_FILE, CLASS_FILE, SUBCLASS_FILE, LEGACY_FILE))
 
 
-def _choose_sources(members: DataFrame) -> DataFrame:
-    """Per archive, the current registry if all its files are there, and otherwise the legacy file."""
+def _choose_sources(members: DataFrame, volume: str) -> tuple[DataFrame, str]:
+    """Per volume, the current registry if all its files are there and else the legacy file; and the best of all."""
     name = F.col("member_name")
     complete = F.bool_or(name == FUND_FILE) & F.bool_or(name == CLASS_FILE) & F.bool_or(name == SUBCLASS_FILE)
     source = F.when(complete, CURRENT_SOURCE).when(F.bool_or(name == LEGACY_FILE), LEGACY_SOURCE)
-    sources = members.groupBy("archive_id").agg(source.alias("registry_source"))
-    if incomplete := sources.where(F.isnull("registry_source")).first():
-        raise InputError(f"Registry archive {incomplete.archive_id} has neither all current files nor {LEGACY_FILE}")
-    return sources
+    sources = members.groupBy(volume).agg(source.alias("registry_source"))
+    examples = dict(sources.groupBy("registry_source").agg(F.min(volume)).collect())
+    if None in examples:
+        raise InputError(f"Registry volume {examples[None]!r} has neither all current files nor {LEGACY_FILE}")
+    return sources, CURRENT_SOURCE if CURRENT_SOURCE in examples else LEGACY_SOURCE

@@ -10,7 +10,8 @@ from fundtide.plans import quality
 from fundtide.plans.panel import build_panel
 from fundtide.plans.registry import Registry
 from fundtide.queries import inputs
-from fundtide.sources.archives import REPORT_LAYOUT, Archives, read_report_archives
+from fundtide.sources.archives import Archives, read_report_archives
+from fundtide.sources.raw_folders import read_report_folder
 from fundtide.sources.scratch import scratch_path
 
 
@@ -24,7 +25,7 @@ def unpacked_report_rows(spark: SparkSession, data_dir: str, as_of: date = input
     """Unpack the recent archives and read the folder of CSV files as one table, aligned by header name."""
     raw = inputs.new_study(spark).raw
     unpack(inputs.report_downloads(spark, data_dir), inputs.registry_downloads(spark, data_dir), raw, as_of, months)
-    return REPORT_LAYOUT.read_files(raw.report_files()).drop("archive_id")
+    return read_report_folder(spark, raw.reports)
 
 
 def archive_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:

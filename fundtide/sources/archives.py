@@ -2,22 +2,25 @@
 
 An archive table has one row per download: ``archive_id``, ``file_name``, ``landed_at`` and ``content``.
 It is read in two passes. The first tests every checksum and stores a small inventory. Spark then decides
-which copy of each file counts, and the second pass parses only those.
+which copy of each file counts. The second pass parses the archives where they are read, and the records
+of damaged and superseded copies are taken out afterwards, so an archive's bytes are never shuffled.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundtide.errors import InputError
 from fundtide.functions.parsing import blank_to_null
 from fundtide.operators.columns import require_columns
+from fundtide.operators.joins import lookup
 from fundtide.operators.picking import last_per_key
 from fundtide.operators.tasks import map_batches
 from fundtide.schema import REPORT_HEADER
-from fundtide.sources import zip_tasks
+from fundtide.sources import files, zip_tasks
+from fundtide.sources.listing import spread_files
 from fundtide.sources.scratch import materialize
 
 ARCHIVE_COLUMNS = ("archive_id", "file_name", "landed_at", "content")
@@ -29,24 +32,28 @@ _HEADERS = "archive_id bigint, member_name string, header array<string>, records
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """The columns wanted from a kind of ``;``-separated file, by exact header name, and its encoding."""
+    """The columns wanted from a kind of ``;``-separated file, by exact header name, and its encoding.
+
+    Lines end in LF or CRLF. A lone CR is part of its field.
+    """
 
     header: Sequence[str]
     encoding: str
 
     def read_members(self, archives: DataFrame) -> DataFrame:
-        """The records of the ``member_names`` of each archive."""
-        return self._read(archives, zip_tasks.read_member_records)
+        """The records of the CSV members of each archive."""
+        return self._read(archives, zip_tasks.read_member_records, "archive_id bigint")
 
-    def read_files(self, files: DataFrame) -> DataFrame:
-        """The records of unpacked files, given as ``archive_id``, ``member_name`` and ``content``."""
-        return self._read(files, zip_tasks.read_file_records)
+    def read_files(self, listed: DataFrame, folder: str) -> DataFrame:
+        """The records of files below a folder, given as ``volume``, ``member_name`` and ``path``."""
+        location = files.qualified(listed.sparkSession, folder)
+        return self._read(spread_files(listed), zip_tasks.read_file_records, "volume string", folder=location)
 
-    def _read(self, files: DataFrame, task) -> DataFrame:
+    def _read(self, sources: DataFrame, task, origin: str, **options) -> DataFrame:
         """One row per record: its origin, then the wanted columns in lower case, null if absent or empty."""
         names = [name.lower() for name in self.header]
-        ddl = ", ".join(["archive_id bigint, member_name string, record_no bigint", *(f"{n} string" for n in names)])
-        records = map_batches(files, task, ddl, header=list(self.header), encoding=self.encoding)
+        ddl = ", ".join([origin, "member_name string, record_no bigint", *(f"{name} string" for name in names)])
+        records = map_batches(sources, task, ddl, header=list(self.header), encoding=self.encoding, **options)
         return records.withColumns({name: blank_to_null(F.col(name)) for name in names})
 
 
@@ -55,7 +62,7 @@ REPORT_LAYOUT = CsvLayout(REPORT_HEADER, "utf-8-sig")
 
 @dataclass(frozen=True)
 class Archives:
-    """Downloads together with their inventory: each one's ``member_names``, or its ``error``."""
+    """Downloads together with their inventory: each one's ``member_names``, and its ``error`` if it has one."""
 
     downloads: DataFrame
     inventory: DataFrame
@@ -81,7 +88,7 @@ class Archives:
 
     def members(self) -> DataFrame:
         """One row per file in a readable download."""
-        return self.inventory.select(F.explode("member_names").alias("member_name"), "archive_id", "landed_at")
+        return _listed_members(self.inventory.where(F.isnull("error")))
 
     def report_members(self) -> DataFrame:
         """The latest readable copy of each CSV file."""
@@ -89,20 +96,19 @@ class Archives:
 
     def records(self, members: DataFrame, layout: CsvLayout) -> DataFrame:
         """The records of these members, numbered from 1 within each."""
-        return layout.read_members(self._listing(members))
+        return self._only(members, layout.read_members(self.downloads.select("archive_id", "content")), "record_no")
 
     def headers(self, members: DataFrame, layout: CsvLayout) -> DataFrame:
         """The ``header`` of each of these members, and its number of ``records``."""
-        return map_batches(self._listing(members), zip_tasks.read_member_headers, _HEADERS, encoding=layout.encoding)
-
-    def with_content(self, per_archive: DataFrame) -> DataFrame:
-        """Add the bytes to a table that has one row per ``archive_id``."""
-        return self.downloads.select("archive_id", "content").join(per_archive, "archive_id")
+        archives = self.downloads.select("archive_id", "content")
+        headers = map_batches(archives, zip_tasks.read_member_headers, _HEADERS, encoding=layout.encoding)
+        return self._only(members, headers, "records")
 
-    def _listing(self, members: DataFrame) -> DataFrame:
-        # No list can be longer than the directory of one archive.
-        names = F.collect_list("member_name").alias("member_names")
-        return self.with_content(members.groupBy("archive_id").agg(names))
+    def _only(self, members: DataFrame, rows: DataFrame, row_id: str) -> DataFrame:
+        """The members that are not wanted are the few, so it is they that are looked up."""
+        key = ["archive_id", "member_name"]
+        listed = _listed_members(self.inventory).where(F.col("member_name").endswith(".csv"))
+        return lookup(rows, listed.select(*key).join(members, key, "left_anti"), key, "left_anti", [row_id])
 
 
 def latest_copies(members: DataFrame) -> DataFrame:
@@ -119,12 +125,5 @@ def read_report_archives(downloads: DataFrame) -> DataFrame:
     return archives.records(members, REPORT_LAYOUT)
 
 
-def scan_zip_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of ``*.zip`` files as an archive table. Spark does not list files of zero bytes."""
-    found = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.zip", recursiveFileLookup=True)
-    return found.select(
-        F.shiftrightunsigned(F.xxhash64("path"), 1).alias("archive_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("landed_at"),
-        "content",
-    )
+def _listed_members(inventory: DataFrame) -> DataFrame:
+    return inventory.select(F.explode("member_names").alias("member_name"), "archive_id", "landed_at")

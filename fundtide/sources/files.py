@@ -94,6 +94,12 @@ def make_folder_until_exit(spark: SparkSession, path: str) -> None:
         file_system.deleteOnExit(location)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder. Only for those that this run has made, under a name of its own making."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Create a folder with a new name below ``parent``, and remove that folder when the block ends."""
@@ -103,7 +109,7 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        file_system.delete(location, True)
+        remove(spark, path)
 
 
 def _resolve(spark: SparkSession, path: str):

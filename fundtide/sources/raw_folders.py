@@ -1,25 +1,36 @@
-"""The folders into which archives are unpacked.
+"""Folders of published CSV files, and the two into which archives are unpacked.
 
     <root>/reports/<file>                 report files of all archives together
     <root>/registry/<archive_id>/<file>   one folder per registry archive
-
-Member names come from outside, so they are percent-encoded into a single path segment. No name can then
-leave its folder, collide with another or be taken by Spark for a hidden file.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtide.errors import InputError
+from fundtide.operators.picking import last_per_key
 from fundtide.operators.tasks import map_batches
 from fundtide.sources import files, zip_tasks
-from fundtide.sources.archives import Archives, latest_copies
+from fundtide.sources.archives import REPORT_LAYOUT
+from fundtide.sources.listing import decode_name, encode_name, list_files, spread_files
+from fundtide.sources.scratch import materialize
+
+_FOLDERS = {"report": "reports", "registry": "registry"}
+_EXTRACTED = (
+    "kind string, archive_id bigint, file_name string, landed_at timestamp, error string, "
+    "members array<struct<member_name: string, draft: string, byte_count: bigint, sha256: string>>"
+)
+_FILE = "kind string, archive_id bigint, member_name string, byte_count bigint, sha256 string, path string"
+
+
+@dataclass(frozen=True)
+class Unpacked:
+    """Each archive with its ``member_count`` or its ``error``, and the ``files`` that were written."""
 
-_REPORTS = "reports"
-_REGISTRY = "registry"
-_EXTRACTED = "path string, archive_id bigint, member_name string, byte_count bigint, sha256 string"
+    archives: DataFrame
+    files: DataFrame
 
 
 @dataclass(frozen=True)
@@ -29,39 +40,56 @@ class RawFolders:
     spark: SparkSession
     root: str
 
-    def unpack_reports(self, archives: Archives) -> DataFrame:
-        """A plan that writes the latest readable copy of each member and lists what it wrote."""
-        return self._unpack(archives, latest_copies(archives.members()), F.lit(_REPORTS))
-
-    def unpack_registry(self, archives: Archives) -> DataFrame:
-        """A plan that writes every member into its archive's folder and lists what it wrote."""
-        return self._unpack(archives, archives.members(), F.concat_ws("/", F.lit(_REGISTRY), "archive_id"))
-
-    def report_files(self) -> DataFrame:
-        """The report CSV files with their content. Fails if there is none."""
-        return self._csv_files(_REPORTS, archive_id=F.lit(None))
-
-    def registry_files(self) -> DataFrame:
-        """The registry CSV files with their content and archive. Fails if there is none."""
-        return self._csv_files(_REGISTRY, archive_id=F.split_part("path", F.lit("/"), F.lit(-2)))
-
-    def _unpack(self, archives: Archives, members: DataFrame, folder: Column) -> DataFrame:
-        path = F.concat_ws("/", folder, _encode_name(F.col("member_name")))
-        targets = F.collect_list(F.struct("member_name", path.alias("path"))).alias("targets")
-        work = archives.with_content(members.groupBy("archive_id").agg(targets))
-        return map_batches(work, zip_tasks.extract_members, _EXTRACTED, folder=files.qualified(self.spark, self.root))
-
-    def _csv_files(self, name: str, archive_id: Column) -> DataFrame:
-        folder = files.child(self.root, name)
-        if not files.exists(self.spark, folder):
-            raise InputError(f"There is no CSV file in {folder}")
-        found = self.spark.read.load(folder, format="binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True)
-        if found.isEmpty():
-            raise InputError(f"There is no CSV file in {folder}")
-        file_name = F.substring_index("path", "/", -1)
-        member_name = F.coalesce(F.try_url_decode(file_name), file_name).alias("member_name")
-        return found.select(archive_id.try_cast("bigint").alias("archive_id"), member_name, "content")
-
-
-def _encode_name(name: Column) -> Column:
-    return F.regexp_replace(F.regexp_replace(F.url_encode(name), r"^\.", "%2E"), "^_", "%5F")
+    @property
+    def reports(self) -> str:
+        return files.child(self.root, _FOLDERS["report"])
+
+    @property
+    def registry(self) -> str:
+        return files.child(self.root, _FOLDERS["registry"])
+
+    def unpack(self, downloads: DataFrame) -> Unpacked:
+        """Write the members of the readable archives of each ``kind``, the latest where they share a place.
+
+        Every archive is inflated once, where it is read, into drafts. Only the list of the drafts is
+        shuffled. Those that count are then renamed, so a lost or repeated task leaves no half file.
+        """
+        own_folder = F.concat_ws("/", F.lit(_FOLDERS["registry"]), "archive_id")
+        folder = F.when(F.col("kind") == "report", _FOLDERS["report"]).otherwise(own_folder)
+        path = F.concat_ws("/", folder, encode_name(F.col("member_name")))
+        root = files.qualified(self.spark, self.root)
+        with files.temporary_folder(self.spark, files.child(root, "_drafts")) as drafts:
+            extracted = map_batches(downloads, zip_tasks.extract_archives, _EXTRACTED, folder=drafts)
+            archives = materialize(extracted, "drafts")
+            members = archives.select("kind", "archive_id", "landed_at", F.inline("members")).withColumn("path", path)
+            latest = spread_files(last_per_key(members, ["path"], ["landed_at", "archive_id"]))
+            written = materialize(map_batches(latest, zip_tasks.publish_drafts, _FILE, folder=root), "files")
+        return Unpacked(archives.withColumn("member_count", F.array_size("members")).drop("members"), written)
+
+    def other_files(self, known: DataFrame) -> DataFrame:
+        """The files in the two folders whose ``path`` is not known, described like those of :meth:`unpack`."""
+        reports, registry = (
+            list_files(self.spark, files.child(self.root, folder)).select(
+                F.lit(kind).alias("kind"),
+                F.col("path").alias("member_name"),
+                F.concat(F.lit(f"{folder}/"), "path").alias("path"),
+            )
+            for kind, folder in _FOLDERS.items()
+        )
+        others = spread_files(reports.union(registry).join(known, "path", "left_anti"))
+        return map_batches(others, zip_tasks.describe_files, _FILE, folder=files.qualified(self.spark, self.root))
+
+
+def csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path``, subfolder (``volume``) and ``member_name`` of each CSV file, even if empty. None is an error."""
+    listed = list_files(spark, folder).where(F.col("path").endswith(".csv") & ~F.col("path").rlike(r"(^|/)\."))
+    if listed.isEmpty():
+        raise InputError(f"There is no CSV file in {folder}")
+    name = decode_name(F.substring_index("path", "/", -1))
+    return listed.select("path", F.regexp_extract("path", "(?s)(.*)/", 1).alias("volume"), name.alias("member_name"))
+
+
+def read_report_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """All report lines in a folder as text, aligned by header name. Files are named by their path in it."""
+    listed = csv_files(spark, folder).withColumn("member_name", decode_name(F.col("path")))
+    return REPORT_LAYOUT.read_files(listed, folder).drop("volume")

@@ -13,6 +13,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from fundtide.sources import files
+from fundtide.sources.tables import parquet_writer
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -62,9 +63,7 @@ def enable_checkpoints(spark: SparkSession) -> None:
 
 
 def _store(rows: DataFrame, path: str) -> DataFrame:
-    # Amounts and ids rarely repeat, and trying to build their dictionaries takes a third of a write.
-    plain = {f"parquet.enable.dictionary#{name}": False for name, kind in rows.dtypes if kind in ("double", "bigint")}
-    rows.write.options(**plain).parquet(path)
+    parquet_writer(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

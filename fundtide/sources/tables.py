@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -15,9 +15,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(files.child(data_dir, f"{name}.parquet"))
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the data folder holds that table."""
+    return files.exists(spark, files.child(data_dir, f"{name}.parquet"))
+
+
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """Amounts and ids rarely repeat, and trying to build their dictionaries would take a third of a write."""
+    plain = {f"parquet.enable.dictionary#{name}": False for name, kind in rows.dtypes if kind in ("double", "bigint")}
+    return rows.write.options(**plain)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store the rows as Parquet in place of earlier output, and return them as stored."""
-    rows.write.parquet(files.replaceable(rows.sparkSession, path), mode="overwrite")
+    parquet_writer(rows).parquet(files.replaceable(rows.sparkSession, path), mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,7 +1,7 @@
 """The per-file steps that Spark has no built-in for: opening a ZIP and numbering a CSV file's records.
 
-Each public function is the body of a ``mapInArrow`` task. They are shipped by value and import nothing
-else from this package, so executors do not need it installed.
+The functions that take batches are bodies of ``mapInArrow`` tasks. They are shipped by value and import
+nothing else from this package, so executors do not need it installed.
 """
 
 import csv
@@ -10,126 +10,122 @@ import io
 import logging
 import lzma
 import posixpath
+import re
 import sys
 import uuid
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice, zip_longest
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import IO
 
+import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+import pyarrow.compute as pc
+from pyarrow import csv as arrow_csv
+from pyarrow.fs import FileSystem, FileType, LocalFileSystem
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterable[pa.RecordBatch]
 
-_CHUNK_BYTES = 1 << 20
-_BATCH_RECORDS = 10_000
+_CHUNK_SIZE = 1 << 22
 _MAX_FIELD_CHARS = 2**31 - 1
 
 # What zipfile and its codecs raise for bytes that are cut off, garbled, encrypted or of an unknown kind.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError, OverflowError)
 
+# Whole records. A quote opens a field only at the field's start, and a quoted field may hold line ends.
+_RECORDS = re.compile(r'''(?:(?:[^"\n]++|(?<=[^;\n])"|"(?:[^"]++|"")*+")*+\n)*+''')
+# CSV parsers end a line at a lone CR. It is hidden from them as an escape character and "r".
+_ESCAPE = "\x1b"
+_HIDDEN = {"\r": f"{_ESCAPE}r", _ESCAPE: f"{_ESCAPE}e"}
+_LONE_CR = re.compile(r"\r(?!\n)")
 
-def check_archives(batches: Batches, schema: pa.Schema) -> Batches:
-    """Replace each archive's ``content`` by its ``member_names``, or by the ``error`` that it is damaged."""
-    for batch in batches:
-        checked = []
-        for archive in _rows([batch]):
-            try:
-                archive["member_names"] = _verified_names(archive.pop("content"))
-            except _DAMAGE as error:
-                archive["error"] = f"{type(error).__name__}: {error}"
-                logging.getLogger(__name__).warning(
-                    "Archive %(archive_id)s (%(file_name)s) is unreadable: %(error)s", archive
-                )
-            checked.append(archive)
-        yield pa.RecordBatch.from_pylist(checked, schema)
 
+class StorageError(Exception):
+    """A file could not be written, which is no fault of the archive that it came from."""
 
-def read_member_records(batches: Batches, schema: pa.Schema, header: Sequence[str], encoding: str) -> Batches:
-    """The numbered records of the listed members of each archive."""
-    for archive_id, member_name, stream in _members(batches):
-        yield from _numbered_records(archive_id, member_name, stream, schema, header, encoding)
 
+def check_archives(batches: Batches, schema: pa.Schema) -> Batches:
+    """Replace each archive's ``content`` by the ``member_names`` that it lists, and its ``error`` if damaged."""
+    for batch in batches:
+        archives = batch.to_pylist()
+        for archive in archives:
+            with _noting_damage(archive), zipfile.ZipFile(io.BytesIO(archive.pop("content"))) as members:
+                archive["member_names"] = _file_names(members)
+                _read_to_end(members, members.infolist())
+        yield pa.RecordBatch.from_pylist(archives, schema)
+
+
+def extract_archives(batches: Batches, schema: pa.Schema, folder: str) -> Batches:
+    """Replace each archive's ``content`` by its ``members``, written into the folder, or by its ``error``."""
+    file_system, root = arrow_location(folder)
+
+    def extract(members: zipfile.ZipFile, name: str) -> dict:
+        draft = posixpath.join(root, uuid.uuid4().hex)
+        try:
+            with members.open(name) as source, file_system.open_output_stream(draft) as target:
+                return {"member_name": name, "draft": draft, **_describe(source, target.write)}
+        except OSError as error:
+            # Codecs and file systems both raise this. If the member reads well, it was the file system.
+            _read_to_end(members, [members.getinfo(name)])
+            raise StorageError(f"Cannot write {draft}") from error
 
-def read_file_records(batches: Batches, schema: pa.Schema, header: Sequence[str], encoding: str) -> Batches:
-    """The numbered records of files that are already unpacked."""
-    for file in _rows(batches):
-        stream = io.BytesIO(file["content"])
-        yield from _numbered_records(file["archive_id"], file["member_name"], stream, schema, header, encoding)
+    for batch in batches:
+        archives = batch.to_pylist()
+        for archive in archives:
+            with _noting_damage(archive), zipfile.ZipFile(io.BytesIO(archive.pop("content"))) as members:
+                names = _file_names(members)
+                _read_to_end(members, set(members.infolist()) - set(map(members.getinfo, names)))
+                archive["members"] = [extract(members, name) for name in names]
+        yield pa.RecordBatch.from_pylist(archives, schema)
+
+
+def publish_drafts(batches: Batches, schema: pa.Schema, folder: str) -> Batches:
+    """Move each ``draft`` to its ``path`` below the folder, unless an earlier attempt of the task has."""
+    file_system, root = arrow_location(folder)
+    for batch in batches:
+        for draft, path in zip(batch["draft"].to_pylist(), batch["path"].to_pylist(), strict=True):
+            target = posixpath.join(root, path)
+            if [info.type for info in file_system.get_file_info([draft, target])] != [FileType.NotFound, FileType.File]:
+                file_system.create_dir(posixpath.dirname(target))
+                file_system.move(draft, target)
+        yield batch.select(schema.names)
 
 
-def read_member_headers(batches: Batches, schema: pa.Schema, encoding: str) -> Batches:
-    """The header and the number of records of the listed members of each archive."""
-    for archive_id, member_name, stream in _members(batches):
-        records = _csv_records(stream, encoding)
-        header = next(records, [])
-        yield pa.record_batch([[archive_id], [member_name], [header], [sum(1 for _ in records)]], schema=schema)
-
-
-def extract_members(batches: Batches, schema: pa.Schema, folder: str) -> Batches:
-    """Copy each archive's ``targets`` to their paths below the folder, and describe the bytes written."""
-    file_system, root = _file_system(folder)
-    for archive in _rows(batches):
-        written = []
-        with zipfile.ZipFile(io.BytesIO(archive["content"])) as members:
-            for target in archive["targets"]:
-                with members.open(target["member_name"]) as stream:
-                    byte_count, sha256 = _copy(stream, file_system, posixpath.join(root, target["path"]))
-                written.append(dict(target, archive_id=archive["archive_id"], byte_count=byte_count, sha256=sha256))
-        yield pa.RecordBatch.from_pylist(written, schema)
-
-
-def _rows(batches: Batches) -> Iterator[dict]:
-    for batch in batches:
-        for index in range(batch.num_rows):
-            yield batch.slice(index, 1).to_pylist()[0]
+def describe_files(batches: Batches, schema: pa.Schema, folder: str) -> Batches:
+    """Add the ``byte_count`` and ``sha256`` of the file at each ``path`` below the folder."""
+    for file, stream in _opened_files(batches, folder):
+        yield pa.RecordBatch.from_pylist([file | _describe(stream)], schema)
 
 
-def _verified_names(content: bytes) -> list[str]:
-    """The distinct names of the file members. Reading a member to its end tests its checksum."""
-    with zipfile.ZipFile(io.BytesIO(content)) as members:
-        for entry in members.infolist():
-            with members.open(entry) as stream:
-                while stream.read(_CHUNK_BYTES):
-                    pass
-        return [name for name in dict.fromkeys(members.namelist()) if name and not name.endswith("/")]
+def read_member_records(batches: Batches, schema: pa.Schema, header: Sequence[str], encoding: str) -> Batches:
+    """The numbered records of every CSV member. A damaged archive gives those that come before the damage."""
+    return _read_csv_members(batches, lambda origin, stream: _records(origin, stream, schema, header, encoding))
 
 
-def _members(batches: Batches) -> Iterator[tuple[int, str, IO[bytes]]]:
-    for archive in _rows(batches):
-        with zipfile.ZipFile(io.BytesIO(archive["content"])) as members:
-            for member_name in archive["member_names"]:
-                with members.open(member_name) as stream:
-                    yield archive["archive_id"], member_name, stream
+def read_member_headers(batches: Batches, schema: pa.Schema, encoding: str) -> Batches:
+    """The header and the number of records of the members that :func:`read_member_records` reads."""
 
+    def read(origin: tuple, stream: IO[bytes]) -> Batches:
+        counted = [(header, len(numbers)) for header, numbers, _ in _parse(stream, encoding)] or [([], 0)]
+        row = *origin, counted[-1][0], sum(count for _, count in counted)
+        yield pa.record_batch([[value] for value in row], schema=schema)
 
-def _csv_records(stream: IO[bytes], encoding: str) -> Iterator[list[str]]:
-    csv.field_size_limit(_MAX_FIELD_CHARS)
-    text = io.TextIOWrapper(stream, encoding=encoding, errors="replace", newline="")
-    return filter(None, csv.reader(text, delimiter=";"))
+    return _read_csv_members(batches, read)
 
 
-def _numbered_records(
-    archive_id: int | None, member_name: str, stream: IO[bytes], schema: pa.Schema, wanted: Sequence[str], encoding: str
+def read_file_records(
+    batches: Batches, schema: pa.Schema, header: Sequence[str], encoding: str, folder: str
 ) -> Batches:
-    records = _csv_records(stream, encoding)
-    header = next(records, [])
-    places = [header.index(name) if name in header else None for name in wanted]
-    first = 1
-    while chunk := list(islice(records, _BATCH_RECORDS)):
-        size = len(chunk)
-        fields = dict(enumerate(zip_longest(*chunk)))
-        origin = [[archive_id] * size, [member_name] * size, range(first, first + size)]
-        yield pa.record_batch([*origin, *(fields.get(place, [None] * size) for place in places)], schema=schema)
-        first += size
-
-
-def _file_system(folder: str) -> tuple[FileSystem, str]:
+    """The numbered records of the file at each ``path`` below the folder, which is streamed."""
+    for file, stream in _opened_files(batches, folder):
+        yield from _records((file["volume"], file["member_name"]), stream, schema, header, encoding)
+
+
+def arrow_location(folder: str) -> tuple[FileSystem, str]:
     """Arrow's view of a qualified Hadoop path."""
     scheme, _, rest = folder.partition(":")
     if scheme == "file":
@@ -137,15 +133,116 @@ def _file_system(folder: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else folder)
 
 
-def _copy(stream: IO[bytes], file_system: FileSystem, path: str) -> tuple[int, str]:
-    """Write under a hidden name and then rename, so that a lost or repeated task leaves no half file."""
-    folder = posixpath.dirname(path)
-    draft = posixpath.join(folder, f".draft-{uuid.uuid4().hex}")
-    file_system.create_dir(folder)
+@contextmanager
+def _noting_damage(archive: dict) -> Iterator[None]:
+    try:
+        yield
+    except pa.ArrowException:
+        raise
+    except _DAMAGE as error:
+        archive["error"] = f"{type(error).__name__}: {error}"
+        if "file_name" in archive:
+            message = "Archive %(archive_id)s (%(file_name)s) is unreadable: %(error)s"
+            logging.getLogger(__name__).warning(message, archive)
+
+
+def _file_names(members: zipfile.ZipFile) -> list[str]:
+    return [name for name in dict.fromkeys(members.namelist()) if name and not name.endswith("/")]
+
+
+def _read_to_end(members: zipfile.ZipFile, entries: Iterable[zipfile.ZipInfo]) -> None:
+    """Reading a member to its end tests its checksum."""
+    for entry in entries:
+        with members.open(entry) as stream:
+            while stream.read(_CHUNK_SIZE):
+                pass
+
+
+def _describe(stream: IO[bytes], consume: Callable[[bytes], int] = len) -> dict:
     byte_count, digest = 0, hashlib.sha256()
-    with file_system.open_output_stream(draft, compression=None) as target:
-        while chunk := stream.read(_CHUNK_BYTES):
-            byte_count += target.write(chunk)
-            digest.update(chunk)
-    file_system.move(draft, path)
-    return byte_count, digest.hexdigest()
+    while chunk := stream.read(_CHUNK_SIZE):
+        byte_count += consume(chunk)
+        digest.update(chunk)
+    return {"byte_count": byte_count, "sha256": digest.hexdigest()}
+
+
+def _opened_files(batches: Batches, folder: str) -> Iterator[tuple[dict, IO[bytes]]]:
+    file_system, root = arrow_location(folder)
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        with file_system.open_input_stream(posixpath.join(root, file["path"]), compression=None) as stream:
+            yield file, stream
+
+
+def _read_csv_members(batches: Batches, read: Callable[[tuple, IO[bytes]], Batches]) -> Batches:
+    for archive in (archive for batch in batches for archive in batch.to_pylist()):
+        with _noting_damage(archive), zipfile.ZipFile(io.BytesIO(archive["content"])) as members:
+            for name in _file_names(members):
+                if name.endswith(".csv"):
+                    with members.open(name) as stream:
+                        yield from read((archive["archive_id"], name), stream)
+
+
+def _records(origin: tuple, stream: IO[bytes], schema: pa.Schema, wanted: Sequence[str], encoding: str) -> Batches:
+    for header, numbers, fields in _parse(stream, encoding):
+        absent = pa.nulls(len(numbers), pa.string())
+        found = (fields[header.index(name)] if name in header else absent for name in wanted)
+        yield pa.record_batch([*(pa.repeat(value, len(numbers)) for value in origin), numbers, *found], schema=schema)
+
+
+def _parse(stream: IO[bytes], encoding: str) -> Iterator[tuple[list[str], np.ndarray, list[pa.Array]]]:
+    """For each chunk of a file: its header, the numbers of the records, and a column for each header name."""
+    header, first = None, 1
+    for chunk in _whole_records(stream, encoding):
+        hidden = _LONE_CR.sub(_HIDDEN["\r"], chunk.replace(_ESCAPE, _HIDDEN[_ESCAPE]))
+        table = _parse_chunk(hidden, len(header or _first_record(hidden)))
+        columns = [column.combine_chunks() for column in table.columns]
+        for character, stand_in in _HIDDEN.items() if hidden != chunk else ():
+            columns = [pc.replace_substring(column, stand_in, character) for column in columns]
+        if header is None:
+            header, columns = [column[0].as_py() for column in columns], [column[1:] for column in columns]
+        yield header, np.arange(first, first + len(columns[0])), columns
+        first += len(columns[0])
+
+
+def _whole_records(stream: IO[bytes], encoding: str) -> Iterator[str]:
+    """The file's text, in chunks that hold at least one record and end with one."""
+    text, rest = io.TextIOWrapper(stream, encoding=encoding, errors="replace", newline=""), ""
+    while (more := text.read(_CHUNK_SIZE)) or rest:
+        rest += more
+        if len(more) < _CHUNK_SIZE:
+            # The end of the file ends the last record, and closes a quote that was left open.
+            rest += "\r\n" if _RECORDS.fullmatch(f"{rest}\n") else '"\n'
+            end = len(rest)
+        else:
+            end = _RECORDS.match(rest).end()
+        chunk, rest = rest[:end], rest[end:]
+        if not re.fullmatch(r"(?:\r?\n)*+", chunk):
+            yield chunk
+
+
+def _parse_chunk(chunk: str, width: int) -> pa.Table:
+    """Arrow parses the records of ``width`` fields. The others are padded or cut here, and put back in place."""
+    schema, ragged = pa.schema((str(place), pa.string()) for place in range(width)), {}
+    # The empty line keeps Arrow from taking the chunk's first character for a byte-order mark.
+    content = f"\n{chunk}".encode()
+
+    def set_aside(row: arrow_csv.InvalidRow) -> str:
+        ragged[row.number - 1] = dict(zip(schema.names, _first_record(row.text), strict=False))
+        return "skip"
+
+    table = arrow_csv.read_csv(
+        pa.BufferReader(content),
+        arrow_csv.ReadOptions(column_names=schema.names, use_threads=False, block_size=len(content) + 1),
+        arrow_csv.ParseOptions(delimiter=";", newlines_in_values=True, invalid_row_handler=set_aside),
+        arrow_csv.ConvertOptions(column_types=schema),
+    )
+    if not ragged:
+        return table
+    mended = pa.Table.from_pylist(list(ragged.values()), schema)
+    places = np.append(np.delete(np.arange(len(table) + len(ragged)), list(ragged)), list(ragged))
+    return pa.concat_tables([table, mended]).take(np.argsort(places))
+
+
+def _first_record(text: str) -> list[str]:
+    csv.field_size_limit(_MAX_FIELD_CHARS)
+    return next(filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=";")))

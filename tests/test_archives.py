@@ -1,19 +1,27 @@
 """Reading and unpacking archives. The damaged downloads and hostile member names are made up for the tests."""
 
+import csv
 import hashlib
+import io
+import re
 from datetime import date
 from pathlib import Path
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from fundtide.errors import InputError
-from fundtide.jobs.unpack import unpack
+from fundtide.jobs.unpack import land_downloads, unpack
 from fundtide.plans import quality
 from fundtide.plans.registry import Registry
-from fundtide.sources.archives import REPORT_LAYOUT, Archives, read_report_archives, scan_zip_folder
-from fundtide.sources.raw_folders import RawFolders
+from fundtide.sources import zip_tasks
+from fundtide.sources.archives import Archives, read_report_archives
+from fundtide.sources.downloads import scan_zip_folder
+from fundtide.sources.raw_folders import RawFolders, read_report_folder
+from fundtide.sources.scratch import materialize
 from tests.building import HEADER, downloads, report_file, zipped
-from tests.comparing import tuples
+from tests.comparing import physical_plan, tuples
 
 JANUARY, FEBRUARY, MARCH = (f"inf_diario_fi_20250{month}_v00000.zip" for month in (1, 2, 3))
 WRONG_CHECKSUM = zipped({"fine.csv": report_file(1), "a.csv": report_file(777)}).replace(b"777", b"778")
@@ -132,26 +140,29 @@ def test_unpacking_overwrites_its_own_files_and_leaves_others(spark, tmp_path):
             (3, FEBRUARY, 1, WRONG_CHECKSUM),
         ],
     )
-    assert unpack(reports, registry, raw, date(2025, 1, 31), months=1).count() == 2
+    assert unpack(reports, registry, raw, date(2025, 1, 31), months=1).where("archive_id > 0").count() == 2
 
     listing = tuples(unpack(reports, registry, raw, date(2025, 2, 1), months=1))
     assert [row[:3] for row in listing] == [
         ("registry", 1, "cad_fi.csv"),
-        ("report", 1, "a.csv"),
+        ("report", None, "a.csv"),
+        ("report", None, "foreign.txt"),
         ("report", 2, "../_up +1.csv"),
         ("report", 2, "b.csv"),
     ]
     written = (root / "reports" / "b.csv").read_bytes()
     assert written == report_file(2).encode()
     assert listing[-1][3:] == (len(written), hashlib.sha256(written).hexdigest())
+    assert listing[2][3:] == (4, hashlib.sha256(b"mine").hexdigest())
     assert (root / "reports" / "foreign.txt").read_text() == "mine"
     assert {path.parent.relative_to(root) for path in tmp_path.rglob("*.csv")} == {Path("reports"), Path("registry/1")}
     assert tuples(spark.read.parquet(str(root / "unreadable")).select("archive_id")) == [(3,)]
 
     assert tuples(unpack(reports, registry, raw, date(2025, 2, 1), months=1)) == listing
-    lines = REPORT_LAYOUT.read_files(raw.report_files()).select("member_name", "vl_quota")
+    lines = read_report_folder(spark, raw.reports).select("member_name", "vl_quota")
     assert tuples(lines) == [("../_up +1.csv", "3"), ("a.csv", "1"), ("b.csv", "2")]
-    assert tuples(Registry.from_files(raw.registry_files()).flatten().select("archive_id", "fund_id")) == [(1, "02")]
+    assert tuples(Registry.from_folder(spark, raw.registry).flatten().select("volume", "fund_id")) == [("1", "02")]
+    assert not list((root / "_drafts").iterdir())
 
 
 def test_nothing_is_unpacked_without_a_registry(spark, tmp_path):
@@ -161,4 +172,74 @@ def test_nothing_is_unpacked_without_a_registry(spark, tmp_path):
         unpack(reports, registry_downloads(spark, b""), raw, date(2025, 1, 31))
     assert not list(tmp_path.iterdir())
     with pytest.raises(InputError, match="no CSV file"):
-        raw.report_files()
+        read_report_folder(spark, raw.reports)
+
+
+def fill(folder: Path, contents: dict[str, bytes | str]) -> str:
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode("latin-1") if isinstance(content, str) else content)
+    return str(folder)
+
+
+def test_a_lone_carriage_return_ends_no_line(spark):
+    archives = downloads(spark, [(1, JANUARY, 0, zipped({"a.csv": "VL_QUOTA;X\r\n1\r2;x\r\n\x1br\r\x1b\n"}))])
+    assert tuples(read_report_archives(archives).select("record_no", "vl_quota")) == [(1, "1\r2"), (2, "\x1br\r\x1b")]
+
+
+@settings(max_examples=400, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.sampled_from([*'aé;;""\n\ufeff', "\r\n"]), max_size=40).map("".join), st.sampled_from([3, 7, 1000]))
+def test_records_are_those_of_the_standard_reader_wherever_chunks_end(body, chunk_size):
+    text = f"\nx;y\n{body}"
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(zip_tasks, "_CHUNK_SIZE", chunk_size)
+        chunks = list(zip_tasks._parse(io.BytesIO(text.encode()), "utf-8"))
+    found = [row for _, numbers, (x, y) in chunks for row in zip(numbers, x.to_pylist(), y.to_pylist(), strict=True)]
+    _, *records = filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=";"))
+    assert found == [(number, *[*record, None][:2]) for number, record in enumerate(records, start=1)]
+
+
+def test_no_bytes_of_an_archive_are_shuffled_and_no_file_becomes_a_row(spark, as_if_huge, tmp_path):
+    copies = [(key, JANUARY, key, zipped({"a.csv": report_file(key)})) for key in (1, 2)]
+    records = read_report_archives(materialize(downloads(spark, copies), "archives"))
+    (above_the_scan,) = re.findall(r"([^\n]*)\n[^\n]*FileScan parquet \[[^]]*content", physical_plan(records))
+    assert "MapInArrow" in above_the_scan and tuples(records.select("vl_quota")) == [("2",)]
+    assert "content" not in physical_plan(read_report_folder(spark, fill(tmp_path, {"a.csv": report_file(1)})))
+
+
+def test_a_flat_folder_gives_the_registry_of_an_archive_even_with_an_empty_file(spark, tmp_path):
+    for number, members in enumerate([CURRENT | LEGACY | {"registro_subclasse.csv": ""}, CURRENT, LEGACY]):
+        packed = Registry.from_archives(registry_downloads(spark, members))
+        flat = Registry.from_folder(spark, fill(tmp_path / f"my registry {number}", members))
+        assert tuples(flat.flatten().drop("volume")) == tuples(packed.flatten().drop("archive_id"))
+        assert flat.source == packed.source == ("cad_fi" if members is LEGACY else "registro_fundo_classe")
+    with pytest.raises(InputError, match="neither"):
+        Registry.from_folder(spark, fill(tmp_path / "incomplete", {"registro_fundo.csv": ""}))
+
+
+def test_every_download_in_a_folder_is_accounted_for(spark, tmp_path):
+    contents = {
+        f"report/archive_id=1/landed_at=9/{JANUARY}": zipped({"a.csv": "new", "note.txt": ""}),
+        f"report/archive_id=2/landed_at=5/{JANUARY}": zipped({"a.csv": "older"}),
+        f"report/archive_id=3/landed_at=5/{FEBRUARY}": b"",
+        f"report/archive_id=4/landed_at=5/{MARCH}": zipped({}),
+        "report/archive_id=5/landed_at=5/inf_diario_fi_202001.zip": b"",
+        "registry/archive_id=1/landed_at=0/registry": zipped({"cad_fi.csv": "x"}),
+    }
+    raw, folder = RawFolders(spark, str(tmp_path / "raw")), fill(tmp_path / "downloads", contents)
+    found = land_downloads(folder, raw, date(2025, 3, 31))
+    assert tuples(found.drop("file_name", "byte_count")) == [
+        ("registry", 1, "unpacked", 1, 1),
+        ("report", 1, "unpacked", 2, 3),
+        ("report", 2, "superseded", 0, 0),
+        ("report", 3, "unreadable", 0, 0),
+        ("report", 4, "unpacked", 0, 0),
+        ("report", 5, "ignored", 0, 0),
+    ]
+    assert tuples(found.select("byte_count")) == sorted((len(content),) for content in contents.values())
+    assert tuples(spark.read.parquet(f"{raw.root}/unreadable").select("file_name")) == [(FEBRUARY,)]
+
+    with pytest.raises(InputError, match="empty.zip is unreadable"):
+        land_downloads(fill(Path(folder), {"registry/empty.zip": b""}), raw, date(2025, 3, 31))
+    with pytest.raises(InputError, match="no registry archive"):
+        land_downloads(str(tmp_path), raw, date(2025, 3, 31))
