@@ -7,12 +7,14 @@ from fundtide.plans.raw_layout import to_raw_layout
 from fundtide.plans.sampling import STUDY_DRAW, AuditDraw
 from fundtide.schema import REPORT_FIELDS, line_key
 from fundtide.sources.csv_files import read_spreadsheet_csv, write_spreadsheet_csv
+from fundtide.sources.scratch import scratch_scope
 
 
 def write_audit_guide(study: StudyFolder, draw: AuditDraw = STUDY_DRAW) -> DataFrame:
     """Draw a few rows from the stored dataset into one file, by fund and then date. Returns them as stored."""
-    drawn = draw.draw_rows(study.read_dataset()).repartition(1).sortWithinPartitions("fund_id", "report_date")
-    write_spreadsheet_csv(to_raw_layout(drawn), study.audit_guide)
+    with scratch_scope(study.spark):
+        drawn = draw.draw_rows(study.read_dataset()).repartition(1).sortWithinPartitions("fund_id", "report_date")
+        write_spreadsheet_csv(to_raw_layout(drawn), study.audit_guide)
     return read_spreadsheet_csv(study.spark, study.audit_guide)
 
 

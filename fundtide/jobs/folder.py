@@ -3,9 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fundtide.plans.panel import with_fund_id
-from fundtide.sources.csv_files import read_csv
+from fundtide.schema import line_key
+from fundtide.sources import files
+from fundtide.sources.csv_files import read_csv, write_csv
 from fundtide.sources.files import child
 from fundtide.sources.raw_folders import RawFolders
+from fundtide.sources.scratch import materialize
+from fundtide.sources.tables import write_table
+
+# In the Parquet form of the dataset, this file names the CSV files that were written from it.
+_CSV_PARTS = "_csv_parts"
 
 
 class StudyFolder:
@@ -17,6 +24,8 @@ class StudyFolder:
         self.panel = child(root, "panel")
         self.quarantine = child(root, "quarantine")
         self.dataset = child(root, "dataset")
+        self.dataset_table = child(root, "dataset.parquet")
+        self.dataset_source = child(root, "dataset_source.json")
         self.dataset_columns = child(root, "dataset_columns.txt")
         self.model = child(root, "model")
         self.predictions = child(root, "predictions")
@@ -28,6 +37,22 @@ class StudyFolder:
         self.export = child(root, "export")
         self.progress = child(root, "progress")
 
+    def write_dataset(self, dataset: DataFrame) -> None:
+        """Store the dataset as Parquet, as CSV ordered by fund and date, and as a list of its columns."""
+        table = write_table(dataset, self.dataset_table)
+        write_csv(table.orderBy("fund_id", "report_date", *line_key(table.columns)), self.dataset)
+        files.write_text(self.spark, self.dataset_columns, "".join(f"{name}\n" for name in table.columns))
+        files.write_text(self.spark, child(self.dataset_table, _CSV_PARTS), self._csv_parts())
+
     def read_dataset(self) -> DataFrame:
-        """The stored dataset with its declared types, and with a ``fund_id`` even if none was stored."""
-        return with_fund_id(read_csv(self.spark, self.dataset))
+        """The stored dataset with its declared types, and with a ``fund_id`` even if none was stored.
+
+        The CSV folder is what counts. It is parsed, once, only if it was not written from the Parquet table.
+        """
+        marker = child(self.dataset_table, _CSV_PARTS)
+        if files.exists(self.spark, marker) and files.read_text(self.spark, marker) == self._csv_parts():
+            return self.spark.read.parquet(self.dataset_table)
+        return materialize(with_fund_id(read_csv(self.spark, self.dataset)), "dataset")
+
+    def _csv_parts(self) -> str:
+        return "\n".join(files.list_names(self.spark, self.dataset))

@@ -1,19 +1,26 @@
 """The preparation jobs: raw reports become the typed panel, and the stored, labelled dataset."""
 
+import json
+import logging
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fundtide.jobs.folder import StudyFolder
-from fundtide.plans.dataset import build_dataset
+from fundtide.plans.dataset import label_panel, labelled_rows
 from fundtide.plans.labels import FORWARD, FlowLabel
 from fundtide.plans.panel import build_panel, rejected_lines
 from fundtide.plans.registry import Registry
-from fundtide.schema import line_key
+from fundtide.plans.universe import select_panel
 from fundtide.sources import files
-from fundtide.sources.archives import REPORT_LAYOUT, read_report_archives
-from fundtide.sources.csv_files import read_csv, write_csv
-from fundtide.sources.scratch import materialize
+from fundtide.sources.archives import read_report_archives
+from fundtide.sources.csv_files import read_csv
+from fundtide.sources.raw_folders import read_report_folder
+from fundtide.sources.scratch import scratch_scope
 from fundtide.sources.tables import write_table
 
+logger = logging.getLogger(__name__)
+
 
 def type_with_quarantine(reports: DataFrame, quarantine: str, *keep: str) -> DataFrame:
     """The typed panel. The lines that it leaves out replace the Parquet table at ``quarantine``."""
@@ -23,10 +30,14 @@ def type_with_quarantine(reports: DataFrame, quarantine: str, *keep: str) -> Dat
 
 
 def prepare(reports: DataFrame, registry: Registry | None, study: StudyFolder, label: FlowLabel = FORWARD) -> DataFrame:
-    """Store the dataset, ordered by fund and date, and the list of its columns. Returns it as stored."""
-    dataset = materialize(build_dataset(reports, registry, label), "dataset")
-    write_csv(dataset.orderBy("fund_id", "report_date", *line_key(dataset.columns)), study.dataset)
-    files.write_text(study.spark, study.dataset_columns, "".join(f"{name}\n" for name in dataset.columns))
+    """Store the dataset, with a note of the registry and the rule that chose its funds. Returns it as stored."""
+    with scratch_scope(study.spark):
+        panel, rule = select_panel(reports, registry)
+        source = {"registry_source": registry and registry.source, "matched_by": rule}
+        logger.info("Equity funds are matched by %(matched_by)s; the registry is %(registry_source)s", source)
+        dataset = labelled_rows(label_panel(panel, label))
+        study.write_dataset(dataset)
+    files.write_text(study.spark, study.dataset_source, json.dumps(source) + "\n")
     return read_csv(study.spark, study.dataset, dataset.columns)
 
 
@@ -34,12 +45,15 @@ def prepare_archives(
     report_downloads: DataFrame, registry_downloads: DataFrame, study: StudyFolder, label: FlowLabel = FORWARD
 ) -> DataFrame:
     """Run :func:`prepare` on the files inside downloaded archives, without unpacking them first."""
-    registry = Registry.from_archives(registry_downloads)
-    return prepare(materialize(read_report_archives(report_downloads), "reports"), registry, study, label)
-
-
-def prepare_unpacked(study: StudyFolder, label: FlowLabel = FORWARD) -> DataFrame:
-    """Run :func:`prepare` on all files in the study's raw folders."""
-    reports = REPORT_LAYOUT.read_files(study.raw.report_files())
-    registry = Registry.from_files(study.raw.registry_files())
-    return prepare(materialize(reports, "reports"), registry, study, label)
+    with scratch_scope(study.spark):
+        registry = Registry.from_archives(registry_downloads)
+        return prepare(read_report_archives(report_downloads), registry, study, label)
+
+
+def prepare_folders(reports: str, registry: str, study: StudyFolder, label: FlowLabel = FORWARD) -> DataFrame:
+    """Run :func:`prepare` on a folder of report files and one of registry files, and add ``matched_by``."""
+    spark = study.spark
+    with scratch_scope(spark):
+        dataset = prepare(read_report_folder(spark, reports), Registry.from_folder(spark, registry), study, label)
+    source = json.loads(files.read_text(spark, study.dataset_source))
+    return dataset.withColumn("matched_by", F.lit(source["matched_by"]))

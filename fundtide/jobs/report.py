@@ -9,7 +9,7 @@ from fundtide.plans import charts
 from fundtide.schema import LABEL
 from fundtide.sources.csv_files import read_csv
 from fundtide.sources.files import child
-from fundtide.sources.scratch import materialize
+from fundtide.sources.scratch import materialize, scratch_scope
 from fundtide.sources.tables import small_table, write_table
 
 
@@ -18,6 +18,11 @@ def write_charts(study: StudyFolder) -> DataFrame:
 
     A chart without usable input gets an empty table and does not stop the others.
     """
+    with scratch_scope(study.spark):
+        return _write_charts(study)
+
+
+def _write_charts(study: StudyFolder) -> DataFrame:
     spark = study.spark
     dataset = materialize(conform(read_csv(spark, study.dataset), ["ret_63d", "vol_63d", LABEL]), "dataset")
     stored_predictions = conform(read_csv(spark, study.predictions), ["report_date", "actual", "predicted"])

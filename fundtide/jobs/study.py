@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundtide.jobs.audit import write_audit_guide
 from fundtide.jobs.folder import StudyFolder
 from fundtide.jobs.model import train_model
-from fundtide.jobs.prepare import prepare_unpacked
+from fundtide.jobs.prepare import prepare_folders
 from fundtide.jobs.unpack import unpack
 from fundtide.modeling.boosting import STUDY_PARAMS, BoostingParams
 from fundtide.operators.fingerprints import table_fingerprint
@@ -71,11 +71,11 @@ def run_study(
         train_model(study, params)
         return read_csv(study.spark, study.predictions)
 
-    downloads = (report_downloads, registry_downloads)
+    downloads, raw = (report_downloads, registry_downloads), study.raw
     landing = ([table_fingerprint(table.drop("content")) for table in downloads], as_of, months)
     stages = (
-        _Stage("unpack", landing, study.raw.root, lambda: unpack(*downloads, study.raw, as_of, months)),
-        _Stage("prepare", label, study.dataset, lambda: prepare_unpacked(study, label)),
+        _Stage("unpack", landing, raw.root, lambda: unpack(*downloads, raw, as_of, months)),
+        _Stage("prepare", label, study.dataset, lambda: prepare_folders(raw.reports, raw.registry, study, label)),
         _Stage("model", params, study.predictions, predict),
         _Stage("audit", draw, study.audit_guide, lambda: write_audit_guide(study, draw)),
     )

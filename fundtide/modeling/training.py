@@ -92,6 +92,13 @@ def number_in_time(rows: DataFrame, train_share: float = TRAIN_SHARE) -> DataFra
     return numbered.withColumn("split", _split_name(F.col("row_no") <= int(train_share * rows.count())))
 
 
+def purge(rows: DataFrame) -> DataFrame:
+    """Set ``split`` to purged in the train rows whose ``label_end_date`` is on or after the first test date."""
+    test_start = rows.where(F.col("split") == "test").agg(F.min("report_date")).first()[0]
+    leaks = (F.col("split") == "train") & (F.col("label_end_date") >= F.lit(test_start))
+    return rows.withColumn("split", F.when(leaks, "purged").otherwise(F.col("split")))
+
+
 def fitted_on_train(dataset: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame:
     """Model input whose bounds and medians come from the train rows alone. No test row is trimmed."""
     early = is_train(dataset, train_share)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, NumericType, StructField
+from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, StructField
 
 from fundtide.settings import BROADCAST_BYTES, HEAVY_KEY_ROWS, piece_rows
 from fundtide.sources.scratch import materialize
@@ -16,12 +16,18 @@ MAX_HEAVY_KEYS = 100_000
 
 _ROW_BYTES = 32
 _FIELD_BYTES = 8
+_FIXED_WIDTH = NumericType | BooleanType | DateType
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure the table and tell whether it is small enough to send to every executor."""
+    limit = BROADCAST_BYTES.of(table.sparkSession)
+    # Nested values are costly to measure, and a count reads no column of a stored table.
+    nested = any(not isinstance(field.dataType, _FIXED_WIDTH | StringType) for field in table.schema)
+    if nested and table.count() * (_ROW_BYTES + _FIELD_BYTES * len(table.columns)) > limit:
+        return False
     row_bytes = sum((_field_bytes(field) for field in table.schema), F.lit(_ROW_BYTES))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES.of(table.sparkSession)
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -87,6 +93,6 @@ def attach_children(parents: DataFrame, children: DataFrame, keys: Sequence[str]
 
 
 def _field_bytes(field: StructField) -> Column | int:
-    if isinstance(field.dataType, NumericType | BooleanType | DateType):
+    if isinstance(field.dataType, _FIXED_WIDTH):
         return _FIELD_BYTES
     return F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0)) + _FIELD_BYTES

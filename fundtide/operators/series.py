@@ -15,7 +15,7 @@ Short series stay whole and share the same shuffle. If there is no long series,
 plain window. Results are exact for any unique line numbers; the denser they are, the fewer cells there are.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import zip_longest
@@ -23,7 +23,7 @@ from itertools import zip_longest
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fundtide.operators.joins import fits_broadcast, heavy_keys, with_key_rows
+from fundtide.operators.joins import fits_broadcast, heavy_keys, lookup, with_key_rows
 from fundtide.operators.moments import Moments
 from fundtide.settings import piece_rows
 from fundtide.sources.scratch import materialize
@@ -59,12 +59,13 @@ class Series:
     ahead: int
     block_rows: int | None = None
     helpers: tuple[str, ...] = ()
+    is_stored: bool = False
 
     @classmethod
     def of(
         cls, rows: DataFrame, order: SeriesOrder, *, behind: int = 0, ahead: int = 0, fill: Sequence[str] = ()
     ) -> "Series":
-        """Lay out rows, whose keys and dates are not null, for windows of a known reach.
+        """Lay out stored rows, whose keys and dates are not null, for windows of a known reach.
 
         ``behind`` and ``ahead`` are how many rows any result depends on, with windows over windows added
         up. ``fill`` names the columns that :meth:`filled` may carry forward from any distance.
@@ -88,16 +89,20 @@ class Series:
             helpers += [name for name in level if name.startswith("_")]
         return replace(self, rows=rows, helpers=tuple(helpers))
 
-    def with_moments(self, column: str, prefix: str, *, to_date: bool = False) -> "Series":
-        """Make ``Moments.named(prefix)`` those of an added column over the whole series, or up to each row."""
+    def with_moments(self, column: str, prefix: str, keep: Collection[str], *, to_date: bool = False) -> "Series":
+        """Make ``Moments.named(prefix)`` those of an added column over the whole series, or up to each row.
+
+        Moments reach across blocks, so rows that were cut are stored here, and no window may follow. Of their
+        columns, only this one, those in ``keep`` and those that order the rows are sure to remain.
+        """
         last = Window.currentRow if to_date else Window.unboundedFollowing
         frame = self._window.rowsBetween(Window.unboundedPreceding, last)
         if self.is_cut:
-            rows = self._moments_across_blocks(column, prefix, frame, to_date)
+            rows = self._moments_across_blocks(column, prefix, keep, frame, to_date)
         else:
             rows = self.rows.select("*", *Moments.of(F.col(column), frame).columns(prefix))
-        added = rows.columns[len(self.rows.columns) :]
-        return replace(self, rows=rows, helpers=(*self.helpers, *added))
+        helpers = (*self.helpers, *rows.columns[-len(Moments._fields) :])
+        return Series(rows, self.order, behind=0, ahead=0, helpers=helpers, is_stored=self.is_cut)
 
     def result(self) -> DataFrame:
         """Every input row exactly once, with the added columns."""
@@ -160,28 +165,30 @@ class Series:
     def _so_far(self) -> WindowSpec:
         return self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    def _moments_across_blocks(self, column: str, prefix: str, frame: WindowSpec, to_date: bool) -> DataFrame:
-        """Pool the moments of a long series' blocks, and join them back on the existing partitioning."""
+    def _moments_across_blocks(
+        self, column: str, prefix: str, keep: Collection[str], frame: WindowSpec, to_date: bool
+    ) -> DataFrame:
+        """Pool the moments of a long series' blocks, and join them to the stored results of the windows."""
+        value = F.when(F.col("_own"), F.col(column))
+        needed = {column, *keep, *self.order.keys, self.order.date, *self.order.tiebreak}
+        kept = [name for name in self.rows.columns if name in needed]
+        measured = self.rows.select(*kept, "_block", "_own", *Moments.of(value, frame).columns("_in_block"))
+        stored = materialize(measured.where("_own").drop("_own"), "windows")
+
         blocks = Window.partitionBy(*self.order.keys).orderBy("_block")
         every_block = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         pool = blocks.rowsBetween(Window.unboundedPreceding, -1) if to_date else every_block
         in_block, pooled = Moments.named("_in_block"), Moments.named("_pooled")
         per_block = (
-            self.rows.where((F.col("_block") != _WHOLE_SERIES) & F.col("_own"))
+            stored.where(F.col("_block") != _WHOLE_SERIES)
             .groupBy(*self._partition)
             .agg(*Moments.of(F.col(column)).columns("_in_block"))
             .withColumn("_centre", F.first(in_block.mean, ignorenulls=True).over(every_block))
             .select(*self._partition, *in_block.pooled(pool, F.col("_centre")).columns("_pooled"))
         )
-        if to_date:
-            value, combined = F.when(F.col("_own"), F.col(column)), pooled.plus(in_block)
-        else:
-            value, combined = F.col(column), Moments(*map(F.coalesce, pooled, in_block))
-        return (
-            self.rows.select("*", *Moments.of(value, frame).columns("_in_block"))
-            .join(per_block, self._partition, "left")
-            .select(*self.rows.columns, *combined.columns(prefix))
-        )
+        combined = pooled.plus(in_block) if to_date else Moments(*map(F.coalesce, pooled, in_block))
+        joined = lookup(stored, materialize(per_block, "moments"), self._partition, "left", self.order.tiebreak)
+        return joined.select(*kept, *combined.columns(prefix))
 
 
 def _cut_into_blocks(

@@ -1,19 +1,23 @@
 """The prepared dataset: equity report lines with their features and label."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundtide.plans.features import LOOKBACK_ROWS, add_features, fund_series
+from fundtide.operators.series import Series
+from fundtide.plans.features import LOOKBACK_ROWS, add_features, fields_for, fund_series
 from fundtide.plans.labels import FORWARD, FlowLabel
+from fundtide.plans.panel import FLOW_FIELDS
 from fundtide.plans.registry import Registry
-from fundtide.plans.universe import equity_panel
+from fundtide.plans.universe import select_panel
 from fundtide.schema import DATASET_COLUMNS, LABEL, line_key
+from fundtide.sources.scratch import materialize
 
 
-def label_panel(panel: DataFrame, label: FlowLabel = FORWARD) -> DataFrame:
-    """Every panel row with the 16 features and the three label columns, from one shuffle."""
-    series = fund_series(panel, behind=max(LOOKBACK_ROWS, label.horizon), ahead=label.ahead)
-    return add_features(series, label.layers(series)).result().select(*line_key(panel.columns), *DATASET_COLUMNS)
+def label_panel(panel: DataFrame, label: FlowLabel = FORWARD, columns: Sequence[str] = DATASET_COLUMNS) -> DataFrame:
+    """Every row of a stored panel with its key and these columns of the dataset, from one shuffle."""
+    return _series(panel, label, columns).result().select(*line_key(panel.columns), *columns)
 
 
 def labelled_rows(rows: DataFrame) -> DataFrame:
@@ -21,6 +25,24 @@ def labelled_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull(LABEL))
 
 
-def build_dataset(reports: DataFrame, registry: Registry | None, label: FlowLabel = FORWARD) -> DataFrame:
-    """The prepared dataset from raw report lines."""
-    return labelled_rows(label_panel(equity_panel(reports, registry), label))
+def build_dataset(
+    reports: DataFrame,
+    registry: Registry | None,
+    label: FlowLabel = FORWARD,
+    columns: Sequence[str] | None = None,
+    *,
+    stored: bool = False,
+) -> DataFrame:
+    """The prepared dataset from raw report lines. With ``stored``, reading it again computes no window.
+
+    Given some ``columns``, only the fields that they depend on are typed, shuffled and stored on the way.
+    """
+    columns = columns or (*line_key(reports.columns), *DATASET_COLUMNS)
+    series = _series(select_panel(reports, registry, {*fields_for(columns), *FLOW_FIELDS}).rows, label, columns)
+    dataset = labelled_rows(series.result()).select(*columns)
+    return materialize(dataset, "dataset") if stored and not series.is_stored else dataset
+
+
+def _series(panel: DataFrame, label: FlowLabel, columns: Sequence[str]) -> Series:
+    series = fund_series(panel, behind=max(LOOKBACK_ROWS, label.horizon), ahead=label.ahead)
+    return add_features(series, label.layers(series), columns={*columns, LABEL})

@@ -1,5 +1,7 @@
 """Return, risk, size and calendar features. Periods are rows of a series, not calendar days."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from fundtide.functions.months import is_month_end, is_quarter_end
 from fundtide.operators.moments import Moments
 from fundtide.operators.rolling import rolling_max, rolling_stddev
 from fundtide.operators.series import Layers, Series, SeriesOrder
-from fundtide.plans.panel import fund_order, latest_filings, net_flow
+from fundtide.plans.panel import FLOW_FIELDS, fund_order, latest_filings, net_flow
 from fundtide.schema import DERIVED_FEATURES, PANEL_COLUMNS, line_key
 
 # Window lengths in rows. All but the daily return are whole trading months.
@@ -19,12 +21,14 @@ DRAWDOWN_ROWS = (63, 126)
 # How many earlier rows a feature can depend on, apart from filled share values and whole-history ones.
 LOOKBACK_ROWS = max(*RETURN_ROWS, *VOLATILITY_ROWS, *DRAWDOWN_ROWS)
 
+_ALL_COLUMNS = (*PANEL_COLUMNS, *DERIVED_FEATURES)
 _SUBCLASS_ORDER = SeriesOrder(("fund_id", "subclass_id"), "report_date")
 
 
 def fund_series(panel: DataFrame, *, behind: int = LOOKBACK_ROWS, ahead: int = 0) -> Series:
     """The panel laid out by fund, every line being one period."""
-    return Series.of(panel, fund_order(panel), behind=behind, ahead=ahead, fill=["nav"])
+    fill = ["nav"] if "nav" in panel.columns else []
+    return Series.of(panel, fund_order(panel), behind=behind, ahead=ahead, fill=fill)
 
 
 def subclass_series(panel: DataFrame) -> Series:
@@ -70,23 +74,43 @@ def age_and_calendar(series: Series) -> Layers:
     ]
 
 
-def add_zscore(series: Series) -> Series:
+def _named(*prefixes: str) -> set[str]:
+    return {name for name in DERIVED_FEATURES if name.startswith(prefixes)}
+
+
+# Each stack of layers, the features that need it, and the fields that it reads.
+_STACKS = (
+    (returns_and_volatility, _named("ret_", "vol_", "zscore_"), {"nav"}),
+    (drawdowns, _named("drawdown_"), {"nav"}),
+    (flow_and_size, _named("net_", "change_", "log_"), set(FLOW_FIELDS)),
+    (age_and_calendar, _named("age_", "is_"), set()),
+)
+
+
+def add_zscore(series: Series, keep: Collection[str] = ()) -> Series:
     """``zscore_ret_21d``: the 21-row return against the whole history, future included. Needs the returns."""
     score = Moments.named("_history").zscore(F.col("ret_21d"))
-    return series.with_moments("ret_21d", "_history").add([{"zscore_ret_21d": score}])
+    return series.with_moments("ret_21d", "_history", keep).add([{"zscore_ret_21d": score}])
 
 
 def add_zscore_to_date(series: Series) -> Series:
     """``zscore_to_date``: the same score from the ``history_rows`` known so far. Needs the returns."""
     known = Moments.named("_known")
     columns = {"history_rows": known.size, "zscore_to_date": known.zscore(F.col("ret_21d"))}
-    return series.with_moments("ret_21d", "_known", to_date=True).add([columns])
+    return series.with_moments("ret_21d", "_known", keep=(), to_date=True).add([columns])
+
+
+def fields_for(columns: Collection[str]) -> set[str]:
+    """The panel's fields that are among these columns, or that the features among them are computed from."""
+    needed = (fields for _, features, fields in _STACKS if features.intersection(columns))
+    return set(PANEL_COLUMNS).intersection(columns).union(*needed)
 
 
-def add_features(series: Series, *others: Layers) -> Series:
-    """All 16 features, and any other layers alongside. They share one shuffle and one sort."""
-    stacks = (stack(series) for stack in (returns_and_volatility, drawdowns, flow_and_size, age_and_calendar))
-    return add_zscore(series.add(*stacks, *others))
+def add_features(series: Series, *others: Layers, columns: Collection[str] = _ALL_COLUMNS) -> Series:
+    """The features among ``columns``, and any other layers alongside. They share one shuffle and one sort."""
+    stacks = (stack(series) for stack, features, _ in _STACKS if features.intersection(columns))
+    series = series.add(*stacks, *others)
+    return add_zscore(series, columns) if "zscore_ret_21d" in columns else series
 
 
 def feature_table(series: Series) -> DataFrame:

@@ -35,12 +35,12 @@ class FlowLabel:
         return self.horizon if self.variant == "forward" else 1
 
     def layers(self, series: Series) -> Layers:
-        """``flow_sum``, ``net_assets_lag`` and their quotient ``flow_ratio``."""
-        flow_sum = series.lead("_flows", self.ahead)
+        """``flow_sum``, ``net_assets_lag``, their quotient ``flow_ratio``, and the date of the last flow added."""
+        flow_sum, end_date = (series.lead(name, self.ahead) for name in ("_flows", "report_date"))
         if self.variant == "as_coded":
             flow_sum = F.when(series.position >= self.horizon - 1, flow_sum)
         return [
-            {"_flows": series.trailing(F.sum, net_flow(), self.horizon)},
+            {"_flows": series.trailing(F.sum, net_flow(), self.horizon), "label_end_date": end_date},
             {"flow_sum": flow_sum, "net_assets_lag": series.lag("net_assets", 1)},
             {"flow_ratio": F.try_divide("flow_sum", "net_assets_lag")},
         ]

@@ -1,5 +1,7 @@
 """From raw report lines to the typed panel, and the ways of reducing it to one row per key."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,10 @@ from fundtide.operators.columns import require_columns
 from fundtide.operators.picking import first_per_key, last_per_key
 from fundtide.operators.series import SeriesOrder
 from fundtide.schema import PANEL_COLUMNS, REPORT_FIELDS, REPORT_KEY, line_key, type_of
+from fundtide.sources.scratch import materialize
+
+# The fields from which flows and labels are computed.
+FLOW_FIELDS = ("net_assets", "inflow", "outflow")
 
 _PARSERS = {"string": blank_to_null, "date": parse_date, "double": parse_number, "bigint": parse_count}
 
@@ -32,11 +38,16 @@ def identify_lines(reports: DataFrame) -> DataFrame:
     )
 
 
+def with_typed_fields(lines: DataFrame) -> DataFrame:
+    """Add the typed fields that identified lines lack. Every line stays."""
+    missing = {name: parse_field(field) for field, name in REPORT_FIELDS.items() if name not in lines.columns}
+    return lines.withColumns(missing)
+
+
 def type_lines(lines: DataFrame, *keep: str) -> DataFrame:
     """The identified lines that have a fund id and a date, typed, followed by the ``keep`` columns."""
     dated = lines.where(F.isnotnull("fund_id")).withColumn("report_date", computed_once(parse_field("dt_comptc")))
-    others = {name: parse_field(field) for field, name in REPORT_FIELDS.items() if name not in dated.columns}
-    typed = dated.where(F.isnotnull("report_date")).withColumns(others)
+    typed = with_typed_fields(dated.where(F.isnotnull("report_date")))
     return typed.select(*line_key(lines.columns), *PANEL_COLUMNS, *keep)
 
 
@@ -45,6 +56,17 @@ def build_panel(reports: DataFrame, *keep: str) -> DataFrame:
     return type_lines(identify_lines(reports), *keep)
 
 
+def panel_columns(lines: DataFrame, fields: Collection[str]) -> list[str]:
+    """The line's key, fund and date, and these other fields, in the panel's order."""
+    wanted = {"fund_id", "report_date", *fields}
+    return [*line_key(lines.columns), *(name for name in PANEL_COLUMNS if name in wanted)]
+
+
+def store_panel(reports: DataFrame, fields: Collection[str] = PANEL_COLUMNS) -> DataFrame:
+    """Some fields of the panel, typed once and stored for the several passes that laying out series takes."""
+    return materialize(build_panel(reports).select(*panel_columns(reports, fields)), "panel")
+
+
 def rejected_lines(reports: DataFrame) -> DataFrame:
     """The raw lines that the panel leaves out, unchanged, with the ``reason``."""
     no_id = normalize_id(F.col("cnpj_fundo_classe")).isNull()

@@ -5,20 +5,33 @@ class, its subclass belongs to one, or it calls itself an equity fund. All take
 those without a usable id or date.
 """
 
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtide.errors import InputError
 from fundtide.functions.parsing import mentions
 from fundtide.operators.joins import fits_broadcast, lookup, salted_join
-from fundtide.plans.panel import identify_lines, type_lines
-from fundtide.plans.registry import Registry
-from fundtide.schema import line_key
+from fundtide.plans.panel import identify_lines, panel_columns, with_typed_fields
+from fundtide.plans.registry import LEGACY_SOURCE, Registry
+from fundtide.schema import PANEL_COLUMNS, line_key
 from fundtide.sources.scratch import materialize
 
 # How filers spell "equities" in the type they state.
 EQUITY_TYPES = ("ações", "acoes")
 
+# The rules in order, and the column by which each judges a line.
+RULES = {"class": "fund_id", "subclass": "subclass_id", "type": "fund_type"}
+
+
+class Selection(NamedTuple):
+    """Stored equity lines, and the rule that chose them."""
+
+    rows: DataFrame
+    rule: str
+
 
 def by_class(lines: DataFrame, registry: Registry) -> DataFrame:
     """The lines whose fund is registered as an equity class."""
@@ -35,26 +48,23 @@ def by_type(lines: DataFrame) -> DataFrame:
     return lines.where(_states_equity())
 
 
-def select_equity(lines: DataFrame, registry: Registry | None, *, allow_empty: bool = False) -> DataFrame:
+def select_equity(lines: DataFrame, registry: Registry | None, keep: Sequence[str] | None = None) -> DataFrame:
     """The lines of the first rule that selects any, named in ``matched_by``. Rules are never mixed.
 
     A legacy registry, or one without categories, has no equity class and so leads to the type rule, as
-    does passing none.
+    does passing none. Only the columns in ``keep`` are shuffled, stored and returned.
     """
-    if registry is not None:
-        for name, rule in (("class", by_class), ("subclass", by_subclass)):
-            selected = rule(lines, registry)
-            if not selected.isEmpty():
-                return selected.withColumn("matched_by", F.lit(name))
-    selected = by_type(lines)
-    if not allow_empty and selected.isEmpty():
-        raise InputError("No report line is an equity line by registered class, registered subclass or stated type")
-    return selected.withColumn("matched_by", F.lit("type"))
+    rows, rule = _select(lines, registry, keep or lines.columns, allow_empty=False)
+    return rows.withColumn("matched_by", F.lit(rule))
 
 
-def equity_panel(reports: DataFrame, registry: Registry | None, *, allow_empty: bool = False) -> DataFrame:
-    """The typed panel of the equity funds in raw reports."""
-    return type_lines(select_equity(identify_lines(reports), registry, allow_empty=allow_empty))
+def select_panel(
+    reports: DataFrame, registry: Registry | None, fields: Collection[str] = PANEL_COLUMNS, *, allow_empty: bool = False
+) -> Selection:
+    """Some fields of the typed panel of the equity funds. The raw text is parsed once."""
+    lines = with_typed_fields(identify_lines(reports))
+    rows, rule = _select(lines, registry, panel_columns(lines, fields), allow_empty)
+    return Selection(rows.dropna(subset=["fund_id", "report_date"]), rule)
 
 
 def rule_overlap(lines: DataFrame, registry: Registry) -> DataFrame:
@@ -74,10 +84,23 @@ def _states_equity() -> Column:
     return mentions(F.col("fund_type"), *EQUITY_TYPES)
 
 
+def _select(lines: DataFrame, registry: Registry | None, keep: Sequence[str], allow_empty: bool) -> Selection:
+    registered = {"class": by_class, "subclass": by_subclass} if registry and registry.source != LEGACY_SOURCE else {}
+    for rule in (*registered, "type"):
+        judged = lines.select(*dict.fromkeys([*keep, RULES[rule]]))
+        chosen = registered[rule](judged, registry) if rule in registered else by_type(judged)
+        rows = materialize(chosen.select(*keep), "equity")
+        if not rows.isEmpty():
+            return Selection(rows, rule)
+    if not allow_empty:
+        raise InputError("No report line is an equity line by registered class, registered subclass or stated type")
+    return Selection(rows, "type")
+
+
 def _listed(lines: DataFrame, ids: DataFrame) -> DataFrame:
-    """The selection is read several times, so one that needs a shuffle is stored."""
-    ids = materialize(ids, "ids")
+    ids, key = materialize(ids, "ids"), ids.columns
     if fits_broadcast(ids):
-        return lines.join(F.broadcast(ids), ids.columns, "left_semi").select(*lines.columns)
-    listed = salted_join(lines.dropna(subset=ids.columns), ids, ids.columns, "left_semi", line_key(lines.columns))
-    return materialize(listed.select(*lines.columns), "equity")
+        return lines.join(F.broadcast(ids), key, "left_semi").select(*lines.columns)
+    # A salted join reads its rows twice, so they are stored rather than parsed again.
+    stored = materialize(lines.dropna(subset=key), "lines")
+    return salted_join(stored, ids, key, "left_semi", line_key(lines.columns)).select(*lines.columns)

@@ -15,18 +15,18 @@ from fundtide.sources.scratch import scratch_path
 
 def eligible_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funds with enough distinct dates in the dataset to be audited."""
-    return STUDY_DRAW.eligible_funds(inputs.dataset(spark, data_dir))
+    return STUDY_DRAW.eligible_funds(inputs.dataset(spark, data_dir, ["fund_id", "report_date"]))
 
 
 def audit_dates_per_fund(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three reproducibly drawn audit dates for every eligible fund, from the preferred month if possible."""
-    return STUDY_DRAW.draw_dates(inputs.dataset(spark, data_dir).select("fund_id", "report_date", "line_id"))
+    return STUDY_DRAW.draw_dates(inputs.dataset(spark, data_dir, ["fund_id", "report_date", "line_id"]))
 
 
 def audit_guide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the audit job: two funds on three dates each, in the layout of the published files."""
     study = inputs.new_study(spark)
-    write_csv(inputs.dataset(spark, data_dir).select("line_id", *PANEL_COLUMNS), study.dataset)
+    write_csv(inputs.dataset(spark, data_dir, ["line_id", *PANEL_COLUMNS]), study.dataset)
     return write_audit_guide(study)
 
 

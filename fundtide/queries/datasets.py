@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from fundtide.jobs.prepare import prepare, prepare_archives
 from fundtide.jobs.refresh import RefreshedDataset
-from fundtide.modeling.training import Holdout, TrainingTable, fitted_on_train, number_in_time
+from fundtide.modeling.training import Holdout, TrainingTable, fitted_on_train, number_in_time, purge
 from fundtide.operators.quantiles import trim
 from fundtide.plans import profiles
 from fundtide.plans.labels import AS_CODED, FORWARD, FlowLabel, every_label
+from fundtide.plans.panel import FLOW_FIELDS
 from fundtide.plans.registry import Registry
 from fundtide.queries import inputs
 from fundtide.schema import LABEL
 from fundtide.sources.scratch import materialize, scratch_path
+from fundtide.sources.tables import read_table
 
 _ROW = ("line_id", "fund_id", "report_date")
 
@@ -33,13 +35,19 @@ def prepare_from_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_archives(*downloads, inputs.new_study(spark))
 
 
+def prepare_with_legacy_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the preparation job with only the legacy registry, so that the type each report states decides."""
+    registry = Registry.from_legacy(read_table(spark, data_dir, "legacy_registry"))
+    return prepare(inputs.raw_reports(spark, data_dir), registry, inputs.new_study(spark))
+
+
 def incremental_dataset_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dataset without the newest report file, apply that file, and flag the rows it adds."""
     reports, registry = inputs.raw_reports(spark, data_dir), Registry.read(spark, data_dir)
     newest = reports.agg(F.max("source_file")).first()[0] or ""
     stored = RefreshedDataset(spark, scratch_path(spark, "dataset"))
-    stored.refresh(reports.where(F.col("source_file") != newest), registry, f"before {newest}")
-    stored.refresh(reports, registry, newest)
+    stored.rebuild(reports.where(F.col("source_file") != newest), registry, f"before {newest}")
+    stored.append(reports.where(F.col("source_file") == newest), registry, newest)
     return stored.read().withColumn("is_new", F.col("added_by") == newest).drop("added_by")
 
 
@@ -53,6 +61,12 @@ def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_in_time(trim(inputs.stored_dataset(spark, data_dir, [*_ROW, LABEL]), LABEL).select(*_ROW))
 
 
+def purged_temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The split in time, with the train rows whose label reaches into the test period marked as purged."""
+    rows = trim(inputs.stored_dataset(spark, data_dir, [*_ROW, "label_end_date", LABEL]), LABEL).drop(LABEL)
+    return purge(number_in_time(rows)).select(*_ROW, "row_no", "label_end_date", "split")
+
+
 def train_fitted_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model input that is split first, so that test rows stay out of the bounds and medians."""
     return fitted_on_train(inputs.stored_dataset(spark, data_dir, [*_ROW, *profiles.PROFILED_COLUMNS]))
@@ -65,7 +79,7 @@ def feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate medians and trim quantiles of every feature and the label, in one pass."""
-    return profiles.approximate_profile(inputs.dataset(spark, data_dir))
+    return profiles.approximate_profile(inputs.dataset(spark, data_dir, profiles.PROFILED_COLUMNS))
 
 
 def feature_label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,4 +95,4 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_variant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each of the two labels echoes the flow already known on the day."""
-    return profiles.compare_labels(materialize(every_label(inputs.equities(spark, data_dir)), "labels"))
+    return profiles.compare_labels(materialize(every_label(inputs.equities(spark, data_dir, FLOW_FIELDS)), "labels"))

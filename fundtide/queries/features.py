@@ -1,12 +1,13 @@
 """Queries for the features and labels of all funds."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fundtide.operators.series import Layers, Series
 from fundtide.plans import features
 from fundtide.plans.labels import AS_CODED, FORWARD, trading_day_label
+from fundtide.plans.panel import FLOW_FIELDS
 from fundtide.queries import inputs
 from fundtide.schema import DERIVED_FEATURES, LABEL_COLUMNS, REPORT_KEY
 
@@ -45,19 +46,19 @@ def point_in_time_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flow_and_size_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net flow, fund size, and the part of each change in net assets that flows don't explain."""
-    series = _by_fund(spark, data_dir, features.flow_and_size)
+    series = _by_fund(spark, data_dir, features.flow_and_size, FLOW_FIELDS)
     return series.result().select(*_ROW, "net_flow", "net_assets_change", "change_ex_flow", "log_net_assets")
 
 
 def age_and_calendar_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's fund age, and its month-end and quarter-end flags."""
-    series = _by_fund(spark, data_dir, features.age_and_calendar)
+    series = _by_fund(spark, data_dir, features.age_and_calendar, fields=())
     return series.result().select(*_ROW, "age_days", "is_month_end", "is_quarter_end")
 
 
 def fund_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed panel with all 16 return, risk, size and calendar features."""
-    return features.feature_table(features.fund_series(inputs.panel(spark, data_dir)))
+    return features.feature_table(features.fund_series(inputs.stored_panel(spark, data_dir)))
 
 
 def subclass_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,12 +69,12 @@ def subclass_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flow_label_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fund's net flow over its next 21 rows, as a fraction of its previous net assets."""
-    return FORWARD.of(inputs.panel(spark, data_dir)).select(*_ROW, *LABEL_COLUMNS)
+    return FORWARD.of(inputs.stored_panel(spark, data_dir, FLOW_FIELDS)).select(*_ROW, *LABEL_COLUMNS)
 
 
 def flow_label_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label of earlier results: 21 net flows ending one row ahead, over previous net assets."""
-    return AS_CODED.of(inputs.panel(spark, data_dir)).select(*_ROW, *LABEL_COLUMNS)
+    return AS_CODED.of(inputs.stored_panel(spark, data_dir, FLOW_FIELDS)).select(*_ROW, *LABEL_COLUMNS)
 
 
 def flow_label_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +82,8 @@ def flow_label_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return trading_day_label(inputs.panel(spark, data_dir))
 
 
-def _by_fund(spark: SparkSession, data_dir: str, stack: Callable[[Series], Layers]) -> Series:
-    series = features.fund_series(inputs.panel(spark, data_dir))
+def _by_fund(
+    spark: SparkSession, data_dir: str, stack: Callable[[Series], Layers], fields: Collection[str] = ("nav",)
+) -> Series:
+    series = features.fund_series(inputs.stored_panel(spark, data_dir, fields))
     return series.add(stack(series))

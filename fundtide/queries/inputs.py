@@ -1,18 +1,18 @@
 """The tables of a data folder, and the intermediate results that many queries start from."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fundtide.jobs.folder import StudyFolder
 from fundtide.plans.dataset import build_dataset
-from fundtide.plans.labels import FORWARD, FlowLabel
-from fundtide.plans.panel import build_panel, identify_lines
+from fundtide.plans.panel import build_panel, identify_lines, store_panel
 from fundtide.plans.predictions import type_predictions
 from fundtide.plans.registry import Registry
-from fundtide.plans.universe import equity_panel
-from fundtide.sources.scratch import materialize, scratch_path
+from fundtide.plans.universe import select_panel
+from fundtide.schema import PANEL_COLUMNS
+from fundtide.sources.scratch import scratch_path
 from fundtide.sources.tables import read_table
 
 # The day on which the study period ends, unless a query is given another.
@@ -49,21 +49,24 @@ def panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_panel(raw_reports(spark, data_dir))
 
 
-def equities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panel of the equity funds."""
-    return equity_panel(raw_reports(spark, data_dir), Registry.read(spark, data_dir))
+def stored_panel(spark: SparkSession, data_dir: str, fields: Collection[str] = PANEL_COLUMNS) -> DataFrame:
+    """Some fields of the panel, for a query that reads them several times."""
+    return store_panel(raw_reports(spark, data_dir), fields)
 
 
-def dataset(spark: SparkSession, data_dir: str, label: FlowLabel = FORWARD) -> DataFrame:
-    """The prepared dataset as a plan, for a query that reads it once."""
-    return build_dataset(raw_reports(spark, data_dir), Registry.read(spark, data_dir), label)
+def equities(spark: SparkSession, data_dir: str, fields: Collection[str]) -> DataFrame:
+    """Some fields of the panel of the equity funds, stored."""
+    return select_panel(raw_reports(spark, data_dir), Registry.read(spark, data_dir), fields).rows
 
 
-def stored_dataset(
-    spark: SparkSession, data_dir: str, columns: Sequence[str] = ("*",), label: FlowLabel = FORWARD
-) -> DataFrame:
-    """Some columns of the prepared dataset, computed once, for a query that reads them several times."""
-    return materialize(dataset(spark, data_dir, label).select(*columns), "dataset")
+def dataset(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    """Some columns of the prepared dataset as a plan, for a query that reads them once."""
+    return build_dataset(raw_reports(spark, data_dir), Registry.read(spark, data_dir), columns=columns)
+
+
+def stored_dataset(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Some or all columns of the prepared dataset, computed once, for a query that reads them several times."""
+    return build_dataset(raw_reports(spark, data_dir), Registry.read(spark, data_dir), columns=columns, stored=True)
 
 
 def new_study(spark: SparkSession) -> StudyFolder:

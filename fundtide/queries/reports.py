@@ -34,7 +34,8 @@ def flow_by_return_and_volatility(spark: SparkSession, data_dir: str) -> DataFra
 
 def daily_return_quintile_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date, how much more money the best-returning fifth of equity funds attracts than the worst."""
-    return effects.daily_return_spread(inputs.dataset(spark, data_dir))
+    columns = ["line_id", "fund_id", "report_date", "ret_63d", LABEL]
+    return effects.daily_return_spread(inputs.dataset(spark, data_dir, columns))
 
 
 def flow_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ def monthly_category_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_funds_by_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten equity funds with the largest net inflow in each month."""
-    return flows.top_funds(inputs.equities(spark, data_dir))
+    return flows.top_funds(inputs.equities(spark, data_dir, ["subclass_id", "inflow", "outflow"]))
 
 
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,8 +38,7 @@ def equity_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def equity_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The equity report lines by the first rule that finds any: class, subclass or stated type."""
-    lines = inputs.lines(spark, data_dir).select(*_SELECTED, "fund_type")
-    return universe.select_equity(lines, Registry.read(spark, data_dir)).drop("fund_type")
+    return universe.select_equity(inputs.lines(spark, data_dir), Registry.read(spark, data_dir), _SELECTED)
 
 
 def universe_rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,28 +2,55 @@
 
 import re
 
-from fundtide.plans.dataset import label_panel
-from fundtide.queries import features, reports
-from tests import building
+import pytest
+
+from fundtide.queries import features, inputs, reports
+from fundtide.schema import DATASET_COLUMNS
+from fundtide.sources import scratch
 from tests.comparing import physical_plan
 
 
-def test_a_feature_reads_only_its_columns_and_cleans_each_id_once(spark, data_dir):
-    plan = physical_plan(features.fund_returns(spark, data_dir))
-    (read,) = re.findall(r"FileScan parquet \[(.*?)\]", plan)
-    assert re.findall(r"(\w+)#", read) == ["line_id", "cnpj_fundo_classe", "dt_comptc", "vl_quota"]
-    assert plan.count("replace(cnpj_fundo_classe") == 1
+@pytest.fixture
+def stored(monkeypatch) -> list[tuple[list[str], str]]:
+    """The columns and plan of every scratch table that is written during the test."""
+    tables, store = [], scratch._store
+
+    def note_and_store(rows, path):
+        tables.append((rows.columns, physical_plan(rows)))
+        return store(rows, path)
+
+    monkeypatch.setattr(scratch, "_store", note_and_store)
+    return tables
+
+
+def raw_columns_read(plans: str) -> list[list[str]]:
+    return [re.findall(r"(\w+)#", read) for read in re.findall(r"FileScan parquet \[([^]]*dt_comptc[^]]*)\]", plans)]
+
+
+def test_a_feature_reads_only_its_columns_and_cleans_each_id_once(spark, data_dir, stored):
+    plans = physical_plan(features.fund_returns(spark, data_dir)) + "".join(plan for _, plan in stored)
+    assert raw_columns_read(plans) == [["line_id", "cnpj_fundo_classe", "dt_comptc", "vl_quota"]]
+    assert plans.count("replace(cnpj_fundo_classe") == 1
 
 
 def test_top_funds_are_limited_in_each_task_before_the_shuffle(spark, data_dir):
     assert re.search(r"WindowGroupLimit .* Partial", physical_plan(reports.top_funds_by_flow(spark, data_dir)))
 
 
-def test_whole_rows_are_shuffled_into_blocks_once_and_an_unused_zscore_costs_nothing(spark, as_if_huge):
-    dataset = label_panel(building.panel(spark, building.awkward_history()))
-    by_block = re.compile(r"Exchange hashpartitioning\((fund_id#\d+), _block")
-    whole_rows, *for_the_zscore = by_block.findall(physical_plan(dataset))
-    assert for_the_zscore and whole_rows not in for_the_zscore
+def test_with_a_hot_fund_and_a_large_registry_text_is_parsed_once_and_windows_run_once(
+    spark, data_dir, stored, as_if_huge
+):
+    plans = physical_plan(inputs.stored_dataset(spark, data_dir)) + "".join(plan for _, plan in stored)
+    assert len(raw_columns_read(plans)) == 1
+    assert len(re.findall(r"Window \[.*lag\(_nav#\d+, -21,", plans)) == 1
+
+    ((columns, plan),) = (table for table in stored if "ret_21d" in table[0])
+    assert len(re.findall(r"Exchange hashpartitioning\(fund_id#\d+, _block", plan)) == plan.count("Sort ") == 1
+    assert {name for name in columns if not name.startswith("_")} == {"line_id", *DATASET_COLUMNS}
+
 
-    plan = physical_plan(dataset.drop("zscore_ret_21d"))
-    assert (len(by_block.findall(plan)), plan.count("Window ")) == (1, 4)
+def test_no_unused_column_is_stored_and_an_unused_zscore_costs_nothing(spark, data_dir, stored, as_if_huge):
+    reports.label_distribution(spark, data_dir)
+    per_line = {name for columns, _ in stored if "line_id" in columns for name in columns}
+    assert per_line == {"line_id", "fund_id", "report_date", "net_assets", "inflow", "outflow"}
+    assert not any("nav" in plan for _, plan in stored)
