@@ -2,7 +2,7 @@
 
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fundtide.jobs.folder import StudyFolder
@@ -13,11 +13,11 @@ from fundtide.operators.picking import last_per_key
 from fundtide.operators.quantiles import LOWER_QUANTILE, UPPER_QUANTILE
 from fundtide.plans.features import feature_table, fund_series
 from fundtide.plans.registry import Registry
-from fundtide.plans.universe import equity_panel
+from fundtide.plans.universe import select_panel
 from fundtide.schema import line_key
 from fundtide.sources import files
-from fundtide.sources.csv_files import read_csv, write_csv
-from fundtide.sources.scratch import materialize
+from fundtide.sources.csv_files import write_csv
+from fundtide.sources.scratch import scratch_scope
 
 _METRICS = (
     "model_name string, rmse double, mae double, baseline_rmse double, lower_quantile double, upper_quantile double, "
@@ -31,15 +31,18 @@ def train_model(study: StudyFolder, params: BoostingParams = STUDY_PARAMS) -> Da
     Stores the model, the predictions, the importances and the metrics, and returns the metrics as stored.
     """
     spark = study.spark
-    table = TrainingTable.fit(materialize(study.read_dataset(), "dataset"))
-    holdout = Holdout.split(table.rows)
-    model = FlowModel.fit(holdout.train, table.medians, params).save(spark, study.model)
-
-    write_csv(prediction_table(model, holdout.test), study.predictions)
-    write_importances(model, study)
+    with scratch_scope(spark):
+        table = TrainingTable.fit(study.read_dataset())
+        holdout = Holdout.split(table.rows)
+        model = FlowModel.fit(holdout.train, table.medians, params).save(spark, study.model)
+        # The errors are added up while the predictions are written, so those are not read again.
+        train_rows, measures = Scores.measures(holdout.train)
+        errors = Observation()
+        write_csv(prediction_table(model, holdout.test).observe(errors, *measures), study.predictions)
+    write_importances(model.importances(spark), study)
     metrics = {
         "model_name": MODEL_NAME,
-        **Scores.of(holdout.train, read_csv(spark, study.predictions))._asdict(),
+        **Scores(train_rows, **errors.get)._asdict(),
         "lower_quantile": LOWER_QUANTILE,
         "upper_quantile": UPPER_QUANTILE,
         "lower_bound": table.bounds.lower,
@@ -50,9 +53,9 @@ def train_model(study: StudyFolder, params: BoostingParams = STUDY_PARAMS) -> Da
     return spark.read.json(study.metrics, _METRICS, multiLine=True)
 
 
-def write_importances(model: FlowModel, study: StudyFolder) -> None:
-    """Store the model's importances as one CSV file of one row per feature, largest first."""
-    write_csv(model.importances(study.spark).coalesce(1).sortWithinPartitions("importance_rank"), study.importances)
+def write_importances(importances: DataFrame, study: StudyFolder) -> None:
+    """Store a model's importances as one CSV file of one row per feature, largest first."""
+    write_csv(importances.coalesce(1).sortWithinPartitions("importance_rank"), study.importances)
 
 
 def score_latest(reports: DataFrame, registry: Registry | None, study: StudyFolder) -> DataFrame:
@@ -60,7 +63,7 @@ def score_latest(reports: DataFrame, registry: Registry | None, study: StudyFold
     model = FlowModel.load(study.spark, study.model)
     order = ["report_date", *line_key(reports.columns)]
     needed = dict.fromkeys(["fund_id", *order, "ret_63d", *model.features])
-    rows = feature_table(fund_series(equity_panel(reports, registry)))
+    rows = feature_table(fund_series(select_panel(reports, registry).rows))
     latest = last_per_key(rows.select(*needed), ["fund_id"], order)
     gaps = sum(F.isnull(name).cast("int") for name in model.features)
     return model.predict(latest).select(

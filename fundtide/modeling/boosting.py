@@ -22,6 +22,7 @@ from fundtide.sources.scratch import enable_checkpoints, scratch_path
 from fundtide.sources.tables import small_table
 
 MODEL_NAME = "GBTRegressor"
+IMPORTANCES = "feature string, importance double, importance_rank int"
 
 # A fit runs one job per tree level, so partitions must be large enough to be worth a task.
 _MIN_PARTITION_ROWS = 4_000
@@ -41,7 +42,7 @@ class BoostingParams:
     learning_rate: float = 0.05
     row_share: float = 0.8
     feature_share: float = 0.8
-    bins: int = 64
+    bins: int = 256
     seed: int = 42
 
     def estimator(self) -> GBTRegressor:
@@ -75,16 +76,14 @@ class FlowModel:
 
     @classmethod
     def fit(cls, train: DataFrame, medians: dict[str, float], params: BoostingParams = STUDY_PARAMS) -> "FlowModel":
-        """Fit to stored dataset rows. Their order and partitioning do not affect the result."""
+        """Fit to stored dataset rows. Their order, their partitioning and the cluster's size change nothing."""
         spark, size, row_id = train.sparkSession, train.count(), line_key(train.columns)
         if size == 0:
             raise InputError("There is no row to train on")
         enable_checkpoints(spark)
-        busy = min(spark.sparkContext.defaultParallelism, math.ceil(size / _MIN_PARTITION_ROWS))
-        partitions = max(busy, math.ceil(size / _MAX_PARTITION_ROWS))
         examples = train.select(*row_id, _feature_vector(medians), target())
         # Without the checkpoint, every one of the fit's many tasks would carry the plan of its input.
-        examples = examples.repartition(partitions, *row_id).sortWithinPartitions(*row_id).checkpoint()
+        examples = examples.repartition(_partition_count(size), *row_id).sortWithinPartitions(*row_id).checkpoint()
         return cls(params.estimator().fit(examples), medians)
 
     @classmethod
@@ -145,7 +144,12 @@ class FlowModel:
         shares = {name: by_index.get(index, 0.0) / total for index, name in enumerate(self.features)}
         ranked = enumerate(sorted(shares, key=lambda name: (-shares[name], name)), start=1)
         rows = [(name, shares[name], rank) for rank, name in ranked]
-        return small_table(spark, rows, "feature string, importance double, importance_rank int")
+        return small_table(spark, rows, IMPORTANCES)
+
+
+def _partition_count(rows: int) -> int:
+    """MLlib draws its samples per partition, so their number may depend on nothing but the rows."""
+    return math.ceil(max(math.sqrt(rows / _MIN_PARTITION_ROWS), rows / _MAX_PARTITION_ROWS))
 
 
 def _feature_vector(medians: Mapping[str, float]) -> Column:

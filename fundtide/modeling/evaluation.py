@@ -8,7 +8,7 @@ from itertools import product
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtide.functions.numeric import mae, rmse
@@ -21,7 +21,7 @@ from fundtide.plans.panel import fund_order
 from fundtide.schema import LABEL, line_key
 from fundtide.sources.tables import small_table
 
-# Validation fits several models, each with fewer trees than the study's own.
+# Walking forward fits one model per month, each with fewer trees than the study's own.
 VALIDATION_PARAMS = replace(STUDY_PARAMS, trees=60)
 
 # A fit mostly waits for many short jobs, so a few can share a cluster.
@@ -40,10 +40,16 @@ class Scores(NamedTuple):
     @classmethod
     def of(cls, train: DataFrame, predictions: DataFrame) -> "Scores":
         """Score rows that have the label and ``predicted``."""
+        train_rows, measures = cls.measures(train)
+        return cls(train_rows, *predictions.agg(*measures).first())
+
+    @classmethod
+    def measures(cls, train: DataFrame) -> tuple[int, list[Column]]:
+        """The number of train rows, and the other fields as aggregates over the predictions."""
         train_rows, train_mean = train.agg(F.count("*"), F.avg(LABEL)).first()
         error = F.col("predicted") - F.col(LABEL)
-        tested = predictions.agg(F.count("*"), rmse(error), mae(error), rmse(F.col(LABEL) - train_mean)).first()
-        return cls(train_rows, *tested)
+        aggregates = F.count("*"), rmse(error), mae(error), rmse(F.col(LABEL) - train_mean)
+        return train_rows, [value.alias(name) for value, name in zip(aggregates, cls._fields[1:], strict=True)]
 
 
 def prediction_table(model: FlowModel, test: DataFrame) -> DataFrame:
@@ -102,7 +108,7 @@ def search_parameters(
     dataset: DataFrame,
     depths: Sequence[int] = (3, 6),
     learning_rates: Sequence[float] = (0.05, 0.2),
-    params: BoostingParams = VALIDATION_PARAMS,
+    params: BoostingParams = STUDY_PARAMS,
     step: int = 10,
 ) -> DataFrame:
     """Rank combinations of depth, learning rate and tree count by validation RMSE; rank 1 is the choice.

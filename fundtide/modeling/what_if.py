@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundtide.modeling.boosting import FlowModel
@@ -14,7 +14,7 @@ from fundtide.settings import piece_rows
 from fundtide.sources.tables import small_table
 
 _DECILES = range(1, 10)
-_MIN_CIRCLE_ROWS = 500
+_CIRCLE_ROWS = 500
 
 
 def shuffled_errors(model: FlowModel, test: DataFrame, seed: int = 42) -> DataFrame:
@@ -38,7 +38,8 @@ def response_curves(model: FlowModel, holdout: Holdout, features: Sequence[str]
     deciles = exact_quantiles(train, features, [decile / 10 for decile in _DECILES])
     points = [(name, decile, value) for name in features for decile, value in zip(_DECILES, deciles[name], strict=True)]
     scenarios = [{name: F.lit(value)} for name, _, value in points]
-    test = holdout.test.repartition(_task_count(holdout.test), *line_key(holdout.test.columns))
+    tasks = _task_count(holdout.test.sparkSession, holdout.test.count())
+    test = holdout.test.repartition(tasks, *line_key(holdout.test.columns))
     size, means = _mean_per_scenario(model, test, scenarios, F.col("predicted"))
     return small_table(
         holdout.test.sparkSession,
@@ -51,22 +52,23 @@ def with_donors(rows: DataFrame, columns: Sequence[str], seed: int = 42) -> Data
     """Add as ``donor`` the columns of another row, each row being a donor exactly once.
 
     A seeded hash deals the rows into circles, whatever their fund or date, and seats them there. Every row
-    then takes from its neighbour. That is a random permutation which needs no global order.
+    then takes from its neighbour. That is a random permutation which needs no global order. The
+    circles depend on the rows alone, so it is the same on any cluster.
     """
     row_id = line_key(rows.columns)
-    circles = _task_count(rows)
+    size = rows.count()
     lot = F.xxhash64(F.lit(seed), *row_id)
     seats = Window.partitionBy("_circle").orderBy(lot, *row_id)
     values = F.struct(*columns)
-    dealt = rows.withColumn("_circle", F.pmod(lot, F.lit(circles))).repartition(circles, "_circle")
+    dealt = rows.withColumn("_circle", F.pmod(lot, F.lit(max(1, size // _CIRCLE_ROWS))))
+    dealt = dealt.repartition(_task_count(rows.sparkSession, size), "_circle")
     neighbour = F.coalesce(F.lead(values).over(seats), F.first(values).over(seats))
     return dealt.withColumn("donor", neighbour).drop("_circle")
 
 
-def _task_count(rows: DataFrame) -> int:
+def _task_count(spark: SparkSession, size: int) -> int:
     """Scoring many scenarios costs far more per byte than Spark expects, so the rows are spread by count."""
-    spark, size = rows.sparkSession, rows.count()
-    busy = min(2 * spark.sparkContext.defaultParallelism, size // _MIN_CIRCLE_ROWS)
+    busy = min(2 * spark.sparkContext.defaultParallelism, size // _CIRCLE_ROWS)
     return max(1, busy, math.ceil(size / piece_rows(spark, size)))
 
 

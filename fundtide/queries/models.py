@@ -5,16 +5,18 @@ share it: within one Spark application, the first to need it for a given dataset
 the others load it.
 """
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundtide.errors import InputError
 from fundtide.jobs.model import score_latest, train_model, write_importances
 from fundtide.jobs.prepare import prepare
 from fundtide.jobs.report import write_charts
 from fundtide.jobs.study import run_study
 from fundtide.modeling import evaluation, linear, tree_paths, what_if
-from fundtide.modeling.boosting import STUDY_PARAMS, BoostingParams, FlowModel
+from fundtide.modeling.boosting import IMPORTANCES, STUDY_PARAMS, BoostingParams, FlowModel
 from fundtide.modeling.training import Holdout, TrainingTable
 from fundtide.operators.quantiles import trim
 from fundtide.plans.charts import leading_features
@@ -25,6 +27,9 @@ from fundtide.schema import LABEL
 from fundtide.sources import files
 from fundtide.sources.csv_files import write_csv
 from fundtide.sources.scratch import application_folder
+from fundtide.sources.tables import small_table
+
+logger = logging.getLogger(__name__)
 
 _LABELLED_ROW = ("line_id", "fund_id", "report_date", LABEL)
 
@@ -69,9 +74,7 @@ def walk_forward_validation(
     return evaluation.walk_forward(TrainingTable.fit(inputs.stored_dataset(spark, data_dir)), params=params)
 
 
-def boosting_parameter_search(
-    spark: SparkSession, data_dir: str, params: BoostingParams = evaluation.VALIDATION_PARAMS
-) -> DataFrame:
+def boosting_parameter_search(spark: SparkSession, data_dir: str, params: BoostingParams = STUDY_PARAMS) -> DataFrame:
     """Tree depths, learning rates and tree counts, ranked by validation in time order."""
     return evaluation.search_parameters(inputs.stored_dataset(spark, data_dir), params=params)
 
@@ -126,10 +129,14 @@ def score_latest_reports(spark: SparkSession, data_dir: str, params: BoostingPar
 def report_run(spark: SparkSession, data_dir: str, params: BoostingParams = STUDY_PARAMS) -> DataFrame:
     """Run the report job on the dataset, the past predictions and the model's importances."""
     study, dataset = inputs.new_study(spark), inputs.stored_dataset(spark, data_dir)
-    model, _ = _study_model(dataset, params)
+    try:
+        importances = _study_model(dataset, params)[0].importances(spark)
+    except InputError as error:
+        logger.warning("The chart of importances stays empty: %s", error)
+        importances = small_table(spark, [], IMPORTANCES)
     write_csv(dataset, study.dataset)
     write_csv(inputs.predictions(spark, data_dir), study.predictions)
-    write_importances(model, study)
+    write_importances(importances, study)
     return write_charts(study)
 
 

@@ -1,5 +1,6 @@
 """The model queries agree with each other and with the SQL split. A short model keeps this quick."""
 
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -7,6 +8,7 @@ import pytest
 
 from fundtide.modeling.boosting import BoostingParams
 from fundtide.queries import catalog, models, sql
+from tests import building
 from tests.comparing import duckdb_result
 
 SHORT = BoostingParams(trees=3, depth=4)
@@ -53,7 +55,22 @@ def test_every_analysis_describes_the_model_of_the_job(results):
 def test_models_beat_the_mean_on_later_rows(results):
     for name in ("model_run", "model_run_as_coded", "walk_forward_validation"):
         assert results[name].rmse.mean() < results[name].baseline_rmse.mean(), name
-    assert results["boosting_parameter_search"].validation_rmse.is_monotonic_increasing
+
+
+def test_the_search_tries_every_setting_up_to_the_studys_own(results, split):
+    trials = results["boosting_parameter_search"]
+    assert set(zip(trials.depth, trials.learning_rate, strict=True)) == {(3, 0.05), (3, 0.2), (6, 0.05), (6, 0.2)}
+    assert trials.validation_rmse[trials.search_rank == 1].item() < split.flow_ratio.std()
+    defaults = inspect.signature(models.boosting_parameter_search).parameters["params"].default
+    assert (defaults.trees, defaults.bins) == (300, 256)
+
+
+def test_the_report_goes_on_when_there_is_nothing_to_train_on(spark, data_dir, tmp_path):
+    for name in ("legacy_registry", "past_predictions"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{data_dir}/{name}.parquet")
+    building.raw_reports(spark, [{"tp_fundo_classe": "Ações"}]).write.parquet(f"{tmp_path}/daily_reports.parquet")
+    charts = models.report_run(spark, str(tmp_path)).orderBy("chart_no").collect()
+    assert [row.used_rows == row.table_rows == 0 for row in charts] == [True, False, False, True, True, True, False]
 
 
 def test_flows_follow_past_returns(results, split):

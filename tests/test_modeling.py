@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from fundtide.errors import InputError
@@ -17,6 +18,7 @@ from fundtide.jobs.report import write_charts
 from fundtide.modeling import evaluation, linear, tree_paths, what_if
 from fundtide.modeling.boosting import BoostingParams, FlowModel
 from fundtide.modeling.training import Holdout, TrainingTable
+from fundtide.settings import HEAVY_KEY_ROWS
 from fundtide.sources.csv_files import read_csv, write_csv
 from fundtide.sources.scratch import materialize
 from tests import building, by_hand
@@ -106,6 +108,21 @@ def test_a_fit_ignores_partitioning_and_is_stored_by_its_content(holdout, table,
     assert len({fresh.path, *(other.path for other in others)}) == 3
 
 
+def test_the_size_of_the_cluster_changes_neither_forecasts_nor_permutations(spark, dataset, table, monkeypatch):
+    copies = dataset.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(5))))
+    rows = materialize(copies.withColumn("line_id", F.col("line_id") * 6 + F.col("copy")).drop("copy"), "larger")
+
+    def results(cores: int, heavy_key_rows: int) -> tuple[list, list]:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with building.configured(spark, {HEAVY_KEY_ROWS.key: heavy_key_rows}):
+            fitted = FlowModel.fit(rows, table.medians, replace(FEW_TREES, trees=2))
+            shuffled = what_if.shuffled_errors(fitted, rows)
+            return values(fitted.predict(rows), "predicted"), values(shuffled, "shuffled_rmse", "feature")
+
+    for small, large in zip(results(2, 50_000), results(64, 100), strict=True):
+        assert_close(small, large)
+
+
 def test_an_added_tree_moves_by_the_learning_rate_times_the_residual(spark):
     corners = [(0, 0), (0, 1), (1, 0), (1, 1)]
     lines = [{"nav": float(a), "inflow": float(b), "outflow": 4.0 * a + b} for a, b in corners]
