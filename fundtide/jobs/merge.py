@@ -5,10 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundtide.functions.months import month_label
+from fundtide.operators.fingerprints import table_fingerprint
 from fundtide.plans.panel import latest_filings
 from fundtide.schema import REPORT_KEY, REPORT_NUMBERS
-from fundtide.sources.scratch import materialize
+from fundtide.sources.scratch import materialize, scratch_scope
 from fundtide.sources.upsert_table import UpsertTable
 
 
@@ -20,11 +20,22 @@ class ReportTable:
     path: str
 
     def merge(self, panel: DataFrame, publication: str) -> None:
-        """Insert or overwrite the panel's latest filings, nulls included. Only their months are rewritten.
+        """Insert or overwrite the panel's latest filings, nulls included. Only their dates are rewritten.
 
-        ``publication`` names this set of lines. Repeating the latest merge, after a stop or not, is safe.
+        ``publication`` names this set of lines. Repeating the latest merge, after a stop or not, is safe. Other
+        lines under the same name are merged like any new publication.
         """
+        with scratch_scope(self.spark):
+            filings = latest_filings(panel).select(*REPORT_KEY, *REPORT_NUMBERS).fillna({"subclass_id": ""})
+            filings = materialize(filings, "filings")
+            self._upsert(filings, f"{publication} {table_fingerprint(filings)}")
 
+    def read(self) -> DataFrame:
+        """The reports, each with the ``action`` of the latest merge: inserted, updated, unchanged or kept."""
+        action = F.when(F.col("publication") == self._table.last_change(), F.col("action")).otherwise("kept")
+        return self._table.read().select(*REPORT_KEY, *REPORT_NUMBERS, action.alias("action"))
+
+    def _upsert(self, filings: DataFrame, publication: str) -> None:
         def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
             old, new = F.col("old"), F.col("new")
             action = F.when(old.isNull(), "inserted").when(old.eqNullSafe(new), "unchanged").otherwise("updated")
@@ -39,15 +50,9 @@ class ReportTable:
                 )
             )
 
-        filings = latest_filings(panel).select(*REPORT_KEY, *REPORT_NUMBERS).fillna({"subclass_id": ""})
         marked = filings.withColumns({"publication": F.lit(publication), "action": F.lit("inserted")})
-        self._table.upsert(materialize(marked, "filings"), combine, change=publication)
-
-    def read(self) -> DataFrame:
-        """The reports, each with the ``action`` of the latest merge: inserted, updated, unchanged or kept."""
-        action = F.when(F.col("publication") == self._table.last_change(), F.col("action")).otherwise("kept")
-        return self._table.read().select(*REPORT_KEY, *REPORT_NUMBERS, action.alias("action"))
+        self._table.upsert(marked, combine, change=publication)
 
     @property
     def _table(self) -> UpsertTable:
-        return UpsertTable(self.spark, self.path, month_label(F.col("report_date")))
+        return UpsertTable(self.spark, self.path, F.col("report_date"))

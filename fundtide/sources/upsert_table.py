@@ -3,7 +3,10 @@
 Plain Parquet has no ``MERGE``, and overwriting the partitions that a job is reading loses rows if it
 stops half-way. So an update writes the partitions that it touches into a new folder, and then publishes
 a small manifest that says where every partition lies. Until then readers see the old table. There may
-be one writer at a time. Nothing is deleted here; see :meth:`UpsertTable.superseded_folders`.
+be one writer at a time.
+
+A running job removes its own copies once neither the current version nor the one before uses them. What
+earlier runs wrote is never deleted; :meth:`UpsertTable.superseded_folders` lists it.
 """
 
 import json
@@ -20,13 +23,10 @@ from fundtide.sources.tables import small_table
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-# Part of the layout of stored tables: existing ones would have to be rebuilt if it changed.
-_HASH_BUCKETS = 8
-
+DEFAULT_BUCKETS = 64
 
-def hash_bucket(key: str) -> Column:
-    """A partition for tables whose rows are updated by key rather than by date."""
-    return F.pmod(F.xxhash64(key), F.lit(_HASH_BUCKETS))
+# By table, the updates that this process has published and not yet removed, oldest first.
+_own_updates: dict[str, list["_Update"]] = {}
 
 
 def replacing(*keys: str) -> Combine:
@@ -40,15 +40,34 @@ class _Manifest:
     change: str | None = None
     schema: str | None = None
     folders: dict[str, str] = field(default_factory=dict)
+    # Tables whose manifest does not say have eight.
+    buckets: int | None = 8
+
+
+@dataclass
+class _Update:
+    """What is left of one update: its manifest, and the partitions in its data folder."""
+
+    manifest: str
+    folder: str
+    partitions: set[str]
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """``partition`` computes a row's partition: one of a few plain words or numbers, such as months."""
+    """``partition`` computes a row's partition: a plain word, number or date, of which there are thousands at most."""
 
     spark: SparkSession
     path: str
     partition: Column
+    buckets: int | None = None
+
+    @classmethod
+    def by_hash(cls, spark: SparkSession, path: str, key: str, buckets: int = DEFAULT_BUCKETS) -> "UpsertTable":
+        """A table whose rows are updated by key. One that exists keeps the number of buckets it was made with."""
+        stored = cls(spark, path, F.col(key))._manifest()
+        buckets = stored.buckets if stored.version else buckets
+        return cls(spark, path, F.pmod(F.xxhash64(key), F.lit(buckets)), buckets)
 
     def exists(self) -> bool:
         """Whether any update has been published."""
@@ -65,7 +84,7 @@ class UpsertTable:
             raise FileNotFoundError(f"There is no table at {self.path}")
         schema = manifest.schema or _nullable_ddl(like.schema)
         paths = [
-            files.child(self.path, "data", folder, f"part={partition}")
+            self._data(folder, partition)
             for partition, folder in manifest.folders.items()
             if partitions is None or partition in partitions
         ]
@@ -79,7 +98,7 @@ class UpsertTable:
         """Make ``rows`` the whole content of some partitions or all, and publish that as ``change``."""
         before = self._manifest()
         folder = uuid.uuid4().hex
-        target = files.child(self.path, "data", folder)
+        target = self._data(folder)
         # Unlike a repartition, a rebalance splits a large partition over many tasks.
         placed = rows.withColumn("part", self.partition.cast("string")).hint("rebalance", "part")
         placed.write.parquet(target, partitionBy="part")
@@ -89,9 +108,10 @@ class UpsertTable:
         kept = {partition: place for partition, place in before.folders.items() if partition not in replaced}
         if strays := written.keys() & kept.keys():
             raise ValueError(f"Rows fall into partitions that are not being replaced: {sorted(strays)}")
-        after = _Manifest(before.version + 1, change, _nullable_ddl(rows.schema), kept | written)
+        after = _Manifest(before.version + 1, change, _nullable_ddl(rows.schema), kept | written, self.buckets)
         name = files.child(self.path, "manifests", f"{after.version:012d}.json")
         files.publish_text(self.spark, name, json.dumps(asdict(after)))
+        self._retire(_Update(name, folder, set(written)), {*before.folders.items(), *after.folders.items()})
 
     def upsert(self, incoming: DataFrame, combine: Combine, change: str) -> None:
         """Rewrite the partitions that ``incoming`` touches as ``combine(stored, incoming)``.
@@ -104,10 +124,30 @@ class UpsertTable:
             self.replace(touched, combine(self.read(touched, like=incoming), incoming), change)
 
     def superseded_folders(self) -> list[str]:
-        """Data folders that the current table does not use. They may be removed while no job is running."""
-        data = files.child(self.path, "data")
-        in_use = set(self._manifest().folders.values())
-        return [files.child(data, name) for name in files.list_names(self.spark, data) if name not in in_use]
+        """Copies of partitions that the current table does not use. They may be removed while no job is running."""
+        in_use = self._manifest().folders
+        return [
+            self._data(folder, partition)
+            for folder in files.list_names(self.spark, files.child(self.path, "data"))
+            for partition in (name.removeprefix("part=") for name in files.list_names(self.spark, self._data(folder)))
+            if in_use.get(partition) != folder
+        ]
+
+    def _retire(self, latest: _Update, in_use: set[tuple[str, str]]) -> None:
+        updates = _own_updates.setdefault(self.path, [])
+        for update in updates[:-1]:
+            unused = {partition for partition in update.partitions if (partition, update.folder) not in in_use}
+            update.partitions -= unused
+            paths = [self._data(update.folder, partition) for partition in unused]
+            if not update.partitions:
+                paths = [update.manifest, self._data(update.folder)]
+                updates.remove(update)
+            for path in paths:
+                files.remove(self.spark, path)
+        updates.append(latest)
+
+    def _data(self, folder: str, partition: str | None = None) -> str:
+        return files.child(self.path, "data", folder, *([] if partition is None else [f"part={partition}"]))
 
     def _manifest(self) -> _Manifest:
         folder = files.child(self.path, "manifests")

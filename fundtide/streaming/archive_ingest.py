@@ -7,7 +7,7 @@ from fundtide.sources import files
 from fundtide.sources.archives import REPORT_LAYOUT, Archives
 from fundtide.sources.scratch import materialize
 from fundtide.sources.tables import write_table
-from fundtide.sources.upsert_table import UpsertTable, hash_bucket, replacing
+from fundtide.sources.upsert_table import UpsertTable, replacing
 from fundtide.streaming.runner import StreamJob
 
 
@@ -19,7 +19,7 @@ class ArchiveIngest(StreamJob):
     """
 
     def apply(self, batch: DataFrame, change: str) -> None:
-        index = self.table("files", hash_bucket("member_name"))
+        index = self.keyed_table("files", "member_name")
         if index.last_change() == change:
             return
         archives = Archives.check(batch)
@@ -27,7 +27,8 @@ class ArchiveIngest(StreamJob):
 
         offered = archives.report_members().withColumn("batch", F.lit(change))
         copy = F.struct("landed_at", "archive_id")
-        held = index.read(like=offered).select("member_name", copy.alias("held"), F.col("batch").alias("held_in"))
+        held = index.read(index.partitions_of(offered), like=offered)
+        held = held.select("member_name", copy.alias("held"), F.col("batch").alias("held_in"))
         newer = offered.join(held, "member_name", "left").where(F.isnull("held") | (copy > F.col("held")))
         accepted = materialize(newer, "accepted")
 

@@ -10,7 +10,7 @@ from fundtide.plans.panel import identify_lines, net_flow, type_lines
 from fundtide.plans.registry import Registry
 from fundtide.plans.universe import by_class
 from fundtide.sources.scratch import materialize
-from fundtide.sources.upsert_table import UpsertTable
+from fundtide.sources.upsert_table import UpsertTable, replacing
 from fundtide.streaming.runner import StreamJob
 
 _FLOWS = ("inflow", "outflow", "net_flow")
@@ -23,7 +23,7 @@ class DailyEquityFlows(StreamJob):
     registry: Registry
 
     def apply(self, batch: DataFrame, change: str) -> None:
-        fund_days, totals = self._monthly("fund_days"), self._monthly("totals")
+        fund_days, totals = self.table("fund_days", F.col("report_date")), self._totals
         if totals.last_change() == change:
             return
         panel = type_lines(by_class(identify_lines(batch), self.registry))
@@ -31,15 +31,16 @@ class DailyEquityFlows(StreamJob):
         incoming = materialize(_per_fund_day(lines), "fund-days")
         fund_days.upsert(incoming, lambda stored, new: _per_fund_day(stored.unionByName(new)), change)
 
-        months = totals.partitions_of(incoming)
         measures = (*_sums("line_count"), F.count("*").alias("fund_count"), *_sums(*_FLOWS))
-        totals.replace(months, fund_days.read(months).groupBy("report_date").agg(*measures), change)
+        days = fund_days.read(fund_days.partitions_of(incoming)).groupBy("report_date").agg(*measures)
+        totals.upsert(materialize(days, "days"), replacing("report_date"), change)
 
     def read(self) -> DataFrame:
-        return self._monthly("totals").read()
+        return self._totals.read()
 
-    def _monthly(self, name: str) -> UpsertTable:
-        return self.table(name, month_label(F.col("report_date")))
+    @property
+    def _totals(self) -> UpsertTable:
+        return self.table("totals", month_label(F.col("report_date")))
 
 
 def _per_fund_day(rows: DataFrame) -> DataFrame:

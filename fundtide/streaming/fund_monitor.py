@@ -7,7 +7,7 @@ from fundtide.operators.series import Series
 from fundtide.plans.features import LOOKBACK_ROWS, drawdowns, returns_and_volatility
 from fundtide.plans.panel import build_panel, fund_order
 from fundtide.sources.scratch import materialize
-from fundtide.sources.upsert_table import UpsertTable, hash_bucket
+from fundtide.sources.upsert_table import UpsertTable
 from fundtide.streaming.runner import StreamJob
 
 _LINE = ("fund_id", "line_id", "report_date", "nav")
@@ -43,7 +43,7 @@ class FundMonitor(StreamJob):
         return self._by_fund("current").read().select(*_LINE, *_MEASURES, age_days.alias("age_days"), "row_count")
 
     def _by_fund(self, name: str) -> UpsertTable:
-        return self.table(name, hash_bucket("fund_id"))
+        return self.keyed_table(name, "fund_id")
 
 
 def _tail(lines: DataFrame) -> DataFrame:

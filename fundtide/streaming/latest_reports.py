@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundtide.functions.months import month_label
 from fundtide.operators.picking import last_per_key
 from fundtide.plans.panel import build_panel
 from fundtide.schema import REPORT_KEY, REPORT_NUMBERS
@@ -13,7 +12,10 @@ from fundtide.streaming.runner import StreamJob
 
 
 class LatestReports(StreamJob):
-    """Keeps, per fund, subclass and date, the line with the highest id and the number of ``filings``."""
+    """Keeps, per fund, subclass and date, the line with the highest id and the number of ``filings``.
+
+    The table is partitioned by date, so a batch rewrites only the dates that it reports on.
+    """
 
     def apply(self, batch: DataFrame, change: str) -> None:
         lines = build_panel(batch).select(*REPORT_KEY, "line_id", *REPORT_NUMBERS, F.lit(1).alias("filings"))
@@ -24,7 +26,7 @@ class LatestReports(StreamJob):
 
     @property
     def _reports(self) -> UpsertTable:
-        return self.table("reports", month_label(F.col("report_date")))
+        return self.table("reports", F.col("report_date"))
 
 
 def _latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:

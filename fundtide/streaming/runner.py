@@ -7,7 +7,8 @@ remember the last batch they took and so ignore one that is delivered again.
 
 import math
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +17,20 @@ from pyspark.sql.streaming import StreamingQuery
 from fundtide.sources import files
 from fundtide.sources.scratch import scratch_path, scratch_scope
 from fundtide.sources.tables import small_table
-from fundtide.sources.upsert_table import UpsertTable
+from fundtide.sources.upsert_table import DEFAULT_BUCKETS, UpsertTable
 
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
-    """A job whose tables and stream checkpoint lie together below ``path``."""
+    """A job whose tables and stream checkpoint lie together below ``path``.
+
+    A batch rewrites the ``buckets`` that hold its keys, so a large job should start with many. The number is
+    stored with each table and cannot change afterwards.
+    """
 
     spark: SparkSession
     path: str
+    buckets: int = field(default=DEFAULT_BUCKETS, kw_only=True)
 
     @abstractmethod
     def apply(self, batch: DataFrame, change: str) -> None:
@@ -55,12 +61,23 @@ class StreamJob(ABC):
         """One of the job's stored tables."""
         return UpsertTable(self.spark, files.child(self.path, "tables", name), partition)
 
+    def keyed_table(self, name: str, key: str) -> UpsertTable:
+        """One of the job's stored tables, in buckets of a key."""
+        return UpsertTable.by_hash(self.spark, files.child(self.path, "tables", name), key, self.buckets)
+
 
 def replay(table: DataFrame, key: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about that many batches, for a backfill. A hash of ``key`` deals the rows."""
+    """A stored table as a stream of about that many batches, for a backfill.
+
+    The rows are dealt into ranges of ``key``, a whole number that is never null. If it follows their arrival,
+    a batch keeps to a few months, and little is rewritten by the next.
+    """
     spark, folder = table.sparkSession, scratch_path(table.sparkSession, "replay")
-    dealt = table.withColumn("delivery", F.pmod(F.xxhash64(key), F.lit(batches)))
-    dealt.write.parquet(folder, partitionBy="delivery")
-    file_count = len(spark.read.schema(dealt.schema).parquet(folder).inputFiles())
-    reader = spark.readStream.schema(dealt.schema).option("maxFilesPerTrigger", max(1, math.ceil(file_count / batches)))
-    return reader.parquet(folder).drop("delivery")
+    cuts = table.approxQuantile(key, [number / batches for number in range(1, batches)], 0.01)
+    # A stream takes files in the order in which they were written.
+    for low, high in pairwise([None, *map(int, cuts), None]):
+        rows = table if low is None else table.where(F.col(key) > low)
+        (rows if high is None else rows.where(F.col(key) <= high)).write.parquet(folder, mode="append")
+    file_count = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(file_count / batches))
+    return reader.parquet(folder)

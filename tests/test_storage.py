@@ -120,6 +120,25 @@ def test_a_publication_overwrites_with_nulls_and_deletes_nothing(spark, tmp_path
         ]
 
 
+def test_new_lines_under_the_last_name_are_merged(spark, tmp_path):
+    table = ReportTable(spark, str(tmp_path))
+    table.merge(building.panel(spark, [{"nav": 1.0}]), "archives")
+    table.merge(building.panel(spark, [{"nav": 2.0}, {"nav": 3.0}]), "archives")
+    assert tuples(table.read().select("nav", "action")) == [(2.0, "updated"), (3.0, "inserted")]
+
+
+def test_a_table_keeps_its_buckets_and_does_not_grow_with_its_updates(spark, tmp_path):
+    UpsertTable.by_hash(spark, str(tmp_path), "id", buckets=3).upsert(spark.range(30), replacing("id"), "all")
+    table, sizes = UpsertTable.by_hash(spark, str(tmp_path), "id", buckets=50), []
+    for number in range(6):
+        earlier = table.read()
+        table.upsert(spark.range(1), replacing("id"), f"update {number}")
+        assert earlier.count() == table.read().count() == 30
+        sizes.append(len(list(tmp_path.rglob("*"))))
+    assert table.buckets == 3 and len(set(sizes[1:])) == 1
+    assert len(table.superseded_folders()) == 1
+
+
 def test_a_scratch_scope_removes_only_what_was_made_inside(spark):
     def place(rows) -> Path:
         return Path(urlparse(rows.inputFiles()[0]).path)

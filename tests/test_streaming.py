@@ -103,3 +103,13 @@ def test_a_replay_comes_in_several_batches(spark, tmp_path):
 def test_a_stream_without_any_batch_gives_an_empty_table(spark, tmp_path):
     found = LatestReports(spark, str(tmp_path)).catch_up(replay(building.raw_reports(spark, []), "line_id"))
     assert found.count() == 0 and "filings" in found.columns
+
+
+@pytest.mark.parametrize("kind", [LatestReports, FundMonitor])
+def test_a_batch_of_one_line_leaves_the_files_of_other_dates_and_buckets(spark, tmp_path, kind):
+    lines = [{"cnpj_fundo_classe": str(number), "dt_comptc": str(building.day(number))} for number in range(20)]
+    job = kind(spark, str(tmp_path))
+    job.apply(building.raw_reports(spark, lines), "first")
+    before = set(job.read().inputFiles())
+    job.apply(building.raw_reports(spark, [{**lines[7], "line_id": 99}]), "second")
+    assert len(before) > 12 and len(before - set(job.read().inputFiles())) == 1
