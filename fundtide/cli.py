@@ -7,16 +7,17 @@ from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundtide.jobs.audit import export_raw_layout, write_audit_guide
 from fundtide.jobs.folder import StudyFolder
 from fundtide.jobs.merge import ReportTable
 from fundtide.jobs.model import score_latest, train_model
-from fundtide.jobs.prepare import prepare, prepare_archives, prepare_unpacked, type_with_quarantine
+from fundtide.jobs.prepare import prepare, prepare_archives, prepare_folders, type_with_quarantine
 from fundtide.jobs.refresh import RefreshedDataset
 from fundtide.jobs.report import write_charts
 from fundtide.jobs.study import run_study
-from fundtide.jobs.unpack import unpack
+from fundtide.jobs.unpack import land_downloads, unpack
 from fundtide.modeling.boosting import BoostingParams
 from fundtide.plans.labels import HORIZON, VARIANTS, FlowLabel
 from fundtide.plans.panel import build_panel
@@ -24,9 +25,11 @@ from fundtide.plans.registry import Registry
 from fundtide.plans.sampling import AuditDraw
 from fundtide.queries import catalog, inputs
 from fundtide.schema import REPORT_FIELDS, schema_of
-from fundtide.sources.archives import ARCHIVE_SCHEMA, read_report_archives, scan_zip_folder
+from fundtide.sources.archives import ARCHIVE_SCHEMA, read_report_archives
 from fundtide.sources.csv_files import read_csv, write_csv
+from fundtide.sources.downloads import scan_zip_folder
 from fundtide.sources.monthly_table import write_months
+from fundtide.sources.upsert_table import DEFAULT_BUCKETS
 from fundtide.streaming.archive_ingest import ArchiveIngest
 from fundtide.streaming.equity_flows import DailyEquityFlows
 from fundtide.streaming.fund_monitor import FundMonitor
@@ -47,7 +50,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fundtide").setLevel(logging.INFO)
-    result = arguments.command(SparkSession.builder.appName("fundtide").getOrCreate(), arguments)
+    spark = SparkSession.builder.appName("fundtide").config("spark.ui.enabled", "false").getOrCreate()
+    result = arguments.command(spark, arguments)
     if result is not None:
         result.show(truncate=32)
 
@@ -57,6 +61,11 @@ def _unpack(spark: SparkSession, args: Arguments) -> DataFrame:
     return unpack(*_downloads(spark, args), StudyFolder(spark, args.study).raw, args.as_of, args.months)
 
 
+def _land(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Unpack a download folder into the study's raw folders, and tell what became of every download."""
+    return land_downloads(args.downloads, StudyFolder(spark, args.study).raw, args.as_of, args.months)
+
+
 def _panel(spark: SparkSession, args: Arguments) -> None:
     """Store the typed reports by file month, and the unusable lines in a quarantine table."""
     study = StudyFolder(spark, args.study)
@@ -71,7 +80,7 @@ def _prepare(spark: SparkSession, args: Arguments) -> DataFrame:
         return prepare(inputs.raw_reports(spark, args.data), Registry.read(spark, args.data), study, label)
     if args.archives or args.zips:
         return prepare_archives(*_downloads(spark, args), study, label)
-    return prepare_unpacked(study, label)
+    return prepare_folders(*(args.folders or (study.raw.reports, study.raw.registry)), study, label)
 
 
 def _model(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -128,9 +137,13 @@ def _merge(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Bring a stored dataset up to date, recomputing only the funds that changed."""
+    """Add one new report file to a stored dataset, or without --file build it anew."""
     stored = RefreshedDataset(spark, args.table)
-    stored.refresh(inputs.raw_reports(spark, args.data), Registry.read(spark, args.data), args.name)
+    reports, registry = inputs.raw_reports(spark, args.data), Registry.read(spark, args.data)
+    if args.file:
+        stored.append(reports.where(F.col("source_file") == args.file), registry, args.name)
+    else:
+        stored.rebuild(reports, registry, args.name)
     return stored.read().groupBy("added_by").count()
 
 
@@ -139,7 +152,7 @@ def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.job == "flows" and not args.registry:
         raise SystemExit("The flows job needs --registry")
     registry = [Registry.read(spark, args.registry)] if args.job == "flows" else []
-    job = _STREAMS[args.job](spark, args.table, *registry)
+    job = _STREAMS[args.job](spark, args.table, *registry, buckets=args.buckets)
     schema = ARCHIVE_SCHEMA if args.job == "archives" else schema_of(["line_id", *REPORT_FIELDS])
     arrivals = spark.readStream.schema(schema).parquet(args.inbox)
     if args.every is None:
@@ -187,7 +200,12 @@ def _parser() -> Parser:
     add(_audit, _study_option, _audit_options)
     add(_export, _study_option)
     add(_study, _study_option, _download_options, _period_options, _label_options, _boosting_options, _audit_options)
-    add(_refresh, _data_option, _table_option, _name_option)
+
+    land = add(_land, _study_option, _period_options)
+    land.add_argument("--downloads", required=True, help="folder with the subfolders report and registry")
+
+    refresh = add(_refresh, _data_option, _table_option, _name_option)
+    refresh.add_argument("--file", help="the source_file whose lines are new")
 
     merge = add(_merge, _data_option, _table_option, _name_option)
     merge.add_argument("--source", choices=("archives", "reports"), default="archives", help="which table to merge")
@@ -196,6 +214,7 @@ def _parser() -> Parser:
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--inbox", required=True, help="folder in which archive rows or report lines arrive")
     stream.add_argument("--registry", help="folder with the registry tables")
+    stream.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="of new tables (default: %(default)s)")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
     query = add(_query, _data_option)
@@ -228,6 +247,7 @@ def _download_options(parser: Parser) -> None:
 def _any_source_options(parser: Parser) -> None:
     sources = parser.add_mutually_exclusive_group()
     sources.add_argument("--data", help="folder with the report and registry tables")
+    sources.add_argument("--folders", nargs=2, metavar=("REPORTS", "REGISTRY"), help="two folders of CSV files")
     _add_download_sources(sources)
 
 

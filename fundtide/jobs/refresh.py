@@ -1,70 +1,156 @@
-"""A stored dataset that is kept up to date without being rebuilt.
+"""A stored dataset that takes in new report lines without being rebuilt.
 
-One new line, late or not, can change every row of its fund, because z-scores use the whole history, and no
-row of any other fund. So the fund is the unit of work. A fingerprint of each fund's equity lines is stored
-beside the dataset, and a refresh recomputes the funds whose fingerprint differs. That covers new files,
-corrected files and changes to the registry alike.
+A new line changes the features of its fund's later rows, the labels of the 21 rows before it, and every
+z-score of the fund. So the rows are stored by month, labelled or not and without their z-scores, beside a
+summary of each fund and month. From the summaries a refresh tells, for each fund with new lines, which
+months to recompute and which to read as their context. Z-scores are applied when the dataset is read.
 """
 
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundtide.operators.fingerprints import fingerprint
+from fundtide.functions.months import month_label
 from fundtide.operators.joins import lookup
+from fundtide.operators.moments import Moments
 from fundtide.plans.dataset import label_panel, labelled_rows
+from fundtide.plans.features import LOOKBACK_ROWS
+from fundtide.plans.labels import FORWARD
 from fundtide.plans.registry import Registry
-from fundtide.plans.universe import equity_panel
-from fundtide.schema import PANEL_COLUMNS, line_key
+from fundtide.plans.universe import RULES, Selection, select_panel
+from fundtide.schema import DATASET_COLUMNS, LABEL, line_key
 from fundtide.sources import files
-from fundtide.sources.scratch import materialize
-from fundtide.sources.upsert_table import UpsertTable, hash_bucket
+from fundtide.sources.scratch import materialize, scratch_scope
+from fundtide.sources.upsert_table import UpsertTable
+
+_ZSCORE = "zscore_ret_21d"
+_STORED = (*(name for name in DATASET_COLUMNS if name != _ZSCORE), "added_by")
+_FUND_MONTH = ["fund_id", "month"]
 
 
 @dataclass(frozen=True)
 class RefreshedDataset:
-    """The prepared dataset with the forward label, stored below ``path``."""
+    """The prepared dataset with the forward label, stored below ``path``.
+
+    Rows that enter it are marked as added by a ``delivery``. Repeating a step, after a stop or not, is safe.
+    """
 
     spark: SparkSession
     path: str
 
-    def refresh(self, reports: DataFrame, registry: Registry | None, delivery: str) -> None:
-        """Make the stored dataset that of ``reports``, which are all raw lines so far. It may be empty.
-
-        Rows that were not stored before are marked as added by ``delivery``. Repeating a refresh, after a
-        stop or not, is safe.
-        """
-        dataset, funds = self._table("dataset"), self._table("funds")
-        row_id = list(line_key(reports.columns))
-        panel = materialize(equity_panel(reports, registry, allow_empty=True), "panel")
-        digest = fingerprint([*row_id, *PANEL_COLUMNS]).alias("fingerprint")
-        fingerprints = materialize(panel.groupBy("fund_id").agg(digest), "fingerprints")
-        changed = materialize(self._changed_funds(fingerprints), "changed")
-        buckets = dataset.partitions_of(changed)
-        if not buckets and dataset.exists():
-            return
+    def rebuild(self, reports: DataFrame, registry: Registry | None, delivery: str) -> None:
+        """Start again from all raw lines, as is needed when old lines or the registry change. It may be empty."""
+        with scratch_scope(self.spark):
+            self._start_over(select_panel(reports, registry, allow_empty=True), delivery)
 
-        fresh = labelled_rows(label_panel(lookup(panel, changed, ["fund_id"], "left_semi", row_id)))
-        stored = dataset.read(buckets, like=fresh.withColumn("added_by", F.lit(delivery)))
-        fresh = fresh.join(stored.select(*row_id, "added_by"), row_id, "left").fillna({"added_by": delivery})
-        untouched = lookup(stored, changed, ["fund_id"], "left_anti", row_id)
-        change = f"{delivery} {uuid.uuid4().hex}"
-        dataset.replace(buckets, fresh.unionByName(untouched), change)
-        funds.replace(None, fingerprints, change)
+    def append(self, reports: DataFrame, registry: Registry | None, delivery: str) -> None:
+        """Take in new raw lines, however late. Lines that are stored already are passed over."""
+        with scratch_scope(self.spark):
+            selection = select_panel(reports, registry, allow_empty=True)
+            last_change = self._rows.last_change()
+            if last_change != self._months.last_change():
+                self._summarize(None, last_change)
+            # Only the best rule that any line meets counts. If the new lines meet a better one, no old line did.
+            rules = list(RULES)
+            stored_rank = rules.index(last_change.split()[0]) if last_change else len(rules)
+            if rules.index(selection.rule) < stored_rank:
+                self._start_over(selection, delivery)
+            elif rules.index(selection.rule) == stored_rank:
+                self._insert(selection, delivery)
 
     def read(self) -> DataFrame:
         """The dataset, with the delivery that each row was ``added_by``."""
-        return self._table("dataset").read()
-
-    def _changed_funds(self, fingerprints: DataFrame) -> DataFrame:
-        """The funds that are new, gone or different. After an interrupted refresh, that may be any of them."""
-        dataset, funds = self._table("dataset"), self._table("funds")
-        if dataset.last_change() != funds.last_change():
-            return fingerprints.select("fund_id").union(dataset.read().select("fund_id")).distinct()
-        both = fingerprints.unionByName(funds.read(like=fingerprints)).groupBy("fund_id", "fingerprint").count()
-        return both.where(F.col("count") == 1).select("fund_id").distinct()
-
-    def _table(self, name: str) -> UpsertTable:
-        return UpsertTable(self.spark, files.child(self.path, name), hash_bucket("fund_id"))
+        history, month = Window.partitionBy("fund_id"), Moments.named("returns")
+        centred = self._months.read().withColumn("centre", F.min(month.mean).over(history))
+        funds = centred.select("fund_id", *month.pooled(history, F.col("centre")).columns("history"))
+        rows = labelled_rows(self._rows.read())
+        row_id = line_key(rows.columns)
+        scored = lookup(rows, funds.dropDuplicates(["fund_id"]), ["fund_id"], "inner", row_id)
+        scored = scored.withColumn(_ZSCORE, Moments.named("history").zscore(F.col("ret_21d")))
+        return scored.select(*row_id, *DATASET_COLUMNS, "added_by")
+
+    def _start_over(self, selection: Selection, delivery: str) -> None:
+        rows = label_panel(selection.rows.withColumn("added_by", F.lit(None).cast("string")), columns=_STORED)
+        self._store(None, _marked(rows, delivery), _change(selection, delivery))
+
+    def _insert(self, selection: Selection, delivery: str) -> None:
+        row_id, columns = list(line_key(selection.rows.columns)), selection.rows.columns
+        present = self._rows.read(self._rows.partitions_of(selection.rows)).select(*row_id)
+        new = materialize(selection.rows.join(present, row_id, "left_anti"), "new-lines")
+        if new.isEmpty():
+            return
+
+        reach = materialize(self._reach(new), "reach")
+        loaded = reach.where("loaded").select(*_FUND_MONTH, "changes")
+        changes_in = dict(loaded.groupBy("month").agg(F.max("changes")).collect())
+        months = {month for month, changes in changes_in.items() if changes} | self._rows.partitions_of(new)
+
+        def stored(partitions: Collection[str], fund_months: DataFrame, how: str) -> DataFrame:
+            rows = self._rows.read(partitions).withColumn("month", self._rows.partition)
+            return lookup(rows, fund_months, _FUND_MONTH, how, row_id).drop("month")
+
+        # One row stands in for all that lies further back: it has the fund's first date and last share value.
+        stand_ins = reach.where(~F.col("loaded")).groupBy("fund_id").agg(
+            F.min("first_date").alias("report_date"),
+            _last_known("last_nav", F.col("month")).alias("nav"),
+            *(F.lit(0).cast(new.schema[name].dataType).alias(name) for name in row_id),
+        )
+        panel = stored(changes_in, loaded, "inner").select(*columns, "added_by", "changes")
+        for more in (new.withColumn("changes", F.lit(True)), stand_ins):
+            panel = panel.unionByName(more, allowMissingColumns=True)
+        fresh = label_panel(materialize(panel, "panel"), columns=(*_STORED, "changes")).where("changes").drop("changes")
+        untouched = stored(months, loaded.where("changes"), "left_anti")
+        self._store(months, _marked(fresh, delivery).unionByName(untouched), _change(selection, delivery))
+
+    def _reach(self, new: DataFrame) -> DataFrame:
+        """The summaries of the funds with new lines, with whether the month ``changes`` and must be ``loaded``."""
+        later = Window.partitionBy("fund_id").orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)
+
+        def later_rows(counted: Column) -> Column:
+            return F.coalesce(F.sum(F.when(counted, F.col("row_count"))).over(later), F.lit(0))
+
+        touched = new.groupBy("fund_id").agg(F.min(self._rows.partition).alias("first_month"))
+        return (
+            self._months.read()
+            .join(touched, "fund_id")
+            .withColumn("changes", later_rows(F.col("month") < F.col("first_month")) < FORWARD.ahead)
+            .withColumn("loaded", later_rows(~F.col("changes")) < LOOKBACK_ROWS)
+        )
+
+    def _store(self, months: Collection[str] | None, rows: DataFrame, change: str) -> None:
+        self._rows.replace(months, rows, change)
+        self._summarize(months, change)
+
+    def _summarize(self, months: Collection[str] | None, change: str) -> None:
+        rows = self._rows.read(months)
+        summaries = rows.groupBy("fund_id", self._rows.partition.alias("month")).agg(
+            F.count("*").alias("row_count"),
+            F.min("report_date").alias("first_date"),
+            _last_known("nav", F.struct("report_date", *line_key(rows.columns))).alias("last_nav"),
+            *Moments.of(F.col("ret_21d")).columns("returns"),
+        )
+        self._months.replace(months, summaries, change)
+
+    @property
+    def _rows(self) -> UpsertTable:
+        return UpsertTable(self.spark, files.child(self.path, "rows"), month_label(F.col("report_date")))
+
+    @property
+    def _months(self) -> UpsertTable:
+        return UpsertTable(self.spark, files.child(self.path, "months"), F.col("month"))
+
+
+def _change(selection: Selection, delivery: str) -> str:
+    """The name of an update. It starts with the rule, which the next update must know."""
+    return f"{selection.rule} {delivery} {uuid.uuid4().hex}"
+
+
+def _marked(rows: DataFrame, delivery: str) -> DataFrame:
+    return rows.withColumn("added_by", F.when(F.isnotnull(LABEL), F.coalesce("added_by", F.lit(delivery))))
+
+
+def _last_known(column: str, order: Column) -> Column:
+    return F.max_by(column, F.when(F.isnotnull(column), order))

@@ -1,6 +1,8 @@
 """Selecting equity funds, the preparation job and the dataset refresh."""
 
 import csv
+import json
+import random
 from pathlib import Path
 
 import pytest
@@ -14,6 +16,7 @@ from fundtide.plans.dataset import build_dataset
 from fundtide.plans.panel import build_panel, identify_lines
 from fundtide.plans.registry import Registry
 from fundtide.plans.universe import select_equity
+from fundtide.sources.csv_files import write_csv
 from fundtide.sources.tables import small_table
 from fundtide.sources.upsert_table import UpsertTable
 from tests import building
@@ -98,16 +101,17 @@ def test_the_stored_dataset_is_ordered_described_and_replaced(spark, reports, tm
 
 def test_a_refresh_equals_a_rebuild_and_rewrites_only_what_changed(spark, reports, tmp_path):
     stored = RefreshedDataset(spark, str(tmp_path))
-    stored.refresh(reports, None, "first")
+    stored.rebuild(reports, None, "first")
     first_ids, first_files = {row.line_id for row in stored.read().collect()}, set(stored.read().inputFiles())
 
     constant = {"fund_id": "constant", "fund_type": "Ações", "nav": 0.2, "net_assets": 1.0, "outflow": 0.0}
     late_without_flow = building.as_raw({**constant, "line_id": 9000, "report_date": building.day(60)})
     newest = building.as_raw({**constant, "line_id": 9001, "report_date": building.day(300), "inflow": 1.0})
-    grown = reports.union(building.raw_reports(spark, [late_without_flow, newest]))
-    stored.refresh(grown, None, "second")
+    new = building.raw_reports(spark, [late_without_flow, newest])
+    grown = reports.union(new)
+    stored.append(new, None, "second")
     second_files = set(stored.read().inputFiles())
-    stored.refresh(grown, None, "second")
+    stored.append(new, None, "second")
 
     assert_same_table(stored.read().drop("added_by"), build_dataset(grown, None))
     added_by = dict(stored.read().select("line_id", "added_by").collect())
@@ -118,13 +122,57 @@ def test_a_refresh_equals_a_rebuild_and_rewrites_only_what_changed(spark, report
 
 def test_a_refresh_recovers_from_a_stop_and_follows_a_change_of_rule(spark, reports, tmp_path, monkeypatch):
     stored = RefreshedDataset(spark, str(tmp_path))
-    stored.refresh(reports.limit(0), None, "nothing")
+    stored.append(reports.limit(0), None, "nothing")
     assert stored.read().count() == 0
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(UpsertTable, "replace", building.stopping_before("funds"))
-        stored.refresh(reports, None, "by type")
+        patch.setattr(UpsertTable, "replace", building.stopping_before("months"))
+        stored.append(reports, None, "by type")
+    stored.append(reports, None, "by type")
+    assert_same_table(stored.read().drop("added_by"), build_dataset(reports, None))
 
     registry = building.registry(spark, [(5, 1, "constant", "Ações")])
-    stored.refresh(reports, registry, "by class")
+    stored.append(reports, registry, "by class")
+    stored.append(reports.where(F.col("cnpj_fundo_classe") == "crowded"), registry, "by type only")
     assert_same_table(stored.read().drop("added_by"), build_dataset(reports, registry))
+
+
+def test_a_refresh_leaves_the_months_beyond_the_reach_of_the_windows(spark, tmp_path, as_if_huge):
+    draw = random.Random(3)
+
+    def line(fund_id: str, number: int) -> dict:
+        # One fund's last share value lies far behind all the rows that the refresh reads.
+        nav = None if fund_id == "silent" and 9 < number < 385 else draw.uniform(90, 110)
+        flows = {"net_assets": 1000.0, "inflow": draw.randrange(9) / 4, "outflow": 1.0}
+        return {"fund_id": fund_id, "fund_type": "Ações", "report_date": building.day(number), "nav": nav, **flows}
+
+    lines = [line(fund_id, number) for number in range(396) for fund_id in ("daily", "silent")]
+    lines += [line("daily", 340), *(line("newcomer", number) for number in range(365, 396))]
+    reports = building.raw_reports(spark, (building.as_raw({**row, "line_id": n}) for n, row in enumerate(lines)))
+    stored = RefreshedDataset(spark, str(tmp_path))
+    stored.rebuild(reports.where("line_id < 730"), None, "2025")
+    before = set(tmp_path.glob("rows/data/*/part=*"))
+    stored.append(reports.where("line_id >= 730"), None, "January")
+
+    rewritten = {path.name for path in set(tmp_path.glob("rows/data/*/part=*")) - before}
+    assert len(before) == 12 and rewritten == {"part=202511", "part=202512", "part=202601"}
+    assert_same_table(stored.read().drop("added_by"), build_dataset(reports, None))
+
+
+def test_a_data_folder_without_a_current_table_falls_back_to_the_legacy_registry(spark, reports, tmp_path):
+    small_table(spark, [(1,)], "id_registro_fundo long").write.parquet(f"{tmp_path}/registry_funds.parquet")
+    with pytest.raises(InputError, match="registry_classes and registry_subclasses nor legacy_registry"):
+        Registry.read(spark, str(tmp_path))
+
+    small_table(spark, [], "cnpj_fundo string").write.parquet(f"{tmp_path}/legacy_registry.parquet")
+    study = StudyFolder(spark, f"{tmp_path}/study")
+    assert_same_table(prepare(reports, Registry.read(spark, str(tmp_path)), study), build_dataset(reports, None))
+    assert json.loads(Path(study.dataset_source).read_text()) == {"registry_source": "cad_fi", "matched_by": "type"}
+
+
+def test_a_dataset_that_was_replaced_as_csv_is_read_from_there(spark, reports, tmp_path):
+    study = StudyFolder(spark, str(tmp_path))
+    prepare(reports, None, study)
+    assert all("dataset.parquet" in path for path in study.read_dataset().inputFiles())
+    write_csv(study.read_dataset().where("fund_id = 'short'"), study.dataset)
+    assert tuples(study.read_dataset().select("fund_id").distinct()) == [("short",)]

@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -9,6 +10,7 @@ from fundtide.cli import main
 from fundtide.jobs import study as study_job
 from fundtide.jobs.folder import StudyFolder
 from fundtide.schema import REPORT_FIELDS
+from fundtide.sources.scratch import application_folder
 from tests import building, by_hand
 
 
@@ -55,6 +57,35 @@ def test_a_stopped_study_goes_on_from_the_first_unfinished_stage(spark, command,
     assert changed == {"audit": 9}
 
 
+def test_each_stage_runs_alone_and_frees_its_scratch_tables(spark, command, tmp_path):
+    root, scratch = tmp_path / "study", Path(urlparse(application_folder(spark)).path)
+    main(["unpack", *command[1:8]])
+    tables = set(scratch.iterdir())
+    stages = {
+        "prepare": ([], "dataset/*.csv"),
+        "model": (["--trees", "2", "--depth", "2"], "metrics.json"),
+        "report": ([], "charts/top_features/*.parquet"),
+        "audit": ([], "audit_guide/*.csv"),
+    }
+    for stage, (options, output) in stages.items():
+        assert not list(root.glob(output))
+        main([stage, "--study", str(root), *options])
+        assert list(root.glob(output)) and set(scratch.iterdir()) == tables, stage
+
+    flat, other = tmp_path / "flat", StudyFolder(spark, str(tmp_path / "other"))
+    flat.mkdir()
+    (flat / "cad_fi.csv").touch()
+    main(["prepare", "--study", str(tmp_path / "other"), "--folders", str(root / "raw/reports"), str(flat)])
+    assert other.read_dataset().count() == StudyFolder(spark, str(root)).read_dataset().count() > 1000
+
+
+def test_landing_a_download_folder_names_an_empty_download(spark, command, tmp_path, capsys):
+    (tmp_path / "report").mkdir()
+    (tmp_path / "report" / "inf_diario_fi_202506.zip").touch()
+    main(["land", "--downloads", str(tmp_path), "--study", str(tmp_path / "study"), "--as-of", "2025-07-31"])
+    assert "unreadable" in capsys.readouterr().out
+
+
 def test_a_query_can_be_listed_and_stored(spark, data_dir, tmp_path, capsys):
     main(["queries"])
     assert "regression_metrics: Root mean squared" in capsys.readouterr().out
