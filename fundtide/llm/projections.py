@@ -9,6 +9,7 @@
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -17,11 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundtide.functions.parsing import computed_once
 from fundtide.llm.arrays import Ragged, smallest_reachable
 from fundtide.llm.components import connected_components
 from fundtide.llm.groups import TILE, into_tiles, with_key_totals
 from fundtide.llm.odds import MISS, most_differences
-from fundtide.llm.tasks import Columns, map_batches, map_groups, numpy_columns, with_columns
+from fundtide.llm.tasks import Columns, map_batches, map_groups, map_partitions, numpy_columns, with_columns
 from fundtide.llm.vectors import as_matrix, is_usable, unit_rows
 from fundtide.operators.joins import lookup, salted_join
 from fundtide.operators.ranking import number_rows
@@ -29,6 +31,9 @@ from fundtide.sources.scratch import materialize, materialize_scoped
 
 _KEY_BITS, _SKETCH_BITS = 64, 256
 _WINDOWS_PER_BLOCK = 64
+# A lane is one pass over one label.
+_ORDER = ("lane", "key", "sketch", "node")
+_PAIR = "node long, other long, crowded boolean"
 
 
 @dataclass(frozen=True)
@@ -71,9 +76,10 @@ class SortedProjections:
     def _components(self, vectors: DataFrame) -> DataFrame:
         usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & is_usable(F.col("embedding"))
         digest = F.struct(*(F.xxhash64(F.lit(half), "label", "embedding").alias(half) for half in ("high", "low")))
-        rows = vectors.select(
+        # Spark would copy the test into every use, until the generated code is too long to be compiled.
+        rows = vectors.select("vec_id", "label", "embedding", computed_once(usable).alias("usable")).select(
             F.col("vec_id").cast("long"),
-            F.when(usable, digest).alias("digest"),
+            F.when(F.col("usable"), digest).alias("digest"),
             F.xxhash64("label", F.size("embedding")).alias("scope"),
             "embedding",
         )
@@ -90,7 +96,7 @@ class SortedProjections:
         placed = materialize(placed.withColumn("component", F.coalesce("component", "node")), "placed")
         results = with_key_totals(placed, ["component"], "node", {"smallest_id": F.min("first_id")})
 
-        ids = rows.select("vec_id", "digest")
+        ids = materialize(rows.select("vec_id", "digest"), "ids")
         linked = salted_join(ids.dropna(subset="digest"), results, ["digest"], "inner", ["vec_id"])
         everyone = linked.unionByName(ids.where(F.isnull("digest")), allowMissingColumns=True)
         component_id = F.coalesce("smallest_id", "vec_id")
@@ -126,13 +132,20 @@ class SortedProjections:
         )
         entries = materialize(hashed, "hashes").select("*", F.posexplode("keys").alias("pass", "key"))
         entries = entries.select(F.xxhash64("scope", "pass").alias("lane"), "key", "sketch", "node")
-        ordered = number_rows(entries, entries.columns).drop("key")
+        ranges = entries.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
+        ddl = f"{_PAIR}, lane long, key long, sketch binary, is_head boolean"
+        scanned = materialize(map_partitions(ranges, self._scan_range, ddl), "ranges")
 
-        # Each block of the order also gets the window before it.
+        # The ends of the ranges are put in order once more, and each block of them gets the window before it.
+        seams = number_rows(scanned.where(F.isnull("other")).select(*_ORDER, "is_head"), _ORDER)
         size = _WINDOWS_PER_BLOCK * self.window
-        blocks = F.sequence(*(F.floor((F.col("row_no") + reach) / size) for reach in (0, self.window)))
-        dealt = ordered.withColumn("block", F.explode(blocks))
-        return map_groups(dealt, ["block"], ["row_no"], self._compare_windows, "node long, other long, crowded boolean")
+        home, ahead = (F.floor((F.col("row_no") + reach) / size) for reach in (0, self.window))
+        dealt = seams.withColumn("block", F.explode(F.sequence(home, ahead)))
+        dealt = dealt.withColumn("is_head", F.col("is_head") & (F.col("block") == home))
+        across = map_groups(
+            dealt, ["block"], ["row_no"], lambda rows, _: self._compare(rows, *numpy_columns(rows, "is_head")), _PAIR
+        )
+        return scanned.dropna(subset="other").select(*across.columns).union(across)
 
     def _hashes(self, vectors: pa.Array, passes: int) -> Columns:
         points = unit_rows(as_matrix(vectors))
@@ -145,19 +158,30 @@ class SortedProjections:
         )
         return sketches.to_binary_array(), keys.to_list_array()
 
-    def _compare_windows(self, rows: pa.RecordBatch, bounds: np.ndarray) -> Columns:
-        parts = (self._compare_block(rows[start:stop]) for start, stop in pairwise(bounds))
-        return [np.concatenate(column) for column in zip(*parts, strict=True)]
-
-    def _compare_block(self, rows: pa.RecordBatch) -> Columns:
-        nodes, lanes, numbers, blocks = numpy_columns(rows, "node", "lane", "row_no", "block")
+    def _scan_range(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        """The pairs within one sorted range, and then the rows at its two ends, whose windows cross its edges."""
+        head, tail, count = None, None, 0
+        for batch in batches:
+            rows = batch if tail is None else pa.concat_batches([tail, batch])
+            pairs = self._compare(rows, np.arange(len(rows)) >= self.window)
+            yield *pairs, *[pa.nulls(len(pairs[0]))] * 4
+            head = rows[: self.window] if count < self.window else head
+            tail, count = rows[-self.window :], count + len(batch)
+        if count:
+            ends = pa.concat_batches([head, tail[max(0, len(head) + len(tail) - count) :]])
+            no_pair, is_head = [pa.nulls(len(ends))] * 2, np.arange(len(ends)) < len(head)
+            yield ends["node"], *no_pair, ends["lane"], ends["key"], ends["sketch"], is_head
+
+    def _compare(self, rows: pa.RecordBatch, wanted: np.ndarray) -> Columns:
+        """The likely pairs of the wanted rows with their windows. Of crowded ones, just enough to connect them."""
+        nodes, lanes = numpy_columns(rows, "node", "lane")
         sketches = Ragged.from_binary_array(rows["sketch"], np.uint64).values.reshape(len(rows), -1).T.copy()
         allowed = most_differences(_SKETCH_BITS, self._bit_difference)
         likely = np.zeros((self.window + 1, len(rows)), bool)
         for lag in range(1, self.window + 1):
             differences = np.bitwise_count(sketches[:, lag:] ^ sketches[:, :-lag]).sum(axis=0, dtype=np.uint16)
             likely[lag, lag:] = (differences <= allowed) & (lanes[lag:] == lanes[:-lag])
-        likely &= numbers // (_WINDOWS_PER_BLOCK * self.window) == blocks
+        likely &= wanted
 
         lags, later = np.nonzero(likely)
         earlier, crowded = later - lags, 2 * likely.sum(axis=0)[later] >= self.window

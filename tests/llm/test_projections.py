@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from fundtide.llm.projections import SortedProjections
+from tests.building import configured
 from tests.comparing import tuples
 from tests.llm import making
 
@@ -37,6 +38,15 @@ def test_links_and_components_are_those_of_all_pairs(spark, settings, as_if_huge
     assert found == [(at, linked[at].sum(), root, root == at) for at, root in roots.items()]
 
 
+def test_windows_reach_across_the_edges_of_sorted_ranges(spark, tiny_batches):
+    # In one pass each vector lies beside its double, and ranges this short part many such pairs.
+    halves = np.random.default_rng(15).normal(size=(40, 16))
+    table = making.embeddings(spark, ((at, (halves[at % 40] * (1 + at // 40)).tolist(), 0) for at in range(80)))
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        found = tuples(SortedProjections(window=16, passes=1).components(table.where("vec_id < 75")))
+    assert found == [(at, int(at % 40 < 35), at % 40, at < 40) for at in range(75)]
+
+
 def test_odd_rows_worked_out_by_hand(spark, tiny_batches):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [np.nan, 1.0], [np.inf, 1.0]] * 2
     rows = [(5, [1e200, 0.0], 1), (4, [1e-200, 1e-202], 1), (4, [1e-200, 1e-202], 1), (6, [-1.0, 0.0], 1)]
