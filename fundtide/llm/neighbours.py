@@ -23,7 +23,7 @@ from fundtide.sources.scratch import scratch_path
 
 _KEYS = ("shard", "dimensions")
 _GRAPH = (
-    "shard int, dimensions int, degree int, neighbours array<int>, vectors binary, "
+    "shard int, dimensions int, degree int, neighbours array<int>, vectors binary, component string, "
     "vec_ids array<long>, copies array<int>"
 )
 
@@ -90,13 +90,15 @@ def _build(shard: pa.RecordBatch, degree: int, width: int) -> Iterator[Columns]:
     order = np.random.default_rng(0).permutation(len(vectors))
     nodes, vec_ids = np.unique(np.stack([np.argsort(order)[kinds], shard["vec_id"].to_numpy()]), axis=1)
     graph = SmallWorld.build(vectors[order], degree, width)
-    stored = graph.flat(), vectors[order].astype("<f8").tobytes(), vec_ids, np.bincount(nodes).astype(np.int32)
+    component = "<f4" if shard["embedding"].type.value_type == pa.float32() else "<f8"
+    content = vectors[order].astype(component).tobytes()
+    stored = graph.flat(), content, component, vec_ids, np.bincount(nodes).astype(np.int32)
     yield shard["shard"][:1], shard["dimensions"][:1], [degree], *([value] for value in stored)
 
 
 def _searcher(row: pa.StructScalar, k: int, width: int, exclude_self: bool) -> Callable[..., Columns]:
     neighbours, vec_ids, copies = (row[name].values.to_numpy() for name in ("neighbours", "vec_ids", "copies"))
-    vectors = np.frombuffer(row["vectors"].as_py(), "<f8").reshape(len(copies), -1)
+    vectors = np.frombuffer(row["vectors"].as_py(), row["component"].as_py()).reshape(len(copies), -1).astype(float)
     graph = SmallWorld.from_flat(vectors, row["degree"].as_py(), neighbours)
     # Copies tie, so only a node's first ids can be among the nearest; one more allows for the query's own.
     ids_of = Ragged.of_sizes(vec_ids, copies).where(positions(copies) <= k)
