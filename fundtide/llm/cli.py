@@ -30,7 +30,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _grade(documents: DataFrame, args: Arguments) -> DataFrame:
-    """Fit the quality model to ratings, and add its verdict to every document."""
+    """Fit the quality model to ratings, and grade every document with it."""
     model = QualityModel.fit(documents, documents.sparkSession.read.parquet(args.ratings))
     return model.score(documents, args.min_grade)
 

@@ -32,6 +32,8 @@ MAX_COUNT = np.iinfo(_ARRAYS["counts"]).max
 _SHARD = "shard long, n_shards long, occurrences long, " + ", ".join(f"{name} binary" for name in _ARRAYS)
 _CLEANED = "text string, n_lines long, n_dropped long"
 _NO_ID = np.iinfo(np.int64).min
+# Bounds the table of routes to the shards, which is broadcast. Beyond it, the shards grow instead.
+_MAX_SHARDS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -105,7 +107,7 @@ class LineIndex:
             lines = _occurrences(documents, min_chars).groupBy("high", "low")
             counted = lines.agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
             repeated = materialize(counted.where(F.col("documents") > 1), "repeated-lines")
-            count = max(1, math.ceil(repeated.count() / shard_lines))
+            count = min(max(1, math.ceil(repeated.count() / shard_lines)), _MAX_SHARDS)
             dealt = repeated.withColumn("shard", F.pmod("high", F.lit(count)))
             return map_shards(dealt, count, ["shard"], [], lambda lines: _build_shard(lines, count), _SHARD)
 
@@ -164,7 +166,6 @@ class LineIndex:
         copies = np.ones(stored["n_shards"][0].as_py(), np.int64)
         copies[stored["shard"].to_numpy()] = -(-stored["occurrences"].to_numpy() // (8 * self.shard_lines))
         firsts = bounds_of(copies)
-        # One row per shard, which is fewer than the tasks that Spark keeps track of anyway.
         routes = zip(range(len(copies)), firsts[:-1].tolist(), copies.tolist(), strict=True)
         routes = F.broadcast(small_table(documents.sparkSession, routes, "shard long, first long, copies long"))
 

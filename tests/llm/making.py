@@ -19,8 +19,8 @@ ODD_TEXTS = [
     "\n\n",
     "one",
     "It's  two   spaces , don't\ttab\r\nthis.  ",
-    "a \n b  c  d　\ne\x85 f\x1c g\x0b\x0c h",
-    "ÉCOLE école é ́x İß ΟΔΟΣ 漢字 🙂‍↕ \0 1,234.5",
+    "a \n b\u00a0 c\u2003 d\u3000\ne\x85 f\x1c g\x0b\x0c h",
+    "ÉCOLE école e\u0301 \u0301x İß ΟΔΟΣ 漢字 🙂\u200d↕ \0 1,234.5",
     "<|endoftext|> x  <|endoftext|><|startoftext|>~ ~ ~~ ~",
     "a" * 3001 + " " + "=" * 777 + "." * 64,
 ]

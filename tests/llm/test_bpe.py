@@ -18,7 +18,8 @@ from tests.comparing import physical_plan, values
 from tests.llm import making
 
 # Made-up scraps that sit at the edges of words.
-SCRAPS = [*" \n\t,.'~aZ9é  　\x85 ́à—Σ", "  ", "'ll", "the", " of", "<|endoftext|>", "<|"]
+SCRAPS = [*" \n\t,.'~aZ9é\u00a0\u2009\u3000\x85\u1680\u0301à—Σ", "  "]
+SCRAPS += ["'ll", "the", " of", "<|endoftext|>", "<|"]
 
 
 def scrambled_texts(count: int) -> list[str]:

@@ -36,7 +36,8 @@ def by_hand(rows: list[tuple[int | None, str | None]], min_documents: int) -> li
 def corpus() -> list[tuple[int | None, str | None]]:
     draw = random.Random(6)
     pool = [" ".join(making.prose(draw, 12)) for _ in range(150)]
-    pool += ["é" * 39, "é" * 40, "É" * 40, "x" * 40, "X" * 40 + "\r", "\x0b " + "x" * 40, " " + "x" * 40, ""] * 3
+    pool += ["é" * 39, "é" * 40, "É" * 40, "x" * 40, "X" * 40 + "\r"] * 3
+    pool += ["\x0b " + "x" * 40, "\u00a0" + "x" * 40, ""] * 3
     texts = ["\n".join(draw.choices(pool, k=draw.randrange(8)) + pool[:1] * (number % 3)) for number in range(200)]
     texts += [*making.ODD_TEXTS * 5, making.long_text().replace("ta ", "\n") + "\n" + pool[0]]
     rows = list(zip(draw.sample(range(-300, 300), len(texts)), texts, strict=True))

@@ -85,10 +85,10 @@ def test_a_sample_gives_the_same_model_under_any_partitioning_and_can_be_stored(
 
 
 def test_too_few_ratings_and_no_documents_have_defined_results(corpus, ratings):
-    def verdicts(model: QualityModel) -> list[tuple]:
+    def scores(model: QualityModel) -> list[tuple]:
         return tuples(model.score(corpus, 4).select("expected_grade", "tail_probability", "kept").distinct())
 
-    assert verdicts(QualityModel.fit(corpus, ratings.where("grade = 3"))) == [(3.0, 0.0, False)]
+    assert scores(QualityModel.fit(corpus, ratings.where("grade = 3"))) == [(3.0, 0.0, False)]
     unrated = QualityModel.fit(corpus.limit(0), ratings)
-    assert verdicts(unrated) == [(None, None, True)]
+    assert scores(unrated) == [(None, None, True)]
     assert unrated.select(corpus.limit(0), 4).collect() == []
