@@ -7,6 +7,7 @@ again by the next, so a run that has stopped goes on from its first unfinished s
 """
 
 import argparse
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,10 +68,14 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     folder = output or scratch_path(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for number, (name, stage) in enumerate(STAGES, start=1):
-        path = files.child(folder, f"{number}_{name}")
-        if not files.exists(spark, files.child(path, "_SUCCESS")):
+        # Every attempt gets a folder of its own, so nothing is ever overwritten.
+        prefix = f"{number}_{name}-"
+        attempts = (files.child(folder, found) for found in files.list_names(spark, folder) if found.startswith(prefix))
+        path = next((found for found in attempts if files.exists(spark, files.child(found, "_SUCCESS"))), None)
+        if path is None:
+            path = files.child(folder, prefix + uuid.uuid4().hex[:8])
             with scratch_scope(spark):
-                stage(spark, docs, sf_dir).write.parquet(files.replaceable(spark, path), mode="overwrite")
+                stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
 
