@@ -20,7 +20,9 @@ AS_OF = date(2025, 12, 31)
 
 
 def raw_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "daily_reports")
+    """Parsing costs far more than reading, so a table of several splits but fewer than cores is dealt out first."""
+    reports, cores = read_table(spark, data_dir, "daily_reports"), spark.sparkContext.defaultParallelism
+    return reports.repartition(cores, "line_id") if 1 < reports.rdd.getNumPartitions() < cores else reports
 
 
 def report_downloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundtide.queries import inputs
 from fundtide.sources.scratch import scratch_path
+from fundtide.sources.tables import read_table
 from fundtide.streaming.archive_ingest import ArchiveIngest
 from fundtide.streaming.equity_flows import DailyEquityFlows
 from fundtide.streaming.fund_monitor import FundMonitor
@@ -34,4 +35,4 @@ def stream_fund_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(inputs.raw_reports(spark, data_dir), "line_id")
+    return replay(read_table(spark, data_dir, "daily_reports"), "line_id")
