@@ -47,7 +47,7 @@ def test_with_a_hot_fund_and_a_large_registry_text_is_parsed_once_and_windows_ru
     ((columns, plan),) = (table for table in stored if "ret_21d" in table[0])
     assert len(re.findall(r"Exchange hashpartitioning\(fund_id#\d+, _block", plan)) == 1
     assert len(re.findall(r"Sort \[[^]]*_block", plan)) == 1
-    assert {name for name in columns if not name.startswith("_")} == {"line_id", *DATASET_COLUMNS}
+    assert {name for name in columns if not name.startswith("_")} == {"line_id", *DATASET_COLUMNS} - {"zscore_ret_21d"}
 
 
 def test_no_unused_column_is_stored_and_an_unused_zscore_costs_nothing(spark, data_dir, stored, as_if_huge):
