@@ -6,7 +6,8 @@ grows by subclasses, even one of its dates can be too large. So long series are
 1. Rows are counted per *cell*: one date and one narrow range of the unique line number. A cell cannot
    hold more rows than its range is wide.
 2. Running totals over the cells give the position of each in its series, and the values that a forward
-   fill carries into it.
+   fill carries into it. They are summed level by level, from whole dates down to ever narrower ranges, so
+   no window grows with a date's cells.
 3. Each cell is sent to the block that holds its positions, and also to any neighbouring block whose
    windows reach it.
 4. Windows run per block, and the borrowed rows are dropped afterwards.
@@ -18,7 +19,7 @@ plain window. Results are exact for any unique line numbers; the denser they are
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import zip_longest
+from itertools import chain, zip_longest
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ from fundtide.sources.scratch import materialize
 Layers = list[dict[str, Column]]
 
 _CELLS_PER_BLOCK = 4
+_MIN_RANGES_PER_LEVEL = 4096
 _WHOLE_SERIES = -1
 
 
@@ -203,11 +205,11 @@ def _cut_into_blocks(
     """Repeat each row of a long series for every block that needs it; other rows get one whole block."""
     cell_width = max(1, block_rows // _CELLS_PER_BLOCK)
     ranged = rows.withColumn("_range", _quotient(F.col(order.tiebreak[-1]), cell_width))
-    within_day = [*order.tiebreak[:-1], "_range"]
     measured = with_key_rows(ranged, order.keys, long_series, "_length")
     long_rows, short_rows = measured.where(F.isnotnull("_length")), measured.where(F.isnull("_length"))
-    cells = materialize(_locate_cells(long_rows, order, within_day, fill), "cells")
-    cell = [*order.keys, order.date, *within_day]
+    cell = [*order.keys, order.date, *order.tiebreak[:-1], "_range"]
+    wider = _wider_ranges(ranged, max(block_rows, _MIN_RANGES_PER_LEVEL))
+    cells = materialize(_locate_cells(long_rows, order, cell, wider, fill), "cells")
     if fits_broadcast(cells):
         placed = ranged.join(F.broadcast(cells), cell, "left")
     else:
@@ -226,41 +228,57 @@ def _cut_into_blocks(
     )
 
 
-def _locate_cells(rows: DataFrame, order: SeriesOrder, within_day: list[str], fill: Sequence[str]) -> DataFrame:
-    """One row per cell with its size and what precedes it, summed first across days and then within one."""
-    day = [*order.keys, order.date]
-    earlier_days = _earlier_rows(order.keys, [order.date])
-    earlier_cells = _earlier_rows(day, within_day)
+def _wider_ranges(rows: DataFrame, fan_out: int) -> dict[str, Column]:
+    """Levels of ranges above ``_range``, widest first, of which each holds ``fan_out`` of the next.
 
-    def latest(name: str, by: Column) -> Column:
-        return F.max_by(name, F.when(F.isnotnull(name), by)).alias(name)
-
-    def rows_in(frame: WindowSpec) -> Column:
-        return F.coalesce(F.sum("_rows").over(frame), F.lit(0))
+    Dense line numbers need none.
+    """
+    low, high = rows.agg(F.min("_range"), F.max("_range")).first()
+    levels, width = {}, fan_out
+    while width <= high - low:
+        levels = {f"_range_{width}": _quotient(F.col("_range"), width), **levels}
+        width *= fan_out
+    return levels
 
-    def last_in(name: str, frame: WindowSpec) -> Column:
-        return F.last(name, ignorenulls=True).over(frame)
 
-    cells = rows.groupBy(*day, *within_day).agg(
-        F.count("*").alias("_rows"), *(latest(name, F.col(order.tiebreak[-1])) for name in fill)
-    )
-    days = cells.groupBy(*day).agg(
-        F.sum("_rows").alias("_rows"), *(latest(name, F.struct(*within_day)) for name in fill)
-    )
-    before_day = days.select(
-        *day,
-        F.coalesce(F.first(order.date).over(earlier_days), order.date).alias("_first_date"),
-        rows_in(earlier_days).alias("_rows_before"),
-        *(last_in(name, earlier_days).alias(_carried(name)) for name in fill),
+def _locate_cells(
+    rows: DataFrame, order: SeriesOrder, cell: list[str], wider: dict[str, Column], fill: Sequence[str]
+) -> DataFrame:
+    """One row per cell with its size and what precedes it."""
+    cells = rows.groupBy(*cell).agg(
+        F.count("*").alias("_rows"), *(_latest(name, F.col(order.tiebreak[-1])) for name in fill)
     )
-    return cells.join(before_day, day).select(
-        *day,
-        *within_day,
-        "_rows",
-        "_first_date",
-        (F.col("_rows_before") + rows_in(earlier_cells)).alias("_rows_before"),
-        *(F.coalesce(last_in(name, earlier_cells), _carried(name)).alias(_carried(name)) for name in fill),
+    widest, *narrower = *wider, "_range"
+    levels = [[order.date], [*order.tiebreak[:-1], widest], *([name] for name in narrower)]
+    return _with_what_precedes(cells.withColumns(wider), order, levels, fill).drop(*wider, *fill)
+
+
+def _with_what_precedes(
+    parts: DataFrame, order: SeriesOrder, levels: list[list[str]], fill: Sequence[str]
+) -> DataFrame:
+    """Add the series' first date, the rows before each part, and the values that are carried into it.
+
+    The last level orders the parts within a larger one, which the levels before it name and locate.
+    """
+    *outer, inner = levels
+    larger = [*order.keys, *chain.from_iterable(outer)]
+    earlier = _earlier_rows(larger, inner)
+    rows_before = F.coalesce(F.sum("_rows").over(earlier), F.lit(0))
+    carried = {_carried(name): F.last(name, ignorenulls=True).over(earlier) for name in fill}
+    if not outer:
+        first_date = F.coalesce(F.first(order.date).over(earlier), order.date)
+        return parts.withColumns({"_first_date": first_date, "_rows_before": rows_before, **carried})
+
+    totals = parts.groupBy(*larger).agg(
+        F.sum("_rows").alias("_rows"), *(_latest(name, F.struct(*inner)) for name in fill)
     )
+    placed = parts.join(_with_what_precedes(totals, order, outer, fill).drop("_rows", *fill), larger)
+    carried = {name: F.coalesce(value, name) for name, value in carried.items()}
+    return placed.withColumns({"_rows_before": F.col("_rows_before") + rows_before, **carried})
+
+
+def _latest(column: str, by: Column) -> Column:
+    return F.max_by(column, F.when(F.isnotnull(column), by)).alias(column)
 
 
 def _earlier_rows(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:

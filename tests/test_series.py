@@ -9,7 +9,7 @@ from fundtide.plans.dataset import label_panel
 from fundtide.plans.labels import AS_CODED, FlowLabel
 from fundtide.settings import BROADCAST_BYTES, HEAVY_KEY_ROWS
 from tests import building, by_hand
-from tests.comparing import assert_close, physical_plan, values
+from tests.comparing import assert_close, physical_plan, tuples, values
 
 HISTORY = building.awkward_history()
 EXPECTED = by_hand.features(HISTORY)
@@ -70,6 +70,25 @@ def test_no_block_grows_with_its_series_even_on_a_single_date(spark):
     assert series.result().count() == 20_000
 
 
+def test_sparse_line_numbers_are_located_through_wider_ranges(spark):
+    number = F.col("id")
+    lines = spark.range(6000).select(
+        number,
+        ((number - 1500) * (number - 1500) * (number - 1500) * 1000).alias("line_id"),
+        F.lit("a").alias("fund"),
+        (number / 4000).cast("int").alias("day"),
+        F.when(number % 1700 == 100, number).alias("mark"),
+    )
+    with building.configured(spark, {HEAVY_KEY_ROWS.key: 1000}):
+        series = Series.of(lines, SeriesOrder(("fund",), "day", ("line_id",)), behind=3, fill=["mark"])
+        added = {"at": series.position, "lag": series.lag("id", 3), "last": series.filled("mark")}
+        found = series.add([{**added, "since": series.first_date}]).result().select("id", *added, "since")
+        assert tuples(found) == [
+            (at, at, at - 3 if at >= 3 else None, at - (at - 100) % 1700 if at >= 100 else None, 0)
+            for at in range(6000)
+        ]
+
+
 def test_a_steady_ramp_gives_the_values_worked_out_on_paper(spark):
     ramp = building.panel(
         spark, [{"nav": 99.0 + i, "inflow": float(i), "outflow": 0.0, "net_assets": 1000.0} for i in range(1, 131)]
