@@ -22,14 +22,16 @@ from fundtide.llm.tasks import Columns, map_batches, text_of, with_columns
 from fundtide.llm.words import as_sets, hash_runs, hash_strings, split_words
 from fundtide.sources import files
 
-# Features are numbered in this order: hashed words, hashed word shapes, and the repetition of runs of words.
-_WORD_SLOTS, _SHAPE_SLOTS, _RUN_WIDTHS = 1 << 18, 1 << 12, (2, 5)
+# Features are numbered in this order: hashed words and stems, hashed word shapes, and the repetition of runs of words.
+# Words have so many slots that even a very long text is unlikely to hit a telling one by accident.
+_WORD_SLOTS, _SHAPE_SLOTS, _RUN_WIDTHS = 1 << 30, 1 << 12, (2, 5)
+_STEM_LENGTHS = (4, 6)
 FEATURES = _WORD_SLOTS + _SHAPE_SLOTS + len(_RUN_WIDTHS)
 
 # A text has hundreds of words but few shapes. This evens out what the penalty lets each kind contribute.
 _STYLE_SCALE = 4.0
 # A word's link with the grade counts beyond so many standard deviations, and is diluted by so many documents.
-_CHANCE_DEVIATIONS, _PRIOR_DOCUMENTS = 3, 10
+_CHANCE_DEVIATIONS, _PRIOR_DOCUMENTS = 4, 10
 # What a byte is in the shape of a word. Punctuation stands for itself.
 _BYTE_KINDS = np.arange(256, dtype=np.uint8)
 _BYTE_KINDS[0x80:] = ord("a")
@@ -39,10 +41,11 @@ for _members in (string.ascii_lowercase, string.ascii_uppercase, string.digits):
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The ascending ``grades`` that were seen, the ``thresholds`` between them, and one weight per feature."""
+    """The ascending ``grades`` that were seen, the ``thresholds`` between them, and the features with a weight."""
 
     grades: np.ndarray
     thresholds: np.ndarray
+    features: np.ndarray
     weights: np.ndarray
 
     @classmethod
@@ -51,6 +54,9 @@ class QualityModel:
 
         At most ``max_examples`` rated documents are drawn, by a hash of their id. Ratings with a null or
         without a document are ignored, and a document that was given several grades counts once for each.
+
+        A fault whose signs add up without limit, such as insults, should be the lowest grade. A middle grade
+        is a bounded range of scores, so its signs get weights too small for one or two of them to tell.
         """
         rated = ratings.select("doc_id", F.col("grade").cast("double")).dropna().distinct()
         draw = [F.xxhash64("doc_id"), "doc_id", "grade"]
@@ -77,19 +83,19 @@ class QualityModel:
         A few telling words then outweigh the noise of a long document's other words.
         """
         grades, levels = np.unique(given, return_inverse=True)
-        weights = np.zeros(FEATURES, np.float32)
         if len(grades) < 2:
-            return cls(grades, np.empty(0), weights)
-        scales = np.maximum.reduce([_association(features, levels >= level) for level in range(1, len(grades))])
-        scales[_WORD_SLOTS:] = _STYLE_SCALE
-
-        telling = scales[features.values] > 0
-        features = features.where(telling)
-        used, numbers = np.unique(features.values, return_inverse=True)
-        scaled = values[telling] * scales[features.values]
-        fitted, thresholds = fit_cumulative_link(Ragged(numbers, features.bounds), scaled, levels, penalty)
-        weights[used] = fitted * scales[used]
-        return cls(grades, thresholds, weights)
+            return cls(grades, np.empty(0), np.empty(0, np.int32), np.empty(0))
+        coded = pa.array(features.values).dictionary_encode()
+        seen, places = coded.dictionary.to_numpy(), Ragged(coded.indices.to_numpy(), features.bounds)
+        scales = np.maximum.reduce([_association(places, levels >= level) for level in range(1, len(grades))])
+        scales[seen >= _WORD_SLOTS] = _STYLE_SCALE
+
+        telling = (scales > 0)[places.values]
+        places = places.where(telling)
+        used, numbers = np.unique(places.values, return_inverse=True)
+        scaled = values[telling] * scales[places.values]
+        fitted, thresholds = fit_cumulative_link(Ragged(numbers, places.bounds), scaled, levels, penalty)
+        return cls(grades, thresholds, seen[used], fitted * scales[used])
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -125,25 +131,31 @@ class QualityModel:
     def reach_probabilities(self, texts: pa.Array) -> np.ndarray:
         """Per text, the probability of at least each grade, followed by a zero."""
         features, values = text_features(texts)
-        scores = Ragged(self.weights[features.values] * values, features.bounds).sums()
+        places = pc.index_in(features.values, pa.array(self.features)).fill_null(len(self.features)).to_numpy()
+        scores = Ragged(np.append(self.weights, 0)[places] * values, features.bounds).sums()
         return sigmoid(scores[:, None] - np.concatenate([[-np.inf], self.thresholds, [np.inf]]))
 
 
 def text_features(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     """Each text's feature numbers, and their values.
 
-    A word, lower-cased and without punctuation around it, has the value 1. A shape, such as "capitals and
-    then two exclamation marks", has the root of its share of the words. Repetition is the share of the runs
-    of words that occurred before.
+    A word, lower-cased and without punctuation around it, has the value 1. So have its first few letters,
+    through which a rare inflection counts like the common ones. A shape, such as "capitals and then two
+    exclamation marks", has the root of its share of the words. Repetition is the share of the runs of words
+    that occurred before.
     """
     words, distinct = split_words(texts)
-    hashes = hash_strings(pc.utf8_lower(pc.ascii_trim(distinct, string.punctuation)))
+    bare = pc.utf8_lower(pc.ascii_trim(distinct, string.punctuation))
+    hashes = hash_strings(bare)
     rows = words.owners() * FEATURES
-    word_keys = rows + (hashes % _WORD_SLOTS).astype(np.int64)[words.values]
+    word_keys = [rows + (hashes % _WORD_SLOTS).astype(np.int64)[words.values]]
+    for length in _STEM_LENGTHS:
+        stems = _stem_slots(bare, length)[words.values]
+        word_keys.append((rows + stems)[stems >= 0])
     shape_keys = rows + (_WORD_SLOTS + _shapes(distinct) % _SHAPE_SLOTS).astype(np.int64)[words.values]
     run_keys = np.arange(len(words))[:, None] * FEATURES + np.arange(FEATURES - len(_RUN_WIDTHS), FEATURES)
 
-    keys = np.sort(np.concatenate([word_keys, shape_keys, run_keys.ravel()]))
+    keys = np.sort(np.concatenate([*word_keys, shape_keys, run_keys.ravel()]))
     bounds = run_bounds(keys)
     owners, numbers = np.divmod(keys[bounds[:-1]], FEATURES)
     values = np.where(numbers < _WORD_SLOTS, 1, np.sqrt(np.diff(bounds) / np.maximum(words.sizes, 1)[owners]))
@@ -156,11 +168,18 @@ def text_features(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
 
 def _association(features: Ragged, reached: np.ndarray) -> np.ndarray:
     """How much more or less often than by chance each feature's documents reach a grade."""
-    holders = np.bincount(features.values, minlength=FEATURES)
-    lean = np.bincount(features.values, np.repeat((reached - reached.mean()) / reached.std(), features.sizes), FEATURES)
+    holders = np.bincount(features.values)
+    reaching = np.bincount(features.values[np.repeat(reached, features.sizes)], minlength=len(holders))
+    lean = (reaching - holders * reached.mean()) / reached.std()
     return np.maximum(np.abs(lean) - _CHANCE_DEVIATIONS * np.sqrt(holders), 0) / (holders + _PRIOR_DOCUMENTS)
 
 
+def _stem_slots(words: pa.Array, length: int) -> np.ndarray:
+    """The feature number of each word's first ``length`` code points, or -1 if the word has no more."""
+    slots = mix(hash_strings(pc.utf8_slice_codeunits(words, 0, length))) % _WORD_SLOTS
+    return np.where(pc.utf8_length(words).to_numpy() > length, slots.astype(np.int64), -1)
+
+
 def _shapes(words: pa.Array) -> np.ndarray:
     """A hash of the kinds of each word's first two and last two bytes."""
     content = Ragged.from_binary_array(words)

@@ -32,7 +32,7 @@ BYTE_VOCABULARY, END_OF_TEXT = "byte_bpe_50k.json", "<|endoftext|>"
 WORD_VOCABULARY, WORD_END_ID = "word_bpe_49k.json", 1
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
-JUNK, TOXIC, CLEAN = range(3)
+TOXIC, JUNK, CLEAN = range(3)
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
@@ -48,9 +48,12 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
-    """The model of the labelled documents, graded as junk, well-formed but toxic, or clean."""
-    well_formed = F.when(F.col("toxic") == 1, TOXIC).when(F.col("toxic") == 0, CLEAN)
-    grade = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, well_formed)
+    """The model of the labelled documents, graded as toxic, harmless junk, or clean.
+
+    One known fault is enough for a grade, but a document is clean only if both of its labels say so.
+    """
+    toxic, well_formed = F.col("toxic") == 1, F.col("quality") == 1
+    grade = F.when(toxic, TOXIC).when(~well_formed, JUNK).when(well_formed & ~toxic, CLEAN)
     ratings = read_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
     return QualityModel.fit(read_table(spark, data_dir, "documents"), ratings)
 

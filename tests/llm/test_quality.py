@@ -71,6 +71,12 @@ def test_the_end_of_a_long_text_counts(model):
     assert rude < 0.5 < clean
 
 
+def test_inflections_that_were_never_rated_count_through_their_stems(model):
+    text = " ".join(making.prose(random.Random(4), 100))
+    clean, rude = model.reach_probabilities(making.strings([text, f"{text} grumpiest Snarkily"]))[:, 2]
+    assert rude / (1 - rude) < clean / (1 - clean) / 10
+
+
 def test_selection_keeps_whole_rows(model, corpus):
     selected = model.select(corpus, min_grade=4)
     assert selected.columns == corpus.columns and tuples(selected.select("kept").distinct()) == [("extra",)]

@@ -1,16 +1,18 @@
 """The ready-made corpus queries on the sample tables, against SQL or plain Python."""
 
 import hashlib
+import random
 import re
 import zlib
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from fundtide.llm import queries, sql
-from tests.comparing import assert_same_table, duckdb_result, tuples
+from tests.comparing import assert_same_table, duckdb_result, tuples, values
 from tests.llm import making
 
 
@@ -90,3 +92,24 @@ def test_quality_grades_hold_for_labels_that_were_kept_back(spark, data_dir, tmp
     graded = queries.quality_grades(spark, str(tmp_path)).toArrow().to_pandas().merge(labels[labels.doc_id % 4 == 0])
     assert graded.kept[(graded.quality == 1) & (graded.toxic == 0)].mean() > 0.95
     assert graded.kept[graded.quality == 0].mean() < 0.1
+
+
+def test_a_few_insults_are_caught_though_other_documents_are_full_of_them(spark, tmp_path):
+    # The insults and the junk are made up for the test.
+    draw, insults = random.Random(3), [f"{letter}ugh" for letter in "cfghjpqvwxyz"]
+    rows = []
+    for doc_id in range(1500):
+        words = making.prose(draw, draw.randrange(30, 600))
+        junk, toxic = doc_id % 5 == 0, doc_id % 5 == 1
+        if junk:
+            words = [f"{word}!!" if draw.random() < 0.3 else word for word in words]
+        if toxic:
+            words += draw.sample(insults, draw.choice([1, 1, 2, 6, 12]))
+        rows.append({"doc_id": doc_id, "text": " ".join(words), "quality": int(not junk), "toxic": int(toxic)})
+    table = pa.Table.from_pylist(rows)
+    pq.write_table(table.select(["doc_id", "text"]), tmp_path / "documents.parquet")
+    pq.write_table(table.drop_columns("text")[:1000], tmp_path / "labels.parquet")
+
+    kept = np.array(values(queries.quality_grades(spark, str(tmp_path)), "kept", "doc_id"))
+    junk_kept, toxic_kept, *clean_kept = kept[1000:].reshape(-1, 5).mean(axis=0)
+    assert junk_kept <= 0.02 and toxic_kept <= 0.02 and min(clean_kept) >= 0.98
