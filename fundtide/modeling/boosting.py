@@ -4,6 +4,7 @@ import hashlib
 import json
 import math
 import threading
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
@@ -29,6 +30,9 @@ _MIN_PARTITION_ROWS = 4_000
 _MAX_PARTITION_ROWS = 1_000_000
 _TREES_PER_CHECKPOINT = 5
 
+# In a model's folder, this file holds the medians and names the folder of the trees that go with them.
+_DESCRIPTION = "model.json"
+
 # Keeps two threads of one application from fitting and storing the same model.
 _STORE_LOCK = threading.Lock()
 
@@ -68,11 +72,11 @@ STUDY_PARAMS = BoostingParams()
 
 @dataclass(frozen=True)
 class FlowModel:
-    """Fitted trees, the training medians of their features in input order, and where they are stored."""
+    """Fitted trees, the training medians of their features in input order, and where the trees are stored."""
 
     trees: GBTRegressionModel
     medians: dict[str, float]
-    path: str | None = None
+    trees_path: str | None = None
 
     @classmethod
     def fit(cls, train: DataFrame, medians: dict[str, float], params: BoostingParams = STUDY_PARAMS) -> "FlowModel":
@@ -98,21 +102,28 @@ class FlowModel:
         content = table_fingerprint(train.select(*line_key(train.columns), LABEL, *medians))
         path = files.child(store, hashlib.sha256(repr((content, medians, params)).encode()).hexdigest())
         with _STORE_LOCK:
-            if not files.exists(spark, files.child(path, "medians.json")):
+            if not files.exists(spark, files.child(path, _DESCRIPTION)):
                 return cls.fit(train, medians, params).save(spark, path)
         return cls.load(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FlowModel":
         """Read what :meth:`save` stored."""
-        medians = json.loads(files.read_text(spark, files.child(path, "medians.json")))
-        return cls(GBTRegressionModel.load(files.child(path, "trees")), medians, path)
+        description = json.loads(files.read_text(spark, files.child(path, _DESCRIPTION)))
+        trees_path = files.child(path, description["trees"])
+        return cls(GBTRegressionModel.load(trees_path), description["medians"], trees_path)
 
     def save(self, spark: SparkSession, path: str) -> "FlowModel":
-        """Store the trees, the feature list and the medians, replacing an earlier model."""
-        self.trees.write().overwrite().save(files.child(path, "trees"))
-        files.write_text(spark, files.child(path, "medians.json"), json.dumps(self.medians, indent=2))
-        return replace(self, path=path)
+        """Store the trees, the feature list and the medians, superseding an earlier model.
+
+        The trees get a new folder, which is named only when it is complete. Nothing is removed, so a job that
+        uses the earlier model is not disturbed, and that model still loads if the trees cannot be written.
+        """
+        name = f"trees-{uuid.uuid4().hex}"
+        self.trees.save(files.child(path, name))
+        description = json.dumps({"trees": name, "medians": self.medians}, indent=2)
+        files.write_text(spark, files.child(path, _DESCRIPTION), description)
+        return replace(self, trees_path=files.child(path, name))
 
     @property
     def features(self) -> list[str]:
@@ -125,8 +136,8 @@ class FlowModel:
 
     def nodes(self, spark: SparkSession) -> DataFrame:
         """One row per node of every ``tree``, as MLlib stores them. The settings alone bound their number."""
-        path = self.path or self.save(spark, scratch_path(spark, "model")).path
-        stored = spark.read.parquet(files.child(path, "trees", "data"))
+        trees_path = self.trees_path or self.save(spark, scratch_path(spark, "model")).trees_path
+        stored = spark.read.parquet(files.child(trees_path, "data"))
         return stored.select(F.col("treeID").alias("tree"), "nodeData.*")
 
     def importances(self, spark: SparkSession) -> DataFrame:

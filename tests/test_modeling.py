@@ -105,7 +105,15 @@ def test_a_fit_ignores_partitioning_and_is_stored_by_its_content(holdout, table,
 
     stump = replace(FEW_TREES, trees=1, depth=1)
     others = fitted(holdout.train, stump), fitted(holdout.train.withColumn("holders", -F.col("holders")), stump)
-    assert len({fresh.path, *(other.path for other in others)}) == 3
+    assert len({Path(stored.trees_path).parent for stored in (fresh, *others)}) == 3
+
+
+def test_saving_again_supersedes_a_model_and_removes_nothing(spark, model, tmp_path):
+    earlier = model.save(spark, str(tmp_path))
+    later = replace(model, medians=dict.fromkeys(model.medians, 1.0)).save(spark, str(tmp_path))
+    loaded = FlowModel.load(spark, str(tmp_path))
+    assert (loaded.medians, loaded.trees_path) == (later.medians, later.trees_path)
+    assert earlier.trees_path != later.trees_path and earlier.nodes(spark).count() == later.nodes(spark).count()
 
 
 def test_the_size_of_the_cluster_changes_neither_forecasts_nor_permutations(spark, dataset, table, monkeypatch):
