@@ -64,6 +64,9 @@ _LABEL_REACH = 20
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 _NAME_PART_LENGTH = 3.5
 _UNBROKEN = re.compile(r"[A-Za-z0-9]+")
+# A run of letters is not taken for a word if it is this long and this varied, and has such a cluster of consonants.
+_GIBBERISH_LENGTH, _GIBBERISH_VARIETY = 16, 9
+_CONSONANTS = re.compile(r"[b-df-hj-np-tv-xz]{5}", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
@@ -72,7 +75,7 @@ class SecretScanner:
 
     Those are runs of at least ``min_length`` base64 or URL-safe characters that have fewer than
     ``max_chars_per_token`` characters per token. Digests, public ids and names made of words are ruled out
-    first; a run of letters in one case counts as a word.
+    first; a run of letters in one case counts as a word unless it is long and cannot be pronounced.
 
     Every row is scanned on its own and as a whole. A null text has no secrets and stays null. The other
     columns pass through, but one named like an output is replaced.
@@ -131,9 +134,15 @@ def _is_harmless(match: re.Match) -> bool:
         return True
     name = _PUBLIC.sub("public", match[0])
     parts = _NAME_PART.findall(name)
+    if any(map(_is_gibberish, parts)):
+        return False
     return len(name) >= _NAME_PART_LENGTH * len(parts) or parts == _UNBROKEN.findall(name)
 
 
+def _is_gibberish(part: str) -> bool:
+    return len(part) >= _GIBBERISH_LENGTH and len(set(part)) >= _GIBBERISH_VARIETY and bool(_CONSONANTS.search(part))
+
+
 def _without(text: str | None, spans: list[Span], placeholder: str) -> str | None:
     if not spans:
         return text

@@ -50,6 +50,13 @@ def test_random_strings_are_exposed_by_their_many_tokens(scanner):
     assert sum(exposed) > 985
 
 
+@pytest.mark.parametrize("alphabet", [string.ascii_lowercase, string.ascii_uppercase])
+def test_random_letters_of_one_case_are_not_taken_for_words(scanner, alphabet):
+    draw = random.Random(10)
+    keys = ["".join(draw.choices(alphabet, k=32)) for _ in range(1000)]
+    assert sum(("random", key) in found_in(scanner, f"see ({key}).") for key in keys) > 800
+
+
 def test_digests_public_ids_and_words_are_not_random(scanner):
     draw = random.Random(9)
     digests = [hashlib.new(name, b"made up") for name in ("md5", "sha1", "sha256", "sha512")]
@@ -60,6 +67,7 @@ def test_digests_public_ids_and_words_are_not_random(scanner):
         *("".join(making.prose(draw, 8)).capitalize() for _ in range(50)),
         f"checksum: {RANDOM_KEY}",
         "getHTTPResponseCodeFromUrl2 MAX_RETRY_COUNT_PER_HOST usr/local/lib/python3/site-packages",
+        "Geschwindigkeitsbegrenzung angstschreeuwverhalen ACGTTGCGCTTGGCCATCGTCGGCTAGCTTGC",
         "3141592653589793238462643383 ---------------------------- to-be-or-not-to-be-is-it",
     ]
     assert [span for text in harmless for span in found_in(scanner, text) if span[0] == "random"] == []
