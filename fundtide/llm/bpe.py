@@ -3,6 +3,9 @@
 The symbols of all words in a batch lie in one flat array. A round finds the rank of every adjacent pair
 by binary search in the sorted pair keys and merges each word's lowest-ranked pair wherever it stands.
 Words without a ranked pair leave the array. Nothing is shuffled.
+
+A word takes one round per distinct merge in it, which for an unbroken blob would be thousands. So words are first
+cut between any two symbols that no merge ever joins.
 """
 
 import json
@@ -59,12 +62,13 @@ class MergeTable:
         order = np.argsort(keys)
         self._keys = np.append(keys[order], np.iinfo(np.int64).max)
         self._ranks = np.append(order, _NO_RANK).astype(np.int32)
+        self._seams = np.append(_seam_keys(merges), np.iinfo(np.int64).max)
 
     def apply(self, words: Ragged) -> Ragged:
-        """Merge within each row of symbols until no pair has a rank."""
+        """Merge within each row of unmerged symbols until no pair has a rank."""
         symbols, alive = words.values.copy(), np.ones(len(words.values), bool)
         # One entry per symbol of an unfinished word; a rank is that of the symbol with the next one.
-        place, word = np.arange(len(symbols)), words.owners()
+        place, word = np.arange(len(symbols)), words.owners() + self._cuts_before(symbols)
         rank, stale = np.empty(len(symbols), np.int32), np.ones(len(symbols), bool)
         while len(place):
             bounds = run_bounds(word)
@@ -82,6 +86,11 @@ class MergeTable:
             place, word, rank, stale = (column[unfinished] for column in (place, word, rank, stale))
         return Ragged(symbols, words.bounds).where(alive)
 
+    def _cuts_before(self, symbols: np.ndarray) -> np.ndarray:
+        """For each symbol, a count that goes up wherever no merge can join it to the symbol before."""
+        keys = _pair_keys(np.roll(symbols, 1), symbols)
+        return np.cumsum(self._seams[np.searchsorted(self._seams, keys)] != keys)
+
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = _pair_keys(left, right)
         slots = np.searchsorted(self._keys, keys)
@@ -92,6 +101,15 @@ def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.astype(np.int64) << 32 | right
 
 
+def _seam_keys(merges: Sequence[tuple[int, int, int]]) -> np.ndarray:
+    """The sorted pairs of unmerged symbols that meet where some merge joins its two parts."""
+    first, last, seams = {}, {}, []
+    for left, right, token in merges:
+        first[token], last[token] = first.get(left, left), last.get(right, right)
+        seams.append((last.get(left, left), first.get(right, right)))
+    return np.unique(_pair_keys(*np.array(seams, np.int32).reshape(-1, 2).T))
+
+
 def _without_overlaps(starts: np.ndarray) -> np.ndarray:
     """Of pairs that start at consecutive symbols, as in ``aaaa``, every other one from the left."""
     run_start = np.maximum.accumulate(np.where(np.diff(starts, prepend=-2) == 1, 0, starts))

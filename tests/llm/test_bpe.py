@@ -2,6 +2,8 @@
 
 import json
 import random
+import string
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -82,6 +84,16 @@ def test_merge_rounds_equal_one_merge_at_a_time(words):
     assert [row.tolist() for row in found] == list(map(merged, words))
 
 
+@pytest.mark.parametrize("letters", [string.ascii_letters, string.ascii_lowercase, "漢字の文を書く", "acgt"])
+def test_an_unbroken_blob_is_encoded_exactly_and_in_few_rounds(vocabulary, letters):
+    # A made-up word of 50,000 letters.
+    blob = "".join(random.Random(2).choices(letters, k=50_000))
+    with mock.patch.object(bpe.MergeTable, "_rank", autospec=True, side_effect=bpe.MergeTable._rank) as rounds:
+        (ids,) = bpe._encoder(vocabulary)(making.strings([blob]))
+    assert [ids.tolist()] == making.library_ids(BYTE_VOCABULARY, [blob])
+    assert 0 < rounds.call_count < 100
+
+
 def test_vocabularies_that_would_be_encoded_wrongly_are_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
         bpe.encode(making.documents(spark, []), Vocabulary.load(WORD_VOCABULARY))
