@@ -1,11 +1,12 @@
 """Approximate nearest neighbours by inner product: one small-world graph per shard, results merged.
 
 Vectors are dealt into shards by a hash of their id, so no label or crowd of copies can unbalance them.
-Every query visits every shard: the queries stream past one graph at a time, and nothing is broadcast.
+Every query visits every shard, in tiles: a task searches a bounded bundle of graphs for a bounded block of
+queries, and merges what they find before it is shuffled. Nothing is broadcast.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -26,6 +27,29 @@ _GRAPH = (
     "shard int, dimensions int, degree int, neighbours array<int>, vectors binary, component string, "
     "vec_ids array<long>, copies array<int>"
 )
+_FOUND = "query_id long, vec_id long, score double"
+
+
+@dataclass(frozen=True)
+class Tiling:
+    """How a search is cut into tasks.
+
+    A task holds graphs with about ``bundle_components`` vector components, or one graph if that is larger, and
+    answers about ``block_queries`` queries. Bundles are made smaller if there would be fewer tasks than
+    ``min_tasks``, which is the number of cores unless given.
+    """
+
+    bundle_components: int = 1 << 23
+    block_queries: int = 1 << 15
+    min_tasks: int | None = None
+
+    def shape(self, graphs: DataFrame, queries: DataFrame) -> tuple[int, int]:
+        """The numbers of bundles and of blocks."""
+        sizes = F.max("shard") + 1, F.sum(F.size("copies").cast("long") * F.col("dimensions"))
+        shards, components = (size or 1 for size in graphs.agg(*sizes).first())
+        blocks = max(1, math.ceil(queries.count() / self.block_queries))
+        tasks = self.min_tasks or graphs.sparkSession.sparkContext.defaultParallelism
+        return min(shards, math.ceil(max(components / self.bundle_components, tasks / blocks))), blocks
 
 
 @dataclass(frozen=True)
@@ -65,16 +89,23 @@ class NeighbourIndex:
     def load(cls, spark: SparkSession, path: str) -> Self:
         return cls(spark.read.schema(_GRAPH).parquet(path))
 
-    def search(self, queries: DataFrame, k: int = 20, width: int = 160, exclude_self: bool = True) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int = 20, width: int = 160, exclude_self: bool = True, tiling: Tiling = Tiling()
+    ) -> DataFrame:
         """The ``k`` nearest found for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
         Each graph is searched with a beam of ``width``; a wider one misses less. Scores are exact inner
         products in double precision, and ties go to the smaller id.
         """
-        shards = (self.graphs.agg(F.max("shard")).first()[0] or 0) + 1
-        probes = _usable(queries).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+        bundles, blocks = tiling.shape(self.graphs, queries)
+        tiles = bundles * blocks
+        # A tile's number is block * bundles + bundle.
+        bundle, block_start = F.col("shard") % bundles, F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) * bundles
+        graphs = self.graphs.withColumn("tile", F.explode(F.sequence(bundle, F.lit(tiles - 1), F.lit(bundles))))
+        probes = _usable(queries).withColumn("tile", F.explode(F.sequence(block_start, block_start + bundles - 1)))
+
         searcher = partial(_searcher, k=k, width=max(width, k + 1), exclude_self=exclude_self)
-        found = probe_shards(self.graphs, probes, shards, _KEYS, searcher, "query_id long, vec_id long, score double")
+        found = probe_shards(graphs, probes, tiles, ["tile", "dimensions"], searcher, _FOUND, partial(_merged, k=k))
         pairs = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return pairs.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -105,14 +136,12 @@ def _searcher(row: pa.StructScalar, k: int, width: int, exclude_self: bool) -> C
 
     def nearest(query_ids: np.ndarray, queries: np.ndarray) -> Columns:
         beams = graph.search(queries, width)
-        scores = (vectors[beams] * queries[:, None, :]).sum(axis=2)[beams != NONE]
-        found = ids_of.take(beams[beams != NONE])
-        askers, scores = (np.repeat(values, found.sizes) for values in (np.nonzero(beams != NONE)[0], scores))
-        order = np.lexsort((found.values, -scores, askers))
-        if exclude_self:
-            order = order[found.values[order] != query_ids[askers[order]]]
-        order = order[positions(np.diff(run_bounds(askers[order]))) < k]
-        return query_ids[askers[order]], found.values[order], scores[order]
+        filled = beams != NONE
+        scores = (vectors[beams] * queries[:, None, :]).sum(axis=2)[filled]
+        found = ids_of.take(beams[filled])
+        askers, scores = (np.repeat(values, found.sizes) for values in (query_ids[np.nonzero(filled)[0]], scores))
+        wanted = (found.values != askers) | (not exclude_self)
+        return _merged([(askers[wanted], found.values[wanted], scores[wanted])], k)
 
     def answer(query_ids: pa.Array, embeddings: pa.Array) -> Columns:
         cuts = range(graph.batch_size, len(query_ids), graph.batch_size)
@@ -120,3 +149,13 @@ def _searcher(row: pa.StructScalar, k: int, width: int, exclude_self: bool) -> C
         return [np.concatenate(column) for column in zip(*parts, strict=True)]
 
     return answer
+
+
+def _merged(parts: Sequence[Columns], k: int) -> Columns:
+    """Of several lists of (query id, vector id, score), each query's ``k`` best distinct vectors."""
+    found = pa.table([np.concatenate(column) for column in zip(*parts, strict=True)], ["query", "vector", "score"])
+    pairs = found.group_by(["query", "vector"], use_threads=False).aggregate([("score", "max")])
+    query_ids, vec_ids, scores = (column.to_numpy() for column in pairs.columns)
+    order = np.lexsort((vec_ids, -scores, query_ids))
+    order = order[positions(np.diff(run_bounds(query_ids[order]))) < k]
+    return query_ids[order], vec_ids[order], scores[order]

@@ -8,6 +8,7 @@ import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -105,26 +106,29 @@ def probe_shards(
     keys: Sequence[str],
     open_shard: Callable[[pa.StructScalar], Callable[..., Columns]],
     ddl: str,
+    merge: Callable[[list[Columns]], Columns] = itemgetter(0),
 ) -> DataFrame:
-    """Stream the probes past the one row of ``index`` that has their keys, the first being a shard number.
+    """Stream the probes past the rows of ``index`` that have their keys, the first being a task number.
 
-    ``open_shard`` turns that row into a function of the probes' other columns. A task holds one shard and
-    one batch of probes at a time. Probes without a shard give nothing.
+    ``open_shard`` turns such a row into a function of the probes' other columns. If a key can have several
+    rows, ``merge`` must make one answer of theirs. A task holds the rows of one key and one batch of probes at
+    a time. Probes without a row give nothing.
     """
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(*keys, F.struct(*rows.drop(*keys).columns).alias(name))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        opened, answer = None, None
+        opened, answers = None, []
         for batch in batches:
             for start, stop in pairwise(group_bounds(batch, keys)):
-                key = [batch[name][start].as_py() for name in keys]
-                if batch["entry"][start].is_valid:
-                    opened, answer = key, open_shard(batch["entry"][start])
-                    start += 1
-                if start < stop and key == opened:
-                    yield answer(*batch["probe"][start:stop].flatten())
+                if (key := [batch[name][start].as_py() for name in keys]) != opened:
+                    opened, answers = key, []
+                first_probe = start + batch["probe"][start:stop].null_count
+                answers.extend(map(open_shard, batch["entry"][start:first_probe]))
+                if answers and first_probe < stop:
+                    asked = batch["probe"][first_probe:stop].flatten()
+                    yield merge([answer(*asked) for answer in answers])
 
     both = packed(index, "entry").unionByName(packed(probes, "probe"), allowMissingColumns=True)
     dealt = both.repartitionById(shards, F.col(keys[0]).cast("int"))

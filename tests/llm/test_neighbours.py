@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fundtide.llm.neighbours import NeighbourIndex
+from fundtide.llm.neighbours import NeighbourIndex, Tiling
 from fundtide.llm.small_world import NONE, SmallWorld
 from tests.comparing import tuples
 from tests.llm import making
@@ -42,6 +42,27 @@ def test_recall_is_high_and_scores_are_exact(spark, kind):
     assert hits >= 0.95 * 20 * len(found)
 
 
+def test_tiles_are_bounded_and_do_not_change_what_is_found(spark, tiny_batches):
+    vectors = vectors_of("a third of them equal", 300)
+    table = making.embeddings(spark, [(at, row, 0) for at, row in enumerate(vectors.tolist())], "float")
+    index, queries = NeighbourIndex.build(table, shard_rows=30), table.where("vec_id % 10 = 0")
+    expected = []
+    for query in range(0, len(vectors), 10):
+        scores = (vectors * vectors[query]).sum(axis=1)
+        nearest = [at for at in np.argsort(-scores, kind="stable") if at != query][:5]
+        expected += [(query, rank, at, scores[at]) for rank, at in enumerate(nearest, start=1)]
+
+    for tiling, shape in {Tiling(min_tasks=1): (1, 1), Tiling(4000, 15, min_tasks=1): (3, 2)}.items():
+        assert tiling.shape(index.graphs, queries) == shape
+        assert tuples(index.search(queries, k=5, tiling=tiling)) == expected
+
+
+def test_many_vectors_under_one_id_take_only_one_place(spark):
+    rows = [(1, [1.0], 0), *((2, [float(size)], 0) for size in range(5, 10)), (3, [2.0], 0)]
+    table = making.embeddings(spark, rows)
+    assert tuples(NeighbourIndex.build(table).search(table.where("vec_id = 1"), k=2)) == [(1, 1, 2, 9), (1, 2, 3, 2)]
+
+
 def test_a_graph_has_layers_of_bounded_degree_and_survives_flattening():
     vectors = vectors_of("spread", 1000)
     graph = SmallWorld.build(vectors, degree=8, width=32)
