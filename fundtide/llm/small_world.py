@@ -13,6 +13,10 @@ from fundtide.llm.arrays import positions, run_bounds
 # Fills the unused places in lists of nodes.
 NONE = -1
 
+# A member of a beam is one integer: the negated score in the upper half, then the node, and a last bit that is
+# set once it is expanded. A plain sort puts the best first, several times faster than ordering three arrays.
+_EXPANDED, _VACANT = 1, np.iinfo(np.int64).max
+
 _EXPANSIONS_PER_STEP = 4
 # A batch of searches holds this many vector components, which bounds its working memory.
 _BATCH_COMPONENTS = 1 << 14
@@ -82,35 +86,44 @@ class SmallWorld:
 
     def _beam(self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, width: int) -> np.ndarray:
         """Expand each query's best unexpanded nodes until all of its ``width`` best are expanded."""
-        result = np.full((len(queries), width), NONE, np.int32)
-        result[:, : entries.shape[1]] = entries[:, :width]
+        result = np.full((len(queries), width), _VACANT)
+        result[:, : entries.shape[1]] = self._ranked(queries, entries[:, :width])
         # Each query has one mark per node, after a first one that stands for NONE.
-        seen = np.zeros(len(queries) * (len(layer) + 1), bool)
+        unseen = np.ones(len(queries) * (len(layer) + 1), bool)
         active = np.arange(len(queries))
         marks = (active * (len(layer) + 1) + 1)[:, None]
-        seen[marks + NONE] = seen[marks + result] = True
+        unseen[marks + NONE] = unseen[marks + _nodes_of(result)] = False
 
-        beam, scores, unexpanded = result, self._scores(queries, result), result != NONE
+        beam, waiting = result, result != _VACANT
         while len(active):
-            rows = np.arange(len(active))[:, None]
-            picks = np.argsort(~unexpanded, axis=1, kind="stable")[:, :_EXPANSIONS_PER_STEP]
-            reached = np.where(unexpanded[rows, picks, None], layer[beam[rows, picks]], NONE)
-            unexpanded[rows, picks] = False
-            for neighbours in reached.swapaxes(0, 1):
+            rows, reached = np.arange(len(active)), []
+            for _ in range(min(width, _EXPANSIONS_PER_STEP)):
+                # A query with nothing left waiting expands its best node again, which reaches nothing new.
+                picks = rows, waiting.argmax(axis=1)
+                waiting[picks] = False
+                beam[picks] |= _EXPANDED
+                neighbours = layer.take(_nodes_of(beam[picks]), axis=0)
                 places = marks[active] + neighbours
-                neighbours[seen[places]] = NONE
-                seen[places] = True
-            reached = np.sort(reached.reshape(len(active), -1), axis=1)
-            reached = reached[:, (reached != NONE).any(axis=0)]
-
-            scores = np.hstack([scores, self._scores(queries[active], reached)])
-            best = np.argsort(-scores, axis=1)[:, :width] + rows * scores.shape[1]
-            beam, scores = np.hstack([beam, reached]).take(best), scores.take(best)
-            unexpanded = np.hstack([unexpanded, reached != NONE]).take(best)
-            result[active] = beam
-            going = unexpanded.any(axis=1)
-            active, beam, scores, unexpanded = (part[going] for part in (active, beam, scores, unexpanded))
-        return result
+                reached.append((neighbours - NONE) * unseen.take(places) + NONE)
+                unseen[places] = False
+            fresh = np.sort(np.hstack(reached), axis=1)
+            fresh = fresh[:, np.count_nonzero(fresh.max(axis=0) == NONE) :]
+
+            beam = np.sort(np.hstack([beam, self._ranked(queries[active], fresh)]), axis=1)[:, :width]
+            waiting = beam.astype(np.int8) & _EXPANDED == 0
+            if not (going := waiting.any(axis=1)).all():
+                result[active[~going]] = beam[~going]
+                active, beam, waiting = active[going], beam[going], waiting[going]
+        return _nodes_of(result)
+
+    def _ranked(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Each query's nodes as unexpanded members of a beam."""
+        bits = (self.points.take(nodes, axis=0) @ -queries[:, :, None])[:, :, 0].view(np.int32)
+        # Read as integers, floats are in order once the negative ones have all bits but the sign flipped.
+        bits ^= bits >> 31 & np.iinfo(np.int32).max
+        members = bits.astype(np.int64) << 32 | nodes << 1
+        members[nodes == NONE] = _VACANT
+        return members
 
     def _scores(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         return np.where(nodes == NONE, -np.inf, (self.points.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0])
@@ -146,3 +159,8 @@ class SmallWorld:
         for first in range(0, len(overflowing), self.batch_size):
             rows = overflowing[first : first + self.batch_size]
             layer[owners[rows]] = self._diverse(owners[rows], lists[rows, : lengths[rows[-1]]], places)
+
+
+def _nodes_of(members: np.ndarray) -> np.ndarray:
+    """The node of each member of a beam, or NONE for a vacant place."""
+    return members.astype(np.int32) >> 1
