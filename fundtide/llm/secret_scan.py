@@ -77,6 +77,8 @@ class SecretScanner:
     ``max_chars_per_token`` characters per token. Digests, public ids and names made of words are ruled out
     first; a run of letters in one case counts as a word unless it is long and cannot be pronounced.
 
+    The span of an assignment is its value or, with ``whole_matches``, everything from its name to its value's end.
+
     Every row is scanned on its own and as a whole. A null text has no secrets and stays null. The other
     columns pass through, but one named like an output is replaced.
     """
@@ -84,6 +86,7 @@ class SecretScanner:
     ranks: bytes = field(repr=False)
     min_length: int = 20
     max_chars_per_token: float = 1.9
+    whole_matches: bool = False
 
     @classmethod
     def load(cls, rank_file: str, **settings) -> Self:
@@ -106,12 +109,12 @@ class SecretScanner:
 
     def find(self, texts: pa.Array) -> list[list[Span]]:
         """The secrets of each text."""
-        found = [[] for _ in range(len(texts))]
+        found, known = [[] for _ in range(len(texts))], set()
         for kind, shape in SHAPES.items():
             for row, match in _matches(texts, shape.pattern):
                 if len(match[1]) >= shape.min_length:
-                    found[row].append(Span(kind, *match.span(1)))
-        known = {(row, span.start, span.end) for row, spans in enumerate(found) for span in spans}
+                    found[row].append(Span(kind, *match.span(0 if self.whole_matches else 1)))
+                    known.add((row, *match.span(1)))
         for row, match in _matches(texts, f"[A-Za-z0-9+/_-]{{{self.min_length},}}={{0,2}}"):
             if (row, *match.span()) not in known and not _is_harmless(match) and self._is_random(match[0]):
                 found[row].append(Span(RANDOM, *match.span()))

@@ -64,7 +64,7 @@ def test_secret_spans(spark, data_dir, texts):
     expected = []
     for doc_id, text in texts.items():
         spans = sorted(
-            (match.start(group), place, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
             for place, (kind, (pattern, group, least)) in enumerate(shapes.items())
             for match in re.finditer(pattern, text)
             if len(match[group]) >= least
@@ -75,6 +75,16 @@ def test_secret_spans(spark, data_dir, texts):
     assert tuples(queries.secret_spans(spark, data_dir)) == expected
 
 
+def test_a_reported_assignment_starts_at_its_name(spark, tmp_path):
+    # These credentials are made up for the test.
+    texts = ["🙂 Token = '0123456789abcdef'", "api_key:uJ3kZq8XvB1mWc7RtY5pLn2D", "secret=elevenchars", None]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.secret_spans(spark, str(tmp_path)).select("doc_id", "spans", "base_sha256")
+    expected = ["assign:2:27,hex:11:27", "assign:0:32", "", ""]
+    assert tuples(found) == [(doc_id, spans, sha256(spans)) for doc_id, spans in enumerate(expected)]
+
+
 def test_nearest_neighbours_reach_the_recall(spark, data_dir):
     table = pq.read_table(f"{data_dir}/embeddings.parquet").sort_by("vec_id")
     vec_ids, vectors = table["vec_id"].to_numpy(), np.array(table["embedding"].to_pylist())
