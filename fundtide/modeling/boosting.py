@@ -1,4 +1,4 @@
-"""The forecast model: MLlib's gradient-boosted trees together with the medians that fill their input."""
+"""The forecast model: gradient-boosted trees, scored by MLlib, together with the medians that fill their input."""
 
 import hashlib
 import json
@@ -9,64 +9,29 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundtide.errors import InputError
 from fundtide.functions.numeric import signed_log_inverse
+from fundtide.modeling.growing import BoostingParams, grow_trees
+from fundtide.modeling.mllib_export import as_mllib_model
 from fundtide.modeling.training import filled, target
 from fundtide.operators.fingerprints import table_fingerprint
 from fundtide.schema import LABEL, line_key
 from fundtide.sources import files
-from fundtide.sources.scratch import enable_checkpoints, scratch_path
+from fundtide.sources.scratch import scratch_path
 from fundtide.sources.tables import small_table
 
 MODEL_NAME = "GBTRegressor"
 IMPORTANCES = "feature string, importance double, importance_rank int"
 
-# A fit runs one job per tree level, so partitions must be large enough to be worth a task.
-_MIN_PARTITION_ROWS = 4_000
-_MAX_PARTITION_ROWS = 1_000_000
-_TREES_PER_CHECKPOINT = 5
-
 # In a model's folder, this file holds the medians and names the folder of the trees that go with them.
 _DESCRIPTION = "model.json"
 
 # Keeps two threads of one application from fitting and storing the same model.
 _STORE_LOCK = threading.Lock()
 
-
-@dataclass(frozen=True)
-class BoostingParams:
-    """Settings of squared-error boosting (Friedman, 2001). MLlib offers no penalty on leaf values."""
-
-    trees: int = 300
-    depth: int = 6
-    learning_rate: float = 0.05
-    row_share: float = 0.8
-    feature_share: float = 0.8
-    bins: int = 256
-    seed: int = 42
-
-    def estimator(self) -> GBTRegressor:
-        # MLlib fits each added tree to twice the residual, so half the rate gives the intended step.
-        return GBTRegressor(
-            featuresCol="_features",
-            labelCol="target",
-            predictionCol="_output",
-            lossType="squared",
-            maxIter=self.trees,
-            maxDepth=self.depth,
-            stepSize=self.learning_rate / 2,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(float(self.feature_share)),
-            maxBins=self.bins,
-            seed=self.seed,
-            checkpointInterval=_TREES_PER_CHECKPOINT,
-        )
-
-
 STUDY_PARAMS = BoostingParams()
 
 
@@ -81,14 +46,11 @@ class FlowModel:
     @classmethod
     def fit(cls, train: DataFrame, medians: dict[str, float], params: BoostingParams = STUDY_PARAMS) -> "FlowModel":
         """Fit to stored dataset rows. Their order, their partitioning and the cluster's size change nothing."""
-        spark, size, row_id = train.sparkSession, train.count(), line_key(train.columns)
-        if size == 0:
-            raise InputError("There is no row to train on")
-        enable_checkpoints(spark)
-        examples = train.select(*row_id, _feature_vector(medians), target())
-        # Without the checkpoint, every one of the fit's many tasks would carry the plan of its input.
-        examples = examples.repartition(_partition_count(size), *row_id).sortWithinPartitions(*row_id).checkpoint()
-        return cls(params.estimator().fit(examples), medians)
+        row_id = line_key(train.columns)
+        examples = train.select(*row_id, *(filled(name, medians) for name in medians), target())
+        grown = grow_trees(examples, list(medians), row_id, params)
+        trees = as_mllib_model(train.sparkSession, grown, len(medians), params)
+        return cls(trees.setFeaturesCol("_features").setPredictionCol("_output"), medians)
 
     @classmethod
     def fit_or_load(
@@ -158,10 +120,5 @@ class FlowModel:
         return small_table(spark, rows, IMPORTANCES)
 
 
-def _partition_count(rows: int) -> int:
-    """MLlib draws its samples per partition, so their number may depend on nothing but the rows."""
-    return math.ceil(max(math.sqrt(rows / _MIN_PARTITION_ROWS), rows / _MAX_PARTITION_ROWS))
-
-
 def _feature_vector(medians: Mapping[str, float]) -> Column:
     return array_to_vector(F.array(*(filled(name, medians) for name in medians))).alias("_features")

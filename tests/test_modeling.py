@@ -15,12 +15,13 @@ from fundtide.errors import InputError
 from fundtide.jobs.folder import StudyFolder
 from fundtide.jobs.model import score_latest, train_model
 from fundtide.jobs.report import write_charts
-from fundtide.modeling import evaluation, linear, tree_paths, what_if
+from fundtide.modeling import evaluation, growing, linear, tree_paths, what_if
 from fundtide.modeling.boosting import BoostingParams, FlowModel
 from fundtide.modeling.training import Holdout, TrainingTable
 from fundtide.settings import HEAVY_KEY_ROWS
 from fundtide.sources.csv_files import read_csv, write_csv
 from fundtide.sources.scratch import materialize
+from fundtide.sources.tables import small_table
 from tests import building, by_hand
 from tests.comparing import assert_close, tuples, values
 
@@ -143,6 +144,61 @@ def test_an_added_tree_moves_by_the_learning_rate_times_the_residual(spark):
     assert shares == pytest.approx([16 / 16.36, 0.36 / 16.36])
 
 
+def test_a_level_of_a_tree_takes_one_stage_and_a_fit_leaves_nothing_cached(spark, holdout, table):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+    def stages(trees: int) -> int:
+        context.setLocalProperty("spark.jobGroup.id", group := f"fit of {trees} trees")
+        try:
+            FlowModel.fit(holdout.train, table.medians, replace(FEW_TREES, trees=trees))
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return sum(len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(group))
+
+    cached = set(context._jsc.getPersistentRDDs())
+    assert stages(3) - stages(1) == 2 * FEW_TREES.depth
+    assert set(context._jsc.getPersistentRDDs()) <= cached
+
+
+def test_trees_equal_those_of_a_search_through_every_split(spark, monkeypatch):
+    draw = np.random.default_rng(5)
+    inputs = draw.integers(0, 30, (900, 3)).astype(float)
+    targets = np.sin(inputs[:, 0] / 5) * inputs[:, 1] / 30 + draw.normal(0, 0.1, 900)
+
+    def tree(rows: np.ndarray, residuals: np.ndarray, depth: int) -> np.ndarray:
+        if depth == 0:
+            return rows * residuals[rows].mean()
+        lefts = [rows & (column <= cut) for column in inputs.T for cut in np.unique(column[rows])[:-1]]
+        splits = [(left, rows & ~left) for left in lefts] or [(rows,)]
+        best = min(splits, key=lambda sides: sum(residuals[side].var() * side.sum() for side in sides))
+        return sum(tree(side, residuals, depth - 1) for side in best)
+
+    expected = np.zeros(900)
+    for rate in (1.0, 0.3, 0.3, 0.3):
+        expected += rate * tree(np.ones(900, bool), targets - expected, 3)
+
+    monkeypatch.setattr(growing, "_MIN_PARTITION_ROWS", 300)
+    monkeypatch.setattr(growing, "_TREES_PER_CHECKPOINT", 2)
+    lines = zip(range(900), *inputs.T, np.sign(targets) * np.expm1(np.abs(targets)), strict=True)
+    rows = small_table(spark, lines, "line_id long, a double, b double, c double, flow_ratio double")
+    params = BoostingParams(trees=4, depth=3, learning_rate=0.3, row_share=1.0, feature_share=1.0)
+    fitted = FlowModel.fit(rows, dict.fromkeys("abc", 0.0), params)
+    forecasts = np.array(values(fitted.predict(rows), "predicted"))
+    assert np.sign(forecasts) * np.log1p(np.abs(forecasts)) == pytest.approx(expected, abs=1e-10)
+
+
+def test_trees_draw_their_share_of_rows_and_are_the_same_from_any_number_of_tasks(table, monkeypatch):
+    def grown() -> list:
+        return growing.grow_trees(table.model_input(), FEATURES, ["line_id"], replace(FEW_TREES, trees=3))
+
+    trees = grown()
+    drawn = {tree[0].rows for tree in trees}
+    assert len(drawn) > 1 and all(0.77 < rows / 2940 < 0.83 for rows in drawn)
+    monkeypatch.setattr(growing, "_MIN_PARTITION_ROWS", 500)
+    assert grown() == trees
+
+
 def test_the_learning_curve_ends_at_the_models_error(model, holdout, metrics):
     first, last = evaluation.learning_curve(model, holdout, step=4).orderBy("trees").collect()
     assert (first.trees, last.trees, last.train_rows, last.test_rows) == (4, 6, 2352, 588)
