@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundtide.sources import files
-from fundtide.sources.tables import small_table
+from fundtide.sources.tables import parquet_writer, small_table
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -94,14 +94,19 @@ class UpsertTable:
         """The partitions that these rows belong to."""
         return {row[0] for row in rows.select(self.partition.cast("string")).distinct().collect()}
 
-    def replace(self, partitions: Collection[str] | None, rows: DataFrame, change: str) -> None:
-        """Make ``rows`` the whole content of some partitions or all, and publish that as ``change``."""
+    def replace(self, partitions: Collection[str] | None, rows: DataFrame, change: str, arranged: bool = False) -> None:
+        """Make ``rows`` the whole content of some partitions or all, and publish that as ``change``.
+
+        Rows that are ``arranged`` in tasks of moderate size, each with few partitions, are not shuffled again.
+        """
         before = self._manifest()
         folder = uuid.uuid4().hex
         target = self._data(folder)
-        # Unlike a repartition, a rebalance splits a large partition over many tasks.
-        placed = rows.withColumn("part", self.partition.cast("string")).hint("rebalance", "part")
-        placed.write.parquet(target, partitionBy="part")
+        placed = rows.withColumn("part", self.partition.cast("string"))
+        if not arranged:
+            # Unlike a repartition, a rebalance splits a large partition over many tasks.
+            placed = placed.hint("rebalance", "part")
+        parquet_writer(placed).parquet(target, partitionBy="part", compression="zstd")
 
         written = {name.removeprefix("part="): folder for name in files.list_names(self.spark, target)}
         replaced = before.folders if partitions is None else partitions
@@ -113,7 +118,7 @@ class UpsertTable:
         files.publish_text(self.spark, name, json.dumps(asdict(after)))
         self._retire(_Update(name, folder, set(written)), {*before.folders.items(), *after.folders.items()})
 
-    def upsert(self, incoming: DataFrame, combine: Combine, change: str) -> None:
+    def upsert(self, incoming: DataFrame, combine: Combine, change: str, arranged: bool = False) -> None:
         """Rewrite the partitions that ``incoming`` touches as ``combine(stored, incoming)``.
 
         ``incoming`` is read twice, so it should be stored. Repeating the latest change does nothing, which
@@ -121,7 +126,7 @@ class UpsertTable:
         """
         if self.last_change() != change:
             touched = self.partitions_of(incoming)
-            self.replace(touched, combine(self.read(touched, like=incoming), incoming), change)
+            self.replace(touched, combine(self.read(touched, like=incoming), incoming), change, arranged)
 
     def superseded_folders(self) -> list[str]:
         """Copies of partitions that the current table does not use. They may be removed while no job is running."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundtide.operators.picking import last_per_key
+from fundtide.operators.ranges import reduce_by_date
 from fundtide.plans.panel import build_panel
 from fundtide.schema import REPORT_KEY, REPORT_NUMBERS
 from fundtide.sources.scratch import materialize
@@ -19,7 +20,7 @@ class LatestReports(StreamJob):
 
     def apply(self, batch: DataFrame, change: str) -> None:
         lines = build_panel(batch).select(*REPORT_KEY, "line_id", *REPORT_NUMBERS, F.lit(1).alias("filings"))
-        self._reports.upsert(materialize(lines.fillna({"subclass_id": ""}), "lines"), _latest, change)
+        self._reports.upsert(materialize(lines.fillna({"subclass_id": ""}), "lines"), _merged, change, arranged=True)
 
     def read(self) -> DataFrame:
         return self._reports.read()
@@ -29,5 +30,9 @@ class LatestReports(StreamJob):
         return self.table("reports", F.col("report_date"))
 
 
-def _latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    return last_per_key(stored.unionByName(incoming), REPORT_KEY, ["line_id"], filings=F.sum("filings"))
+def _merged(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    return reduce_by_date(stored.unionByName(incoming), "report_date", ["fund_id", "subclass_id"], _latest)
+
+
+def _latest(lines: DataFrame) -> DataFrame:
+    return last_per_key(lines, REPORT_KEY, ["line_id"], filings=F.sum("filings"))

@@ -77,7 +77,8 @@ def replay(table: DataFrame, key: str, batches: int = 3) -> DataFrame:
     # A stream takes files in the order in which they were written.
     for low, high in pairwise([None, *map(int, cuts), None]):
         rows = table if low is None else table.where(F.col(key) > low)
-        (rows if high is None else rows.where(F.col(key) <= high)).write.parquet(folder, mode="append")
+        rows = rows if high is None else rows.where(F.col(key) <= high)
+        rows.write.parquet(folder, mode="append", compression="zstd")
     file_count = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(file_count / batches))
     return reader.parquet(folder)
