@@ -7,7 +7,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fundtide.operators import rank_tasks
 from fundtide.operators.joins import lookup
+from fundtide.operators.tasks import map_batches
 from fundtide.settings import HEAVY_KEY_ROWS
 from fundtide.sources.scratch import materialize
 
@@ -16,6 +18,8 @@ _ROW_BITS = 33
 _RANGES_PER_CORE = 8
 _PROBE_ROWS_PER_RANGE = 100
 _MAX_VALUE_RANGES = 100_000
+# Packed values are far smaller than rows, so a task takes this many times as many.
+_VALUES_PER_ROW = 10
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str = "row_no") -> DataFrame:
@@ -86,6 +90,34 @@ def with_centred_ranks(
     return placed.withColumn("_shard", F.pmod(F.xxhash64(*row_id), "_shards")).select(*rows.columns, *ranks)
 
 
+def rank_correlations(rows: DataFrame, columns: Sequence[str], other: str, row_id: Sequence[str]) -> DataFrame:
+    """By ``column`` number, the ``spearman`` correlation of each stored double with a non-null ``other``.
+
+    The other's rank differs by column, because each has its own missing rows. All those ranks come from one
+    sort. The columns are then ranked within ranges of values, and each range is shifted by those around it.
+    """
+    among = {f"_rank_{number}": name for number, name in enumerate(columns)}
+    ranked = with_centred_ranks(rows, other, among, row_id).select(*columns, *among)
+    runs = map_batches(ranked, rank_tasks.pack_runs, rank_tasks.RUNS, cuts=_cuts_per_column(rows, columns))
+    ranges = runs.groupBy("column", "range").applyInArrow(rank_tasks.sum_range, rank_tasks.SUMS)
+
+    size, shift, column = F.col("size"), F.col("shift"), Window.partitionBy("column")
+    middle = F.sum(size).over(column.orderBy("range")) - (size + F.sum(size).over(column)) / 2
+    products = F.sum(F.col("products") + shift * F.col("rank_sum"))
+    squares = F.sum(F.col("squares") + size * shift * shift)
+    spearman = F.try_divide(products, F.sqrt(squares * F.sum("other_squares")))
+    return ranges.withColumn("shift", middle).groupBy("column").agg(spearman.alias("spearman"))
+
+
+def _cuts_per_column(rows: DataFrame, columns: Sequence[str]) -> list[list[float]]:
+    """Estimated quantiles, which only balance the work."""
+    size = max(rows.count(), 1)
+    count = min(math.ceil(size / (_VALUES_PER_ROW * HEAVY_KEY_ROWS.of(rows.sparkSession))), _MAX_VALUE_RANGES)
+    probe = rows.select(*columns).sample(min(1.0, _PROBE_ROWS_PER_RANGE * count / size), seed=0)
+    cuts = probe.approxQuantile(list(columns), [step / count for step in range(count)], 0.25 / count)
+    return [sorted(set(edges[1:])) for edges in cuts]
+
+
 def _with_value_range(rows: DataFrame, value: str) -> DataFrame:
     """Add the numbered ``_range`` between estimated quantiles that each value falls into.
 

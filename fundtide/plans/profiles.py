@@ -18,10 +18,9 @@ from fundtide.operators.quantiles import (
     exact_quantiles,
     trim,
 )
-from fundtide.operators.ranking import with_centred_ranks
+from fundtide.operators.ranking import rank_correlations
 from fundtide.plans.labels import VARIANTS
 from fundtide.schema import LABEL, MODEL_FEATURES, line_key
-from fundtide.sources.scratch import materialize
 from fundtide.sources.tables import small_table
 
 PROFILED_COLUMNS = (LABEL, *MODEL_FEATURES)
@@ -59,33 +58,16 @@ def approximate_profile(dataset: DataFrame, columns: Sequence[str] = PROFILED_CO
 
 
 def label_correlations(dataset: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
-    """Pearson's and Spearman's correlation of each feature with the trimmed label, where it has a value.
-
-    A label's rank differs by feature, because each feature has its own missing rows. All those ranks come
-    from one sort by label; the features are then stacked and ranked in a second sort.
-    """
+    """Pearson's and Spearman's correlation of each feature with the trimmed label, where it has a value."""
     row_id = line_key(dataset.columns)
     values = trim(dataset, LABEL).select(*row_id, *(F.col(name).cast("double") for name in (LABEL, *features)))
-    among = {f"{name}_label_rank": name for name in features}
-    by_label = materialize(with_centred_ranks(values, LABEL, among, row_id), "ranks")
-
-    def observation(index: int, name: str) -> Column:
-        return F.struct(
-            F.lit(index).alias("feature_no"),
-            F.col(name).alias("value"),
-            F.col(f"{name}_label_rank").alias("label_rank"),
-        )
-
-    observations = F.array(*(observation(index, name) for index, name in enumerate(features)))
-    stacked = by_label.select(*row_id, LABEL, F.inline(observations)).where(F.isnotnull("value"))
-    ranked = with_centred_ranks(stacked, "value", {"value_rank": "value"}, row_id, ["feature_no"])
-    correlations = ranked.groupBy("feature_no").agg(
-        F.count("*").alias("row_count"),
-        correlation(F.col("value"), F.col(LABEL)).alias("pearson"),
-        correlation(F.col("value_rank"), F.col("label_rank")).alias("spearman"),
+    stacked = values.select(LABEL, F.posexplode(F.array(*features)).alias("column", "value"))
+    linear = stacked.where(F.isnotnull("value")).groupBy("column").agg(
+        F.count("*").alias("row_count"), correlation(F.col("value"), F.col(LABEL)).alias("pearson")
     )
-    names = small_table(dataset.sparkSession, enumerate(features), "feature_no int, feature string")
-    return names.join(correlations, "feature_no", "left").drop("feature_no").fillna({"row_count": 0})
+    correlations = linear.join(rank_correlations(values, features, LABEL, row_id), "column")
+    names = small_table(dataset.sparkSession, enumerate(features), "column int, feature string")
+    return names.join(correlations, "column", "left").drop("column").fillna({"row_count": 0})
 
 
 def compare_labels(rows: DataFrame, variants: Sequence[str] = VARIANTS) -> DataFrame:
