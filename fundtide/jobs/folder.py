@@ -11,7 +11,7 @@ from fundtide.sources.raw_folders import RawFolders
 from fundtide.sources.scratch import materialize
 from fundtide.sources.tables import write_table
 
-# In the Parquet form of the dataset, this file names the CSV files that were written from it.
+# In both forms of the dataset, this file names the CSV files that the preparation wrote.
 _CSV_PARTS = "_csv_parts"
 
 
@@ -38,21 +38,33 @@ class StudyFolder:
         self.progress = child(root, "progress")
 
     def write_dataset(self, dataset: DataFrame) -> None:
-        """Store the dataset as Parquet, as CSV ordered by fund and date, and as a list of its columns."""
-        table = write_table(dataset, self.dataset_table)
-        write_csv(table.orderBy("fund_id", "report_date", *line_key(table.columns)), self.dataset)
-        files.write_text(self.spark, self.dataset_columns, "".join(f"{name}\n" for name in table.columns))
-        files.write_text(self.spark, child(self.dataset_table, _CSV_PARTS), self._csv_parts())
+        """Store a dataset that is ordered by fund and date as CSV, with a list of its columns."""
+        write_csv(dataset, self.dataset)
+        files.write_text(self.spark, self.dataset_columns, "".join(f"{name}\n" for name in dataset.columns))
+        self._mark(self.dataset)
+        if files.exists(self.spark, self.dataset_table):
+            write_table(dataset.limit(0), self.dataset_table)
 
     def read_dataset(self) -> DataFrame:
         """The stored dataset with its declared types, and with a ``fund_id`` even if none was stored.
 
-        The CSV folder is what counts. It is parsed, once, only if it was not written from the Parquet table.
+        The CSV folder is what counts. The first stage to read a prepared one keeps it as Parquet for the others.
         """
-        marker = child(self.dataset_table, _CSV_PARTS)
-        if files.exists(self.spark, marker) and files.read_text(self.spark, marker) == self._csv_parts():
+        if self._is_marked(self.dataset_table):
             return self.spark.read.parquet(self.dataset_table)
-        return materialize(with_fund_id(read_csv(self.spark, self.dataset)), "dataset")
+        rows = with_fund_id(read_csv(self.spark, self.dataset))
+        if not self._is_marked(self.dataset):
+            return materialize(rows, "dataset")
+        table = write_table(rows, self.dataset_table)
+        self._mark(self.dataset_table)
+        return table
+
+    def _mark(self, folder: str) -> None:
+        files.write_text(self.spark, child(folder, _CSV_PARTS), self._csv_parts())
+
+    def _is_marked(self, folder: str) -> bool:
+        marker = child(folder, _CSV_PARTS)
+        return files.exists(self.spark, marker) and files.read_text(self.spark, marker) == self._csv_parts()
 
     def _csv_parts(self) -> str:
         return "\n".join(files.list_names(self.spark, self.dataset))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from fundtide.operators.joins import fits_broadcast, heavy_keys, lookup, with_key_rows
 from fundtide.operators.moments import Moments
+from fundtide.operators.ranges import in_ranges
 from fundtide.settings import piece_rows
 from fundtide.sources.scratch import materialize
 
@@ -62,6 +63,7 @@ class Series:
     block_rows: int | None = None
     helpers: tuple[str, ...] = ()
     is_stored: bool = False
+    is_ordered: bool = False
 
     @classmethod
     def of(
@@ -80,6 +82,10 @@ class Series:
         helpers = tuple(name for name in blocks.columns if name not in rows.columns)
         return cls(blocks, order, behind, ahead, block_rows, helpers)
 
+    def ordered(self, size: int) -> "Series":
+        """Let the windows' own shuffle and sort order the result, of about ``size`` rows. Call it before adding."""
+        return replace(self, rows=in_ranges(self.rows, self._partition, size), is_ordered=True)
+
     def add(self, *stacks: Layers) -> "Series":
         """Add independent stacks of layers side by side, so that each level is a single pass over the rows."""
         if self.is_cut and "_own" not in self.helpers:
@@ -95,21 +101,30 @@ class Series:
         """Make ``Moments.named(prefix)`` those of an added column over the whole series, or up to each row.
 
         Moments reach across blocks, so rows that were cut are stored here, and no window may follow. Of their
-        columns, only this one, those in ``keep`` and those that order the rows are sure to remain.
+        columns, only this one, those in ``keep`` and those that order the rows are sure to remain. Ordered rows
+        are not stored; the column is computed twice for the long series instead.
         """
         last = Window.currentRow if to_date else Window.unboundedFollowing
         frame = self._window.rowsBetween(Window.unboundedPreceding, last)
+        if self.is_cut and self.is_ordered:
+            if to_date:
+                raise ValueError("An ordered series has moments only over all its rows")
+            rows = self._moments_from_second_pass(column, prefix, frame)
+            return replace(self, rows=rows, helpers=(*self.helpers, *rows.columns[-len(Moments._fields) :]))
         if self.is_cut:
             rows = self._moments_across_blocks(column, prefix, keep, frame, to_date)
         else:
             rows = self.rows.select("*", *Moments.of(F.col(column), frame).columns(prefix))
         helpers = (*self.helpers, *rows.columns[-len(Moments._fields) :])
-        return Series(rows, self.order, behind=0, ahead=0, helpers=helpers, is_stored=self.is_cut)
+        return replace(self, rows=rows, behind=0, ahead=0, block_rows=None, helpers=helpers, is_stored=self.is_cut)
 
     def result(self) -> DataFrame:
         """Every input row exactly once, with the added columns."""
         marked = self.add()
-        return (marked.rows.where("_own") if self.is_cut else marked.rows).drop(*marked.helpers)
+        rows = marked.rows.where("_own") if self.is_cut else marked.rows
+        if self.is_ordered:
+            rows = rows.sortWithinPartitions(*self._partition, self.order.date, *self.order.tiebreak)
+        return rows.drop(*marked.helpers)
 
     @property
     def is_cut(self) -> bool:
@@ -177,20 +192,35 @@ class Series:
         measured = self.rows.select(*kept, "_block", "_own", *Moments.of(value, frame).columns("_in_block"))
         stored = materialize(measured.where("_own").drop("_own"), "windows")
 
+        per_block = self._pooled_moments(stored, column, to_date)
+        in_block, pooled = Moments.named("_in_block"), Moments.named("_pooled")
+        combined = pooled.plus(in_block) if to_date else Moments(*map(F.coalesce, pooled, in_block))
+        joined = lookup(stored, materialize(per_block, "moments"), self._partition, "left", self.order.tiebreak)
+        return joined.select(*kept, *combined.columns(prefix))
+
+    def _moments_from_second_pass(self, column: str, prefix: str, frame: WindowSpec) -> DataFrame:
+        """Broadcast the moments of the long series, whose number is bounded. That leaves the rows in order."""
+        keys = list(self.order.keys)
+        per_block = self._pooled_moments(self.rows.where("_own"), column, to_date=False)
+        per_series = materialize(per_block.drop("_block").dropDuplicates(keys), "moments")
+        in_block = Moments.of(F.when(F.col("_own"), F.col(column)), frame)
+        joined = self.rows.select("*", *in_block.columns("_in_block")).join(F.broadcast(per_series), keys, "left")
+        combined = Moments(*map(F.coalesce, Moments.named("_pooled"), Moments.named("_in_block")))
+        return joined.select(*self.rows.columns, *combined.columns(prefix))
+
+    def _pooled_moments(self, own: DataFrame, column: str, to_date: bool) -> DataFrame:
+        """For each block of a long series, the moments of all its blocks or of the earlier ones."""
         blocks = Window.partitionBy(*self.order.keys).orderBy("_block")
         every_block = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         pool = blocks.rowsBetween(Window.unboundedPreceding, -1) if to_date else every_block
-        in_block, pooled = Moments.named("_in_block"), Moments.named("_pooled")
-        per_block = (
-            stored.where(F.col("_block") != _WHOLE_SERIES)
+        in_block = Moments.named("_in_block")
+        return (
+            own.where(F.col("_block") != _WHOLE_SERIES)
             .groupBy(*self._partition)
             .agg(*Moments.of(F.col(column)).columns("_in_block"))
             .withColumn("_centre", F.first(in_block.mean, ignorenulls=True).over(every_block))
             .select(*self._partition, *in_block.pooled(pool, F.col("_centre")).columns("_pooled"))
         )
-        combined = pooled.plus(in_block) if to_date else Moments(*map(F.coalesce, pooled, in_block))
-        joined = lookup(stored, materialize(per_block, "moments"), self._partition, "left", self.order.tiebreak)
-        return joined.select(*kept, *combined.columns(prefix))
 
 
 def _cut_into_blocks(

@@ -16,8 +16,8 @@ from fundtide.sources.scratch import materialize
 
 
 def label_panel(panel: DataFrame, label: FlowLabel = FORWARD, columns: Sequence[str] = DATASET_COLUMNS) -> DataFrame:
-    """Every row of a stored panel with its key and these columns of the dataset, from one shuffle."""
-    return _series(panel, label, columns).result().select(*line_key(panel.columns), *columns)
+    """Every row of a stored panel with its key and these columns of the dataset, ordered by fund and date."""
+    return _series(panel, label, columns, ordered=True).result().select(*line_key(panel.columns), *columns)
 
 
 def labelled_rows(rows: DataFrame) -> DataFrame:
@@ -43,6 +43,8 @@ def build_dataset(
     return materialize(dataset, "dataset") if stored and not series.is_stored else dataset
 
 
-def _series(panel: DataFrame, label: FlowLabel, columns: Sequence[str]) -> Series:
+def _series(panel: DataFrame, label: FlowLabel, columns: Sequence[str], *, ordered: bool = False) -> Series:
     series = fund_series(panel, behind=max(LOOKBACK_ROWS, label.horizon), ahead=label.ahead)
+    if ordered:
+        series = series.ordered(panel.count())
     return add_features(series, label.layers(series), columns={*columns, LABEL})
