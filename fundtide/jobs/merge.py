@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtide.operators.fingerprints import table_fingerprint
+from fundtide.operators.ranges import reduce_by_date
 from fundtide.plans.panel import latest_filings
-from fundtide.schema import REPORT_KEY, REPORT_NUMBERS
+from fundtide.schema import REPORT_KEY, REPORT_NUMBERS, line_key
 from fundtide.sources.scratch import materialize, scratch_scope
 from fundtide.sources.upsert_table import UpsertTable
 
@@ -26,32 +27,35 @@ class ReportTable:
         lines under the same name are merged like any new publication.
         """
         with scratch_scope(self.spark):
-            filings = latest_filings(panel).select(*REPORT_KEY, *REPORT_NUMBERS).fillna({"subclass_id": ""})
-            filings = materialize(filings, "filings")
-            self._upsert(filings, f"{publication} {table_fingerprint(filings)}")
+            lines = panel.select(*REPORT_KEY, *line_key(panel.columns), *REPORT_NUMBERS).fillna({"subclass_id": ""})
+            lines = materialize(lines, "lines")
+            self._upsert(lines, f"{publication} {table_fingerprint(lines)}")
 
     def read(self) -> DataFrame:
         """The reports, each with the ``action`` of the latest merge: inserted, updated, unchanged or kept."""
         action = F.when(F.col("publication") == self._table.last_change(), F.col("action")).otherwise("kept")
         return self._table.read().select(*REPORT_KEY, *REPORT_NUMBERS, action.alias("action"))
 
-    def _upsert(self, filings: DataFrame, publication: str) -> None:
+    def _upsert(self, lines: DataFrame, publication: str) -> None:
+        def per_report(rows: DataFrame) -> DataFrame:
+            return latest_filings(rows, old=F.first("old", ignorenulls=True), is_filed=F.max("is_filed"))
+
         def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            old, new = F.col("old"), F.col("new")
-            action = F.when(old.isNull(), "inserted").when(old.eqNullSafe(new), "unchanged").otherwise("updated")
+            numbers, old = F.struct(*REPORT_NUMBERS).alias("numbers"), F.col("old")
+            before = stored.select(*REPORT_KEY, F.struct(numbers, "publication", "action").alias("old"))
+            filed = incoming.drop("publication", "action").withColumn("is_filed", F.lit(True))
+            both = filed.unionByName(before, allowMissingColumns=True)
+            is_same = old["numbers"].eqNullSafe(numbers)
+            action = F.when(old.isNull(), "inserted").when(is_same, "unchanged").otherwise("updated")
+            new = F.struct(numbers, F.lit(publication).alias("publication"), action.alias("action"))
             return (
-                stored.select(*REPORT_KEY, F.struct(*REPORT_NUMBERS).alias("old"), "publication", "action")
-                .join(incoming.select(*REPORT_KEY, F.struct(*REPORT_NUMBERS).alias("new")), list(REPORT_KEY), "full")
-                .select(
-                    *REPORT_KEY,
-                    *(F.coalesce(new, old)[name].alias(name) for name in REPORT_NUMBERS),
-                    F.when(new.isNull(), F.col("publication")).otherwise(publication).alias("publication"),
-                    F.when(new.isNull(), F.col("action")).otherwise(action).alias("action"),
-                )
+                reduce_by_date(both, "report_date", ["fund_id", "subclass_id"], per_report)
+                .select(*REPORT_KEY, F.when(F.col("is_filed"), new).otherwise(old).alias("report"))
+                .select(*REPORT_KEY, "report.numbers.*", "report.publication", "report.action")
             )
 
-        marked = filings.withColumns({"publication": F.lit(publication), "action": F.lit("inserted")})
-        self._table.upsert(marked, combine, change=publication)
+        marked = lines.withColumns({"publication": F.lit(publication), "action": F.lit("inserted")})
+        self._table.upsert(marked, combine, change=publication, arranged=True)
 
     @property
     def _table(self) -> UpsertTable:

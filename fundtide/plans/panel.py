@@ -99,9 +99,9 @@ def first_lines(panel: DataFrame) -> DataFrame:
     return first_per_key(panel, ["fund_id", "report_date"], line_key(panel.columns), row_count=F.count("*"))
 
 
-def latest_filings(panel: DataFrame) -> DataFrame:
+def latest_filings(panel: DataFrame, **totals: Column) -> DataFrame:
     """The last line read for each fund, subclass and date, so that restatements and repeats count once."""
-    return last_per_key(panel, REPORT_KEY, line_key(panel.columns))
+    return last_per_key(panel, REPORT_KEY, line_key(panel.columns), **totals)
 
 
 def daily_totals(panel: DataFrame) -> DataFrame:
