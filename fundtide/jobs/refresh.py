@@ -121,7 +121,9 @@ class RefreshedDataset:
         )
 
     def _store(self, months: Collection[str] | None, rows: DataFrame, change: str) -> None:
-        self._rows.replace(months, rows, change)
+        # The windows leave the rows in tasks of bounded size, each of which writes one file per month.
+        arranged = True
+        self._rows.replace(months, rows, change, arranged)
         self._summarize(months, change)
 
     def _summarize(self, months: Collection[str] | None, change: str) -> None:
