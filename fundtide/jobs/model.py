@@ -9,6 +9,7 @@ from fundtide.jobs.folder import StudyFolder
 from fundtide.modeling.boosting import MODEL_NAME, STUDY_PARAMS, BoostingParams, FlowModel
 from fundtide.modeling.evaluation import Scores, prediction_table
 from fundtide.modeling.training import Holdout, TrainingTable
+from fundtide.operators.joins import fits_broadcast
 from fundtide.operators.picking import last_per_key
 from fundtide.operators.quantiles import LOWER_QUANTILE, UPPER_QUANTILE
 from fundtide.plans.features import feature_table, fund_series
@@ -17,7 +18,7 @@ from fundtide.plans.universe import select_panel
 from fundtide.schema import line_key
 from fundtide.sources import files
 from fundtide.sources.csv_files import write_csv
-from fundtide.sources.scratch import scratch_scope
+from fundtide.sources.scratch import materialize, scratch_scope
 
 _METRICS = (
     "model_name string, rmse double, mae double, baseline_rmse double, lower_quantile double, upper_quantile double, "
@@ -63,7 +64,12 @@ def score_latest(reports: DataFrame, registry: Registry | None, study: StudyFold
     model = FlowModel.load(study.spark, study.model)
     order = ["report_date", *line_key(reports.columns)]
     needed = dict.fromkeys(["fund_id", *order, "ret_63d", *model.features])
-    rows = feature_table(fund_series(select_panel(reports, registry).rows))
+    panel = select_panel(reports, registry).rows
+    rows = feature_table(fund_series(panel))
+    last_dates = materialize(panel.groupBy("fund_id").agg(F.max("report_date").alias("report_date")), "last-dates")
+    if fits_broadcast(last_dates):
+        # Picking by date and line sorts its input, which is then only each fund's last day.
+        rows = rows.join(F.broadcast(last_dates), last_dates.columns, "left_semi")
     latest = last_per_key(rows.select(*needed), ["fund_id"], order)
     gaps = sum(F.isnull(name).cast("int") for name in model.features)
     return model.predict(latest).select(

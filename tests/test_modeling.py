@@ -23,7 +23,7 @@ from fundtide.sources.csv_files import read_csv, write_csv
 from fundtide.sources.scratch import materialize
 from fundtide.sources.tables import small_table
 from tests import building, by_hand
-from tests.comparing import assert_close, tuples, values
+from tests.comparing import assert_close, physical_plan, tuples, values
 
 FEW_TREES = BoostingParams(trees=6, depth=3, learning_rate=0.3)
 FEATURES = ["ret_63d", "vol_63d", "holders", "is_month_end"]
@@ -269,6 +269,12 @@ def test_new_reports_are_scored_with_the_stored_medians(spark, study, model):
     assert (single.filled_features, single.predicted) == (3, model.predict(medians).first().predicted)
 
 
+def test_only_a_funds_last_day_is_searched_for_its_newest_report(spark, study):
+    lines = [{"tp_fundo_classe": "Ações", "dt_comptc": str(building.day(number))} for number in (2, 2, 1)]
+    scored = score_latest(building.raw_reports(spark, lines), None, study)
+    assert "LeftSemi" in physical_plan(scored) and values(scored, "line_id") == [2]
+
+
 def test_the_report_job_leaves_charts_without_input_empty(spark, study, dataset, tmp_path):
     partial = StudyFolder(spark, str(tmp_path))
     write_csv(dataset.drop("vol_63d"), partial.dataset)
