@@ -1,18 +1,21 @@
 """Growing boosted trees from histograms that Spark adds up over all training rows, one job per level.
 
-Rows are binned once and cached by column, a byte per value. Of two sibling nodes only the smaller is
-counted, since the other is the rest of their parent. Rows are drawn by a hash of their id, and residuals
-are kept on a grid on which every sum is exact, so the trees do not depend on how the rows are partitioned.
+Rows are binned and cached once, by column and a byte per value; a tree replaces only their residuals. Of two
+sibling nodes only the smaller is counted, since the other is the rest of their parent. Rows are drawn by a
+hash of their id, and residuals are kept on a grid on which every sum is exact, so the trees do not depend on
+how the rows are partitioned.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from operator import add
+from itertools import islice
+from operator import itemgetter
 
 import numpy as np
 from pyspark import RDD, StorageLevel
+from pyspark.serializers import CPickleSerializer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,10 +71,58 @@ class Node:
         return cls(int(total.imag), float(total.real / max(total.imag, 1)))
 
 
+class _GrowingTree:
+    """A tree that grows by a level whenever it is given the histograms of its ``wanted`` nodes."""
+
+    def __init__(self, edges: list[np.ndarray], params: BoostingParams, random: np.random.Generator) -> None:
+        self.edges, self.params, self.random = edges, params, random
+        self.draw = _draw(random, params.row_share)
+        self.nodes: list[Node] = []
+        self.splits: list[Split] = []
+        self.wanted = [0]
+        self._parents: dict[int, tuple[int, np.ndarray]] = {}
+        self._levels_left = params.depth
+
+    def grow(self, histograms: Sequence[np.ndarray]) -> None:
+        level = dict(zip(self.wanted, histograms, strict=True))
+        level |= {larger: histogram - level[smaller] for smaller, (larger, histogram) in self._parents.items()}
+        self.nodes, self._parents = self.nodes or [Node.of(level[0][0].sum())], {}
+        if self._levels_left:
+            self._levels_left -= 1
+            for number, histogram in level.items():
+                self._split(number, histogram)
+        self.wanted = list(self._parents) if self._levels_left else []
+
+    def outputs(self, is_first: bool) -> np.ndarray:
+        return np.array([node.mean for node in self.nodes]) * (1.0 if is_first else self.params.learning_rate)
+
+    def _split(self, number: int, histogram: np.ndarray) -> None:
+        edges, nodes = self.edges, self.nodes
+        offered = np.sort(self.random.permutation(len(edges))[: math.ceil(self.params.feature_share * len(edges))])
+        place, last_bin, gain = _best_split(histogram[offered])
+        if gain > 0:
+            node, feature, left = nodes[number], int(offered[place]), len(nodes)
+            node.left, node.feature, node.threshold, node.gain = left, feature, edges[feature][last_bin], gain
+            nodes += (Node.of(side.sum()) for side in np.split(histogram[feature], [last_bin + 1]))
+            self.splits.append((number, feature, last_bin, left))
+            smaller, larger = sorted((left, left + 1), key=lambda child: nodes[child].rows)
+            self._parents[smaller] = larger, histogram
+
+
 def grow_trees(
     examples: DataFrame, features: Sequence[str], row_id: Sequence[str], params: BoostingParams
 ) -> list[list[Node]]:
     """Fit trees to the ``target`` of stored rows without nulls. The first applies in full, the others at the rate."""
+    return grow_models(examples, features, row_id, [params])[0]
+
+
+def grow_models(
+    examples: DataFrame, features: Sequence[str], row_id: Sequence[str], settings: Sequence[BoostingParams]
+) -> list[list[list[Node]]]:
+    """What :func:`grow_trees` gives for each of the settings, from one cached copy of the rows and shared jobs."""
+    if len({(params.trees, params.bins, params.seed) for params in settings}) != 1:
+        raise ValueError("Models that are grown together need the same trees, bins and seed")
+    params = settings[0]
     size, largest = examples.agg(F.count("*"), F.max(F.abs("target"))).first()
     if size == 0:
         raise InputError("There is no row to train on")
@@ -82,56 +133,55 @@ def grow_trees(
     lot = F.pmod(F.xxhash64(F.lit(params.seed), *row_id), F.lit(_LOTS))
     examples = examples.select(*features, "target", lot.alias("_lot"))
     edges = _bin_edges(examples, features, size, params.bins)
-    shape = len(edges), max(map(len, edges)) + 1
+    widths = [len(thresholds) + 1 for thresholds in edges]
 
     enable_checkpoints(examples.sparkSession)
     packed = map_batches(examples, histogram_tasks.bin_rows, "bins binary, targets binary, lots binary", edges=edges)
     dealt = packed.repartition(_partition_count(size, examples.sparkSession.sparkContext.defaultParallelism))
-    blocks = dealt.rdd.mapPartitions(partial(histogram_tasks.open_blocks, edges=edges, unit=unit))
-    random, trees, cached = np.random.default_rng(params.seed % _LOTS), [], []
+    blocks = dealt.rdd.mapPartitions(partial(histogram_tasks.open_blocks, edges=edges, unit=unit, models=len(settings)))
+    # Rows and residuals are matched by position, so their order is fixed before either is cached.
+    blocks.checkpoint()
+    blocks.count()
+    rows, residuals = (_cached(blocks.map(itemgetter(part))) for part in range(2))
+    randoms = [np.random.default_rng(params.seed % _LOTS) for _ in settings]
+    models, cached = [[] for _ in settings], [rows, residuals]
     try:
         for number in range(params.trees):
-            cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
-            if number % _TREES_PER_CHECKPOINT == 0:
-                blocks.checkpoint()
-            count = partial(_histograms, blocks, _draw(random, params.row_share), shape)
-            nodes, splits = _grow_tree(count, edges, params, random)
-            trees.append(nodes)
+            if number and number % _TREES_PER_CHECKPOINT == 0:
+                residuals.checkpoint()
+            blocks = rows.zip(residuals)
+            trees = [_GrowingTree(edges, *own) for own in zip(settings, randoms, strict=True)]
+            while any(tree.wanted for tree in trees):
+                _grow_level(trees, blocks, widths, unit)
+            for model, tree in zip(models, trees, strict=True):
+                model.append(tree.nodes)
             if number:
-                cached.pop(0).unpersist()
-            outputs = [node.mean * (params.learning_rate if number else 1.0) for node in nodes]
-            blocks = blocks.map(partial(histogram_tasks.subtract_tree, splits=splits, outputs=outputs, unit=unit))
+                cached.pop(1).unpersist()
+            grown = [(tree.splits, tree.outputs(is_first=number == 0)) for tree in trees]
+            residuals = _cached(blocks.map(partial(histogram_tasks.subtract_trees, trees=grown, unit=unit)))
+            cached.append(residuals)
     finally:
         for held in cached:
             held.unpersist()
-    return trees
-
-
-def _grow_tree(
-    count: Callable[[list[Split], list[int]], np.ndarray],
-    edges: list[np.ndarray],
-    params: BoostingParams,
-    random: np.random.Generator,
-) -> tuple[list[Node], list[Split]]:
-    level = {0: count([], [0])[0]}
-    nodes, splits = [Node.of(level[0][0].sum())], []
-    for depth in range(1, params.depth + 1):
-        parents = {}
-        for number, histogram in level.items():
-            offered = np.sort(random.permutation(len(edges))[: math.ceil(params.feature_share * len(edges))])
-            place, last_bin, gain = _best_split(histogram[offered])
-            if gain > 0:
-                node, feature, left = nodes[number], int(offered[place]), len(nodes)
-                node.left, node.feature, node.threshold, node.gain = left, feature, edges[feature][last_bin], gain
-                nodes += (Node.of(side.sum()) for side in np.split(histogram[feature], [last_bin + 1]))
-                splits.append((number, feature, last_bin, left))
-                smaller, larger = sorted((left, left + 1), key=lambda child: nodes[child].rows)
-                parents[smaller] = larger, histogram
-        if not parents or depth == params.depth:
-            break
-        level = dict(zip(parents, count(splits, list(parents)), strict=True))
-        level |= {larger: histogram - level[smaller] for smaller, (larger, histogram) in parents.items()}
-    return nodes, splits
+    return models
+
+
+def _cached(parts: RDD) -> RDD:
+    """Pickled one by one, which ``zip`` pairs without a pass of its own, and held as the bytes that tasks are sent."""
+    return parts._reserialize(CPickleSerializer()).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+
+
+def _grow_level(trees: list[_GrowingTree], blocks: RDD, widths: list[int], unit: float) -> None:
+    requests = [(model, tree.draw, tree.splits, tree.wanted) for model, tree in enumerate(trees) if tree.wanted]
+    task = partial(histogram_tasks.histograms, requests=requests, widths=widths)
+    stages = math.ceil(math.log(blocks.getNumPartitions() + 1, _HISTOGRAMS_PER_SUM))
+    sums, counts = blocks.mapPartitions(task).treeReduce(histogram_tasks.add_totals, stages)
+    padded = np.zeros((len(sums), len(widths), max(widths)), complex)
+    for feature, totals in enumerate(np.hsplit(sums * unit + 1j * counts, np.cumsum(widths[:-1], dtype=int))):
+        padded[:, feature, : widths[feature]] = totals
+    histograms = iter(padded)
+    for model, *_, nodes in requests:
+        trees[model].grow(list(islice(histograms, len(nodes))))
 
 
 def _best_split(histogram: np.ndarray) -> tuple[int, int, float]:
@@ -144,12 +194,6 @@ def _best_split(histogram: np.ndarray) -> tuple[int, int, float]:
     return place, last_bin, float(gains[place, last_bin])
 
 
-def _histograms(blocks: RDD, draw: Draw, shape: tuple[int, int], splits: list[Split], nodes: list[int]) -> np.ndarray:
-    task = partial(histogram_tasks.histograms, draw=draw, splits=splits, nodes=nodes, shape=shape)
-    stages = math.ceil(math.log(blocks.getNumPartitions() + 1, _HISTOGRAMS_PER_SUM))
-    return blocks.mapPartitions(task).treeReduce(add, stages)
-
-
 def _bin_edges(examples: DataFrame, features: Sequence[str], size: int, bins: int) -> list[np.ndarray]:
     """Each feature's possible thresholds. As in MLlib, they lie at the quantiles of about ``bins ** 2`` rows."""
     probe = examples.where(F.col("_lot") < _LOTS * max(bins**2, 10_000) / size).select(*features).toArrow()

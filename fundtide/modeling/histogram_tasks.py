@@ -4,6 +4,7 @@ These functions are shipped by value and import nothing else from this package,
 it installed.
 """
 
+import gc
 import sys
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice
@@ -14,8 +15,9 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Some rows: their bins by feature and row, their residuals, and the lots by which trees draw them.
-Block = tuple[np.ndarray, np.ndarray, np.ndarray]
+# Some rows: their bins by feature and row with the lots by which trees draw them, which never change, and their
+# residuals by model and row, in whole units.
+Block = tuple[tuple[np.ndarray, np.ndarray], np.ndarray]
 
 # A node, its feature, the last bin that goes left, and its left child. The right child is the next node.
 Split = tuple[int, int, int, int]
@@ -23,9 +25,18 @@ Split = tuple[int, int, int, int]
 # A tree takes the rows whose lot, times the first number plus the second, is at most the third, in 32 bits.
 Draw = tuple[np.uint32, np.uint32, np.uint32]
 
+# A model's number, the draw and splits of its growing tree, and the nodes to count.
+Request = tuple[int, Draw, list[Split], list[int]]
+
+# Sums of residuals and numbers of rows, by node and then by the bins of one feature after another.
+Totals = tuple[np.ndarray, np.ndarray]
+
 # Enough Arrow batches to be worth a NumPy call, and few enough to stay in the processor's cache.
 _BATCHES_PER_BLOCK = 6
 
+# Importing pandas makes more objects than this, and a task makes far fewer.
+_LIBRARY_OBJECTS = 10_000
+
 
 def bin_rows(batches: Iterable[pa.RecordBatch], schema: pa.Schema, edges: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Pack each batch of features, target and lot into one row, with bin numbers in place of the features."""
@@ -35,43 +46,68 @@ def bin_rows(batches: Iterable[pa.RecordBatch], schema: pa.Schema, edges: list[n
         yield pa.record_batch([[part.tobytes()] for part in (bins, targets, lots.astype(np.uint32))], schema=schema)
 
 
-def open_blocks(packed: Iterable[Sequence[bytes]], edges: list[np.ndarray], unit: float) -> Iterator[Block]:
+def open_blocks(
+    packed: Iterable[Sequence[bytes]], edges: list[np.ndarray], unit: float, models: int
+) -> Iterator[Block]:
     """Join what :func:`bin_rows` packed into blocks, whose first residuals are the targets."""
     packed = iter(packed)
     while some := list(islice(packed, _BATCHES_PER_BLOCK)):
-        bins, targets, lots = zip(*some, strict=True)
-        yield (
-            np.hstack([np.frombuffer(part, _bin_type(edges)).reshape(len(edges), -1) for part in bins]),
-            _rounded(np.frombuffer(b"".join(targets)), unit),
-            np.frombuffer(b"".join(lots), np.uint32),
-        )
-
-
-def histograms(
-    blocks: Iterable[Block], draw: Draw, splits: list[Split], nodes: list[int], shape: tuple[int, int]
-) -> Iterator[np.ndarray]:
-    """By node, feature and bin, the drawn rows' sum of residuals as real part and their count as imaginary part."""
-    (features, width), (factor, shift, limit) = shape, draw
-    totals = np.zeros((features, len(nodes) * width), complex)
-    for bins, residuals, lots in blocks:
-        members = _members(bins, lots * factor + shift <= limit, splits)
-        by_node = [np.flatnonzero(members[node]) for node in nodes]
-        rows = np.concatenate(by_node)
-        starts = np.repeat(np.arange(len(nodes)) * width, list(map(len, by_node)))
-        weights = residuals.take(rows) + 1j
-        # No row is out of range, but a take that may wrap is twice as fast as one that may raise.
-        for total, feature in zip(totals, bins, strict=True):
-            np.add.at(total, starts + feature.take(rows, mode="wrap"), weights)
-    yield totals.reshape(features, len(nodes), width).swapaxes(0, 1)
-
-
-def subtract_tree(block: Block, splits: list[Split], outputs: list[float], unit: float) -> Block:
-    """Take the output of its leaf off every row's residual, whether the tree drew the row or not."""
-    bins, residuals, lots = block
-    leaves = np.zeros(len(lots), np.min_scalar_type(len(outputs)))
-    for leaf, members in _members(bins, np.ones(len(lots), bool), splits).items():
-        leaves += members.view(np.uint8) * leaves.dtype.type(leaf)
-    return bins, residuals - _rounded(np.array(outputs), unit).take(leaves), lots
+        parts, targets, lots = zip(*some, strict=True)
+        bins = np.hstack([np.frombuffer(part, _bin_type(edges)).reshape(len(edges), -1) for part in parts])
+        residuals = np.tile(_in_units(np.frombuffer(b"".join(targets)), unit), (models, 1))
+        yield (bins, np.frombuffer(b"".join(lots), np.uint32)), _narrowed(residuals)
+
+
+def histograms(blocks: Iterable[Block], requests: list[Request], widths: list[int]) -> Iterator[Totals]:
+    """The totals of the drawn rows in the nodes of one request after another."""
+    _freeze_libraries()
+    features, width = len(widths), max(widths)
+    # With the residual as real part and one as imaginary part, a single pass both sums and counts.
+    found = [np.zeros((features, len(nodes) * width), complex) for *_, nodes in requests]
+    for (bins, lots), residuals in blocks:
+        for totals, (model, (factor, shift, limit), splits, nodes) in zip(found, requests, strict=True):
+            drawn = lots * factor + shift <= limit
+            if splits:
+                members = _members(bins, drawn, splits)
+                places = _numbered({place: members[node] for place, node in enumerate(nodes, start=1)})
+                rows = np.flatnonzero(places != 0)
+                starts = ((places.take(rows) - 1) * np.array([width])).astype(np.min_scalar_type(totals.shape[1]))
+                weights = residuals[model].take(rows) + 1j
+                # No row is out of range, but a take that may wrap is twice as fast as one that may raise.
+                cells = (starts + feature.take(rows, mode="wrap") for feature in bins)
+            else:
+                weights, cells = (residuals[model] + 1j) * drawn, bins
+            for total, cell in zip(totals, cells, strict=True):
+                np.add.at(total, cell.astype(np.intp), weights)
+    by_node = np.hstack(found).reshape(features, -1, width)
+    flat = np.hstack([feature[:, :size] for feature, size in zip(by_node, widths, strict=True)])
+    yield flat.real.copy(), _narrowed(flat.imag.astype(np.int64))
+
+
+def add_totals(some: Totals, others: Totals) -> Totals:
+    return some[0] + others[0], np.add(some[1], others[1], dtype=np.int64)
+
+
+def subtract_trees(block: Block, trees: list[tuple[list[Split], np.ndarray]], unit: float) -> np.ndarray:
+    """The residuals after each model's new tree, given as splits and outputs, whether it drew the row or not."""
+    (bins, lots), residuals = block
+    residuals = residuals.astype(np.int64)
+    for own, (splits, outputs) in zip(residuals, trees, strict=True):
+        own -= _in_units(outputs, unit).take(_numbered(_members(bins, np.ones(len(lots), bool), splits)))
+    return _narrowed(residuals)
+
+
+def _freeze_libraries() -> None:
+    """A worker collects garbage after every task, and going through its libraries takes longer than a task here."""
+    if len(gc.get_objects()) > _LIBRARY_OBJECTS:
+        gc.collect()
+        gc.freeze()
+
+
+def _numbered(members: dict[int, np.ndarray]) -> np.ndarray:
+    """For each row, the number of the one group that it is a member of, or zero."""
+    kind = np.min_scalar_type(max(members)).type
+    return sum(rows.view(np.uint8) * kind(number) for number, rows in members.items())
 
 
 def _members(bins: np.ndarray, at_root: np.ndarray, splits: list[Split]) -> dict[int, np.ndarray]:
@@ -87,5 +123,9 @@ def _bin_type(edges: list[np.ndarray]) -> np.dtype:
     return np.min_scalar_type(max(map(len, edges)))
 
 
-def _rounded(values: np.ndarray, unit: float) -> np.ndarray:
-    return np.rint(values / unit) * unit
+def _in_units(values: np.ndarray, unit: float) -> np.ndarray:
+    return np.rint(values / unit).astype(np.int64)
+
+
+def _narrowed(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.int32) if np.abs(numbers).max(initial=0) <= np.iinfo(np.int32).max else numbers

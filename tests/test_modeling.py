@@ -8,7 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark import SparkContext
+from pyspark import RDD, SparkContext
 from pyspark.sql import functions as F
 
 from fundtide.errors import InputError
@@ -199,6 +199,23 @@ def test_trees_draw_their_share_of_rows_and_are_the_same_from_any_number_of_task
     assert grown() == trees
 
 
+def test_a_fit_caches_its_bins_once_and_after_that_only_residuals(spark, monkeypatch):
+    features = {f"x{number}": F.rand(number) for number in range(40)}
+    examples = spark.range(2000, numPartitions=1).withColumns({**features, "target": F.sin("id")})
+    sizes, unpersist = [], RDD.unpersist
+
+    def note_and_unpersist(cached: RDD) -> RDD:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        sizes.extend(info.memSize() for info in context.getRDDStorageInfo() if info.id() == cached.id())
+        return unpersist(cached)
+
+    monkeypatch.setattr(RDD, "unpersist", note_and_unpersist)
+    growing.grow_trees(examples, list(features), ["id"], replace(FEW_TREES, trees=3))
+    *residuals, bins = sorted(sizes)
+    assert bins > 2000 * 40 and len(residuals) == 3 and max(residuals) < 2000 * 10
+
+
 def test_the_learning_curve_ends_at_the_models_error(model, holdout, metrics):
     first, last = evaluation.learning_curve(model, holdout, step=4).orderBy("trees").collect()
     assert (first.trees, last.trees, last.train_rows, last.test_rows) == (4, 6, 2352, 588)
