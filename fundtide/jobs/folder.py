@@ -37,9 +37,9 @@ class StudyFolder:
         self.export = child(root, "export")
         self.progress = child(root, "progress")
 
-    def write_dataset(self, dataset: DataFrame) -> None:
+    def write_dataset(self, dataset: DataFrame, *, compressed: bool = False) -> None:
         """Store a dataset that is ordered by fund and date as CSV, with a list of its columns."""
-        write_csv(dataset, self.dataset)
+        write_csv(dataset, self.dataset, compressed=compressed)
         files.write_text(self.spark, self.dataset_columns, "".join(f"{name}\n" for name in dataset.columns))
         self._mark(self.dataset)
         if files.exists(self.spark, self.dataset_table):

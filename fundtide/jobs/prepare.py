@@ -12,6 +12,7 @@ from fundtide.plans.labels import FORWARD, FlowLabel
 from fundtide.plans.panel import build_panel, rejected_lines
 from fundtide.plans.registry import Registry
 from fundtide.plans.universe import select_panel
+from fundtide.settings import PLAIN_CSV_ROWS
 from fundtide.sources import files
 from fundtide.sources.archives import read_report_archives
 from fundtide.sources.csv_files import read_csv
@@ -36,7 +37,7 @@ def prepare(reports: DataFrame, registry: Registry | None, study: StudyFolder, l
         source = {"registry_source": registry and registry.source, "matched_by": rule}
         logger.info("Equity funds are matched by %(matched_by)s; the registry is %(registry_source)s", source)
         dataset = labelled_rows(label_panel(panel, label))
-        study.write_dataset(dataset)
+        study.write_dataset(dataset, compressed=panel.count() > PLAIN_CSV_ROWS.of(study.spark))
     files.write_text(study.spark, study.dataset_source, json.dumps(source) + "\n")
     return read_csv(study.spark, study.dataset, dataset.columns)
 

@@ -26,6 +26,9 @@ BROADCAST_BYTES = Setting("spark.fundtide.broadcastBytes", 64 * 1024 * 1024)
 # Each pass of an exact quantile splits the range that holds it into this many buckets.
 QUANTILE_BUCKETS = Setting("spark.fundtide.quantileBuckets", 10_000)
 
+# A dataset made from more rows than this is stored as gzip-compressed CSV, in less than half the space.
+PLAIN_CSV_ROWS = Setting("spark.fundtide.plainCsvRows", 1_000_000)
+
 
 def piece_rows(spark: SparkSession, rows: int) -> int:
     """How many rows go into each piece when that many are spread over tasks.

@@ -21,10 +21,13 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Digits hardly repeat, so higher levels take far longer for little gain.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of comma-separated UTF-8 files with headers, replacing earlier output."""
-    _replace(rows, path)
+
+def write_csv(rows: DataFrame, path: str, *, compressed: bool = False) -> None:
+    """Write a folder of comma-separated UTF-8 files with headers, plain or as ``.csv.gz``, replacing earlier output."""
+    _replace(rows, path, **(_GZIP if compressed else {}))
 
 
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """How often jobs shuffle and store their rows, which decides how much disk they need."""
 
+import gzip
 import re
 
 import pytest
@@ -13,7 +14,7 @@ from fundtide.plans.dataset import build_dataset
 from fundtide.plans.labels import AS_CODED, FORWARD
 from fundtide.plans.panel import build_panel
 from fundtide.plans.profiles import label_correlations
-from fundtide.settings import HEAVY_KEY_ROWS
+from fundtide.settings import HEAVY_KEY_ROWS, PLAIN_CSV_ROWS
 from fundtide.streaming.latest_reports import LatestReports
 from tests import building
 from tests.comparing import assert_same_table, physical_plan, tuples
@@ -70,6 +71,18 @@ def test_the_features_of_a_hot_fund_are_written_once_and_in_order(spark, reports
     assert_same_table(dataset, build_dataset(reports, None, label))
 
 
+def test_a_large_dataset_is_the_same_csv_in_half_the_space(spark, reports, tmp_path):
+    study = StudyFolder(spark, str(tmp_path))
+    rows = tuples(prepare(reports, None, study))
+    plain = [path.read_bytes() for path in sorted(tmp_path.glob("dataset/*.csv"))]
+    with building.configured(spark, {PLAIN_CSV_ROWS.key: 100}):
+        assert tuples(prepare(reports, None, study)) == rows
+    packed = [path.read_bytes() for path in sorted(tmp_path.glob("dataset/part-*"))]
+    assert list(map(gzip.decompress, packed)) == plain
+    assert sum(map(len, packed)) < sum(map(len, plain)) / 2
+    assert tuples(study.read_dataset()) == rows
+
+
 def test_a_publication_is_shuffled_once_unless_a_series_is_long(spark, reports, written, tmp_path):
     def merged(name: str) -> list[tuple]:
         table = ReportTable(spark, str(tmp_path / name))
