@@ -14,6 +14,7 @@ from fundtide.plans.dataset import build_dataset
 from fundtide.plans.labels import AS_CODED, FORWARD
 from fundtide.plans.panel import build_panel
 from fundtide.plans.profiles import label_correlations
+from fundtide.plans.registry import Registry
 from fundtide.settings import HEAVY_KEY_ROWS, PLAIN_CSV_ROWS
 from fundtide.streaming.latest_reports import LatestReports
 from tests import building
@@ -83,6 +84,14 @@ def test_a_large_dataset_is_the_same_csv_in_half_the_space(spark, reports, tmp_p
     assert tuples(study.read_dataset()) == rows
 
 
+def test_a_large_dataset_is_compressed_with_the_legacy_registry_too(spark, reports, tmp_path):
+    registry = Registry.from_legacy(spark.createDataFrame([], "cnpj_fundo string, denom_social string"))
+    with building.configured(spark, {PLAIN_CSV_ROWS.key: 100}):
+        dataset = prepare(reports, registry, StudyFolder(spark, str(tmp_path)))
+    assert {path.suffix for path in tmp_path.glob("dataset/part-*")} == {".gz"}
+    assert_same_table(dataset, build_dataset(reports, None))
+
+
 def test_a_publication_is_shuffled_once_unless_a_series_is_long(spark, reports, written, tmp_path):
     def merged(name: str) -> list[tuple]:
         table = ReportTable(spark, str(tmp_path / name))
