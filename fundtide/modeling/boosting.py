@@ -5,7 +5,7 @@ import json
 import math
 import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtide.functions.numeric import signed_log_inverse
-from fundtide.modeling.growing import BoostingParams, grow_trees
+from fundtide.modeling.growing import BoostingParams, grow_models
 from fundtide.modeling.mllib_export import as_mllib_model
 from fundtide.modeling.training import filled, target
 from fundtide.operators.fingerprints import table_fingerprint
@@ -46,11 +46,18 @@ class FlowModel:
     @classmethod
     def fit(cls, train: DataFrame, medians: dict[str, float], params: BoostingParams = STUDY_PARAMS) -> "FlowModel":
         """Fit to stored dataset rows. Their order, their partitioning and the cluster's size change nothing."""
+        return cls.fit_each(train, medians, [params])[0]
+
+    @classmethod
+    def fit_each(
+        cls, train: DataFrame, medians: dict[str, float], settings: Sequence[BoostingParams]
+    ) -> list["FlowModel"]:
+        """What :meth:`fit` gives for settings that agree in trees, bins and seed, from the jobs of a single fit."""
         row_id = line_key(train.columns)
         examples = train.select(*row_id, *(filled(name, medians) for name in medians), target())
-        grown = grow_trees(examples, list(medians), row_id, params)
-        trees = as_mllib_model(train.sparkSession, grown, len(medians), params)
-        return cls(trees.setFeaturesCol("_features").setPredictionCol("_output"), medians)
+        grown = zip(grow_models(examples, list(medians), row_id, settings), settings, strict=True)
+        models = (as_mllib_model(train.sparkSession, trees, len(medians), params) for trees, params in grown)
+        return [cls(trees.setFeaturesCol("_features").setPredictionCol("_output"), medians) for trees in models]
 
     @classmethod
     def fit_or_load(

@@ -120,14 +120,15 @@ def search_parameters(
     inner = Holdout.split(Holdout.split(dataset).train)
     table = TrainingTable.fit(inner.train)
     validation = inner.test.where(table.bounds.contain(LABEL))
+    settings = [replace(params, depth=depth, learning_rate=rate) for depth, rate in product(depths, learning_rates)]
+    models = FlowModel.fit_each(table.rows, table.medians, settings) if settings else []
 
-    def trial(setting: tuple[int, float]) -> list[tuple]:
-        depth, rate = setting
-        model = FlowModel.fit(table.rows, table.medians, replace(params, depth=depth, learning_rate=rate))
+    def trial(fitted: tuple[BoostingParams, FlowModel]) -> list[tuple]:
+        setting, model = fitted
         stages = staged_errors(model, validation, step).collect()
-        return [(stage.rmse, stage.trees, depth, rate, stage.rows) for stage in stages]
+        return [(stage.rmse, stage.trees, setting.depth, setting.learning_rate, stage.rows) for stage in stages]
 
-    trials = _concurrently(spark, trial, product(depths, learning_rates))
+    trials = _concurrently(spark, trial, zip(settings, models, strict=True))
     ranked = enumerate(sorted(result for results in trials for result in results), start=1)
     return small_table(
         spark,

@@ -273,6 +273,19 @@ def test_the_search_prefers_deeper_trees_and_never_sees_test_rows(dataset):
     assert trials[0].validation_rows <= 480 and trials[0].validation_rmse < 0.02
 
 
+def test_models_grown_together_share_their_jobs_and_equal_those_grown_alone(table, monkeypatch):
+    deep = replace(FEW_TREES, trees=3)
+    settings = [replace(deep, depth=1, learning_rate=0.1), deep, replace(deep, depth=2, row_share=0.5)]
+    examples = table.model_input(), FEATURES, ["line_id"]
+    alone = [growing.grow_trees(*examples, params) for params in settings]
+    jobs, reduce = [], RDD.treeReduce
+    monkeypatch.setattr(RDD, "treeReduce", lambda *arguments: jobs.append(arguments) or reduce(*arguments))
+    assert growing.grow_models(*examples, settings) == alone
+    assert len(jobs) == deep.trees * deep.depth
+    with pytest.raises(ValueError, match="same trees, bins and seed"):
+        growing.grow_models(*examples, [deep, replace(deep, bins=16)])
+
+
 def test_new_reports_are_scored_with_the_stored_medians(spark, study, model):
     history = building.awkward_history()
     scored = score_latest(building.raw_reports(spark, map(building.as_raw, history)), None, study).collect()
