@@ -1,9 +1,9 @@
-"""Results that depend on the way a row takes through the trees: partial forecasts and contributions."""
+"""Results that depend on the way a row takes through the trees: partial and changed forecasts, and contributions."""
 
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtide.functions.numeric import rmse, signed_log_inverse
@@ -56,9 +56,21 @@ def attributions(model: FlowModel, rows: DataFrame) -> DataFrame:
     )
 
 
-def _follow(model: FlowModel, rows: DataFrame, keep: Sequence[str], task, **options) -> DataFrame:
-    """The ``keep`` columns, the filled features as ``inputs``, and what the task appends as ``outputs``."""
-    inputs = F.array(*(filled(name, model.medians) for name in model.features)).alias("inputs")
+def changed_forecasts(model: FlowModel, rows: DataFrame, changes: Sequence[tuple[str, Column]]) -> DataFrame:
+    """The label and ``forecasts``: the row's own, and then one for each change of a single feature's value.
+
+    What the other features decide is worked out once per row, however many changes there are.
+    """
+    leaves = tree_tasks.LeafSets.of(_export_trees(rows.sparkSession, model), len(model.features))
+    values = [F.coalesce(value.cast("double"), F.lit(model.medians[name])) for name, value in changes]
+    changed = [model.features.index(name) for name, _ in changes]
+    scored = _follow(model, rows, [LABEL], tree_tasks.add_changed_outputs, *values, leaves=leaves, changed=changed)
+    return scored.select(LABEL, F.transform("outputs", signed_log_inverse).alias("forecasts"))
+
+
+def _follow(model: FlowModel, rows: DataFrame, keep: Sequence[str], task, *more: Column, **options) -> DataFrame:
+    """The ``keep`` columns, the filled features and ``more`` as ``inputs``, and the task's ``outputs``."""
+    inputs = F.array(*(filled(name, model.medians) for name in model.features), *more).alias("inputs")
     ddl = f"{schema_of(keep)}, inputs array<double>, outputs array<double>"
     return map_batches(rows.select(*keep, inputs), task, ddl, **options)
 

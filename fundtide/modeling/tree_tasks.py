@@ -1,4 +1,4 @@
-"""Following rows through fitted trees, for the two things that MLlib's own scoring does not return.
+"""Following rows through fitted trees, for what MLlib's own scoring does not return or would repeat many times.
 
 The public functions are bodies of ``mapInArrow`` tasks. They are shipped by value and import nothing
 else from this package, so executors do not need it installed.
@@ -17,6 +17,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterable[pa.RecordBatch]
 
+_WORD_BITS = 64
+
+# Times this De Bruijn number, zero and every power of two differ in their seven highest bits.
+_DE_BRUIJN = np.uint64(0x03F79D71B4CB0A89)
+_SLOT_BITS = 7
+
+# Enough to be worth a NumPy call, and few enough to stay in the processor's cache.
+_WORDS_PER_STEP = 16_384
+
 
 @dataclass(frozen=True)
 class Tree:
@@ -39,6 +48,74 @@ class Tree:
             nodes = np.where(goes_left, self.left[nodes], self.right[nodes])
             yield nodes
 
+    def leaves(self, features: int) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
+        """Each leaf's value, and by feature the threshold that its rows are above and the one they are not."""
+        pending = [(0, np.full(features, -np.inf), np.full(features, np.inf))]
+        while pending:
+            node, lower, upper = pending.pop()
+            if self.left[node] == node:
+                yield self.value[node], lower, upper
+            else:
+                cut = np.where(np.arange(features) == self.feature[node], self.threshold[node], np.nan)
+                pending.append((self.left[node], lower, np.fmin(upper, cut)))
+                pending.append((self.right[node], np.fmax(lower, cut), upper))
+
+
+@dataclass(frozen=True)
+class LeafSets:
+    """The leaves that a value leaves open, a bit each (Lucchese et al., 2015). A word holds those of one tree only.
+
+    ``allowed`` is by feature, by the gap between its ``cuts`` and by word. ``values`` is by word and slot.
+    """
+
+    cuts: list[np.ndarray]
+    allowed: list[np.ndarray]
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, trees: list[Tree], features: int) -> "LeafSets":
+        leaves, unreachable = [], (0.0, np.full(features, np.inf), np.full(features, -np.inf))
+        for tree in trees:
+            leaves += tree.leaves(features)
+            leaves += [unreachable] * (-len(leaves) % _WORD_BITS)
+        outputs, lowers, uppers = map(np.array, zip(*leaves, strict=True))
+        cuts, allowed = [], []
+        for lower, upper in zip(lowers.T.copy(), uppers.T.copy(), strict=True):
+            ends = np.unique(np.r_[-np.inf, upper, np.inf])[1:, None]
+            cuts.append(ends[:-1, 0])
+            allowed.append(np.packbits((lower < ends) & (ends <= upper), axis=1, bitorder="little").view("<u8"))
+        values = np.zeros((len(leaves) // _WORD_BITS, 1 << _SLOT_BITS))
+        values[:, _slots(np.uint64(1) << np.arange(_WORD_BITS, dtype=np.uint64))] = outputs.reshape(-1, _WORD_BITS)
+        return cls(cuts, allowed, values)
+
+    def output(self, reached: np.ndarray) -> np.ndarray:
+        """The sum over the trees, for rows of words in which one leaf of each is left."""
+        cells = _slots(reached) + (np.arange(len(self.values)) << _SLOT_BITS)
+        return self.values.take(cells, mode="wrap").sum(axis=1)
+
+
+def add_changed_outputs(batches: Batches, schema: pa.Schema, leaves: LeafSets, changed: list[int]) -> Batches:
+    """Append the row's output, and its output with each ``changed`` feature in turn set to one more of its inputs."""
+    features, step = len(leaves.cuts), max(1, _WORDS_PER_STEP // len(leaves.values))
+
+    def outputs(gaps: np.ndarray) -> np.ndarray:
+        own = [table.take(gap, axis=0) for table, gap in zip(leaves.allowed, gaps[:features], strict=True)]
+        by_all = by_all_but_one = ~np.zeros_like(own[0])
+        for allowed in own:
+            by_all, by_all_but_one = by_all & allowed, by_all | (by_all_but_one & allowed)
+        found, previous = [leaves.output(by_all)], None
+        for feature, gap in zip(changed, gaps[features:], strict=True):
+            if feature != previous:
+                by_others, previous = by_all | (by_all_but_one & ~own[feature]), feature
+            found.append(leaves.output(by_others & leaves.allowed[feature].take(gap, axis=0)))
+        return np.column_stack(found)
+
+    for batch in batches:
+        inputs = zip([*range(features), *changed], _matrix(batch).T, strict=True)
+        gaps = np.array([np.searchsorted(leaves.cuts[feature], values) for feature, values in inputs])
+        steps = [outputs(gaps[:, start : start + step]) for start in range(0, batch.num_rows, step)]
+        yield _with_lists(batch, np.vstack(steps), schema)
+
 
 def add_staged_outputs(batches: Batches, schema: pa.Schema, trees: list[Tree], stages: list[int]) -> Batches:
     """Append the output of the first n trees, for every n in ``stages``."""
@@ -64,6 +141,10 @@ def add_contributions(batches: Batches, schema: pa.Schema, trees: list[Tree]) ->
         yield _with_lists(batch, contributions, schema)
 
 
+def _slots(words: np.ndarray) -> np.ndarray:
+    return ((words * _DE_BRUIJN) >> np.uint64(_WORD_BITS - _SLOT_BITS)).view(np.int64)
+
+
 def _matrix(batch: pa.RecordBatch) -> np.ndarray:
     return batch["inputs"].flatten().to_numpy().reshape(batch.num_rows, -1)
 

@@ -1,13 +1,14 @@
 """What the model relies on, found by scoring the test rows again with one feature changed."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundtide.modeling.boosting import FlowModel
 from fundtide.modeling.training import Holdout, filled
+from fundtide.modeling.tree_paths import changed_forecasts
 from fundtide.operators.quantiles import exact_quantiles
 from fundtide.schema import LABEL, line_key
 from fundtide.settings import piece_rows
@@ -20,9 +21,8 @@ _CIRCLE_ROWS = 500
 def shuffled_errors(model: FlowModel, test: DataFrame, seed: int = 42) -> DataFrame:
     """Per feature, the test RMSE before and after its values are permuted among all test rows."""
     rows = with_donors(test, model.features, seed)
-    scenarios = [{}, *({name: F.col("donor")[name]} for name in model.features)]
-    squared_error = F.pow(F.col("predicted") - F.col(LABEL), 2)
-    size, means = _mean_per_scenario(model, rows, scenarios, squared_error)
+    changes = [(name, F.col("donor")[name]) for name in model.features]
+    size, means = _mean_per_scenario(model, rows, changes, lambda predicted: F.pow(predicted - F.col(LABEL), 2))
     base, *shuffled = map(math.sqrt, means)
     return small_table(
         test.sparkSession,
@@ -37,10 +37,10 @@ def response_curves(model: FlowModel, holdout: Holdout, features: Sequence[str]
     train = holdout.train.select(*(filled(name, model.medians) for name in features))
     deciles = exact_quantiles(train, features, [decile / 10 for decile in _DECILES])
     points = [(name, decile, value) for name in features for decile, value in zip(_DECILES, deciles[name], strict=True)]
-    scenarios = [{name: F.lit(value)} for name, _, value in points]
+    changes = [(name, F.lit(value)) for name, _, value in points]
     tasks = _task_count(holdout.test.sparkSession, holdout.test.count())
     test = holdout.test.repartition(tasks, *line_key(holdout.test.columns))
-    size, means = _mean_per_scenario(model, test, scenarios, F.col("predicted"))
+    size, (_, *means) = _mean_per_scenario(model, test, changes, lambda predicted: predicted)
     return small_table(
         holdout.test.sparkSession,
         [(*point, size, mean) for point, mean in zip(points, means, strict=True)],
@@ -73,22 +73,12 @@ def _task_count(spark: SparkSession, size: int) -> int:
 
 
 def _mean_per_scenario(
-    model: FlowModel, rows: DataFrame, scenarios: Sequence[Mapping[str, Column]], outcome: Column
+    model: FlowModel, rows: DataFrame, changes: Sequence[tuple[str, Column]], outcome: Callable[[Column], Column]
 ) -> tuple[int, list[float]]:
-    """The row count, and the mean outcome under each set of replaced features, from one pass.
+    """The row count, and the mean outcome of the forecasts as they are and after each change, from one pass.
 
     The means are added up side by side, so scenarios with equal forecasts get exactly equal means.
     """
-
-    def feature(name: str) -> Column:
-        value = F.col(name)
-        for number, changes in enumerate(scenarios):
-            if name in changes:
-                value = F.when(F.col("scenario") == number, changes[name]).otherwise(value)
-        return value.alias(name)
-
-    repeated = rows.withColumn("scenario", F.explode(F.sequence(F.lit(0), F.lit(len(scenarios) - 1))))
-    scored = model.predict(repeated.select("scenario", LABEL, *map(feature, model.features)))
-    means = (F.avg(F.when(F.col("scenario") == number, outcome)) for number in range(len(scenarios)))
-    size, *found = scored.agg(F.count_if(F.col("scenario") == 0), *means).first()
+    means = (F.avg(outcome(F.col("forecasts")[number])) for number in range(len(changes) + 1))
+    size, *found = changed_forecasts(model, rows, changes).agg(F.count("*"), *means).first()
     return size, found

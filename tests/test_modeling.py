@@ -255,6 +255,18 @@ def test_response_curves_are_forecasts_with_one_feature_held(model, holdout):
     assert curve[0].mean_predicted < curve[-1].mean_predicted == pytest.approx(np.mean(values(held, "predicted")))
 
 
+@pytest.mark.parametrize("depth", [0, 9])
+def test_changed_forecasts_equal_those_of_the_changed_rows(spark, table, holdout, depth):
+    fitted = FlowModel.fit(holdout.train, table.medians, replace(FEW_TREES, trees=2, depth=depth))
+    roots = fitted.nodes(spark).where("id = 0").collect()
+    held = [None, np.nan, np.inf, -np.inf, *(cut for root in roots for cut in root.split.leftCategoriesOrThreshold)]
+    changes = [("holders", 6 - F.col("holders")), *(("ret_63d", F.lit(value)) for value in held)]
+    rows = holdout.test.withColumn("flow_ratio", F.col("line_id").cast("double"))
+    found = np.array(values(tree_paths.changed_forecasts(fitted, rows, changes), "forecasts", "flow_ratio"))
+    for forecasts, changed in zip(found.T, [rows, *(rows.withColumn(*change) for change in changes)], strict=True):
+        assert forecasts == pytest.approx(values(fitted.predict(changed), "predicted"), abs=1e-14)
+
+
 def test_walking_forward_trains_on_earlier_months_only(table):
     folds = evaluation.walk_forward(table, months=5, params=replace(FEW_TREES, trees=2)).collect()
     days = values(table.rows, "report_date")
