@@ -240,6 +240,18 @@ def test_shuffling_hurts_only_where_the_model_looks(model, holdout, metrics):
     assert rows["is_month_end"].rmse_increase == 0
 
 
+def test_shuffling_does_not_repeat_the_rows_for_each_feature(model, holdout, monkeypatch):
+    plans, first = [], type(holdout.test).first
+
+    def note_and_take(rows):
+        plans.append(physical_plan(rows))
+        return first(rows)
+
+    monkeypatch.setattr(type(holdout.test), "first", note_and_take)
+    assert what_if.shuffled_errors(model, holdout.test).count() == len(FEATURES)
+    assert plans and not any("Generate" in plan for plan in plans)
+
+
 def test_every_row_is_a_donor_exactly_once(holdout, as_if_huge):
     donors = values(what_if.with_donors(holdout.test, ["line_id"]), "donor.line_id")
     line_ids = values(holdout.test, "line_id")
