@@ -7,7 +7,6 @@ else from this package, so executors do not need it installed.
 import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,15 +37,25 @@ class Tree:
     value: np.ndarray
     depth: int
 
-    def path(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
-        """The node that each row of the matrix is at, level by level from the root."""
-        rows = np.arange(len(matrix))
-        nodes = np.zeros_like(rows)
-        yield nodes
+    def leaf(self, matrix: np.ndarray) -> np.ndarray:
+        """The node at which each row of the matrix ends."""
+        starts, children = np.arange(len(matrix)) * matrix.shape[1], np.column_stack([self.right, self.left])
+        nodes = np.zeros_like(starts)
         for _ in range(self.depth):
-            goes_left = matrix[rows, self.feature[nodes]] <= self.threshold[nodes]
-            nodes = np.where(goes_left, self.left[nodes], self.right[nodes])
-            yield nodes
+            values = matrix.take(starts + self.feature.take(nodes, mode="wrap"), mode="wrap")
+            nodes = children.take(2 * nodes + (values <= self.threshold.take(nodes, mode="wrap")), mode="wrap")
+        return nodes
+
+    def credits(self, features: int) -> np.ndarray:
+        """By node and feature, the sum of the changes in value at that feature's splits on the way to the node."""
+        credits, parents = np.zeros((len(self.value), features)), np.zeros(1, np.intp)
+        for _ in range(self.depth):
+            parents = parents[self.left[parents] != parents]
+            parents, children = np.tile(parents, 2), np.concatenate([self.left[parents], self.right[parents]])
+            credits[children] = credits[parents]
+            credits[children, self.feature[parents]] += self.value[children] - self.value[parents]
+            parents = children
+        return credits
 
     def leaves(self, features: int) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
         """Each leaf's value, and by feature the threshold that its rows are above and the one they are not."""
@@ -123,8 +132,7 @@ def add_staged_outputs(batches: Batches, schema: pa.Schema, trees: list[Tree], s
         matrix = _matrix(batch)
         output, staged = np.zeros(len(matrix)), []
         for count, tree in enumerate(trees, start=1):
-            *_, leaves = tree.path(matrix)
-            output = output + tree.value[leaves]
+            output = output + tree.value[tree.leaf(matrix)]
             if count in stages:
                 staged.append(output)
         yield _with_lists(batch, np.column_stack(staged), schema)
@@ -132,12 +140,13 @@ def add_staged_outputs(batches: Batches, schema: pa.Schema, trees: list[Tree], s
 
 def add_contributions(batches: Batches, schema: pa.Schema, trees: list[Tree]) -> Batches:
     """Append, per feature, the sum of the changes in node value at the splits on that feature."""
+    credits = []
     for batch in batches:
         matrix = _matrix(batch)
-        rows, contributions = np.arange(len(matrix)), np.zeros_like(matrix)
-        for tree in trees:
-            for parents, children in pairwise(tree.path(matrix)):
-                contributions[rows, tree.feature[parents]] += tree.value[children] - tree.value[parents]
+        credits = credits or [tree.credits(matrix.shape[1]) for tree in trees]
+        contributions = np.zeros_like(matrix)
+        for tree, by_node in zip(trees, credits, strict=True):
+            contributions += by_node.take(tree.leaf(matrix), axis=0)
         yield _with_lists(batch, contributions, schema)
 
 

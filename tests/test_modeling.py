@@ -15,7 +15,7 @@ from fundtide.errors import InputError
 from fundtide.jobs.folder import StudyFolder
 from fundtide.jobs.model import score_latest, train_model
 from fundtide.jobs.report import write_charts
-from fundtide.modeling import evaluation, growing, linear, tree_paths, what_if
+from fundtide.modeling import evaluation, growing, linear, tree_paths, tree_tasks, what_if
 from fundtide.modeling.boosting import BoostingParams, FlowModel
 from fundtide.modeling.training import Holdout, TrainingTable
 from fundtide.settings import HEAVY_KEY_ROWS
@@ -233,6 +233,13 @@ def test_contributions_add_up_to_each_forecast(model, holdout):
     assert sizes.idxmax() == "ret_63d" and sizes["is_month_end"] == 0
 
 
+def test_a_tree_credits_each_leaf_once_for_all_its_rows():
+    nodes = [(0, 5, 1, 2, 10), (0, 0, 1, 1, 4), (1, 0, 3, 4, 13), (0, 0, 3, 3, 11), (0, 7, 5, 6, 18)]
+    tree = tree_tasks.Tree(*np.array([*nodes, (0, 0, 5, 5, 17), (0, 0, 6, 6, 20)]).T, depth=3)
+    leaves = tree.leaf(np.array([[5.0, 9.0], [6.0, 0.0], [7.0, 1.0], [np.nan, 1.0]]))
+    assert tree.credits(2)[leaves].tolist() == [[-6, 0], [3, -2], [2, 5], [5, 5]]
+
+
 def test_shuffling_hurts_only_where_the_model_looks(model, holdout, metrics):
     rows = {row.feature: row for row in what_if.shuffled_errors(model, holdout.test).collect()}
     assert rows["ret_63d"].base_rmse == pytest.approx(metrics["rmse"])
