@@ -4,10 +4,14 @@ Rows are binned and cached once, by column and a byte per value; a tree replaces
 sibling nodes only the smaller is counted, since the other is the rest of their parent. Rows are drawn by a
 hash of their id, and residuals are kept on a grid on which every sum is exact, so the trees do not depend on
 how the rows are partitioned.
+
+Sending cached rows to a Python worker takes longer than counting them. So where the shared folder is mounted,
+a large fit keeps its binned rows in files there, which tasks map into memory, and caches only their names.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice
@@ -16,14 +20,16 @@ from operator import itemgetter
 import numpy as np
 from pyspark import RDD, StorageLevel
 from pyspark.serializers import CPickleSerializer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtide.errors import InputError
 from fundtide.modeling import histogram_tasks
 from fundtide.modeling.histogram_tasks import Draw, Split
 from fundtide.operators.tasks import map_batches
-from fundtide.sources.scratch import enable_checkpoints
+from fundtide.settings import CACHED_FIT_ROWS
+from fundtide.sources import files
+from fundtide.sources.scratch import application_folder, enable_checkpoints
 
 # A fit runs one job per tree level, so partitions must be large enough to be worth a task.
 _MIN_PARTITION_ROWS = 100_000
@@ -133,15 +139,35 @@ def grow_models(
     lot = F.pmod(F.xxhash64(F.lit(params.seed), *row_id), F.lit(_LOTS))
     examples = examples.select(*features, "target", lot.alias("_lot"))
     edges = _bin_edges(examples, features, size, params.bins)
-    widths = [len(thresholds) + 1 for thresholds in edges]
 
     enable_checkpoints(examples.sparkSession)
     packed = map_batches(examples, histogram_tasks.bin_rows, "bins binary, targets binary, lots binary", edges=edges)
     dealt = packed.repartition(_partition_count(size, examples.sparkSession.sparkContext.defaultParallelism))
     blocks = dealt.rdd.mapPartitions(partial(histogram_tasks.open_blocks, edges=edges, unit=unit, models=len(settings)))
-    # Rows and residuals are matched by position, so their order is fixed before either is cached.
-    blocks.checkpoint()
-    blocks.count()
+    with _checkpointed(examples.sparkSession, blocks, size) as fixed:
+        return _boost(fixed, edges, settings, unit)
+
+
+@contextmanager
+def _checkpointed(spark: SparkSession, blocks: RDD, size: int) -> Iterator[RDD]:
+    """Rows and residuals are matched by position, so their order is fixed before either is cached."""
+    with files.temporary_folder(spark, application_folder(spark)) as folder:
+        if size > CACHED_FIT_ROWS.of(spark) and (mounted := files.mounted_path(spark, folder)):
+            # Without the cache, the checkpoint would write every file a second time.
+            blocks = _cached(blocks.map(partial(histogram_tasks.store_rows, folder=mounted)))
+        try:
+            blocks.checkpoint()
+            blocks.count()
+        finally:
+            if blocks.is_cached:
+                blocks.unpersist()
+        yield blocks
+
+
+def _boost(
+    blocks: RDD, edges: list[np.ndarray], settings: Sequence[BoostingParams], unit: float
+) -> list[list[list[Node]]]:
+    params, widths = settings[0], [len(thresholds) + 1 for thresholds in edges]
     rows, residuals = (_cached(blocks.map(itemgetter(part))) for part in range(2))
     randoms = [np.random.default_rng(params.seed % _LOTS) for _ in settings]
     models, cached = [[] for _ in settings], [rows, residuals]

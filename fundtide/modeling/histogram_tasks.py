@@ -5,7 +5,10 @@ it installed.
 """
 
 import gc
+import mmap
+import os
 import sys
+import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice
 
@@ -15,9 +18,14 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Some rows: their bins by feature and row with the lots by which trees draw them, which never change, and their
-# residuals by model and row, in whole units.
-Block = tuple[tuple[np.ndarray, np.ndarray], np.ndarray]
+# What never changes about some rows: their bins by feature and row, and the lots by which trees draw them.
+Rows = tuple[np.ndarray, np.ndarray]
+
+# A file of lots followed by bins, and the shape and type of the bins.
+RowFile = tuple[str, tuple[int, int], np.dtype]
+
+# Some rows, and their residuals by model and row, in whole units.
+Block = tuple[Rows | RowFile, np.ndarray]
 
 # A node, its feature, the last bin that goes left, and its left child. The right child is the next node.
 Split = tuple[int, int, int, int]
@@ -58,13 +66,21 @@ def open_blocks(
         yield (bins, np.frombuffer(b"".join(lots), np.uint32)), _narrowed(residuals)
 
 
+def store_rows(block: Block, folder: str) -> Block:
+    """The block with its rows in a new file, which no other attempt of the task can touch."""
+    (bins, lots), residuals = block
+    with open(os.path.join(folder, uuid.uuid4().hex), "xb") as file:
+        file.writelines([lots.tobytes(), bins.tobytes()])
+    return (file.name, bins.shape, bins.dtype), residuals
+
+
 def histograms(blocks: Iterable[Block], requests: list[Request], widths: list[int]) -> Iterator[Totals]:
     """The totals of the drawn rows in the nodes of one request after another."""
     _freeze_libraries()
     features, width = len(widths), max(widths)
     # With the residual as real part and one as imaginary part, a single pass both sums and counts.
     found = [np.zeros((features, len(nodes) * width), complex) for *_, nodes in requests]
-    for (bins, lots), residuals in blocks:
+    for (bins, lots), residuals in map(_mapped, blocks):
         for totals, (model, (factor, shift, limit), splits, nodes) in zip(found, requests, strict=True):
             drawn = lots * factor + shift <= limit
             if splits:
@@ -90,13 +106,25 @@ def add_totals(some: Totals, others: Totals) -> Totals:
 
 def subtract_trees(block: Block, trees: list[tuple[list[Split], np.ndarray]], unit: float) -> np.ndarray:
     """The residuals after each model's new tree, given as splits and outputs, whether it drew the row or not."""
-    (bins, lots), residuals = block
+    (bins, lots), residuals = _mapped(block)
     residuals = residuals.astype(np.int64)
     for own, (splits, outputs) in zip(residuals, trees, strict=True):
         own -= _in_units(outputs, unit).take(_numbered(_members(bins, np.ones(len(lots), bool), splits)))
     return _narrowed(residuals)
 
 
+def _mapped(block: Block) -> tuple[Rows, np.ndarray]:
+    """The block with its rows as arrays. Those of a file are views of the page cache, so nothing is copied."""
+    rows, residuals = block
+    if not isinstance(rows[0], str):
+        return rows, residuals
+    path, shape, kind = rows
+    with open(path, "rb") as file:
+        content = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
+    lots = np.frombuffer(content, np.uint32, shape[1])
+    return (np.frombuffer(content, kind, offset=lots.nbytes).reshape(shape), lots), residuals
+
+
 def _freeze_libraries() -> None:
     """A worker collects garbage after every task, and going through its libraries takes longer than a task here."""
     if len(gc.get_objects()) > _LIBRARY_OBJECTS:

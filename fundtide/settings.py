@@ -29,6 +29,9 @@ QUANTILE_BUCKETS = Setting("spark.fundtide.quantileBuckets", 10_000)
 # A dataset made from more rows than this is stored as gzip-compressed CSV, in less than half the space.
 PLAIN_CSV_ROWS = Setting("spark.fundtide.plainCsvRows", 1_000_000)
 
+# A fit to more rows than this maps them from files in the shared folder, if that is mounted, instead of caching them.
+CACHED_FIT_ROWS = Setting("spark.fundtide.cachedFitRows", 1_000_000)
+
 
 def piece_rows(spark: SparkSession, rows: int) -> int:
     """How many rows go into each piece when that many are spread over tasks.

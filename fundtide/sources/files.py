@@ -48,6 +48,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The path as the operating system knows it, or None if it lies in a store that is not mounted."""
+    scheme, _, rest = qualified(spark, path).partition(":")
+    return rest if scheme == "file" else None
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The whole content of a small file."""
     file_system, location = _resolve(spark, path)

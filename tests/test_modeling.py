@@ -2,6 +2,7 @@
 
 import csv
 import json
+import pickle
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -18,9 +19,10 @@ from fundtide.jobs.report import write_charts
 from fundtide.modeling import evaluation, growing, linear, tree_paths, tree_tasks, what_if
 from fundtide.modeling.boosting import BoostingParams, FlowModel
 from fundtide.modeling.training import Holdout, TrainingTable
-from fundtide.settings import HEAVY_KEY_ROWS
+from fundtide.settings import CACHED_FIT_ROWS, HEAVY_KEY_ROWS
+from fundtide.sources import files
 from fundtide.sources.csv_files import read_csv, write_csv
-from fundtide.sources.scratch import materialize
+from fundtide.sources.scratch import application_folder, materialize
 from fundtide.sources.tables import small_table
 from tests import building, by_hand
 from tests.comparing import assert_close, physical_plan, tuples, values
@@ -216,6 +218,31 @@ def test_a_fit_caches_its_bins_once_and_after_that_only_residuals(spark, monkeyp
     assert bins > 2000 * 40 and len(residuals) == 3 and max(residuals) < 2000 * 10
 
 
+@pytest.mark.parametrize("bins", [256, 300])
+def test_a_large_fit_sends_tasks_no_bins_and_grows_the_same_trees(spark, monkeypatch, bins):
+    features = {f"x{number}": F.rand(number) for number in range(40)}
+    examples = spark.range(2000, numPartitions=2).withColumns({**features, "target": F.sin("id")})
+    sizes, grow_level = [], growing._grow_level
+
+    def note_and_grow(trees: list, blocks: RDD, *others) -> None:
+        sizes.append(len(pickle.dumps(blocks.collect())))
+        grow_level(trees, blocks, *others)
+
+    def grown() -> list:
+        sizes.clear()
+        return growing.grow_trees(examples, list(features), ["id"], replace(FEW_TREES, trees=3, depth=2, bins=bins))
+
+    monkeypatch.setattr(growing, "_grow_level", note_and_grow)
+    monkeypatch.setattr(growing, "_MIN_PARTITION_ROWS", 700)
+    monkeypatch.setattr(growing, "_TREES_PER_CHECKPOINT", 2)
+    trees, scratch = grown(), files.list_names(spark, application_folder(spark))
+    with building.configured(spark, {CACHED_FIT_ROWS.key: 100}):
+        assert grown() == trees and max(sizes) < 2000 * 10
+        assert files.list_names(spark, application_folder(spark)) == scratch
+        monkeypatch.setattr(files, "mounted_path", lambda *_: None)
+        assert grown() == trees and min(sizes) > 2000 * 40
+
+
 def test_the_learning_curve_ends_at_the_models_error(model, holdout, metrics):
     first, last = evaluation.learning_curve(model, holdout, step=4).orderBy("trees").collect()
     assert (first.trees, last.trees, last.train_rows, last.test_rows) == (4, 6, 2352, 588)
