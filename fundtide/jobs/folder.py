@@ -1,7 +1,10 @@
 """Where each stage of a study keeps its output."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from fundtide.operators.columns import conform
 from fundtide.plans.panel import with_fund_id
 from fundtide.schema import line_key
 from fundtide.sources import files
@@ -45,6 +48,12 @@ class StudyFolder:
         if files.exists(self.spark, self.dataset_table):
             write_table(dataset.limit(0), self.dataset_table)
 
+    def write_dataset_table(self, dataset: DataFrame) -> DataFrame:
+        """Store the dataset as Parquet, which later stages read until the CSV files change. Returns it as stored."""
+        table = write_table(dataset, self.dataset_table)
+        self._mark(self.dataset_table)
+        return table
+
     def read_dataset(self) -> DataFrame:
         """The stored dataset with its declared types, and with a ``fund_id`` even if none was stored.
 
@@ -55,9 +64,13 @@ class StudyFolder:
         rows = with_fund_id(read_csv(self.spark, self.dataset))
         if not self._is_marked(self.dataset):
             return materialize(rows, "dataset")
-        table = write_table(rows, self.dataset_table)
-        self._mark(self.dataset_table)
-        return table
+        return self.write_dataset_table(rows)
+
+    def read_dataset_columns(self, names: Sequence[str]) -> DataFrame:
+        """These columns of the stored dataset, null where absent. The CSV is parsed only if there is no Parquet."""
+        if self._is_marked(self.dataset_table):
+            return conform(self.spark.read.parquet(self.dataset_table), names)
+        return materialize(conform(read_csv(self.spark, self.dataset), names), "dataset")
 
     def _mark(self, folder: str) -> None:
         files.write_text(self.spark, child(folder, _CSV_PARTS), self._csv_parts())

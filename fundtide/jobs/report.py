@@ -24,7 +24,7 @@ def write_charts(study: StudyFolder) -> DataFrame:
 
 def _write_charts(study: StudyFolder) -> DataFrame:
     spark = study.spark
-    dataset = materialize(conform(read_csv(spark, study.dataset), ["ret_63d", "vol_63d", LABEL]), "dataset")
+    dataset = study.read_dataset_columns(["ret_63d", "vol_63d", LABEL])
     stored_predictions = conform(read_csv(spark, study.predictions), ["report_date", "actual", "predicted"])
     predictions = materialize(stored_predictions, "predictions")
     importances = conform(read_csv(spark, study.importances), ["feature", "importance"]).dropna()

@@ -61,8 +61,8 @@ def equities(spark: SparkSession, data_dir: str, fields: Collection[str]) -> Dat
     return select_panel(raw_reports(spark, data_dir), Registry.read(spark, data_dir), fields).rows
 
 
-def dataset(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
-    """Some columns of the prepared dataset as a plan, for a query that reads them once."""
+def dataset(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Some or all columns of the prepared dataset as a plan, for a query that reads them once."""
     return build_dataset(raw_reports(spark, data_dir), Registry.read(spark, data_dir), columns=columns)
 
 

@@ -128,13 +128,13 @@ def score_latest_reports(spark: SparkSession, data_dir: str, params: BoostingPar
 
 def report_run(spark: SparkSession, data_dir: str, params: BoostingParams = STUDY_PARAMS) -> DataFrame:
     """Run the report job on the dataset, the past predictions and the model's importances."""
-    study, dataset = inputs.new_study(spark), inputs.stored_dataset(spark, data_dir)
+    study = inputs.new_study(spark)
+    dataset = study.write_dataset_table(inputs.dataset(spark, data_dir))
     try:
         importances = _study_model(dataset, params)[0].importances(spark)
     except InputError as error:
         logger.warning("The chart of importances stays empty: %s", error)
         importances = small_table(spark, [], IMPORTANCES)
-    write_csv(dataset, study.dataset)
     write_csv(inputs.predictions(spark, data_dir), study.predictions)
     write_importances(importances, study)
     return write_charts(study)

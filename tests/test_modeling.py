@@ -380,6 +380,16 @@ def test_the_report_job_leaves_charts_without_input_empty(spark, study, dataset,
     assert values(spark.read.parquet(f"{partial.charts}/top_features"), "feature", "importance_rank")[0] == "ret_63d"
 
 
+def test_the_report_job_reads_a_parquet_dataset_until_csv_replaces_it(spark, study, dataset, tmp_path):
+    other = StudyFolder(spark, str(tmp_path))
+    write_csv(read_csv(spark, study.predictions), other.predictions)
+    write_csv(read_csv(spark, study.importances), other.importances)
+    other.write_dataset_table(dataset.drop("vol_63d"))
+    assert values(write_charts(other), "used_rows", "chart_no") == [2940, 576, 582, 4, 3000, 0, 588]
+    write_csv(dataset.where("line_id = 7"), other.dataset)
+    assert tuples(other.read_dataset_columns(["line_id", "nav"])) == [(7, None)]
+
+
 @pytest.mark.parametrize("threshold", [np.inf, 0.01, 0.0001])
 def test_linear_fits_reach_the_minimum(table, threshold):
     features = ["ret_63d", "vol_63d", "is_month_end", "ret_126d"]
