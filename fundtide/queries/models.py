@@ -23,7 +23,7 @@ from fundtide.plans.charts import leading_features
 from fundtide.plans.labels import AS_CODED, FORWARD, FlowLabel
 from fundtide.plans.registry import Registry
 from fundtide.queries import inputs
-from fundtide.schema import LABEL
+from fundtide.schema import LABEL, MODEL_FEATURES
 from fundtide.sources import files
 from fundtide.sources.csv_files import write_csv
 from fundtide.sources.scratch import application_folder
@@ -87,7 +87,7 @@ def holdout_predictions(spark: SparkSession, data_dir: str, params: BoostingPara
 
 def feature_importance(spark: SparkSession, data_dir: str, params: BoostingParams = STUDY_PARAMS) -> DataFrame:
     """Each feature's share of what the model's splits achieve."""
-    model, _ = _study_model(inputs.stored_dataset(spark, data_dir), params)
+    model, _ = _study_model(_model_dataset(spark, data_dir), params)
     return model.importances(spark)
 
 
@@ -150,6 +150,11 @@ def _linear_input(spark: SparkSession, data_dir: str) -> TrainingTable:
     return TrainingTable.fit(inputs.stored_dataset(spark, data_dir, [*_LABELLED_ROW, *linear.EXPLANATORY_FEATURES]))
 
 
+def _model_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dataset row with the columns that a model uses, so that the others are neither shuffled nor stored."""
+    return inputs.stored_dataset(spark, data_dir, [*_LABELLED_ROW, *MODEL_FEATURES])
+
+
 def _study_model(dataset: DataFrame, params: BoostingParams) -> tuple[FlowModel, Holdout]:
     table = TrainingTable.fit(dataset)
     holdout = Holdout.split(table.rows)

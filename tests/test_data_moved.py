@@ -10,16 +10,21 @@ from fundtide.jobs.folder import StudyFolder
 from fundtide.jobs.merge import ReportTable
 from fundtide.jobs.prepare import prepare
 from fundtide.jobs.refresh import RefreshedDataset
+from fundtide.modeling.boosting import BoostingParams
 from fundtide.plans.dataset import build_dataset
 from fundtide.plans.labels import AS_CODED, FORWARD
 from fundtide.plans.panel import build_panel
 from fundtide.plans.profiles import label_correlations
 from fundtide.plans.registry import Registry
+from fundtide.queries import models
+from fundtide.schema import MODEL_FEATURES
 from fundtide.settings import HEAVY_KEY_ROWS, PLAIN_CSV_ROWS
 from fundtide.streaming.latest_reports import LatestReports
 from tests import building
 from tests.comparing import assert_same_table, physical_plan, tuples
 
+TWO_TREES = BoostingParams(trees=2, depth=2)
+
 
 @pytest.fixture
 def written(monkeypatch) -> list[tuple[list[str], str]]:
@@ -43,6 +48,15 @@ def reports(spark):
     return building.raw_reports(spark, map(building.as_raw, building.awkward_history()))
 
 
+@pytest.fixture(scope="module")
+def data_folder(spark, reports, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("data")
+    reports.coalesce(1).write.parquet(f"{folder}/daily_reports.parquet")
+    registry = spark.createDataFrame([], "cnpj_fundo string, denom_social string")
+    registry.write.parquet(f"{folder}/legacy_registry.parquet")
+    return str(folder)
+
+
 def shuffles(written: list[tuple[list[str], str]], *having: str) -> list[int]:
     """The number of shuffles behind each written table that has these columns."""
     return [len(re.findall(r"\bExchange ", plan)) for columns, plan in written if set(having) <= set(columns)]
@@ -114,3 +128,8 @@ def test_correlations_store_no_ranks_of_single_rows(spark, written):
     rows = spark.range(500).selectExpr("id as line_id", "sqrt(id) as flow_ratio", "-id * id as nav")
     assert label_correlations(rows, ["nav"]).first().spearman == pytest.approx(-1)
     assert shuffles(written, "line_id") == []
+
+
+def test_features_are_ranked_without_moving_the_texts_of_reports(spark, data_folder, written):
+    assert models.top_features(spark, data_folder, TWO_TREES).count() == 10
+    assert shuffles(written, *MODEL_FEATURES) == [1] and shuffles(written, "fund_id_raw") == []
