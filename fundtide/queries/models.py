@@ -103,7 +103,7 @@ def boosting_learning_curve(spark: SparkSession, data_dir: str, params: Boosting
 
 def permutation_importance(spark: SparkSession, data_dir: str, params: BoostingParams = STUDY_PARAMS) -> DataFrame:
     """How much the hold-out error grows when one feature's values are shuffled."""
-    model, holdout = _study_model(inputs.stored_dataset(spark, data_dir), params)
+    model, holdout = _study_model(_model_dataset(spark, data_dir), params)
     return what_if.shuffled_errors(model, holdout.test)
 
 

@@ -133,3 +133,10 @@ def test_correlations_store_no_ranks_of_single_rows(spark, written):
 def test_features_are_ranked_without_moving_the_texts_of_reports(spark, data_folder, written):
     assert models.top_features(spark, data_folder, TWO_TREES).count() == 10
     assert shuffles(written, *MODEL_FEATURES) == [1] and shuffles(written, "fund_id_raw") == []
+
+
+def test_every_feature_is_permuted_without_moving_the_texts_of_reports(spark, data_folder, written):
+    errors = models.permutation_importance(spark, data_folder, TWO_TREES).collect()
+    never_filed = "total_assets", "holders"
+    assert [row.feature for row in errors] == [name for name in MODEL_FEATURES if name not in never_filed]
+    assert shuffles(written, *MODEL_FEATURES) == [1] and shuffles(written, "fund_id_raw") == []
