@@ -71,7 +71,7 @@ def walk_forward_validation(
     spark: SparkSession, data_dir: str, params: BoostingParams = evaluation.VALIDATION_PARAMS
 ) -> DataFrame:
     """Errors on each of the last three months, of trees fitted only to what came before."""
-    return evaluation.walk_forward(TrainingTable.fit(inputs.stored_dataset(spark, data_dir)), params=params)
+    return evaluation.walk_forward(TrainingTable.fit(_model_dataset(spark, data_dir)), params=params)
 
 
 def boosting_parameter_search(spark: SparkSession, data_dir: str, params: BoostingParams = STUDY_PARAMS) -> DataFrame:

@@ -140,3 +140,8 @@ def test_every_feature_is_permuted_without_moving_the_texts_of_reports(spark, da
     never_filed = "total_assets", "holders"
     assert [row.feature for row in errors] == [name for name in MODEL_FEATURES if name not in never_filed]
     assert shuffles(written, *MODEL_FEATURES) == [1] and shuffles(written, "fund_id_raw") == []
+
+
+def test_months_are_validated_without_moving_the_texts_of_reports(spark, data_folder, written):
+    assert models.walk_forward_validation(spark, data_folder, TWO_TREES).count() == 3
+    assert shuffles(written, *MODEL_FEATURES) == [1] and shuffles(written, "fund_id_raw") == []
