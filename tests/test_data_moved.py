@@ -18,7 +18,8 @@ from fundtide.plans.profiles import label_correlations
 from fundtide.plans.registry import Registry
 from fundtide.queries import models
 from fundtide.schema import MODEL_FEATURES
-from fundtide.settings import HEAVY_KEY_ROWS, PLAIN_CSV_ROWS
+from fundtide.settings import CACHED_FIT_ROWS, HEAVY_KEY_ROWS, PLAIN_CSV_ROWS
+from fundtide.sources import files
 from fundtide.streaming.latest_reports import LatestReports
 from tests import building
 from tests.comparing import assert_same_table, physical_plan, tuples
@@ -145,3 +146,13 @@ def test_every_feature_is_permuted_without_moving_the_texts_of_reports(spark, da
 def test_months_are_validated_without_moving_the_texts_of_reports(spark, data_folder, written):
     assert models.walk_forward_validation(spark, data_folder, TWO_TREES).count() == 3
     assert shuffles(written, *MODEL_FEATURES) == [1] and shuffles(written, "fund_id_raw") == []
+
+
+@pytest.mark.parametrize("job", [models.model_run])
+def test_a_large_model_job_maps_its_rows_and_gives_the_same_metrics(spark, data_folder, monkeypatch, job):
+    folders, mounted_path = [], files.mounted_path
+    monkeypatch.setattr(files, "mounted_path", lambda *arguments: folders.append(arguments) or mounted_path(*arguments))
+    cached = job(spark, data_folder, TWO_TREES).drop("model_name").first().asDict()
+    with building.configured(spark, {CACHED_FIT_ROWS.key: 10}):
+        mapped = job(spark, data_folder, TWO_TREES).drop("model_name").first().asDict()
+    assert mapped == pytest.approx(cached, rel=1e-12) and len(folders) == 1
