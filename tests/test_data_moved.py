@@ -148,7 +148,7 @@ def test_months_are_validated_without_moving_the_texts_of_reports(spark, data_fo
     assert shuffles(written, *MODEL_FEATURES) == [1] and shuffles(written, "fund_id_raw") == []
 
 
-@pytest.mark.parametrize("job", [models.model_run])
+@pytest.mark.parametrize("job", [models.model_run, models.model_run_as_coded])
 def test_a_large_model_job_maps_its_rows_and_gives_the_same_metrics(spark, data_folder, monkeypatch, job):
     folders, mounted_path = [], files.mounted_path
     monkeypatch.setattr(files, "mounted_path", lambda *arguments: folders.append(arguments) or mounted_path(*arguments))
