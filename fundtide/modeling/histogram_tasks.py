@@ -40,7 +40,14 @@ Request = tuple[int, Draw, list[Split], list[int]]
 Totals = tuple[np.ndarray, np.ndarray]
 
 # Enough Arrow batches to be worth a NumPy call, and few enough to stay in the processor's cache.
-_BATCHES_PER_BLOCK = 6
+_BATCHES_PER_BLOCK = 12
+
+# A row is added as one number, its residual above this many bits of count, so a single pass both sums and counts.
+_COUNT_BITS = 18
+_MAX_LOAD = (1 << (63 - _COUNT_BITS)) - 1
+
+# A small fit has finer units. If its residuals leave room for fewer rows than this, packing them does not pay.
+_MIN_PACKED_ROWS = 4096
 
 # Importing pandas makes more objects than this, and a task makes far fewer.
 _LIBRARY_OBJECTS = 10_000
@@ -78,26 +85,26 @@ def histograms(blocks: Iterable[Block], requests: list[Request], widths: list[in
     """The totals of the drawn rows in the nodes of one request after another."""
     _freeze_libraries()
     features, width = len(widths), max(widths)
-    # With the residual as real part and one as imaginary part, a single pass both sums and counts.
-    found = [np.zeros((features, len(nodes) * width), complex) for *_, nodes in requests]
+    found = [np.zeros((3, features, len(nodes) * width), np.int64) for *_, nodes in requests]
+    loads = [0] * len(requests)
     for (bins, lots), residuals in map(_mapped, blocks):
-        for totals, (model, (factor, shift, limit), splits, nodes) in zip(found, requests, strict=True):
+        for number, (model, (factor, shift, limit), splits, nodes) in enumerate(requests):
             drawn = lots * factor + shift <= limit
             if splits:
-                members = _members(bins, drawn, splits)
-                places = _numbered({place: members[node] for place, node in enumerate(nodes, start=1)})
-                rows = np.flatnonzero(places != 0)
-                starts = ((places.take(rows) - 1) * np.array([width])).astype(np.min_scalar_type(totals.shape[1]))
-                weights = residuals[model].take(rows) + 1j
+                places = _labels(bins, splits, {node: place for place, node in enumerate(nodes, start=1)})
+                rows = np.flatnonzero((places != 0) & drawn)
+                starts = (np.arange(-1, len(nodes)) * width).astype(np.min_scalar_type(len(nodes) * width - 1))
                 # No row is out of range, but a take that may wrap is twice as fast as one that may raise.
-                cells = (starts + feature.take(rows, mode="wrap") for feature in bins)
+                cells = bins.take(rows, axis=1, mode="wrap") + starts.take(places.take(rows))
+                values, drawn = residuals[model].take(rows), np.ones(len(rows), bool)
             else:
-                weights, cells = (residuals[model] + 1j) * drawn, bins
-            for total, cell in zip(totals, cells, strict=True):
-                np.add.at(total, cell.astype(np.intp), weights)
-    by_node = np.hstack(found).reshape(features, -1, width)
-    flat = np.hstack([feature[:, :size] for feature, size in zip(by_node, widths, strict=True)])
-    yield flat.real.copy(), _narrowed(flat.imag.astype(np.int64))
+                cells, values = bins, residuals[model]
+            loads[number] = _add_rows(found[number], loads[number], cells, values, drawn)
+    for totals in found:
+        _unpack(totals)
+    by_node = np.concatenate([totals[:2] for totals in found], axis=2).reshape(2, features, -1, width)
+    sums, counts = np.concatenate([by_node[:, feature, :, :size] for feature, size in enumerate(widths)], axis=2)
+    yield sums, _narrowed(counts)
 
 
 def add_totals(some: Totals, others: Totals) -> Totals:
@@ -106,10 +113,11 @@ def add_totals(some: Totals, others: Totals) -> Totals:
 
 def subtract_trees(block: Block, trees: list[tuple[list[Split], np.ndarray]], unit: float) -> np.ndarray:
     """The residuals after each model's new tree, given as splits and outputs, whether it drew the row or not."""
-    (bins, lots), residuals = _mapped(block)
+    (bins, _), residuals = _mapped(block)
     residuals = residuals.astype(np.int64)
     for own, (splits, outputs) in zip(residuals, trees, strict=True):
-        own -= _in_units(outputs, unit).take(_numbered(_members(bins, np.ones(len(lots), bool), splits)))
+        leaves = _labels(bins, splits, {node: node for node in range(len(outputs))})
+        own -= _in_units(outputs, unit).take(leaves, mode="wrap")
     return _narrowed(residuals)
 
 
@@ -132,19 +140,56 @@ def _freeze_libraries() -> None:
         gc.freeze()
 
 
-def _numbered(members: dict[int, np.ndarray]) -> np.ndarray:
-    """For each row, the number of the one group that it is a member of, or zero."""
-    kind = np.min_scalar_type(max(members)).type
-    return sum(rows.view(np.uint8) * kind(number) for number, rows in members.items())
-
-
-def _members(bins: np.ndarray, at_root: np.ndarray, splits: list[Split]) -> dict[int, np.ndarray]:
-    members = {0: at_root}
-    for node, feature, last_bin, left in splits:
-        parent = members.pop(node)
-        members[left] = parent & (bins[feature] <= last_bin)
-        members[left + 1] = parent ^ members[left]
-    return members
+def _add_rows(totals: np.ndarray, load: int, cells: np.ndarray, residuals: np.ndarray, drawn: np.ndarray) -> int:
+    """Add the drawn rows to ``totals``: sums, counts, and both packed. Returns the new load of the packed ones.
+
+    Each row adds the largest residual to the load, and at least so much that no count outgrows its bits. Packed
+    totals are emptied into the others before their load passes the limit, so they never overflow.
+    """
+    cost = max(int(residuals.max(initial=0)), -int(residuals.min(initial=0)), (_MAX_LOAD + 1) >> _COUNT_BITS)
+    weights, step = residuals.astype(np.int64), _MAX_LOAD // cost
+    if step < _MIN_PACKED_ROWS:
+        weights = weights[drawn]
+        for sums, counts, cell in zip(*totals[:2], cells.compress(drawn, axis=1), strict=True):
+            np.add.at(sums, cell, weights)
+            counts += np.bincount(cell, minlength=len(counts))
+        return load
+    weights = ((weights << _COUNT_BITS) + 1) * drawn
+    for start in range(0, len(weights), step):
+        some = weights[start : start + step]
+        if load + len(some) * cost > _MAX_LOAD:
+            _unpack(totals)
+            load = 0
+        for packed, cell in zip(totals[2], cells[:, start : start + step], strict=True):
+            np.add.at(packed, cell.astype(np.intp), some)
+        load += len(some) * cost
+    return load
+
+
+def _unpack(totals: np.ndarray) -> None:
+    sums, counts, packed = totals
+    sums += packed >> _COUNT_BITS
+    counts += packed & ((1 << _COUNT_BITS) - 1)
+    packed.fill(0)
+
+
+def _labels(bins: np.ndarray, splits: list[Split], labels: dict[int, int]) -> np.ndarray:
+    """For each row, the label of the leaf that it falls into, or zero. Without splits, a single label for all."""
+    by_node = np.zeros((2 * len(splits) + 1, 1), np.min_scalar_type(max(labels.values())))
+    by_node[list(labels), 0] = list(labels.values())
+    return _labels_below(0, bins, {split[0]: split for split in splits}, by_node)
+
+
+def _labels_below(node: int, bins: np.ndarray, splits: dict[int, Split], by_node: np.ndarray) -> np.ndarray:
+    """Going depth first holds one array per level rather than per leaf, so they stay in the processor's cache."""
+    if node not in splits:
+        return by_node[node]
+    _, feature, last_bin, child = splits[node]
+    left, right = _labels_below(child, bins, splits, by_node), _labels_below(child + 1, bins, splits, by_node)
+    # Unlike np.where, arithmetic takes many bytes at a time.
+    chosen = (bins[feature] > last_bin).view(np.uint8) * (left ^ right)
+    chosen ^= left
+    return chosen
 
 
 def _bin_type(edges: list[np.ndarray]) -> np.dtype:
