@@ -49,10 +49,10 @@ def exact_quantiles(
 
     The rows are read several times, so they should be cheap to read and the same every time.
     """
-    stacked = F.array(*(F.col(name).cast("double") for name in columns)).cast("array<double>")
-    values = rows.select(F.posexplode(stacked).alias("column", "value")).where(F.col("value") <= math.inf)
-    spans = _wanted(_split_columns(values), probabilities)
+    doubles = [F.col(name).cast("double") for name in columns]
+    spans = _wanted(_split_columns(_stacked(rows, doubles)), probabilities)
     while wide := [span for span in spans if span.lower < span.upper]:
+        values = _stacked_near(rows, doubles, wide)
         spans = [span for span in spans if span not in wide] + _wanted(_split_spans(values, wide), probabilities)
     return {
         name: [_interpolate([span for span in spans if span.column == number], p) for p in probabilities]
@@ -99,6 +99,21 @@ def grouped_quantiles(
     return placed.groupBy(*keys).agg(*(quantile(p).alias(name) for name, p in probabilities.items()))
 
 
+def _stacked(rows: DataFrame, columns: Sequence[Column]) -> DataFrame:
+    """Every ``value`` other than null and NaN, with the number of its ``column``."""
+    stacked = F.array(*columns).cast("array<double>")
+    return rows.select(F.posexplode(stacked).alias("column", "value")).where(F.col("value") <= math.inf)
+
+
+def _stacked_near(rows: DataFrame, columns: Sequence[Column], spans: Sequence[Row]) -> DataFrame:
+    """The same without the columns that have no span, and the rows whose values all lie beyond their spans."""
+    needed, near = [F.lit(None)] * len(columns), F.lit(False)
+    for number, value in enumerate(columns):
+        if ends := [end for span in spans if span.column == number for end in (span.lower, span.upper)]:
+            needed[number], near = value, near | value.between(min(ends), max(ends))
+    return _stacked(rows.where(near), needed)
+
+
 def _split_columns(values: DataFrame) -> DataFrame:
     """The first pass, with buckets on a logarithmic scale."""
     bucket = F.signum("value") * F.rint((F.log2(F.abs("value")) - _LOWEST_EXPONENT) * _BUCKETS_PER_DOUBLING)

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from fundtide.operators import joins
+from fundtide.operators import joins, quantiles
 from fundtide.operators.binning import QUINTILE_EDGES, bucket_means, histogram
 from fundtide.operators.fingerprints import table_fingerprint
 from fundtide.operators.picking import first_per_key, last_per_key
@@ -46,6 +46,22 @@ def test_quantiles_are_exact_however_often_they_are_narrowed(spark, buckets):
         assert found[name] == pytest.approx(expected, rel=1e-15, abs=0), name
 
 
+def test_later_quantile_passes_skip_settled_columns_and_distant_rows(spark, monkeypatch):
+    columns = {"flag": F.col("id") % 2, "rising": F.sqrt("id"), "gaps": F.when(F.col("id") % 3 > 0, -F.rand(1))}
+    rows = spark.range(50_000, numPartitions=3).withColumns(columns)
+    passes, split_spans = [], quantiles._split_spans
+
+    def note_and_split(stacked, spans):
+        passes.append(dict(stacked.groupBy("column").count().collect()))
+        return split_spans(stacked, spans)
+
+    monkeypatch.setattr(quantiles, "_split_spans", note_and_split)
+    found, table = exact_quantiles(rows, list(columns), [0.5]), rows.toArrow()
+    for name in columns:
+        assert found[name] == pytest.approx([np.nanmedian(table[name].to_numpy())], rel=1e-15, abs=0), name
+    assert passes and all(0 not in sizes and max(sizes.values()) < 2_500 for sizes in passes)
+
+
 def test_quantiles_of_few_or_no_values(spark):
     assert exact_quantiles(numbers(spark, [1, 2, 3, 10, None]), ["x"], [0.5]) == {"x": [2.5]}
     assert exact_quantiles(numbers(spark, [None]), ["x"], [0.5]) == {"x": [None]}
